@@ -85,8 +85,10 @@ def frequent_complaint_phrases(reviews: DataFrame, min_share: float = 0.002, err
         .agg(F.expr(f"approx_top_k_accumulate(phrase, {tracked})").alias("sketch"), F.count("*").alias("occurrences"))
     )
     top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {min(reportable, tracked)})")
+    # A constant key, not a global aggregate: that would try to merge no sketches when there is no phrase.
     return (
-        lanes.agg(top.alias("top"), F.sum("occurrences").alias("total_occurrences"))
+        lanes.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("occurrences").alias("total_occurrences"))
         .select(F.inline("top").alias("phrase", "occurrences"), "total_occurrences")
         .where(F.col("occurrences") >= (min_share - error) * F.col("total_occurrences"))
     )

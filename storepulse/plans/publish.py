@@ -17,14 +17,24 @@ def read_review_exports(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_by_header(spark, path, REVIEW_COLUMNS, ordered=True)
 
 
-def publish_app_kpis(reviews: DataFrame, out: OutputFolder, low_rating_max: int = LOW_RATING_MAX) -> None:
+def export_app_kpis(kpis: DataFrame, out: OutputFolder) -> None:
     """Replace the app KPI CSV, sorted by name and id."""
-    write_csv(app_kpis(prepare_reviews(reviews), low_rating_max).orderBy(*name_order()), out.export("app_kpis"))
+    write_csv(kpis.orderBy(*name_order()), out.export("app_kpis"))
 
 
-def publish_daily_kpis(reviews: DataFrame, out: OutputFolder) -> None:
+def export_daily_kpis(kpis: DataFrame, out: OutputFolder) -> None:
     """Replace the daily KPI CSV, sorted by date."""
-    write_csv(daily_kpis(prepare_reviews(reviews)).orderBy("date"), out.export("daily_kpis"))
+    write_csv(kpis.orderBy("date"), out.export("daily_kpis"))
+
+
+def publish_app_kpis(reviews: DataFrame, out: OutputFolder, low_rating_max: int = LOW_RATING_MAX) -> None:
+    """Work out and export the app KPIs."""
+    export_app_kpis(app_kpis(prepare_reviews(reviews), low_rating_max), out)
+
+
+def publish_daily_kpis(reviews: DataFrame, out: OutputFolder) -> None:
+    """Work out and export the daily KPIs."""
+    export_daily_kpis(daily_kpis(prepare_reviews(reviews)), out)
 
 
 def publish_kpis(reviews: DataFrame, out: OutputFolder, low_rating_max: int = LOW_RATING_MAX) -> None:
