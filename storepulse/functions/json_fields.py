@@ -29,7 +29,7 @@ def _variant_type(key: str) -> Column:
 
 def _json_text(key: str) -> Column:
     """The value as the line spells it. The variant would reorder keys and write 5.0 as 5."""
-    return F.get_json_object(strip(F.col("line_text")), f"$['{key}']")
+    return F.from_json(strip(F.col("line_text")), f"`{key}` string")[key]
 
 
 def json_type(value: Column) -> Column:

@@ -36,7 +36,10 @@ MISSING_VALUE_MARKERS = (
 
 def strip(text: Column) -> Column:
     """Remove white space of every kind from both ends; ``trim`` removes only spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    white_space = F.lit(WHITE_SPACE)
+    # Trimming on the right decodes the whole text. Most texts end in visible ASCII and need none.
+    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.when(ends_visibly, F.ltrim(text, white_space)).otherwise(F.btrim(text, white_space))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import is_rated
 from storepulse.models.review_models import StarsModel, text_tokens
+from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import materialize, materialize_measured
 
 PRAISE_FROM_STARS = 4.0
@@ -35,7 +36,7 @@ def find_features(reviews: DataFrame, min_share: float = 1e-4, min_verdicts: int
     """The phrases that are the subject of at least ``min_share`` of all verdicts: ``1 / min_share`` at most."""
     subjects = F.regexp_extract_all(F.lower("content_text"), F.lit(_SUBJECT_OF_VERDICT), 1)
     counts, measured = materialize_measured(
-        reviews.select(F.explode(F.array_distinct(subjects)).alias("phrase")).groupBy("phrase").count(),
+        across_cores(reviews).select(F.explode(F.array_distinct(subjects)).alias("phrase")).groupBy("phrase").count(),
         verdicts=F.coalesce(F.sum("count"), F.lit(0)),
     )
     frequent = counts.where(F.col("count") >= max(min_verdicts, min_share * measured["verdicts"]))
@@ -65,7 +66,7 @@ def feature_sentiment(reviews: DataFrame) -> DataFrame:
     ``net_sentiment`` runs from -1 (only criticism) to 1 (only praise). ``mean_score`` is that of
     the reviews in which the sentences stand.
     """
-    sentences = reviews.select(
+    sentences = across_cores(reviews).select(
         "app_id", "score", F.explode(F.split(F.lower("content_text"), _SENTENCE_END)).alias("sentence")
     )
     named = F.array_distinct(features_in(F.col("sentence"), find_features(reviews)))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import STARS, is_low, is_rated
 from storepulse.functions.text import word_pairs
+from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import scratch_path
 
-HASHED_FEATURES = 2**17
+HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 25
 
 _WORD_OR_SYMBOL = r"\p{L}+|\p{So}"
@@ -71,7 +72,7 @@ class ReviewModel(ABC):
     @classmethod
     def fit(cls, reviews: DataFrame) -> Self:
         """Learn from those ``reviews`` whose target is known."""
-        known = reviews.where(cls.target().isNotNull())
+        known = across_cores(reviews.where(cls.target().isNotNull()))
         prior = reviews.sparkSession.range(1, numPartitions=1).select(
             F.array().cast("array<string>"), F.explode(F.lit(list(cls.prior_labels)))
         )
@@ -96,7 +97,7 @@ class ReviewModel(ABC):
 
     def score(self, reviews: DataFrame) -> DataFrame:
         """The reviews with the model's ``predicted`` value and, where known, the ``actual`` one."""
-        scored = self.fitted.transform(reviews.withColumn("tokens", self.tokens()))
+        scored = self.fitted.transform(across_cores(reviews).withColumn("tokens", self.tokens()))
         return scored.select(*reviews.columns, self.target().alias("actual"), self.estimate().alias("predicted"))
 
 

@@ -2,12 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import thumbs_up
 from storepulse.operators.reviews import rated_reviews
-from storepulse.sources.scratch import cached, materialize_measured
+from storepulse.sources.scratch import materialize_measured
 
 FEATURES = ("log_volume", "mean_score", "score_std", "engagement", "detail")
 
@@ -32,25 +32,17 @@ def app_features(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
     )
 
 
-def app_segments(reviews: DataFrame, segments: int = 5, starts: int = 2, seed: int = 0) -> DataFrame:
-    """Each app's features and ``segment``: the tightest of ``starts`` clusterings of the standardized features."""
+def app_segments(reviews: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+    """Each app's features and ``segment``. Features are standardized, so all weigh the same."""
     apps, measured = materialize_measured(
         app_features(reviews),
-        rows=F.count("*"),
         **{f"mean_{name}": F.avg(name) for name in FEATURES},
         **{f"std_{name}": F.stddev_pop(name) for name in FEATURES},
     )
-    if not measured["rows"]:
+    varying = [name for name in FEATURES if (measured[f"std_{name}"] or 0.0) > _CONSTANT_BELOW]
+    if not varying:
         return apps.withColumn("segment", F.lit(0))
-
-    def standardized(name: str) -> Column:
-        mean, deviation = measured[f"mean_{name}"], measured[f"std_{name}"]
-        return F.lit(0.0) if deviation < _CONSTANT_BELOW else (F.col(name) - mean) / deviation
-
-    points = apps.withColumn("features", array_to_vector(F.array(*map(standardized, FEATURES))))
-    with cached(points):
-        fits = [
-            KMeans(k=segments, seed=seed + start, maxIter=50, tol=0.02, predictionCol="segment").fit(points)
-            for start in range(starts)
-        ]
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+    standardized = ((F.col(name) - measured[f"mean_{name}"]) / measured[f"std_{name}"] for name in varying)
+    points = apps.withColumn("features", array_to_vector(F.array(*standardized)))
+    clustering = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    return clustering.fit(points).transform(points).drop("features")

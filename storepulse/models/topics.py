@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import percent
 from storepulse.functions.ratings import is_rated
 from storepulse.models.product_features import features_in, find_features
+from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import materialize
 
 _LABEL_FEATURES = 4
@@ -23,7 +24,7 @@ def with_topics(reviews: DataFrame, topics: int = 10, seed: int = 0) -> tuple[Da
     if not features:
         return reviews.select("app_id", "score", F.lit(None).cast("int").alias("topic")), []
     counter = CountVectorizerModel.from_vocabulary(features, inputCol="named", outputCol="features")
-    named = reviews.select("app_id", "score", features_in(F.col("content_text"), features).alias("named"))
+    named = across_cores(reviews).select("app_id", "score", features_in(F.col("content_text"), features).alias("named"))
     documents = materialize(counter.transform(named).withColumn("named", F.size("named")))
     # A review is short and mostly about one thing, hence the low concentration.
     model = LDA(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.json_fields import all_fields, string_field
 from storepulse.functions.text import strip
+from storepulse.sources.files import across_cores
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -30,7 +31,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     record = F.when(F.col("status") == "record", F.try_variant_get("framed", "$[0]", "variant"))
     return (
-        lines.withColumn("stripped", strip(F.col("line_text")))
+        across_cores(lines)
+        .withColumn("stripped", strip(F.col("line_text")))
         # A filter is not pushed below a generator, so later filters don't repeat the parse.
         .withColumn("framed", F.explode(F.array(framed)))
         .withColumn("status", status)

@@ -17,6 +17,8 @@ from storepulse.sources.scratch import materialize, materialize_measured
 MAX_GROUP_ROWS_SETTING = "spark.storepulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+_FEW_HOT_KEYS = 100
+
 
 def max_group_rows(spark: SparkSession) -> int:
     """How many rows of one key a single task may be given."""
@@ -28,8 +30,9 @@ class HotKeys:
     """The values of ``keys`` that have too many rows for one task. Null is a value like any other.
 
     Attributes:
-        table: a row ``(_hot_key, _parts)`` per hot key, or ``None`` if there is none. It is stored,
-            so Spark knows its size and broadcasts it only while it is small.
+        table: a row ``(_hot_key, _parts)`` per hot key, or ``None`` if there is none. A few
+            rows are held in memory and more are stored. Either way Spark knows their size and
+            broadcasts them only while they are small.
         parts: how many tasks' worth of rows the hot keys hold together.
     """
 
@@ -48,8 +51,13 @@ class HotKeys:
             return cls(keys)
         sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_parts"))
         oversized = sizes.where(F.col("_parts") > 1).select(F.struct(*keys).alias("_hot_key"), "_parts")
+        few = oversized.limit(_FEW_HOT_KEYS + 1).toArrow()
+        if not few.num_rows:
+            return cls(keys)
+        if few.num_rows <= _FEW_HOT_KEYS:
+            return cls(keys, frame.sparkSession.createDataFrame(few, oversized.schema), sum(few["_parts"].to_pylist()))
         table, total = materialize_measured(oversized, parts=F.sum("_parts"))
-        return cls(keys, table, total["parts"]) if total["parts"] else cls(keys)
+        return cls(keys, table, total["parts"])
 
     def join(self, rows: DataFrame, lookup: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join many ``rows`` to the one ``lookup`` row of their key.

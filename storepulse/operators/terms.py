@@ -9,6 +9,7 @@ from storepulse.functions.text import word_pairs, words
 from storepulse.operators.groups import top_rows
 from storepulse.operators.reviews import rated_reviews
 from storepulse.operators.skew import HotKeys
+from storepulse.sources.files import across_cores
 
 
 def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int = 5) -> DataFrame:
@@ -21,7 +22,8 @@ def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int
     low, other = F.count_if(F.col("is_low")), F.count_if(~F.col("is_low"))
     apps = rated.groupBy("app_id").agg(low.alias("app_low"), other.alias("app_other"))
     terms = (
-        rated.select("app_id", "is_low", F.explode(F.array_distinct(words(F.col("content_text")))).alias("term"))
+        across_cores(rated)
+        .select("app_id", "is_low", F.explode(F.array_distinct(words(F.col("content_text")))).alias("term"))
         .groupBy("app_id", "term")
         .agg(low.alias("low_reviews"), other.alias("other_reviews"))
         .where(F.col("low_reviews") >= min_low_reviews)
@@ -47,5 +49,5 @@ def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int
 
 def complaint_phrases(reviews: DataFrame) -> DataFrame:
     """One ``phrase`` row for every two consecutive words in a review with one or two stars."""
-    low = reviews.where(is_rated() & is_low()).select(words(F.col("content_text")).alias("words"))
+    low = across_cores(reviews.where(is_rated() & is_low())).select(words(F.col("content_text")).alias("words"))
     return low.select(F.explode(word_pairs(F.col("words"))).alias("phrase"))

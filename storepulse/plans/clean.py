@@ -46,17 +46,23 @@ def clean_apps(app_lines: DataFrame, out: OutputFolder, strict: bool = False) ->
 
 
 def clean_reviews(review_lines: DataFrame, app_lines: DataFrame, out: OutputFolder, strict: bool = False) -> None:
-    """Replace the reviews table, each review with its app's name. ``strict`` is as for the apps."""
-    parsed, line_count = _parse(review_lines, review_fields(), "reviews", out, strict)
-    lookup = app_name_lookup(records(app_lines))
-    _publish(with_app_names(parsed.where(is_record()), lookup, row_count=line_count), "reviews", out)
+    """Replace the reviews table, each review with its app's name. ``strict`` covers both kinds of lines."""
+    if strict:
+        validate_lines(app_lines, "apps", out, strict)
+    _publish(_named_reviews(review_lines, app_lines, out, strict), "reviews", out)
 
 
 def clean(spark: SparkSession, raw: RawFolder, out: OutputFolder, strict: bool = False) -> None:
-    """Replace both clean tables from the raw files, which are only read."""
+    """Replace both clean tables from the raw files, which are only read. A strict failure replaces neither."""
     app_lines = read_lines(spark, raw.apps)
+    reviews = _named_reviews(read_lines(spark, raw.reviews), app_lines, out, strict)
     clean_apps(app_lines, out, strict)
-    clean_reviews(read_lines(spark, raw.reviews), app_lines, out, strict)
+    _publish(reviews, "reviews", out)
+
+
+def _named_reviews(review_lines: DataFrame, app_lines: DataFrame, out: OutputFolder, strict: bool) -> DataFrame:
+    parsed, line_count = _parse(review_lines, review_fields(), "reviews", out, strict)
+    return with_app_names(parsed.where(is_record()), app_name_lookup(records(app_lines)), line_count)
 
 
 def _publish(rows: DataFrame, name: str, out: OutputFolder) -> None:

@@ -6,11 +6,20 @@ from pyspark.sql import SparkSession
 
 _STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
 
-# Results never depend on these; they only make the jobs faster or leaner.
+# Results never depend on the settings below; they only make the jobs faster or leaner.
+# These two can be set only before a session starts.
+STARTUP = {
+    # Recording a Python call site for every column expression costs more than building it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative and streaming jobs repeat more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 TUNING = {
     # No review is ever too late, so streaming state only grows. Keep it on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
@@ -18,9 +27,7 @@ TUNING = {
 
 def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Whatever the cluster or ``options`` set wins over ``TUNING``."""
-    builder = SparkSession.builder.appName("storepulse")
-    # Recording a Python call site for every column expression costs more than building it.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
+    builder = SparkSession.builder.appName("storepulse").config(map=STARTUP)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(options or {})).getOrCreate()

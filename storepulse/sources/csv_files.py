@@ -79,12 +79,12 @@ def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
 
 def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
     """Each distinct first line with the files that start with it: no more than Spark's own listing."""
-    first_lines = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r"))
-        .select("value", "_metadata.file_path", F.monotonically_increasing_id().alias("place"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "place").alias("header_line"))
+    opening_lines = lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")).select(
+        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("place")
     )
+    if len(lines.inputFiles()) == 1:
+        return {row.value: [row.file_path] for row in opening_lines.head(1)}
+    first_lines = opening_lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header_line"))
     layouts = first_lines.groupBy("header_line").agg(F.collect_list("file_path").alias("files"))
     return {row.header_line: row.files for row in _layouts(layouts)}
 

@@ -1,6 +1,7 @@
-"""What the file formats share: listing, guarded replacing, and row order across files."""
+"""What the file formats share: listing, spreading, guarded replacing, and row order across files."""
 
 import re
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,6 +11,9 @@ _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/+"
 _PLACE_IN_FILE_BITS = 40
 _ROW_IN_TASK_MASK = 2**33 - 1
 _MAX_BROADCAST_BYTES = 256 * 2**20
+_FEW_FILES = 32
+_MIN_BYTES_TO_SPREAD = 2**19
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def _glob(spark: SparkSession, pattern: str):
@@ -22,6 +26,21 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
+def across_cores(scan: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files out to all cores, ahead of heavy work on each row.
+
+    A Parquet row group is read by one task. Any input large enough to keep the cores busy by
+    itself is returned as it is.
+    """
+    if scan.isStreaming:
+        return scan
+    cores, files = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
+    if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
+        return scan
+    size = sum(status.getLen() for file in files for status in _glob(scan.sparkSession, unquote(file)))
+    return scan.repartition(cores) if _MIN_BYTES_TO_SPREAD <= size <= cores * _ROW_GROUP_BYTES // 2 else scan
+
+
 def replacing(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
     """A writer that replaces the dataset an earlier run left at ``path``.
 

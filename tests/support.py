@@ -1,10 +1,12 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -13,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storepulse.sources.stored_table import StoredTable
 from storepulse.sources.tables import APP_REVIEWS, InputTable
 
 START = datetime(2024, 1, 1)
@@ -34,6 +37,23 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands in for the process dying."""
+
+
+@contextmanager
+def stop_after_write() -> Iterator[None]:
+    """Stop a job right after its first completed write to a stored table."""
+    write = StoredTable._write
+
+    def write_and_stop(*arguments) -> None:
+        write(*arguments)
+        raise Stopped
+
+    with patch.object(StoredTable, "_write", write_and_stop):
+        yield
+
+
 def arrow_table(schema: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in a schema; whatever a row leaves out is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
@@ -75,6 +95,13 @@ def file_text(folder: Path | str) -> str:
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).glob("part-*")))
 
 
+def physical_plan(result: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     def place(value: object) -> tuple:
         if isinstance(value, float):

@@ -1,15 +1,19 @@
 """Every query that is also stated in SQL gives the rows of that statement."""
 
+import re
+
 import pytest
 
 from storepulse.queries import all_queries, sql_statement, stated_in_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 QUERIES = all_queries()
 
 
 def check(spark, name, tables_dir):
-    assert_matches_sql(QUERIES[name](spark, str(tables_dir)), sql_statement(name), tables_dir)
+    result = QUERIES[name](spark, str(tables_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, sql_statement(name), tables_dir)
 
 
 @pytest.mark.parametrize("name", stated_in_sql())
