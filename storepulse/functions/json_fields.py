@@ -15,9 +15,11 @@ from storepulse.functions.numbers import (
     truncated,
     without_display_marks,
 )
-from storepulse.functions.text import empty_as_null, strip
 from storepulse.functions.times import standardize_time_text
 
+# The JSON values other than strings and null that say nothing.
+_EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
+
 
 def _field(key: str, as_type: str) -> Column:
     return F.try_variant_get("record", f"$['{key}']", as_type)
@@ -27,11 +29,6 @@ def _variant_type(key: str) -> Column:
     return F.schema_of_variant(_field(key, "variant"))
 
 
-def _json_text(key: str) -> Column:
-    """The value as the line spells it. The variant would reorder keys and write 5.0 as 5."""
-    return F.from_json(strip(F.col("line_text")), f"`{key}` string")[key]
-
-
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for a variant."""
     kind = F.substring_index(F.schema_of_variant(value), "<", 1)
@@ -62,8 +59,12 @@ def string_field(key: str) -> Column:
 
 def text_field(key: str) -> Column:
     """A string unchanged, any other value as its JSON text."""
-    kind = _variant_type(key)
-    return F.when(kind == "STRING", _field(key, "string")).when(kind != "VOID", _json_text(key))
+    # The variant sorts keys and writes 5.0 as 5, so such values are looked up in the line itself.
+    # That lookup finds a key's first value, which is the one that counts only if there is no other.
+    is_respelled = _variant_type(key).rlike("^(DECIMAL|ARRAY|OBJECT)")
+    is_only_value = F.size(F.split("line_text", f'"{key}"')) == 2
+    as_written = F.when(is_respelled & is_only_value, F.get_json_object("line_text", f"$['{key}']"))
+    return F.coalesce(as_written, _field(key, "string"))
 
 
 def integer_field(key: str) -> Column:
@@ -84,6 +85,6 @@ def float_field(key: str) -> Column:
 
 def time_field(key: str) -> Column:
     """Time text in standard form where it can be read, else as it came; empty values are null."""
-    kind, text = _variant_type(key), _field(key, "string")
-    is_empty = (kind == "VOID") | text.isin("[]", "{}") | _field(key, "double").eqNullSafe(0.0)
-    return F.when(kind == "STRING", standardize_time_text(empty_as_null(text))).when(~is_empty, _json_text(key))
+    text = _field(key, "string")
+    from_text = standardize_time_text(text)
+    return F.when(_variant_type(key) == "STRING", F.when(text != "", from_text)).when(~text.isin(*_EMPTY_VALUES), text)

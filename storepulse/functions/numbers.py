@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storepulse.functions.text import strip
+from storepulse.functions.text import WHITE_SPACE
 
 # Spark's casts also take "1d", "NaN" and control characters, so text is matched first.
 _INTEGER = r"\A[+-]?[0-9]+\z"
@@ -12,7 +12,9 @@ _DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 def finite(number: Column) -> Column:
     """Null for NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # The remainder is the number itself if that is finite, else NaN. Naming ``number`` only once keeps
+    # the generated code of a wide row small enough for the JVM to compile.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def truncated(number: Column) -> Column:
@@ -32,7 +34,7 @@ def double_from_text(text: Column) -> Column:
 
 def without_display_marks(text: Column) -> Column:
     """Undo the store's number formatting, so that ``" 1,000+ "`` becomes ``"1000"``."""
-    return strip(F.translate(text, ",+", ""))
+    return F.btrim(F.translate(text, ",+", ""), F.lit(WHITE_SPACE))
 
 
 def round_half_even(number: Column, places: int) -> Column:

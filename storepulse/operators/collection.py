@@ -1,13 +1,19 @@
-"""Which apps a run collects, how the run went, and the review cap applied after the fact."""
+"""Which apps a run collects, how the run went, and what its cap and its delays do to the figures."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.groups import largest_early_limit, top_rows
+from storepulse.functions.numbers import percent
+from storepulse.functions.times import SECONDS_PER_HOUR, month_text, seconds_between
+from storepulse.operators.groups import largest_early_limit, top_rows, upper_median
 from storepulse.operators.pages import crawl_states, page_outlines
+from storepulse.operators.reviews import dated_reviews, review_totals
 from storepulse.operators.searches import top_hits
 from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_REVIEWS_PER_APP, CollectionSettings
+from storepulse.sources.scratch import materialize
 
 _SEQ_RANGE_BITS = 24
 
@@ -78,3 +84,53 @@ def cap_reviews_per_app(reviews: DataFrame, cap: int | None = MAX_REVIEWS_PER_AP
     ordered = HotKeys.of(reviews, "app_id").in_order(reviews, "seq")
     numbered = ordered.sum_before(arrival_no=F.lit(1)).rows.withColumn("arrival_no", F.col("arrival_no") + 1)
     return numbered if cap is None else numbered.where(F.col("arrival_no") <= cap)
+
+
+def review_cap_bias(reviews: DataFrame, caps: Sequence[int] = (50, 200, MAX_REVIEWS_PER_APP)) -> DataFrame:
+    """For each cap and each app that exceeds it, the rating over the first reviews and over all."""
+    kept = (
+        cap_reviews_per_app(reviews, max(caps))
+        .withColumn("cap", F.explode(F.lit(list(caps))))
+        .where(F.col("arrival_no") <= F.col("cap"))
+    )
+    rating = F.col("score_sum") / F.col("reviews_count")
+    capped = review_totals(kept, "app_id", "cap").select("app_id", "cap", rating.alias("capped_avg_rating"))
+    return (
+        capped.join(review_totals(reviews, "app_id"), "app_id")
+        .where(F.col("reviews_count") > F.col("cap"))
+        .select(
+            "app_id",
+            "cap",
+            "reviews_count",
+            rating.alias("avg_rating"),
+            "capped_avg_rating",
+            (F.col("capped_avg_rating") - rating).alias("bias"),
+        )
+    )
+
+
+def collection_lag(reviews: DataFrame, days: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Per month of writing, how soon reviews were first collected: when its KPIs can be trusted.
+
+    Collecting the same version again does not count. A review dated after its collection has no lag.
+    """
+    own_row = F.when(F.isnull("review_id"), F.col("seq"))
+    lag = F.greatest(seconds_between(F.col("at"), F.col("first_collected_at")), F.lit(0))
+    lags = materialize(
+        dated_reviews(reviews)
+        .groupBy("review_id", own_row, "at")
+        .agg(F.min("collected_at").alias("first_collected_at"))
+        .groupBy(month_text(F.col("at")).alias("month"), F.floor(lag / SECONDS_PER_HOUR).alias("hours"))
+        .agg(F.count("*").alias("reviews"))
+    )
+
+    def share_within(limit: int) -> Column:
+        on_time = F.sum(F.when(F.col("hours") < 24 * limit, F.col("reviews")).otherwise(0))
+        return percent(on_time, F.sum("reviews")).alias(f"within_{limit}d_pct")
+
+    medians = upper_median(lags, "month", "hours", "reviews").withColumnRenamed("hours", "median_lag_hours")
+    return (
+        lags.groupBy("month")
+        .agg(F.sum("reviews").alias("reviews"), *map(share_within, days), F.max("hours").alias("max_lag_hours"))
+        .join(medians, "month")
+    )

@@ -1,10 +1,13 @@
-"""From search hits to the apps worth collecting."""
+"""From search hits to the apps worth collecting, and how their places change."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storepulse.functions.numbers import percent
 from storepulse.functions.text import folded
+from storepulse.functions.times import month_text
 from storepulse.operators.groups import top_rows
+from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_HITS, CollectionSettings
 from storepulse.sources.scratch import materialize_measured
 
@@ -61,3 +64,26 @@ def candidate_churn(hits: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
     )
     change = F.when(F.isnull("old_rank"), "entered").when(F.isnull("new_rank"), "left").otherwise("stayed")
     return ranks.withColumn("change", change)
+
+
+def search_visibility(hits: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
+    """How visible each app was in each month's searches.
+
+    A place at rank r is worth 1 / r. ``share_of_voice_pct`` is the app's share of all that worth.
+    """
+    places = top_rows(top_hits(hits, max_hits), ["search_id", "app_id"], ["hit_rank"], 1)
+    apps, measured = materialize_measured(
+        places.groupBy(month_text(F.col("searched_at")).alias("month"), "app_id").agg(
+            F.count("*").alias("searches"),
+            F.count_distinct(folded(F.col("phrase"))).alias("phrases"),
+            F.min("hit_rank").alias("best_rank"),
+            F.sum(1 / F.greatest("hit_rank", F.lit(1))).alias("worth"),
+        ),
+        rows=F.count("*"),
+    )
+    return (
+        HotKeys.of(apps, "month", at_most=measured["rows"])
+        .with_totals(apps, spread_by="app_id", month_worth=F.sum("worth"))
+        .withColumn("share_of_voice_pct", percent("worth", "month_worth"))
+        .drop("worth", "month_worth")
+    )

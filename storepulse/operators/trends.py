@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import exact, percent
 from storepulse.functions.text import marker_as_null
 from storepulse.functions.times import days_between, month_text, parse_time
+from storepulse.operators.groups import top_rows
 from storepulse.operators.reviews import dated_reviews, rated_reviews, review_totals
 
 _RELEASE_NUMBER = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
@@ -164,3 +165,33 @@ def version_rating_impact(reviews: DataFrame) -> DataFrame:
         F.lag("app_version").over(by_release).alias("prev_version"),
         F.lag(_mean_score()).over(by_release).alias("prev_mean_score"),
     )
+
+
+def rating_change_points(reviews: DataFrame, min_reviews: int = 20, min_z: float = 3.5) -> DataFrame:
+    """The day from which each app's rating stands most clearly at a new level, if there is one.
+
+    Every active day with ``min_reviews`` before and from it is tried as the split. ``z_score`` is
+    the difference of the two means in standard errors; the bar is high because many days are tried.
+    """
+    days = (
+        dated_reviews(rated_reviews(reviews))
+        .groupBy("app_id", "date")
+        .agg(F.count("*").alias("n"), F.sum("score").alias("stars"), F.sum(F.pow("score", 2)).alias("squares"))
+    )
+    app, earlier = Window.partitionBy("app_id"), _app_days(Window.unboundedPreceding, -1)
+    n, stars, squares = (F.sum(name).over(app) for name in ("n", "stars", "squares"))
+    n_before, stars_before = F.sum("n").over(earlier), F.sum("stars").over(earlier)
+    splits = days.select(
+        "app_id",
+        F.col("date").alias("change_date"),
+        n_before.alias("reviews_before"),
+        (stars_before / n_before).alias("mean_before"),
+        (n - n_before).alias("reviews_after"),
+        ((stars - stars_before) / (n - n_before)).alias("mean_after"),
+        (squares / n - F.pow(stars / n, 2)).alias("variance"),
+    )
+    error = F.sqrt(F.col("variance") * (1 / F.col("reviews_before") + 1 / F.col("reviews_after")))
+    clear = splits.withColumn("z_score", F.try_divide(F.col("mean_after") - F.col("mean_before"), error)).where(
+        (F.least("reviews_before", "reviews_after") >= min_reviews) & (F.abs("z_score") >= min_z)
+    )
+    return top_rows(clear, ["app_id"], [F.abs("z_score").desc(), "change_date"], 1).drop("variance", "rank")

@@ -10,7 +10,7 @@ from storepulse.operators import cleaning, quality, reviews
 from storepulse.operators.raw_lines import records
 from storepulse.plans import clean
 from storepulse.plans.folders import OutputFolder
-from storepulse.sources.csv_files import split_csv_records
+from storepulse.sources.csv_files import read_csv_by_header, split_csv_records
 from storepulse.sources.scratch import scratch_path
 from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, RAW_APPS, RAW_REVIEWS, REVIEW_CSV_RECORDS
 
@@ -44,6 +44,13 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.read_reviews(spark)
 
 
+def clean_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean reviews as another tool gets them: read back from the CSV export by header name."""
+    out = OutputFolder(scratch_path(spark, "clean"))
+    clean.clean_reviews(RAW_REVIEWS.read(spark, tables_dir), RAW_APPS.read(spark, tables_dir), out)
+    return read_csv_by_header(spark, out.export("reviews"), cleaning.REVIEW_COLUMNS)
+
+
 def clean_integer_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw count and review score as a 64-bit integer."""
     keys = {RAW_APPS.name: ["ratings", "installs"], RAW_REVIEWS.name: ["score", "thumbsUpCount"]}

@@ -79,3 +79,13 @@ def ingest_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The totals of a collection run."""
     return collection.collection_summary(*_answers(spark, tables_dir), _DEFAULTS)
+
+
+def review_cap_bias(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far keeping only an app's first reviews moves its rating."""
+    return collection.review_cap_bias(APP_REVIEWS.read(spark, tables_dir))
+
+
+def collection_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How soon each month's reviews were collected."""
+    return collection.collection_lag(APP_REVIEWS.read(spark, tables_dir))

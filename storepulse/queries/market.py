@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import market, rankings, rivals
+from storepulse.operators import descriptions, market, rankings, rivals, searches
 from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, SEARCH_HITS
 
 
@@ -63,3 +63,18 @@ def app_search_rivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shared_reviewer_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apps head to head among the people who reviewed both."""
     return rivals.shared_reviewer_apps(APP_REVIEWS.read(spark, tables_dir))
+
+
+def search_visibility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app's monthly share of voice in search results."""
+    return searches.search_visibility(SEARCH_HITS.read(spark, tables_dir))
+
+
+def listing_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each app's HTML description as plain text."""
+    return descriptions.listing_descriptions(APP_LISTINGS.read(spark, tables_dir))
+
+
+def advertised_feature_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How reviews rate the features that each app's description advertises."""
+    return descriptions.advertised_feature_ratings(*_reviews_and_listings(spark, tables_dir))

@@ -1,5 +1,6 @@
 WITH rated AS (SELECT * FROM app_reviews WHERE app_id IS NOT NULL AND score BETWEEN 1 AND 5),
-     apps AS (SELECT app_id, count(*) FILTER (score <= 2) AS l, count(*) FILTER (score > 2) AS h FROM rated GROUP BY app_id),
+     apps AS (SELECT app_id, count(*) FILTER (score <= 2) AS l, count(*) FILTER (score > 2) AS h
+              FROM rated GROUP BY app_id),
      terms AS (
          SELECT app_id, term, count(*) FILTER (score <= 2) AS low_reviews, count(*) FILTER (score > 2) AS other_reviews
          FROM (SELECT app_id, score, unnest(list_distinct(regexp_extract_all(lower(content_text), '\p{L}+'))) AS term

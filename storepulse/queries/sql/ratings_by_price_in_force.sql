@@ -4,6 +4,7 @@ WITH priced AS (
     WHERE r.app_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY seq ORDER BY fetched_at DESC, listing_id DESC) = 1
 )
-SELECT app_id, price, count(*) AS reviews_count, avg(stars) AS avg_rating, min(date) AS first_date, max(date) AS last_date
+SELECT app_id, price, count(*) AS reviews_count, avg(stars) AS avg_rating, min(date) AS first_date,
+       max(date) AS last_date
 FROM priced
 GROUP BY app_id, price

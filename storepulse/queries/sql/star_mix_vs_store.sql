@@ -1,5 +1,6 @@
 WITH apps AS (
-    SELECT app_id, list(score) AS scores FROM app_reviews WHERE app_id IS NOT NULL AND score BETWEEN 1 AND 5 GROUP BY app_id
+    SELECT app_id, list(score) AS scores
+    FROM app_reviews WHERE app_id IS NOT NULL AND score BETWEEN 1 AND 5 GROUP BY app_id
 ), store AS (
     SELECT app_id, histogram FROM {{shared/last_listings}}
     WHERE len(histogram) = 5 AND list_count(histogram) = 5 AND list_min(histogram) >= 0 AND list_sum(histogram) > 0

@@ -39,3 +39,8 @@ def rating_drop_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def version_rating_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each release's ratings beside those of the release before."""
     return trends.version_rating_impact(APP_REVIEWS.read(spark, tables_dir))
+
+
+def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day on which each app's rating moved to a lasting new level."""
+    return trends.rating_change_points(APP_REVIEWS.read(spark, tables_dir))

@@ -58,7 +58,8 @@ class ReviewBursts(TableStreamJob):
         super().__init__(spark, folder)
         self.max_gap_hours = max_gap_hours
         self.min_reviews = min_reviews
-        self.slots = StoredTable(spark, f"{folder}/burst_slots", f"{self.schema}, slot timestamp_ntz", ["app_id", "slot"])
+        slot_schema = f"{self.schema}, slot timestamp_ntz"
+        self.slots = StoredTable(spark, f"{folder}/burst_slots", slot_schema, ["app_id", "slot"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return (

@@ -25,7 +25,8 @@ class CleanReviews(TableStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, app_lines: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.rejects = StoredTable(spark, f"{folder}/rejects/{self.name}", "seq bigint, status string, line_text string")
+        reject_schema = "seq bigint, status string, line_text string"
+        self.rejects = StoredTable(spark, f"{folder}/rejects/{self.name}", reject_schema)
         self._app_names = materialize(app_name_lookup(records(app_lines)))
 
     def changes(self, arriving: DataFrame) -> DataFrame:

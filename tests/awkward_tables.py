@@ -18,10 +18,15 @@ PLAIN_APPS = [f"org.example.app{number}" for number in range(14)]
 ODD_APPS = [None, "", " ", "None", "NA", SEED_APP_ID.upper(), f"{SEED_APP_ID} ", "Ａpp", "\U0001f4dd", 'a,"b"\n']
 TITLES = [None, "", "None", "Alpha", "alpha", " Alpha ", 'Say "hi", then\r\nleave', "Café", "Ａ", "\U0001f4dd", "#1"]
 TEXTS = [
-    *(None, "", "N/A", "null", " N/A", " \t\n", " 　\x1c", "​", "\U0001f44d\U0001f3fd", "end\r", "a\\"),
-    *('"quoted", and\nbroken\r\nup', "line break", "ÜBEL übel", "очень плохо", "x" * 5000 + " tail crash"),
+    *(None, "", "N/A", "null", " N/A", " \t\n", "\u00a0\u3000\x1c", "\u200b", "\U0001f44d\U0001f3fd", "end\r", "a\\"),
+    *('"quoted", and\nbroken\r\nup', "line\u2028break", "ÜBEL übel", "очень плохо", "x" * 5000 + " tail crash"),
     *["The sync is broken, sync crash!", "Crash after login", "The export is great", "great, no crash"] * 4,
 ]
+DESCRIPTIONS = [
+    '<B>No</B>tes &amp;lt; 2 < 3<br>\r\n<ul><li class="f"><b>Sync</b>!</li><li>sync<li>&nbsp;</li><li>is  great</ul>',
+    "<li>port</li><LI>ÜBEL</LI><li>24/7</li><link> &quot;x&quot;",
+]
+HISTOGRAMS = [None, [], [0] * 5, [1, 2, 3], [1, None, 3, 4, 5], [-1, 2, 3, 4, 5], [1, 0, 3, 4, 5]]
 ODD_TIMES = [
     *(None, "", "2024", "2024-02-30 10:00:00", "2024-03-01T10:00:00", "2024-03-01 10:00:00\n", " 2024-03-01 10:00:00"),
     *("2024-03-01 24:00:00", "2024-03-01 23:59:60", "2024-3-1 1:00:00", "2024-03-01 10:00:00.5", "yesterday"),
@@ -29,7 +34,7 @@ ODD_TIMES = [
 ]
 RAW_NUMBERS = [
     *(None, True, False, 0, 4, -4.7, 4.7, 1e30, 2**63, 2**63 - 1, [1], {"value": 1}, "", "+", "4.7", "4,5", " -3 "),
-    *("1,000,000+", " 500+", "1e+3", ".99", "$1.99", "1d", "nan", "true", "1_000", "1e999", str(2**63), "7\n"),
+    *("1,000,000+", "\u00a0500+", "1e+3", ".99", "$1.99", "1d", "nan", "true", "1_000", "1e999", str(2**63), "7\n"),
 ]
 RAW_TIMES = [
     *(*ODD_TIMES, 0, False, [], {}, 1704450030, "0", "2024-01-05", "2024-01-05Z", "2024-01-05T10", "2024-01-05T10.5"),
@@ -105,13 +110,13 @@ class Maker:
                 "developer_address": self.pick(None, None, "acme"),
                 "score": self.pick(None, 0.0, 4.25, 1 / 3 + 1, float("nan"), 1e-7),
                 "ratings": self.pick(None, 12, 2**62),
-                "installs": self.pick(None, "", "unknown", " 1,000+ ", "1000", "-5", "9" * 20, " 50+"),
+                "installs": self.pick(None, "", "unknown", " 1,000+ ", "1000", "-5", "9" * 20, "\u00a050+"),
                 "genre": self.pick(None, "", *["Tools"] * 6, "tools"),
                 "price": self.pick(None, *[0.0] * 6, 1.99, -1.0, float("inf")),
-                "histogram": self.pick(None, [], [0] * 5, [1, 2, 3], [1, None, 3, 4, 5], [-1, 2, 3, 4, 5], [1, 0, 3, 4, 5]),
+                "histogram": self.pick(*HISTOGRAMS),
                 "categories": self.pick(None, [], [None, tag, tag], [{"category_name": ""}, {"category_id": "X"}]),
                 "screenshots": self.pick(None, [], [None, "one.png"]),
-                "description_html": self.pick(*TEXTS),
+                "description_html": self.pick(self.pick(*TEXTS), *DESCRIPTIONS),
             }
             for listing_id in self.places(150)
         ]
@@ -145,7 +150,8 @@ class Maker:
         rows.append(page(PLAIN_APPS[0], 6, 3, error_text="after the cap"))
         for app_id in [*PLAIN_APPS[1:], *ODD_APPS[1:]]:
             for _ in range(self.random.randrange(7)):
-                ending = self.pick(*[{}] * 9, {"next_token": None}, {"next_token": ""}, {"error_text": self.pick("", "503")})
+                failure = {"error_text": self.pick("", "503")}
+                ending = self.pick(*[{}] * 9, {"next_token": None}, {"next_token": ""}, failure)
                 rows.append(page(app_id, self.random.randint(1, 6), self.pick(None, 0, *range(1, 12)), **ending))
         rows = [row | {"page_id": page_id, "fetched_at": self.time()} for row, page_id in zip(rows, self.places(999))]
         return rows + rows[::5]
@@ -154,8 +160,9 @@ class Maker:
         def line(record: dict) -> str:
             kept = {key: value for key, value in record.items() if self.random.random() < 0.9}
             text = json.dumps(kept, ensure_ascii=self.pick(True, False))
-            broken = self.pick("", " \t", "null", "[1]", '"text"', "no json", text[:-1], text + text, f"{text} x", f"{text}]")
-            return self.pick(broken, f"  {text}\t\x1f", *[text] * 6)
+            mangled = (text[:-1], text + text, f"{text} x", f"{text}]")
+            broken = self.pick("", " \t", "null", "[1]", '"text"', "no json", *mangled)
+            return self.pick(broken, f"\u00a0 {text}\t\x1f", *[text] * 6)
 
         return [{"seq": seq, "line_text": line(record)} for seq, record in zip(self.places(999), records)]
 
@@ -189,7 +196,8 @@ class Maker:
             header = self.pick(*CSV_HEADERS)
             cells = [self.pick(*pools.get(name, TEXTS + TITLES)) for name in header.split(",")]
             text = io.StringIO()
-            csv.writer(text, quoting=self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)).writerow(cells[: self.pick(0, 1, 3, 9, 9)])
+            writer = csv.writer(text, quoting=self.pick(csv.QUOTE_MINIMAL, csv.QUOTE_ALL))
+            writer.writerow(cells[: self.pick(0, 1, 3, 9, 9)])
             rows.append({"seq": seq, "header_line": header, "record_text": text.getvalue().removesuffix("\r\n")})
         return rows
 

@@ -69,7 +69,8 @@ def test_frequent_phrases_are_found_among_far_more_than_the_sketch_holds(spark):
 
     reported = rows_of(estimates.frequent_complaint_phrases(reviews))
     assert len(exact) > 100_000
-    assert {phrase for phrase, *_ in reported} >= {phrase for phrase in exact if exact[phrase] >= 0.002 * total} != set()
+    frequent = {phrase for phrase in exact if exact[phrase] >= 0.002 * total}
+    assert frequent and frequent <= {phrase for phrase, *_ in reported}
     for phrase, occurrences, total_occurrences in reported:
         assert total_occurrences == total
         assert exact[phrase] >= 0.0015 * total

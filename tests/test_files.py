@@ -14,7 +14,7 @@ from storepulse.sources.kpi_exports import CHARTED_APP_COLUMNS, read_app_kpi_exp
 from storepulse.sources.scratch import scratch_path
 from tests.support import file_text, frame, rows_of, session_settings
 
-cells = st.text(st.sampled_from('a ,"\\\n\r\t#\'é ﻿\U0001f44d'), min_size=1, max_size=6)
+cells = st.text(st.sampled_from('a ,"\\\n\r\t#\'é\u2028\ufeff\U0001f44d'), min_size=1, max_size=6)
 tables = st.lists(st.tuples(cells, cells), min_size=15, max_size=30)
 few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
 

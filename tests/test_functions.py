@@ -97,7 +97,7 @@ def test_other_values_become_their_json_text(spark):
 
 def test_strip_agrees_with_python(spark):
     assert set(WHITE_SPACE) == {chr(code) for code in range(sys.maxunicode + 1) if chr(code).isspace()}
-    edges = [*WHITE_SPACE, "", "​", "é", "\U0001f44d", "\x7f", "\x00"]
+    edges = [*WHITE_SPACE, "", "\u200b", "é", "\U0001f44d", "\x7f", "\x00"]
     texts = [left + core + right for left in edges for right in edges for core in ("", "a b")]
     assert evaluate(spark, strip, "string", texts) == [text.strip() for text in texts]
 

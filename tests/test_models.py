@@ -135,7 +135,7 @@ def test_planted_themes_are_found(spark):
     chance = random.Random(4)
     themes = {"pen": ["stylus", "eraser", "ink picker", "lasso"], "pay": ["trial", "refund", "checkout", "yearly plan"]}
     rows = [
-        {"app_id": app, "score": 4, "content_text": " ".join(f"The {name} is fine." for name in chance.sample(names, 2))}
+        {"app_id": app, "score": 4, "content_text": "The {} is fine. The {} is fine.".format(*chance.sample(names, 2))}
         for app, names in themes.items()
         for _ in range(300)
     ]

@@ -53,7 +53,13 @@ def test_filters_reach_the_scan_and_a_time_is_parsed_once(spark, tables_dir):
 
 @pytest.mark.parametrize(
     "name",
-    ["cap_reviews_per_app", "sample_reviews_per_app", "most_helpful_reviews", "shared_reviewer_apps", "best_worst_apps"],
+    [
+        "cap_reviews_per_app",
+        "sample_reviews_per_app",
+        "most_helpful_reviews",
+        "shared_reviewer_apps",
+        "best_worst_apps",
+    ],
 )
 def test_top_rows_are_cut_before_the_shuffle(spark, tables_dir, name):
     assert re.search(r"row_number\(\), \d+, Partial", physical_plan(all_queries()[name](spark, tables_dir)))

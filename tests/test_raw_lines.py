@@ -12,7 +12,7 @@ from tests.support import raw_lines, rows_of
 BROKEN = [
     *('{"a": 1}{"a": 2}', '{"a": 1} x', '{"a": 1},', '{"a": 1}]', '{"a": 1},0]', '{"a": 1},{}', '{"a": [1', "1 2"),
     *("{'a': 1}", '{"a": NaN}', '{"a": -Infinity}', '{"a": 01}', '{"a": 1,}', "{a: 1}", '{"a": "tab\there"}'),
-    *('{"a": "\\x"}', '{"a": 1} // note', '{"a": .5}', '{"a": +1}', '{"a": 1.}', "﻿{}", "nul", ","),
+    *('{"a": "\\x"}', '{"a": 1} // note', '{"a": .5}', '{"a": +1}', '{"a": 1.}', "\ufeff{}", "nul", ","),
 ]
 
 texts = st.text(st.characters(exclude_categories=["Cs"]), max_size=4)
