@@ -1,7 +1,7 @@
 """From raw JSON records of mixed types to the typed apps and reviews tables.
 
 Cleaning drops no record and checks no range. Empty text becomes null, because the CSV export
-could not tell the two apart. Every function takes the rows of ``raw_lines.parse_lines``.
+could not tell the two apart. Records are rows of ``raw_lines.parse_lines``.
 """
 
 from collections.abc import Callable, Sequence
@@ -53,19 +53,22 @@ def review_fields() -> list[Column]:
     ]
 
 
-def app_name_lookup(app_records: DataFrame) -> DataFrame:
-    """One title per app id. The last record wins, even if it has no title."""
-    titles = app_records.select("seq", string_field("appId").alias("app_id"), text_field("title").alias("title"))
+def app_names(apps: DataFrame) -> DataFrame:
+    """One title per id among rows of ``seq``, ``appId`` and ``title``. The last wins, even without a title."""
     return (
-        titles.where(F.col("app_id") != "")
-        .groupBy("app_id")
+        apps.where(F.col("appId") != "")
+        .groupBy(F.col("appId").alias("app_id"))
         .agg(F.max_by("title", "seq").alias("app_name"), F.max("seq").alias("last_seq"), F.count("*").alias("records"))
     )
 
 
-def with_app_names(reviews: DataFrame, lookup: DataFrame, row_count: int | None = None) -> DataFrame:
+def raw_app_names(app_records: DataFrame) -> DataFrame:
+    """``app_names`` straight from the records whose id is a string, titles exactly as they came."""
+    return app_names(app_records.withColumns({"appId": string_field("appId"), "title": text_field("title")}))
+
+
+def with_app_names(reviews: DataFrame, names: DataFrame, row_count: int | None = None) -> DataFrame:
     """Complete rows of ``seq`` and ``review_fields`` to the reviews table; unknown apps get no name."""
-    names = lookup.select("app_id", empty_as_null(F.col("app_name")).alias("app_name"))
     hot_apps = HotKeys.of(reviews, "app_id", at_most=row_count)
     return hot_apps.join(reviews, names, spread_by="seq", how="left").select("seq", *REVIEW_COLUMNS)
 

@@ -12,7 +12,6 @@ from storepulse.functions.text import empty_as_null
 from storepulse.functions.times import time_text
 from storepulse.operators.groups import latest_rows
 from storepulse.operators.skew import HotKeys, OrderedRows
-from storepulse.settings import MAX_REVIEWS_PER_APP
 
 OUTLINE_SCHEMA = "app_id string, page_no int, page_id bigint, page_size int, next_token string, error_text string"
 
@@ -72,11 +71,11 @@ def page_progress(pages: DataFrame) -> DataFrame:
     )
 
 
-def crawl_states(outlines: DataFrame, cap: int | None = MAX_REVIEWS_PER_APP) -> DataFrame:
+def crawl_states(outlines: DataFrame, cap: int | None, apps: DataFrame | None = None) -> DataFrame:
     """Where each app's collection stands: ``done``, ``capped``, ``failed`` or still ``open``.
 
     ``resume_token`` is where a failed or open collection continues. ``page_no`` and ``error_text``
-    are those of the page that ended a failed one.
+    are those of the page that ended a failed one. Distinct ``apps``, if given, limit the result.
     """
     status, entries = F.col("status"), F.col("entries_before") + F.col("page_size")
     accepted = status.isin(*_ACCEPTED)
@@ -88,7 +87,7 @@ def crawl_states(outlines: DataFrame, cap: int | None = MAX_REVIEWS_PER_APP) ->
     )
     kept = entries if cap is None else F.least(entries, F.lit(cap))
     states = (
-        _reached(outlines, cap)
+        _reached(outlines, cap, apps)
         .groupBy("app_id")
         .agg(
             F.max_by(state_after_page, "page_no").alias("state"),
@@ -122,7 +121,7 @@ def page_entries(pages: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def accepted_reviews(pages: DataFrame, apps: DataFrame, cap: int | None = MAX_REVIEWS_PER_APP) -> DataFrame:
+def accepted_reviews(pages: DataFrame, apps: DataFrame, cap: int | None) -> DataFrame:
     """The first ``cap`` raw reviews of each of the distinct ``apps``, numbered by ``arrival_no``."""
     accepted = _reached(page_outlines(pages), cap, apps).where(F.col("status").isin(*_ACCEPTED))
     review_lists = pages.select("page_id", "reviews").dropDuplicates(["page_id"])

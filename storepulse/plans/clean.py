@@ -1,15 +1,20 @@
 """Stage 2, cleaning: from raw lines to the typed apps and reviews tables.
 
 Each table is written twice: as Parquet with ``seq`` for later jobs, and as CSV for export. Raw
-lines come as ``(seq, line_text)`` rows, from a table or from ``sources.jsonl.read_lines``.
+lines come as ``(seq, line_text)`` rows, from a table or from ``sources.jsonl.read_lines``. Blank
+lines are skipped and broken ones set aside. With ``strict``, a broken line fails the run before
+any table is replaced.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.cleaning import app_fields, app_name_lookup, review_fields, with_app_names
-from storepulse.operators.raw_lines import is_record, is_rejected, line_facts, records, sorted_out
+from storepulse.operators.cleaning import app_fields, app_names, review_fields, with_app_names
+from storepulse.operators.raw_lines import is_record, is_rejected, line_facts, sorted_out
 from storepulse.plans.folders import OutputFolder, RawFolder
+from storepulse.plans.steps import side_by_side
 from storepulse.sources.csv_files import write_csv
 from storepulse.sources.files import replacing
 from storepulse.sources.jsonl import read_lines
@@ -20,49 +25,57 @@ class BrokenLinesError(ValueError):
     """A strict run met lines that are not JSON objects."""
 
 
-def _parse(
-    lines: DataFrame, fields: list[Column], name: str, out: OutputFolder, strict: bool
-) -> tuple[DataFrame, int]:
-    """Parse the lines once and set the broken ones aside. Returns all lines' fields, and their count."""
-    parsed, counts = materialize_measured(
-        sorted_out(lines, fields), lines=F.count("*"), rejected=F.count_if(is_rejected())
-    )
-    replacing(parsed.where(is_rejected()).select("line_text"), out.rejects(name)).text(out.rejects(name))
-    if strict and counts["rejected"]:
-        raise BrokenLinesError(f"{counts['rejected']} lines of {name} are not JSON objects; see {out.rejects(name)}")
-    return parsed.drop("line_text"), counts["lines"]
+class _Parsed(NamedTuple):
+    lines: DataFrame
+    line_count: int
+
+    @property
+    def records(self) -> DataFrame:
+        return self.lines.where(is_record()).drop("status")
 
 
 def validate_lines(lines: DataFrame, name: str, out: OutputFolder, strict: bool = False) -> DataFrame:
     """Each line's ``status``, with a record's ``key_count`` and ``appId``. Broken lines go to the rejects."""
-    described, _ = _parse(lines, line_facts(), name, out, strict)
-    return described
+    return _parse(lines, line_facts(), name, out, strict).lines
 
 
 def clean_apps(app_lines: DataFrame, out: OutputFolder, strict: bool = False) -> None:
-    """Replace the apps table. With ``strict``, a broken line fails the run and leaves the table as it was."""
-    parsed, _ = _parse(app_lines, app_fields(), "apps", out, strict)
-    _publish(parsed.where(is_record()).drop("status"), "apps", out)
+    """Replace the apps table."""
+    _publish(_parse(app_lines, app_fields(), "apps", out, strict).records, "apps", out)
 
 
 def clean_reviews(review_lines: DataFrame, app_lines: DataFrame, out: OutputFolder, strict: bool = False) -> None:
-    """Replace the reviews table, each review with its app's name. ``strict`` covers both kinds of lines."""
-    if strict:
-        validate_lines(app_lines, "apps", out, strict)
-    _publish(_named_reviews(review_lines, app_lines, out, strict), "reviews", out)
+    """Replace the reviews table, each review with its app's name."""
+    _, reviews = _apps_and_reviews(app_lines, review_lines, out, strict)
+    _publish(reviews, "reviews", out)
 
 
 def clean(spark: SparkSession, raw: RawFolder, out: OutputFolder, strict: bool = False) -> None:
-    """Replace both clean tables from the raw files, which are only read. A strict failure replaces neither."""
-    app_lines = read_lines(spark, raw.apps)
-    reviews = _named_reviews(read_lines(spark, raw.reviews), app_lines, out, strict)
-    clean_apps(app_lines, out, strict)
-    _publish(reviews, "reviews", out)
+    """Replace both clean tables from the raw files, which are only read."""
+    apps, reviews = _apps_and_reviews(read_lines(spark, raw.apps), read_lines(spark, raw.reviews), out, strict)
+    side_by_side(spark, lambda: _publish(apps, "apps", out), lambda: _publish(reviews, "reviews", out))
 
 
-def _named_reviews(review_lines: DataFrame, app_lines: DataFrame, out: OutputFolder, strict: bool) -> DataFrame:
-    parsed, line_count = _parse(review_lines, review_fields(), "reviews", out, strict)
-    return with_app_names(parsed.where(is_record()), app_name_lookup(records(app_lines)), line_count)
+def _parse(lines: DataFrame, fields: list[Column], name: str, out: OutputFolder, strict: bool) -> _Parsed:
+    """Parsing is the costly step, so it runs once and every output is written from its stored result."""
+    parsed, counts = materialize_measured(
+        sorted_out(lines, fields), lines=F.count("*"), rejected=F.count_if(is_rejected())
+    )
+    replacing(parsed.where(is_rejected()).select("line_text"), out.rejects(name)).text(out.rejects(name))
+    if strict and counts["rejected"]:
+        raise BrokenLinesError(f"{counts['rejected']} lines of {name} are not JSON objects; see {out.rejects(name)}")
+    return _Parsed(parsed.drop("line_text"), counts["lines"])
+
+
+def _apps_and_reviews(
+    app_lines: DataFrame, review_lines: DataFrame, out: OutputFolder, strict: bool
+) -> tuple[DataFrame, DataFrame]:
+    apps, reviews = side_by_side(
+        app_lines.sparkSession,
+        lambda: _parse(app_lines, app_fields(), "apps", out, strict),
+        lambda: _parse(review_lines, review_fields(), "reviews", out, strict),
+    )
+    return apps.records, with_app_names(reviews.records, app_names(apps.records), reviews.line_count)
 
 
 def _publish(rows: DataFrame, name: str, out: OutputFolder) -> None:

@@ -14,6 +14,7 @@ from storepulse.operators.collection import listed_candidates
 from storepulse.operators.listings import last_listings, raw_app_records
 from storepulse.operators.pages import accepted_reviews
 from storepulse.plans.folders import RawFolder
+from storepulse.plans.steps import side_by_side
 from storepulse.settings import CollectionSettings
 from storepulse.sources.jsonl import write_records
 from storepulse.sources.scratch import materialize_measured
@@ -50,10 +51,11 @@ def collect(
         chosen = F.col("app_id") == settings.only_app_id
         listings, pages = listings.where(chosen), pages.where(chosen)
     candidates, found = materialize_measured(listed_candidates(hits, listings, settings), rows=F.count("*"))
-    report = CollectionReport(
-        candidates=found["rows"],
-        apps_written=land_apps(candidates, listings, raw),
-        reviews_written=land_reviews(candidates, pages, raw, settings.max_reviews_per_app),
+    apps_written, reviews_written = side_by_side(
+        listings.sparkSession,
+        lambda: land_apps(candidates, listings, raw),
+        lambda: land_reviews(candidates, pages, raw, settings.max_reviews_per_app),
     )
+    report = CollectionReport(found["rows"], apps_written, reviews_written)
     log.info("collected into %s: %s", raw.root, report)
     return report

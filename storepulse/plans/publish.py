@@ -7,6 +7,7 @@ from storepulse.operators.cleaning import REVIEW_COLUMNS
 from storepulse.operators.kpis import app_kpis, daily_kpis, name_order
 from storepulse.operators.reviews import prepare_reviews
 from storepulse.plans.folders import OutputFolder
+from storepulse.plans.steps import side_by_side
 from storepulse.settings import LEADERBOARD_SIZE, LOW_RATING_MAX
 from storepulse.sources.csv_files import read_csv_by_header, write_csv
 from storepulse.sources.kpi_exports import read_app_kpi_export, read_daily_kpi_export
@@ -42,8 +43,11 @@ def publish_daily_kpis(reviews: DataFrame, out: OutputFolder) -> None:
 
 def publish_kpis(reviews: DataFrame, out: OutputFolder, low_rating_max: int = LOW_RATING_MAX) -> None:
     """Replace both KPI tables, from reviews in the stored or the clean layout."""
-    publish_app_kpis(reviews, out, low_rating_max)
-    publish_daily_kpis(reviews, out)
+    side_by_side(
+        reviews.sparkSession,
+        lambda: publish_app_kpis(reviews, out, low_rating_max),
+        lambda: publish_daily_kpis(reviews, out),
+    )
 
 
 def publish_leaderboards(spark: SparkSession, out: OutputFolder, size: int = LEADERBOARD_SIZE) -> None:
@@ -60,5 +64,4 @@ def publish_rating_trend(spark: SparkSession, out: OutputFolder) -> None:
 
 def publish_charts(spark: SparkSession, out: OutputFolder, size: int = LEADERBOARD_SIZE) -> None:
     """Replace all six chart datasets."""
-    publish_leaderboards(spark, out, size)
-    publish_rating_trend(spark, out)
+    side_by_side(spark, lambda: publish_leaderboards(spark, out, size), lambda: publish_rating_trend(spark, out))

@@ -10,17 +10,19 @@ from storepulse.operators import cleaning, quality, reviews
 from storepulse.operators.raw_lines import records
 from storepulse.plans import clean
 from storepulse.plans.folders import OutputFolder
+from storepulse.plans.steps import side_by_side
 from storepulse.sources.csv_files import read_csv_by_header, split_csv_records
 from storepulse.sources.scratch import scratch_path
-from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, RAW_APPS, RAW_REVIEWS, REVIEW_CSV_RECORDS
+from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, RAW_APPS, RAW_REVIEWS, REVIEW_CSV_RECORDS, InputTable
 
 
 def _per_source(spark: SparkSession, tables_dir: str, report: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
     """A report on each raw table's name and lines, stacked under the column ``source``."""
-    of_apps, of_reviews = (
-        report(table.name, table.read(spark, tables_dir)).select(F.lit(table.name).alias("source"), "*")
-        for table in (RAW_APPS, RAW_REVIEWS)
-    )
+
+    def report_on(table: InputTable) -> DataFrame:
+        return report(table.name, table.read(spark, tables_dir)).select(F.lit(table.name).alias("source"), "*")
+
+    of_apps, of_reviews = side_by_side(spark, lambda: report_on(RAW_APPS), lambda: report_on(RAW_REVIEWS))
     return of_apps.union(of_reviews)
 
 
@@ -71,7 +73,7 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def app_name_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The one title per app id that names the reviews."""
-    return cleaning.app_name_lookup(records(RAW_APPS.read(spark, tables_dir)))
+    return cleaning.raw_app_names(records(RAW_APPS.read(spark, tables_dir)))
 
 
 def scan_reviews_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.operators.charts import all_charts
 from storepulse.plans import publish, refresh
 from storepulse.plans.folders import OutputFolder, RawFolder
+from storepulse.plans.steps import side_by_side
 from storepulse.settings import CollectionSettings
 from storepulse.sources.jsonl import write_lines
 from storepulse.sources.scratch import scratch_path
@@ -44,8 +45,11 @@ def daily_rating_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rebuild_kpis_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Restore the raw files from their line tables, and rebuild the clean tables and KPIs from them."""
     raw, out = RawFolder(scratch_path(spark, "raw")), OutputFolder(scratch_path(spark, "rebuilt"))
-    write_lines(RAW_APPS.read(spark, tables_dir), raw.apps)
-    write_lines(RAW_REVIEWS.read(spark, tables_dir), raw.reviews)
+    side_by_side(
+        spark,
+        lambda: write_lines(RAW_APPS.read(spark, tables_dir), raw.apps),
+        lambda: write_lines(RAW_REVIEWS.read(spark, tables_dir), raw.reviews),
+    )
     refresh.rebuild_kpis(spark, raw, out)
     return out.read_app_kpis(spark)
 

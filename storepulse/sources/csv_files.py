@@ -5,6 +5,7 @@ file's own header, so exports of different layouts can share a folder.
 """
 
 import csv
+import io
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -97,7 +98,7 @@ def _layouts(distinct_headers: DataFrame) -> list:
 
 
 def _header_cells(header: str) -> list[str]:
-    return next(csv.reader([header.removesuffix("\r")]), [])
+    return next(csv.reader(io.StringIO(header, newline="")), [])
 
 
 def _places(header: str) -> dict[str, int]:

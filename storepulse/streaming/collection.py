@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from storepulse.operators.groups import rows_with_keys_of
 from storepulse.operators.pages import OUTLINE_SCHEMA, crawl_states, final_attempts, page_entries, page_outlines
 from storepulse.plans.folders import RawFolder
 from storepulse.settings import MAX_REVIEWS_PER_APP
@@ -52,8 +51,8 @@ class CrawlState(TableStreamJob):
         return final_attempts(page_outlines(arriving))
 
     def commit(self, changed: DataFrame, label: str) -> None:
-        touched = self.outlines.upsert(changed, label)
-        self.table.upsert(crawl_states(rows_with_keys_of(self.outlines.read(), touched, ["app_id"]), self.cap), label)
+        touched_apps = self.outlines.upsert(changed, label).select("app_id").distinct()
+        self.table.upsert(crawl_states(self.outlines.read(), self.cap, touched_apps), label)
 
 
 class AppCatalog(TableStreamJob):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.text import fingerprint
-from storepulse.operators.cleaning import CLEAN_REVIEW_SCHEMA, app_name_lookup, review_fields, with_app_names
+from storepulse.operators.cleaning import CLEAN_REVIEW_SCHEMA, app_fields, app_names, review_fields, with_app_names
 from storepulse.operators.raw_lines import is_record, is_rejected, records, sorted_out
 from storepulse.sources.scratch import cached, materialize
 from storepulse.sources.stored_table import StoredTable
@@ -27,7 +27,7 @@ class CleanReviews(TableStreamJob):
         super().__init__(spark, folder)
         reject_schema = "seq bigint, status string, line_text string"
         self.rejects = StoredTable(spark, f"{folder}/rejects/{self.name}", reject_schema)
-        self._app_names = materialize(app_name_lookup(records(app_lines)))
+        self._app_names = materialize(app_names(records(app_lines).select("seq", *app_fields())))
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return sorted_out(arriving, review_fields())

@@ -18,6 +18,7 @@ from tests.support import session_settings, write_table
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     options = {
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
