@@ -1,7 +1,7 @@
 """Expressions that read one top-level field of a raw JSON record, whatever type it came in.
 
 They work on the rows of ``operators.raw_lines.parse_lines``: a variant column ``record`` beside
-the ``line_text`` it was parsed from. The JSON type matters: as an integer, ``4.7`` is 4 but
+the ``json_text`` it was parsed from. The JSON type matters: as an integer, ``4.7`` is 4 but
 ``"4.7"`` is null.
 """
 
@@ -62,8 +62,8 @@ def text_field(key: str) -> Column:
     # The variant sorts keys and writes 5.0 as 5, so such values are looked up in the line itself.
     # That lookup finds a key's first value, which is the one that counts only if there is no other.
     is_respelled = _variant_type(key).rlike("^(DECIMAL|ARRAY|OBJECT)")
-    is_only_value = F.size(F.split("line_text", f'"{key}"')) == 2
-    as_written = F.when(is_respelled & is_only_value, F.get_json_object("line_text", f"$['{key}']"))
+    is_only_value = F.size(F.split("json_text", f'"{key}"')) == 2
+    as_written = F.when(is_respelled & is_only_value, F.get_json_object("json_text", f"$['{key}']"))
     return F.coalesce(as_written, _field(key, "string"))
 
 

@@ -10,7 +10,7 @@ from storepulse.functions.times import SECONDS_PER_HOUR, month_text, seconds_bet
 from storepulse.operators.groups import largest_early_limit, top_rows, upper_median
 from storepulse.operators.pages import crawl_states, page_outlines
 from storepulse.operators.reviews import dated_reviews, review_totals
-from storepulse.operators.searches import top_hits
+from storepulse.operators.searches import one_app, top_hits
 from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_REVIEWS_PER_APP, CollectionSettings
 from storepulse.sources.scratch import materialize
@@ -23,16 +23,12 @@ def listed_candidates(hits: DataFrame | None, listings: DataFrame, settings: Col
 
     ``hits`` is not looked at when the settings name the only app.
     """
-
-    def one_app(app_id: str) -> DataFrame:
-        return listings.sparkSession.range(1, numPartitions=1).select(F.lit(app_id).alias("app_id"))
-
     if settings.only_app_id is not None:
-        candidates = one_app(settings.only_app_id)
+        candidates = one_app(listings.sparkSession, settings.only_app_id)
     else:
         candidates = top_hits(hits, settings.max_hits).select("app_id")
         if settings.seed_app_id is not None:
-            candidates = candidates.union(one_app(settings.seed_app_id))
+            candidates = candidates.union(one_app(listings.sparkSession, settings.seed_app_id))
     listed = listings.select("app_id").distinct().withColumn("is_listed", F.lit(True))
     return candidates.distinct().join(listed, "app_id", "left").fillna({"is_listed": False})
 

@@ -11,12 +11,12 @@ from storepulse.sources.files import across_cores
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(seq, line_text)`` rows as strict JSON, once per line.
 
-    Adds ``status`` (``record``, ``blank``, ``not_object`` or ``malformed``) and, for a record,
-    the variant ``record``. A repeated key keeps its last value. Spark offers that only as a session
-    setting, so this turns on ``spark.sql.variant.allowDuplicateKeys``.
+    Adds the stripped ``json_text``, its ``status`` (``record``, ``blank``, ``not_object`` or
+    ``malformed``) and, for a record, the variant ``record``. A repeated key keeps its last value.
+    Spark offers that only as a session setting, so this turns on ``spark.sql.variant.allowDuplicateKeys``.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    text = F.col("stripped")
+    text = F.col("json_text")
     # Spark stops reading after the first value and would accept two records glued together. So
     # the line is parsed as ``[line, mark]``: the mark comes second only after exactly one value,
     # and since it is the line's own hash, the line cannot fake it.
@@ -32,12 +32,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     record = F.when(F.col("status") == "record", F.try_variant_get("framed", "$[0]", "variant"))
     return (
         across_cores(lines)
-        .withColumn("stripped", strip(F.col("line_text")))
+        .withColumn("json_text", strip(F.col("line_text")))
         # A filter is not pushed below a generator, so later filters don't repeat the parse.
         .withColumn("framed", F.explode(F.array(framed)))
         .withColumn("status", status)
         .withColumn("record", record)
-        .drop("stripped", "framed")
+        .drop("framed")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.operators.equilibrium import solve_equilibrium
-from storepulse.operators.searches import search_members, top_hits
+from storepulse.operators.searches import one_app, search_members, top_hits
 from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_HITS, SEED_APP_ID
 from storepulse.sources.scratch import materialize_measured
@@ -22,10 +22,7 @@ def seed_app_reach(hits: DataFrame, seed_app_id: str = SEED_APP_ID, max_hits: in
     """
     members, member_count = search_members(hits, max_hits)
     hot_apps = HotKeys.of(members, "app_id", at_most=member_count)
-    seed = hits.sparkSession.range(1, numPartitions=1).select(
-        F.lit(seed_app_id).alias("app_id"), F.lit(None).cast("string").alias("via_app_id")
-    )
-    levels = [seed]
+    levels = [one_app(hits.sparkSession, seed_app_id).withColumn("via_app_id", F.lit(None).cast("string"))]
     while True:
         searches = (
             hot_apps.join(members, levels[-1].select("app_id"), spread_by="search_id", how="left_semi")
@@ -40,7 +37,11 @@ def seed_app_reach(hits: DataFrame, seed_app_id: str = SEED_APP_ID, max_hits: in
             break
         levels.append(level)
     reached = reduce(DataFrame.union, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
-    return members.select("app_id").distinct().join(reached, "app_id", "full").select("app_id", "hops", "via_app_id")
+    return (
+        reached.unionByName(members.select("app_id"), allowMissingColumns=True)
+        .groupBy("app_id")
+        .agg(F.min("hops").alias("hops"), F.min("via_app_id").alias("via_app_id"))
+    )
 
 
 def search_centrality(

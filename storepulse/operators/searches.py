@@ -1,6 +1,6 @@
 """From search hits to the apps worth collecting, and how their places change."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import percent
@@ -12,6 +12,11 @@ from storepulse.settings import MAX_HITS, CollectionSettings
 from storepulse.sources.scratch import materialize_measured
 
 
+def one_app(spark: SparkSession, app_id: str) -> DataFrame:
+    """A table of just this ``app_id``."""
+    return spark.sql("VALUES (:app_id) AS apps (app_id)", args={"app_id": app_id})
+
+
 def top_hits(hits: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
     """The hits within ``max_hits`` that name an app. Later hits don't move up to fill gaps."""
     return hits.where((F.col("hit_rank") <= max_hits) & F.col("app_id").isNotNull())
