@@ -29,28 +29,31 @@ def reviewer_adjusted_ratings(reviews: DataFrame, shrinkage: float = 5.0, max_er
     # Given the app effects, a reviewer's effect is their remaining surplus times ``gain``.
     # Substituting that leaves equations in the app effects alone.
     named = verdicts.where(F.isnotnull("hub"))
+    per_reviewer = {"hub_apps": F.count("*"), "hub_reviews": F.sum(count), "hub_surplus": F.sum(surplus)}
     links = materialize(
         HotKeys.of(named, "hub", at_most=overall["rows"])
-        .with_totals(named, spread_by="app_id", hub_reviews=F.sum(count), hub_surplus=F.sum(surplus))
+        .with_totals(named, spread_by="app_id", **per_reviewer)
         .withColumns({"weight": count.cast("double"), "gain": 1 / (F.col("hub_reviews") + shrinkage)})
     )
 
-    def through_reviewers(column: str) -> Column:
-        return F.coalesce(F.sum(F.col("weight") * F.col("gain") * F.col(column)), F.lit(0.0))
+    def through_reviewers(amount: Column) -> Column:
+        return F.coalesce(F.sum(F.col("weight") * F.col("gain") * amount), F.lit(0.0))
 
-    diagonal = F.sum(count) + shrinkage
+    # Most people review a single app. They tie it to no other, so they are settled here once and for all.
+    is_shared = F.col("hub_apps") > 1
+    own_weight = F.sum(count) + shrinkage
     apps = (
         links.unionByName(verdicts.where(F.isnull("hub")), allowMissingColumns=True)
         .groupBy("app_id")
         .agg(
             F.sum(count).alias("rated_reviews"),
             (F.sum(total) / F.sum(count)).alias("mean_score"),
-            diagonal.alias("diagonal"),
-            (F.sum(surplus) - through_reviewers("hub_surplus")).alias("target"),
+            (own_weight - through_reviewers(F.when(~is_shared, count))).alias("diagonal"),
+            (F.sum(surplus) - through_reviewers(F.col("hub_surplus"))).alias("target"),
             # Residuals within this share of the diagonal's lead keep every effect within ``max_error``.
-            (max_error * (diagonal - through_reviewers("hub_reviews"))).alias("tolerance"),
+            (max_error * (own_weight - through_reviewers(F.col("hub_reviews")))).alias("tolerance"),
         )
     )
-    return solve_equilibrium(materialize(apps), links, overall["rows"]).select(
+    return solve_equilibrium(materialize(apps), links.where(is_shared), overall["rows"]).select(
         "app_id", "rated_reviews", "mean_score", (overall["mean"] + F.col("value")).alias("adjusted_rating")
     )

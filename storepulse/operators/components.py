@@ -1,9 +1,9 @@
 """Connected components by randomised contraction.
 
-In each step every node moves to the neighbour with the lowest hash, and the graph is redrawn
-between the nodes moved to. It shrinks by a constant factor per step whatever its shape, so even
-a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
-connected component analysis", ICDE 2020).
+In each step every node moves to a nearby node with a low hash, and the graph is redrawn between
+the nodes moved to. It is expected to shrink by a constant factor per step whatever its shape, so
+even a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
+connected component analysis", ICDE 2020). Looking two hops far also collapses a star in one step.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -71,14 +71,13 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _moves(ends: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
-    """Each node's ``target``: the lowest-hashed node around it, and from there once more."""
-
-    def lot(column: str) -> Column:
-        return F.struct(F.xxhash64(column, F.lit(seed)).alias("hash"), F.col(column).alias("node"))
-
-    picks = ends.groupBy("node").agg(F.min(F.least(lot("node"), lot("neighbour")))["node"].alias("target"))
-    movers = picks.select(F.col("node").alias("mover"), F.col("target").alias("node"))
-    return hubs.join(movers, picks, spread_by="mover").select(F.col("mover").alias("node"), "target")
+    """Each node picks its lowest-hashed neighbour. Its ``target`` is the lower of that one and that one's pick."""
+    lot = F.struct(F.xxhash64("neighbour", F.lit(seed)).alias("hash"), F.col("neighbour").alias("node"))
+    picks = ends.groupBy("node").agg(F.min(lot).alias("pick"))
+    movers = picks.select(F.col("node").alias("mover"), F.col("pick").alias("own_pick"), "pick.node")
+    return hubs.join(movers, picks, spread_by="mover").select(
+        F.col("mover").alias("node"), F.least("own_pick", "pick")["node"].alias("target")
+    )
 
 
 def _contracted(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:

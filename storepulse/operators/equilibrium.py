@@ -36,13 +36,17 @@ def solve_equilibrium(apps: DataFrame, links: DataFrame, link_count: int) -> Dat
     def with_response(state: DataFrame) -> DataFrame:
         """Add how the equations would move if every value moved by its ``nudge``."""
         sent = hot_apps.join(links, state.select("app_id", nudge.alias("nudge")), spread_by="hub")
-        returned = (
-            hot_hubs.with_totals(sent, spread_by="app_id", hub_total=F.sum(weight * F.col("nudge")))
+        returned = hot_hubs.with_totals(sent, spread_by="app_id", hub_total=F.sum(weight * F.col("nudge"))).select(
+            "app_id", (-weight * F.col("gain") * F.col("hub_total")).alias("response")
+        )
+        # An app's own row passes through the same aggregation as its links, which saves a join.
+        own_columns = (F.max(name).alias(name) for name in state.columns if name not in ("app_id", "response"))
+        return (
+            state.withColumn("response", residual)
+            .unionByName(returned, allowMissingColumns=True)
             .groupBy("app_id")
-            .agg(F.sum(weight * F.col("gain") * F.col("hub_total")).alias("returned"))
+            .agg(*own_columns, F.sum("response").alias("response"))
         )
-        response = residual - F.coalesce("returned", F.lit(0.0))
-        return state.join(returned, "app_id", "left").withColumn("response", response).drop("returned")
 
     zero = F.lit(0.0)
     state = apps.withColumns({"value": zero, "residual": F.col("target"), "direction": zero, "effect": zero})

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import is_rated
+from storepulse.functions.text import fingerprint
 from storepulse.functions.times import month_text, parse_time
 from storepulse.operators.groups import latest_rows
 from storepulse.operators.pages import page_entries
@@ -43,10 +44,11 @@ class CurrentReviews:
                 "at": "at_text",
             }
         )
-        stored = self.table.read().select("review_id", F.struct(*_VALUES).alias("stored"))
+        values = fingerprint(F.to_json(F.struct(*_VALUES)))
+        stored = self.table.read().select("review_id", values.alias("stored"))
         action = (
             F.when(F.isnull("stored"), "inserted")
-            .when(F.col("stored") == F.struct(*_VALUES), "unchanged")
+            .when(F.col("stored") == values, "unchanged")
             .otherwise("updated")
         )
         incoming = self._latest(entries, ["page_id", "pos"], load_id).join(stored, "review_id", "left")

@@ -16,9 +16,20 @@ _MIN_BYTES_TO_SPREAD = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+def _located(spark: SparkSession, location: str):
+    """The Hadoop file system of a location, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
 def _glob(spark: SparkSession, pattern: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
+    file_system, path = _located(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
+def _file_size(spark: SparkSession, url: str) -> int:
+    file_system, path = _located(spark, unquote(url))
+    return file_system.getFileStatus(path).getLen()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -37,7 +48,7 @@ def across_cores(scan: DataFrame) -> DataFrame:
     cores, files = scan.sparkSession.sparkContext.defaultParallelism, scan.inputFiles()
     if not 0 < len(files) <= min(cores // 2, _FEW_FILES):
         return scan
-    size = sum(status.getLen() for file in files for status in _glob(scan.sparkSession, unquote(file)))
+    size = sum(_file_size(scan.sparkSession, file) for file in files)
     return scan.repartition(cores) if _MIN_BYTES_TO_SPREAD <= size <= cores * _ROW_GROUP_BYTES // 2 else scan
 
 
@@ -50,8 +61,10 @@ def replacing(frame: DataFrame, path: str, partition_by: str | None = None) -> D
     spark = frame.sparkSession
     own_entries = f"{partition_by}=*" if partition_by else "part-*"
     is_file = any(status.isFile() for status in _glob(spark, path))
-    if is_file or len(_glob(spark, f"{path}/[^_.]*")) > len(_glob(spark, f"{path}/{own_entries}")):
-        raise FileExistsError(f"{path} holds files that are not the output of an earlier run")
+    has_other_entries = len(_glob(spark, f"{path}/[^_.]*")) > len(_glob(spark, f"{path}/{own_entries}"))
+    is_stream_output = bool(_glob(spark, f"{path}/_spark_metadata"))
+    if is_file or has_other_entries or is_stream_output:
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier batch run")
     writer = frame.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "static")

@@ -76,17 +76,11 @@ class StoredTable:
             self.replace(self._rows(commits).hint("rebalance"), label)
         return self._rows(commits[-1:])
 
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
     def _commits(self) -> list[_Commit]:
         found = map(_COMMIT_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
         return sorted(_Commit(int(m["number"]), m["kind"], m["label"], m["path"]) for m in found if m)
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields())
-            return self.spark.range(0).select(*nulls).limit(0)
         rows = self._merged(commits) if self.keys and len(commits) > 1 else self._scan(*commits)
         return rows.where(~F.col("_removed")).drop("_removed")
 
@@ -108,7 +102,7 @@ class StoredTable:
         started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
         number = 1 + max((int(path.rpartition("/")[2].partition("-")[0]) for path in started), default=0)
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        writer = rows.select(*self._fields().names, removed.alias("_removed")).write
+        writer = rows.select(*StructType.fromDDL(self.schema).names, removed.alias("_removed")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}")
 

@@ -9,6 +9,7 @@ from storepulse.cli import main
 from storepulse.plans.folders import OutputFolder
 from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import all_queries, sql_statement
+from storepulse.sources.jsonl import write_records
 from tests.support import assert_matches_sql, file_text, rows_of
 
 APP_LINES = '{"appId": "a", "title": "Old"}\n\n{"appId": "a", "title": " New, \\"v2\\"", "installs": "1,000+"}\n'
@@ -75,12 +76,14 @@ def test_stages_run_alone_give_the_files_of_a_full_refresh(run, tables, tmp_path
     assert text_datasets(tmp_path) == refreshed
 
 
-def test_landed_pages_can_be_cleaned(spark, run, tables, raw, tmp_path):
+def test_landed_pages_can_be_cleaned_but_not_replaced(spark, run, tables, raw, tmp_path):
     arrivals, landed = tmp_path / "arrivals", tmp_path / "landed"
     spark.read.parquet(str(tables / "review_pages.parquet")).repartition(2).write.parquet(str(arrivals))
     assert run("stream", "review_landing", "--input", arrivals, "--out", landed, "--files-per-batch", 1) == 0
     (landed / "apps.jsonl").write_text(APP_LINES)
     assert run("clean", "--raw", landed, "--out", tmp_path / "out", "--strict") == 0
+    with pytest.raises(FileExistsError):
+        write_records(spark.range(1), str(landed / "reviews.jsonl"))
     entries = spark.read.parquet(str(arrivals)).selectExpr("explode(reviews)").count()
     assert OutputFolder(str(tmp_path / "out")).read_reviews(spark).count() == entries
 
