@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import is_rated
 from storepulse.models.review_models import StarsModel, text_tokens
+from storepulse.operators.skew import HotKeys
 from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import materialize, materialize_measured
 
@@ -33,14 +34,17 @@ class WordingModel(StarsModel):
 
 
 def find_features(reviews: DataFrame, min_share: float = 1e-4, min_verdicts: int = 3) -> list[str]:
-    """The phrases that are the subject of at least ``min_share`` of all verdicts: ``1 / min_share`` at most."""
+    """The phrases that are the subject of at least ``min_share`` of all verdicts, the most frequent first.
+
+    There can be no more than ``1 / min_share`` of them, however many reviews there are.
+    """
     subjects = F.regexp_extract_all(F.lower("content_text"), F.lit(_SUBJECT_OF_VERDICT), 1)
     counts, measured = materialize_measured(
         across_cores(reviews).select(F.explode(F.array_distinct(subjects)).alias("phrase")).groupBy("phrase").count(),
         verdicts=F.coalesce(F.sum("count"), F.lit(0)),
     )
     frequent = counts.where(F.col("count") >= max(min_verdicts, min_share * measured["verdicts"]))
-    return sorted(row.phrase.strip() for row in frequent.collect())
+    return [row.phrase.strip() for row in sorted(frequent.collect(), key=lambda row: (-row["count"], row.phrase))]
 
 
 def features_in(text: Column, features: list[str]) -> Column:
@@ -66,21 +70,16 @@ def feature_sentiment(reviews: DataFrame) -> DataFrame:
     ``net_sentiment`` runs from -1 (only criticism) to 1 (only praise). ``mean_score`` is that of
     the reviews in which the sentences stand.
     """
-    sentences = across_cores(reviews).select(
-        "app_id", "score", F.explode(F.split(F.lower("content_text"), _SENTENCE_END)).alias("sentence")
-    )
-    named = F.array_distinct(features_in(F.col("sentence"), find_features(reviews)))
-    # The feature's name is blanked out, so a sentence is judged by what it says, not by what it is about.
-    mentions = materialize(
-        sentences.withColumn("feature", F.explode(named))
-        .withColumn("content_text", F.replace("sentence", "feature", F.lit("feature")))
-        .drop("sentence")
-    )
+    mentions, measured = materialize_measured(_mentions(reviews), rows=F.count("*"))
+    # People repeat each other, so each distinct wording is learned from and judged only once.
+    wordings = materialize(mentions.groupBy("content_text", "score").count())
+    model = WordingModel.fit(wordings, weight="count")
+    judged = model.score(wordings.dropDuplicates(["content_text"])).select("content_text", "predicted")
     stars = F.col("predicted")
     praised, criticized = F.count_if(stars >= PRAISE_FROM_STARS), F.count_if(stars < CRITICISM_BELOW_STARS)
     return (
-        WordingModel.fit(mentions)
-        .score(mentions)
+        HotKeys.of(mentions, "content_text", at_most=measured["rows"])
+        .join(mentions, judged, spread_by="seq")
         .groupBy("app_id", "feature")
         .agg(
             F.count("*").alias("mentions"),
@@ -90,3 +89,19 @@ def feature_sentiment(reviews: DataFrame) -> DataFrame:
             F.avg(F.when(is_rated(), F.col("score"))).alias("mean_score"),
         )
     )
+
+
+def _mentions(reviews: DataFrame) -> DataFrame:
+    """A row per sentence and ``feature`` in it, the sentence as ``content_text``.
+
+    The feature's name is blanked out, so a sentence is judged by what it says, not by what it is about.
+    """
+    sentence = F.explode(F.split(F.lower("content_text"), _SENTENCE_END))
+    feature = F.explode(F.array_distinct(features_in(F.col("sentence"), find_features(reviews))))
+    wording = F.trim(F.replace("sentence", "feature", F.lit("feature")))
+    return (
+        across_cores(reviews)
+        .withColumn("sentence", sentence)
+        .withColumn("feature", feature)
+        .select("seq", "app_id", "score", "feature", wording.alias("content_text"))
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import STARS, is_low, is_rated
-from storepulse.functions.text import word_pairs
 from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import scratch_path
 
@@ -29,12 +28,18 @@ _WORD_OR_SYMBOL = r"\p{L}+|\p{So}"
 
 def text_tokens() -> Column:
     """The words and emoji of the whole ``content_text``, alone and in pairs, so that "not bad" is not "bad"."""
-    singles = F.regexp_extract_all(F.lower(F.coalesce("content_text", F.lit(""))), F.lit(_WORD_OR_SYMBOL), 0)
-    return F.flatten(F.transform(F.array(singles), lambda found: F.concat(found, word_pairs(found))))
+    found = F.regexp_extract_all(F.lower(F.coalesce("content_text", F.lit(""))), F.lit(_WORD_OR_SYMBOL), 0)
+
+    def with_pairs(singles: Column) -> Column:
+        following = F.slice(singles, 2, F.size(singles))
+        return F.concat(singles, F.zip_with(singles, following, lambda first, second: F.xxhash64(first, second)))
+
+    # Passing the list through a lambda names it, so the text is split once. Hashes pair up faster than strings.
+    return F.transform(F.array(F.transform(found, lambda word: F.xxhash64(word))), with_pairs)[0]
 
 
 def _tag(name: str, *values: Column | str) -> Column:
-    return F.concat_ws("=", F.lit(name), *values)
+    return F.xxhash64(F.lit(f"{name}="), *values)
 
 
 class ReviewModel(ABC):
@@ -52,7 +57,7 @@ class ReviewModel(ABC):
     @staticmethod
     @abstractmethod
     def tokens() -> Column:
-        """What the model may look at."""
+        """What the model may look at, as an array of hashes."""
 
     @staticmethod
     @abstractmethod
@@ -70,20 +75,24 @@ class ReviewModel(ABC):
         return LinearRegression(solver="l-bfgs", **settings)
 
     @classmethod
-    def fit(cls, reviews: DataFrame) -> Self:
-        """Learn from those ``reviews`` whose target is known."""
-        known = across_cores(reviews.where(cls.target().isNotNull()))
+    def fit(cls, reviews: DataFrame, weight: str | None = None) -> Self:
+        """Learn from those ``reviews`` whose target is known. A row counts ``weight`` times, if that is named."""
+        known = across_cores(reviews.where(cls.target().isNotNull())).select(
+            cls.tokens().alias("tokens"),
+            cls.target().alias("label"),
+            (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
+        )
         prior = reviews.sparkSession.range(1, numPartitions=1).select(
-            F.array().cast("array<string>"), F.explode(F.lit(list(cls.prior_labels)))
+            F.array().cast("array<bigint>"), F.explode(F.lit(list(cls.prior_labels))), F.lit(1.0)
         )
-        examples = known.select(cls.tokens().alias("tokens"), cls.target().alias("label")).union(prior)
         hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
         path = scratch_path(reviews.sparkSession, "examples")
-        hashing.transform(examples).select("features", "label").write.parquet(path)
+        hashing.transform(known.union(prior)).drop("tokens").write.parquet(path)
         # A fitted model holds on to its session, and in Spark 4.1 a session that has observed any
         # metric can no longer be sent to executors. So the fit gets a session of its own.
         vectors = reviews.sparkSession.newSession().read.parquet(path)
-        learner = cls.learner(regParam=cls.shrinkage / vectors.count(), standardization=False, maxIter=MAX_ITERATIONS)
+        penalty = cls.shrinkage / vectors.agg(F.sum("weight")).first()[0]
+        learner = cls.learner(regParam=penalty, weightCol="weight", standardization=False, maxIter=MAX_ITERATIONS)
         return cls(PipelineModel([hashing, learner.fit(vectors)]))
 
     @classmethod

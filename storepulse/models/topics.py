@@ -1,8 +1,11 @@
-"""The themes of reviews: groups of product features that are talked about together, found by LDA."""
+"""The themes of reviews: groups of product features that are talked about together.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+Reviews are too short for a per-document topic model to be stable. Instead, one pass counts which
+feature follows which, and themes are the communities of that small network. Their number comes
+from the data, and the same reviews always give the same themes.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,38 +15,33 @@ from storepulse.models.product_features import features_in, find_features
 from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import materialize
 
-_LABEL_FEATURES = 4
+_LABEL_FEATURES = 5
 
 
-def with_topics(reviews: DataFrame, topics: int = 10, seed: int = 0) -> tuple[DataFrame, list[str]]:
-    """Each review's ``app_id``, ``score`` and likeliest ``topic``, and a label for every topic.
+def review_topics(reviews: DataFrame, min_feature_share: float = 1e-3) -> DataFrame:
+    """Each app's reviews per theme, with their share and mean score. An app's shares add up to 100.
 
-    The topic is null for a review that names no feature, such as "great".
+    A review belongs to the theme that it mentions most, or else first. One that names no feature,
+    such as "great", has a null ``topic``. ``theme`` lists the topic's most discussed features.
     """
-    features = find_features(reviews)
-    if not features:
-        return reviews.select("app_id", "score", F.lit(None).cast("int").alias("topic")), []
-    counter = CountVectorizerModel.from_vocabulary(features, inputCol="named", outputCol="features")
-    named = across_cores(reviews).select("app_id", "score", features_in(F.col("content_text"), features).alias("named"))
-    documents = materialize(counter.transform(named).withColumn("named", F.size("named")))
-    # A review is short and mostly about one thing, hence the low concentration.
-    model = LDA(
-        k=topics, seed=seed, maxIter=30, docConcentration=[0.1], subsamplingRate=0.1, learningOffset=4.0
-    ).fit(documents.where(F.col("named") > 0))
-    labels = [
-        ", ".join(features[index] for index in topic.termIndices)
-        for topic in model.describeTopics(_LABEL_FEATURES).orderBy("topic").collect()
-    ]
-    mixed = model.transform(documents).withColumn("mix", vector_to_array(F.col("topicDistribution")))
-    likeliest = (F.array_position("mix", F.array_max("mix")) - 1).cast("int")
-    return mixed.select("app_id", "score", F.when(F.col("named") > 0, likeliest).alias("topic")), labels
-
-
-def review_topics(reviews: DataFrame, topics: int = 10, seed: int = 0) -> DataFrame:
-    """Each app's reviews per theme, with their share and mean score. An app's shares add up to 100."""
-    assigned, labels = with_topics(reviews, topics, seed)
+    features = find_features(reviews, min_feature_share)
+    vocabulary = F.lit(features).cast("array<string>")
+    numbers = F.transform(
+        features_in(F.col("content_text"), features), lambda name: (F.array_position(vocabulary, name) - 1).cast("int")
+    )
+    mentions = materialize(across_cores(reviews).select("app_id", "score", numbers.alias("features")))
+    themes = _communities(_neighbour_counts(mentions, len(features)))
+
+    topic_of = {feature: topic for topic, members in enumerate(themes) for feature in members}
+    by_feature = F.lit([topic_of[feature] for feature in range(len(features))]).cast("array<int>")
+    labels = [", ".join(features[feature] for feature in members[:_LABEL_FEATURES]) for members in themes]
+    claims = F.transform(
+        F.array_distinct("topics"),
+        lambda topic, place: F.struct(F.size(F.array_remove("topics", topic)), place, topic.alias("topic")),
+    )
     return (
-        assigned.groupBy("app_id", "topic")
+        mentions.withColumn("topics", F.transform("features", lambda feature: by_feature[feature]))
+        .groupBy("app_id", F.array_min(claims)["topic"].alias("topic"))
         .agg(F.count("*").alias("reviews_count"), F.avg(F.when(is_rated(), F.col("score"))).alias("mean_score"))
         .select(
             "app_id",
@@ -54,3 +52,34 @@ def review_topics(reviews: DataFrame, topics: int = 10, seed: int = 0) -> DataFr
             "mean_score",
         )
     )
+
+
+def _neighbour_counts(mentions: DataFrame, size: int) -> np.ndarray:
+    """How often two different features are mentioned one after the other. The vocabulary bounds its size."""
+    neighbours = F.arrays_zip("features", F.slice("features", 2, F.size("features")))
+    counted = (
+        mentions.select(F.inline(neighbours).alias("first", "second"))
+        .where(F.col("first") != F.col("second"))
+        .groupBy("first", "second")
+        .count()
+        .toArrow()
+    )
+    counts = np.zeros((size, size))
+    counts[counted["first"].to_numpy(), counted["second"].to_numpy()] = counted["count"].to_numpy()
+    return counts + counts.T
+
+
+def _communities(counts: np.ndarray) -> list[list[int]]:
+    """Merge groups while two of them meet more often than chance would have it (Newman's greedy modularity)."""
+    groups, total = [[feature] for feature in range(len(counts))], counts.sum()
+    while len(groups) > 1:
+        degrees = counts.sum(axis=1)
+        gains = np.triu(counts * total - np.outer(degrees, degrees), k=1)
+        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
+        if gains[kept, merged] <= 0:
+            break
+        groups[kept] = sorted(groups[kept] + groups.pop(merged))
+        counts[kept] += counts[merged]
+        counts[:, kept] += counts[:, merged]
+        counts = np.delete(np.delete(counts, merged, axis=0), merged, axis=1)
+    return groups

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -140,7 +141,7 @@ def test_planted_themes_are_found(spark):
         for _ in range(300)
     ]
     rows += [{"app_id": "pen", "content_text": text} for text in (None, "", "great")] * 100
-    found = rows_of(review_topics(stored_reviews(spark, rows), topics=2), "app_id", "theme", "share_pct", "mean_score")
+    found = rows_of(review_topics(stored_reviews(spark, rows)), "app_id", "theme", "share_pct", "mean_score")
     assert [(app, theme and set(theme.split(", ")), share, score) for app, theme, share, score in found] == [
         ("pay", set(themes["pay"]), 100.0, 4.0),
         ("pen", set(themes["pen"]), 50.0, 4.0),
@@ -148,6 +149,14 @@ def test_planted_themes_are_found(spark):
     ]
 
 
+def test_themes_agree_with_what_listings_advertise_together(spark, tables_dir):
+    themes = {theme for (theme,) in rows_of(learning.review_topics(spark, tables_dir), "theme") if theme}
+    descriptions = pd.read_parquet(f"{tables_dir}/app_listings.parquet").description_html.dropna()
+    advertised = {frozenset(re.findall(r"<li[^>]*>([^<]+)", description)) for description in descriptions}
+    complete_lists = {bullets for bullets in advertised if not any(bullets < other for other in advertised)}
+    assert {frozenset(theme.split(", ")) for theme in themes} == complete_lists
+
+
 def test_one_review_can_praise_one_feature_and_criticize_another(spark):
     verdicts = {"superb": 5, "not bad": 5, "bad": 1, "not superb": 1}
     rows = [
