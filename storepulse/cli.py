@@ -19,7 +19,7 @@ from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import all_queries
 from storepulse.session import build_session
 from storepulse.sources.jsonl import read_lines
-from storepulse.sources.tables import APP_REVIEWS, REVIEW_PAGES
+from storepulse.sources.tables import APP_REVIEWS, FILES_PER_BATCH, REVIEW_PAGES
 from storepulse.streaming.alerts import LowRatingAlerts, ReviewBursts
 from storepulse.streaming.collection import AppCatalog, CrawlState, ReviewLanding
 from storepulse.streaming.kpis import DailyKpis, VolumeLeaderboard
@@ -42,11 +42,14 @@ STREAMS = {
 MODELS = {model.name: model for model in (LowRatingModel, StarsModel, HelpfulnessModel)}
 
 
-def _or_none(convert: Callable[[str], object]) -> Callable[[str], object]:
-    def value_or_none(text: str) -> object:
-        return None if text == "none" else convert(text)
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) == 0:
+        raise argparse.ArgumentTypeError(f"expected a whole number above 0, got {text!r}")
+    return int(text)
+
 
-    return value_or_none
+def _or_none(convert: Callable[[str], object]) -> Callable[[str], object]:
+    return lambda text: None if text == "none" else convert(text)
 
 
 OPTIONS = {
@@ -56,20 +59,20 @@ OPTIONS = {
     "--reviews": {"required": True, "help": "Parquet files of stored reviews"},
     "--pages": {"required": True, "help": "Parquet files of review pages"},
     "--load-id": {"required": True, "help": "a name for this load, the same when it is delivered again"},
-    "--max-hits": {"type": int, "default": settings.MAX_HITS, "help": "search hits to consider"},
+    "--max-hits": {"type": _positive, "default": settings.MAX_HITS, "help": "search hits to consider"},
     "--seed-app": {"type": _or_none(str), "default": settings.SEED_APP_ID, "help": "app always collected, or none"},
-    "--max-reviews": {"type": _or_none(int), "default": settings.MAX_REVIEWS_PER_APP, "help": "cap per app, or none"},
+    "--max-reviews": {"type": _or_none(_positive), "default": settings.MAX_REVIEWS_PER_APP, "help": "per app, or none"},
     "--only-app": {"help": "collect just this app, without a search"},
     "--strict": {"action": "store_true", "help": "fail on a line that is not a JSON object"},
     "--from-csv": {"help": "read review CSV files instead of the clean table in --out"},
     "--from-parquet": {"help": "read stored or clean reviews instead of the clean table in --out"},
     "--low-rating-max": {"type": int, "default": settings.LOW_RATING_MAX, "help": "highest score that is low"},
-    "--top": {"type": int, "default": settings.LEADERBOARD_SIZE, "help": "apps per leaderboard"},
+    "--top": {"type": _positive, "default": settings.LEADERBOARD_SIZE, "help": "apps per leaderboard"},
     "--start-from": {"help": "Parquet files of stored reviews with which to start the table afresh"},
     "--month": {"help": "replace only this month, as yyyy-MM"},
     "--input": {"required": True, "help": "folder in which Parquet files arrive"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
-    "--files-per-batch": {"type": int, "help": "take in at most this many files at a time"},
+    "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH, "help": "most files to take in at a time"},
     "--raw-apps": {"help": "raw app JSONL that names the reviews (clean_reviews only)"},
     "--model": {"required": True, "help": "folder of a saved model"},
     "stream": {"choices": STREAMS},

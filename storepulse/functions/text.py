@@ -34,12 +34,16 @@ MISSING_VALUE_MARKERS = (
 )
 
 
+def named(name: str) -> Column:
+    """The column with exactly this name, which may come from a file and hold dots or backticks."""
+    return F.col("`{}`".format(name.replace("`", "``")))
+
+
 def strip(text: Column) -> Column:
     """Remove white space of every kind from both ends; ``trim`` removes only spaces."""
-    white_space = F.lit(WHITE_SPACE)
-    # Trimming on the right decodes the whole text. Most texts end in visible ASCII and need none.
-    ends_visibly = F.substring(text.cast("binary"), -1, 1).between(b"!", b"~")
-    return F.when(ends_visibly, F.ltrim(text, white_space)).otherwise(F.btrim(text, white_space))
+    # Trimming decodes the whole text. Most texts start and end in visible ASCII and need none.
+    starts_so, ends_so = (F.substring(text.cast("binary"), place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(starts_so & ends_so, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import double_from_text, finite, integer_from_text, truncated
 from storepulse.functions.ratings import is_low, is_rated, score_sum, thumbs_up
-from storepulse.functions.text import marker_as_null, strip
+from storepulse.functions.text import marker_as_null, named, strip
 from storepulse.functions.times import parse_time
 from storepulse.operators.cleaning import REVIEW_COLUMNS
 
@@ -46,8 +46,7 @@ def prepare_reviews(reviews: DataFrame) -> DataFrame:
     """
     reviews = conform_reviews(reviews)
     types = dict(reviews.dtypes)
-    texts = {name: F.col("`{}`".format(name.replace("`", "``"))) for name, kind in types.items() if kind == "string"}
-    reviews = reviews.withColumns({name: marker_as_null(text) for name, text in texts.items()})
+    reviews = reviews.withColumns({name: marker_as_null(named(name)) for name in types if types[name] == "string"})
 
     score, votes = F.col("score"), F.col("thumbsUpCount")
     score = double_from_text(F.trim(score)) if types["score"] == "string" else finite(score.cast("double"))

@@ -12,6 +12,7 @@ from storepulse.functions.text import marker_as_null
 from storepulse.functions.times import days_between, month_text, parse_time
 from storepulse.operators.groups import top_rows
 from storepulse.operators.reviews import dated_reviews, rated_reviews, review_totals
+from storepulse.sources.scratch import materialize_measured
 
 _RELEASE_NUMBER = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
 
@@ -75,27 +76,28 @@ def app_monthly_kpis(reviews: DataFrame) -> DataFrame:
 
 def daily_calendar(reviews: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
     """Every day from the first review to the last, with volume and rating over the trailing ``spans``."""
-    # One row per calendar day: these windows stay tiny at any data size and need no partitioning.
-    by_date = Window.orderBy(F.unix_date("date"))
-    last_quiet_day = F.coalesce(F.date_sub(F.lead("date").over(by_date), 1), "date")
-    is_active = F.col("days_after") == 0
-    calendar = (
-        review_totals(dated_reviews(reviews), "date")
-        .withColumn("until", last_quiet_day)
-        .select("*", F.explode(F.sequence(F.lit(0), F.datediff("until", "date"))).alias("days_after"))
-        .select(
-            F.date_add("date", "days_after").alias("date"),
-            F.when(is_active, F.col("reviews_count")).otherwise(0).alias("daily_reviews"),
-            F.when(is_active, F.col("score_sum")).alias("score_sum"),
-        )
+    days, period = materialize_measured(
+        review_totals(dated_reviews(reviews), "date").select("date", "reviews_count", "score_sum"),
+        start=F.coalesce(F.min(F.unix_date("date")), F.lit(0)),
+        end=F.coalesce(F.max(F.unix_date("date")) + 1, F.lit(0)),
     )
+    calendar = reviews.sparkSession.range(**period).select(F.date_from_unix_date("id").alias("date"))
+    # Each active day counts toward itself and toward the later days whose spans reach back to it.
+    ages = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))))
+
+    def total(column: str, span: int) -> Column:
+        return F.sum(F.when(F.col("age") < span, F.col(column)).otherwise(0))
+
     smoothed = []
     for span in spans:
-        trailing = by_date.rangeBetween(1 - span, 0)
-        count = F.sum("daily_reviews").over(trailing)
-        rating = F.try_divide(F.sum("score_sum").over(trailing), count)
+        count = total("reviews_count", span)
+        rating = F.try_divide(total("score_sum", span), count)
         smoothed += [count.alias(f"reviews_{span}d"), rating.alias(f"avg_rating_{span}d")]
-    return calendar.select("date", "daily_reviews", *smoothed)
+    return (
+        calendar.join(ages.withColumn("date", F.date_add("date", "age")), "date", "left")
+        .groupBy("date")
+        .agg(total("reviews_count", 1).alias("daily_reviews"), *smoothed)
+    )
 
 
 def app_rolling_rating(reviews: DataFrame, days: int = 30) -> DataFrame:

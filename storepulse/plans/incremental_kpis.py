@@ -30,8 +30,8 @@ class IncrementalAppKpis:
     """The app KPI table in ``folder``, beside the per-app summaries that it is worked out from."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.summaries = StoredTable(spark, f"{folder}/app_summaries", kpis.APP_SUMMARY_SCHEMA, ["app_id"])
-        self.table = StoredTable(spark, f"{folder}/app_kpis", kpis.APP_KPI_SCHEMA, ["app_id"])
+        self.summaries = StoredTable(spark, f"{folder}/incremental/app_summaries", kpis.APP_SUMMARY_SCHEMA, ["app_id"])
+        self.table = StoredTable(spark, f"{folder}/incremental/app_kpis", kpis.APP_KPI_SCHEMA, ["app_id"])
 
     def apply(self, load: DataFrame, load_id: str) -> None:
         """Bring the apps in ``load`` up to date. Loads may come in any order."""
@@ -53,7 +53,8 @@ class IncrementalDailyKpis:
     """The daily KPI table in ``folder``. It keeps each day's score sum, so late reviews restate it exactly."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = StoredTable(spark, f"{folder}/daily_kpis", f"{kpis.DAILY_KPI_SCHEMA}, score_sum double", ["date"])
+        schema = f"{kpis.DAILY_KPI_SCHEMA}, score_sum double"
+        self.table = StoredTable(spark, f"{folder}/incremental/daily_kpis", schema, ["date"])
 
     def apply(self, load: DataFrame, load_id: str) -> None:
         """Replace the days that ``load`` has reviews for."""

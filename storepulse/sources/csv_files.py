@@ -12,8 +12,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from storepulse.functions.text import named
 from storepulse.sources.files import replacing, with_file_order
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -42,14 +43,15 @@ def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str],
     names = _output_names(files_by_header, required)
 
     def read_layout(header: str, files: list[str]) -> DataFrame:
-        places = _places(header)
+        own_columns = {place: names[name] for name, place in _places(header).items()}
+        fields = (own_columns.get(place, f"_unused_{place}") for place in range(_width([header])))
+        reader = spark.read.schema(StructType([StructField(field, StringType()) for field in fields]))
         # Left to detect the line end, the parser would also rewrite those inside quoted cells.
         line_end = "\r\n" if header.endswith("\r") else "\n"
-        reader = spark.read.schema(_positional_schema([header]))
         scan = reader.options(header="true", multiLine="true", lineSep=line_end, **DIALECT).csv(path)
         if len(files_by_header) > 1:
             scan = scan.where(F.col("_metadata.file_path").isin(files))
-        cells = [_cell(places.get(name)).alias(column) for name, column in names.items()]
+        cells = [named(name) if name in own_columns.values() else _no_cell().alias(name) for name in names.values()]
         return with_file_order(scan, lines.inputFiles()).select("seq", *cells) if ordered else scan.select(*cells)
 
     layouts = files_by_header.items() or [("", [])]
@@ -60,10 +62,11 @@ def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and text columns, as above."""
     headers = [row.header_line for row in _layouts(records.select("header_line").distinct())]
     places = [_places(header) for header in headers]
+    positional_schema = ", ".join(f"cell_{place} string" for place in range(_width(headers)))
     split = records.select(
         "seq",
         F.array_position(F.lit(headers).cast("array<string>"), F.col("header_line")).alias("layout"),
-        F.inline(F.array(F.from_csv("record_text", _positional_schema(headers), DIALECT))),
+        F.inline(F.array(F.from_csv("record_text", positional_schema, DIALECT))),
     )
 
     def cell_named(name: str) -> Column:
@@ -71,8 +74,10 @@ def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
         for layout, place_of in enumerate(places, start=1):
             if name in place_of:
                 layouts_by_place[place_of[name]].append(layout)
-        choices = [F.when(F.col("layout").isin(group), _cell(place)) for place, group in layouts_by_place.items()]
-        return F.coalesce(*choices, _cell(None))
+        choices = (
+            F.when(F.col("layout").isin(layouts), F.col(f"cell_{place}")) for place, layouts in layouts_by_place.items()
+        )
+        return F.coalesce(*choices, _no_cell())
 
     names = _output_names(headers, required)
     return split.select("seq", *(cell_named(name).alias(column) for name, column in names.items()))
@@ -107,13 +112,12 @@ def _places(header: str) -> dict[str, int]:
     return {name: cells.index(name) for name in cells}
 
 
-def _positional_schema(headers: Iterable[str]) -> str:
-    width = max([1, *(len(_header_cells(header)) for header in headers)])
-    return ", ".join(f"cell_{place} string" for place in range(width))
+def _width(headers: Iterable[str]) -> int:
+    return max([1, *(len(_header_cells(header)) for header in headers)])
 
 
-def _cell(place: int | None) -> Column:
-    return F.lit(None).cast("string") if place is None else F.col(f"cell_{place}")
+def _no_cell() -> Column:
+    return F.lit(None).cast("string")
 
 
 def _output_names(headers: Iterable[str], required: Sequence[str]) -> dict[str, str]:

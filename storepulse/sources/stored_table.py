@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -47,6 +48,7 @@ class StoredTable:
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
+        _check_label(label)
         return any(commit.label == label for commit in self._commits())
 
     def read(self, before: str | None = None) -> DataFrame:
@@ -76,11 +78,16 @@ class StoredTable:
             self.replace(self._rows(commits).hint("rebalance"), label)
         return self._rows(commits[-1:])
 
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def _commits(self) -> list[_Commit]:
         found = map(_COMMIT_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
         return sorted(_Commit(int(m["number"]), m["kind"], m["label"], m["path"]) for m in found if m)
 
     def _rows(self, commits: list[_Commit]) -> DataFrame:
+        if not commits:
+            return self.spark.createDataFrame(pa.table({name: [] for name in self._columns()}), self.schema)
         rows = self._merged(commits) if self.keys and len(commits) > 1 else self._scan(*commits)
         return rows.where(~F.col("_removed")).drop("_removed")
 
@@ -96,17 +103,21 @@ class StoredTable:
         return reduce(DataFrame.union, scans).join(rewritten, superseded, "left_anti").drop("_commit")
 
     def _write(self, rows: DataFrame, kind: str, label: str, remove_if: Column | None = None) -> None:
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-', got {label!r}")
+        _check_label(label)
         # Unfinished folders keep their numbers, so a retry never meets the remains of a failure.
         started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
         number = 1 + max((int(path.rpartition("/")[2].partition("-")[0]) for path in started), default=0)
         removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        writer = rows.select(*StructType.fromDDL(self.schema).names, removed.alias("_removed")).write
+        writer = rows.select(*self._columns(), removed.alias("_removed")).write
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}")
 
 
+def _check_label(label: str) -> None:
+    if not re.fullmatch(_LABEL, label):
+        raise ValueError(f"a load's label may hold only letters, digits, '_', '.' and '-', got {label!r}")
+
+
 def _since_last_full(commits: list[_Commit]) -> list[_Commit]:
     start = max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0)
     return commits[start:]

@@ -8,6 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A backlog is taken in batch by batch, so that a stop costs one batch and not the whole catch-up.
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class InputTable:
@@ -29,11 +32,9 @@ class InputTable:
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
         return self.stream_files(spark, f"{tables_dir}/{{{self.name}.parquet}}")
 
-    def stream_files(self, spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream_files(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Parquet files of this table's layout as they arrive in ``path``."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
         # By default a file dated a week before the newest one is skipped without a word.
         return reader.option("maxFileAge", "36500d").parquet(path)
 

@@ -7,9 +7,11 @@ import pytest
 
 from storepulse.cli import main
 from storepulse.plans.folders import OutputFolder
+from storepulse.plans.incremental_kpis import IncrementalDailyKpis
 from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import all_queries, sql_statement
 from storepulse.sources.jsonl import write_records
+from storepulse.streaming.kpis import DailyKpis
 from tests.support import assert_matches_sql, file_text, rows_of
 
 APP_LINES = '{"appId": "a", "title": "Old"}\n\n{"appId": "a", "title": " New, \\"v2\\"", "installs": "1,000+"}\n'
@@ -99,6 +101,20 @@ def test_upkeep_commands(spark, run, tables, tmp_path):
     assert_matches_sql(MonthlyReviews(spark, str(tmp_path)).contents(), sql_statement("monthly_review_store"), tables)
 
 
+def test_a_stream_and_the_incremental_job_can_share_a_folder(spark, run, tables, awkward_dir, tmp_path):
+    assert run("update-kpis", "--reviews", tables / "app_reviews.parquet", "--load-id", "first", "--out", tmp_path) == 0
+    assert run("stream", "daily_kpis", "--input", awkward_dir / "app_reviews.*", "--out", tmp_path) == 0
+    assert_matches_sql(IncrementalDailyKpis(spark, str(tmp_path)).read(), sql_statement("daily_kpis"), tables)
+    assert_matches_sql(DailyKpis(spark, str(tmp_path)).read(), sql_statement("daily_kpis"), awkward_dir)
+
+
+@pytest.mark.parametrize("size", ["-1", "0", "ten"])
+def test_a_leaderboard_needs_a_positive_size(run, tmp_path, capsys, size):
+    with pytest.raises(SystemExit):
+        run("charts", "--out", tmp_path, "--top", size)
+    assert "whole number above 0" in capsys.readouterr().err
+
+
 def test_a_trained_model_scores_later_loads(spark, run, tables, tmp_path, capsys):
     reviews = tables / "app_reviews.parquet"
     assert run("train", "helpfulness", "--reviews", reviews, "--out", tmp_path) == 0

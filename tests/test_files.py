@@ -64,7 +64,7 @@ def test_csv_from_other_tools_reads_exactly(spark, tmp_path_factory, rows):
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'a,b\n1,"two\nlines"\n3\n')
-    (tmp_path / "2 b.csv").write_bytes(b"extra.one,b,A\r\nx,4,5\r\n")
+    (tmp_path / "2 b.csv").write_bytes(b"extra.one,b,A,b\r\nx,4,5,again\r\n")
     (tmp_path / "3.csv").write_bytes(b"")
     (tmp_path / "4.csv").write_bytes(b"a,b\n6,7\n")
     result = read_csv_by_header(spark, str(tmp_path), ["a", "b", "c"], ordered=True)
