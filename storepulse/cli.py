@@ -92,6 +92,15 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
     print(json.dumps(asdict(report)))
 
 
+def _validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the records, blank lines and broken lines in the raw files, and set the broken ones aside."""
+    raw, counts = RawFolder(args.raw), {}
+    for name, path in (("apps", raw.apps), ("reviews", raw.reviews)):
+        lines = clean.validate_lines(read_lines(spark, path), name, OutputFolder(args.out), args.strict)
+        counts[name] = dict(lines.groupBy("status").count().collect())
+    print(json.dumps(counts))
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stage 2: write the apps and reviews tables from the raw files."""
     clean.clean(spark, RawFolder(args.raw), OutputFolder(args.out), args.strict)
@@ -183,6 +192,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 COMMANDS = {
     "collect": (_collect, _COLLECTION_OPTIONS),
+    "validate": (_validate, ("--raw", "--out", "--strict")),
     "clean": (_clean, ("--raw", "--out", "--strict")),
     "kpis": (_kpis, ("--out", "--from-csv", "--from-parquet", "--low-rating-max")),
     "charts": (_charts, ("--out", "--top")),

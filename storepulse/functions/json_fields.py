@@ -1,8 +1,8 @@
 """Expressions that read one top-level field of a raw JSON record, whatever type it came in.
 
-They work on the rows of ``operators.raw_lines.parse_lines``: a variant column ``record`` beside
-the ``json_text`` it was parsed from. The JSON type matters: as an integer, ``4.7`` is 4 but
-``"4.7"`` is null.
+They work on the rows of ``operators.raw_lines.parse_lines``: the record is the first element of
+the variant ``parsed``, and ``json_text`` is its text. The JSON type matters: as an integer,
+``4.7`` is 4 but ``"4.7"`` is null.
 """
 
 from pyspark.sql import Column
@@ -17,12 +17,15 @@ from storepulse.functions.numbers import (
 )
 from storepulse.functions.times import standardize_time_text
 
+# Spark's variant types by their JSON names. Every other type is a number.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
 # The JSON values other than strings and null that say nothing.
 _EMPTY_VALUES = ("0", "0.0", "-0.0", "false", "[]", "{}")
 
 
 def _field(key: str, as_type: str) -> Column:
-    return F.try_variant_get("record", f"$['{key}']", as_type)
+    return F.try_variant_get("parsed", f"$[0]['{key}']", as_type)
 
 
 def _variant_type(key: str) -> Column:
@@ -31,20 +34,13 @@ def _variant_type(key: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """``null``, ``boolean``, ``number``, ``string``, ``array`` or ``object`` for a variant."""
-    kind = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "VOID", "null")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "ARRAY", "array")
-        .when(kind == "OBJECT", "object")
-        .when(kind.isNotNull(), "number")
-    )
+    names = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
+    return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
 
 
 def all_fields() -> Column:
     """The record as a map from top-level key to variant."""
-    return F.col("record").try_cast("map<string,variant>")
+    return F.try_variant_get("parsed", "$[0]", "map<string,variant>")
 
 
 def is_missing(key: str) -> Column:
@@ -61,7 +57,7 @@ def text_field(key: str) -> Column:
     """A string unchanged, any other value as its JSON text."""
     # The variant sorts keys and writes 5.0 as 5, so such values are looked up in the line itself.
     # That lookup finds a key's first value, which is the one that counts only if there is no other.
-    is_respelled = _variant_type(key).rlike("^(DECIMAL|ARRAY|OBJECT)")
+    is_respelled = ~_variant_type(key).isin("STRING", "VOID", "DOUBLE")
     is_only_value = F.size(F.split("json_text", f'"{key}"')) == 2
     as_written = F.when(is_respelled & is_only_value, F.get_json_object("json_text", f"$['{key}']"))
     return F.coalesce(as_written, _field(key, "string"))

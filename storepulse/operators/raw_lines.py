@@ -12,8 +12,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Parse ``(seq, line_text)`` rows as strict JSON, once per line.
 
     Adds the stripped ``json_text``, its ``status`` (``record``, ``blank``, ``not_object`` or
-    ``malformed``) and, for a record, the variant ``record``. A repeated key keeps its last value.
-    Spark offers that only as a session setting, so this turns on ``spark.sql.variant.allowDuplicateKeys``.
+    ``malformed``) and, for a record, the variant ``parsed`` that ``json_fields`` reads from.
+
+    A repeated key keeps its last value. Spark offers that only as a session setting, so this turns
+    on ``spark.sql.variant.allowDuplicateKeys``.
     """
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("json_text")
@@ -29,14 +31,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(text.startswith("{"), "record")
         .otherwise("not_object")
     )
-    record = F.when(F.col("status") == "record", F.try_variant_get("framed", "$[0]", "variant"))
     return (
         across_cores(lines)
         .withColumn("json_text", strip(F.col("line_text")))
         # A filter is not pushed below a generator, so later filters don't repeat the parse.
         .withColumn("framed", F.explode(F.array(framed)))
         .withColumn("status", status)
-        .withColumn("record", record)
+        .withColumn("parsed", F.when(is_record(), F.col("framed")))
         .drop("framed")
     )
 
@@ -56,7 +57,7 @@ def records(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(is_record())
 
 
-def sorted_out(lines: DataFrame, fields: list[Column]) -> DataFrame:
+def split_off_rejects(lines: DataFrame, fields: list[Column]) -> DataFrame:
     """Every line's ``seq`` and ``status``, with the ``fields`` of a record or the text of a reject."""
     rejected_text = F.when(is_rejected(), F.col("line_text"))
     return parse_lines(lines).select("seq", "status", *fields, rejected_text.alias("line_text"))

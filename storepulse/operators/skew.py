@@ -1,6 +1,6 @@
 """Joins and ordered scans that stay parallel when one key holds much of the table.
 
-``HotKeys.of`` counts the rows per key once. Keys that fit into a task take the plain route, so
+``HotKeys.of`` estimates the rows per key once. Keys that fit into a task take the plain route, so
 on even data the plans are a plain join and a plain window. The others are spread over tasks:
 by a salt for joins, and by ranges of the sort order for running values. Results are the same
 either way.
@@ -9,7 +9,7 @@ either way.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.sources.scratch import materialize, materialize_measured
@@ -17,6 +17,7 @@ from storepulse.sources.scratch import materialize, materialize_measured
 MAX_GROUP_ROWS_SETTING = "spark.storepulse.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 200_000
 
+_COUNTED_ROWS_PER_PART = 200
 _FEW_HOT_KEYS = 100
 
 
@@ -49,7 +50,10 @@ class HotKeys:
         limit = max_group_rows(frame.sparkSession)
         if at_most is not None and at_most <= limit:
             return cls(keys)
-        sizes = frame.groupBy(*keys).agg(F.ceil(F.count("*") / limit).alias("_parts"))
+        # Sizes only choose a key's route and never a result, so an estimate will do. It spares a full shuffle.
+        counted_per_part = min(limit, _COUNTED_ROWS_PER_PART)
+        counted = frame.select(*keys).sample(counted_per_part / limit, seed=0)
+        sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / counted_per_part).alias("_parts"))
         oversized = sizes.where(F.col("_parts") > 1).select(F.struct(*keys).alias("_hot_key"), "_parts")
         few = oversized.limit(_FEW_HOT_KEYS + 1).toArrow()
         if not few.num_rows:
@@ -136,7 +140,9 @@ class OrderedRows:
         summarize: Callable[[Column], Column],
         combine: Callable[..., Column],
     ) -> "OrderedRows":
-        def earlier(partition: Sequence[str], order: Sequence[str]):
+        """``running`` is the window function, ``summarize`` reduces a block, ``combine`` adds the carry-over."""
+
+        def earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
             return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
         if not self.is_split:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.operators.cleaning import app_fields, app_names, review_fields, with_app_names
-from storepulse.operators.raw_lines import is_record, is_rejected, line_facts, sorted_out
+from storepulse.operators.raw_lines import is_record, is_rejected, line_facts, split_off_rejects
 from storepulse.plans.folders import OutputFolder, RawFolder
 from storepulse.plans.steps import side_by_side
 from storepulse.sources.csv_files import write_csv
@@ -59,7 +59,7 @@ def clean(spark: SparkSession, raw: RawFolder, out: OutputFolder, strict: bool =
 def _parse(lines: DataFrame, fields: list[Column], name: str, out: OutputFolder, strict: bool) -> _Parsed:
     """Parsing is the costly step, so it runs once and every output is written from its stored result."""
     parsed, counts = materialize_measured(
-        sorted_out(lines, fields), lines=F.count("*"), rejected=F.count_if(is_rejected())
+        split_off_rejects(lines, fields), lines=F.count("*"), rejected=F.count_if(is_rejected())
     )
     replacing(parsed.where(is_rejected()).select("line_text"), out.rejects(name)).text(out.rejects(name))
     if strict and counts["rejected"]:

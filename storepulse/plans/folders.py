@@ -79,7 +79,9 @@ class OutputFolder:
 
     def read_leaderboards(self, spark: SparkSession) -> DataFrame:
         """The five leaderboards."""
-        return read_typed_csv(spark, self.export("leaderboards"), LEADERBOARD_SCHEMA).select(*CHART_COLUMNS)
+        boards = read_typed_csv(spark, self.export("leaderboards"), LEADERBOARD_SCHEMA)
+        # An app with neither name nor id has an empty label, which CSV gives back as null.
+        return boards.fillna({"label": ""}).select(*CHART_COLUMNS)
 
     def read_rating_trend(self, spark: SparkSession) -> DataFrame:
         """The points of the rating trend."""

@@ -8,7 +8,7 @@ from storepulse.operators.cleaning import APP_COLUMNS
 from storepulse.plans.collect import land_apps, land_reviews
 from storepulse.plans.folders import RawFolder
 from storepulse.plans.refresh import collect_from_tables
-from storepulse.settings import SEED_APP_ID, CollectionSettings
+from storepulse.settings import MAX_REVIEWS_PER_APP, SEED_APP_ID, CollectionSettings
 from storepulse.sources.scratch import scratch_path
 from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, REVIEW_PAGES, SEARCH_HITS
 
@@ -65,9 +65,9 @@ def review_page_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages.page_progress(REVIEW_PAGES.read(spark, tables_dir))
 
 
-def cap_reviews_per_app(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored reviews cut down to each app's first thousand."""
-    capped = collection.cap_reviews_per_app(APP_REVIEWS.read(spark, tables_dir))
+def cap_reviews_per_app(spark: SparkSession, tables_dir: str, cap: int | None = MAX_REVIEWS_PER_APP) -> DataFrame:
+    """The stored reviews cut down to each app's first ones."""
+    capped = collection.cap_reviews_per_app(APP_REVIEWS.read(spark, tables_dir), cap)
     return capped.select("seq", "app_id", "arrival_no", "review_id", "score")
 
 

@@ -10,7 +10,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -59,14 +59,16 @@ def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str],
 
 
 def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and text columns, as above."""
+    """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and text columns, by header name."""
     headers = [row.header_line for row in _layouts(records.select("header_line").distinct())]
     places = [_places(header) for header in headers]
-    positional_schema = ", ".join(f"cell_{place} string" for place in range(_width(headers)))
+    # The parser mistakes a NUL in the very last place for the end of its input, so a spare cell follows.
+    padded = F.concat("record_text", F.lit(","))
+    positional_schema = ", ".join(f"cell_{place} string" for place in range(_width(headers) + 1))
     split = records.select(
         "seq",
         F.array_position(F.lit(headers).cast("array<string>"), F.col("header_line")).alias("layout"),
-        F.inline(F.array(F.from_csv("record_text", positional_schema, DIALECT))),
+        F.inline(F.array(F.from_csv(padded, positional_schema, DIALECT))),
     )
 
     def cell_named(name: str) -> Column:
@@ -95,7 +97,7 @@ def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
     return {row.header_line: row.files for row in _layouts(layouts)}
 
 
-def _layouts(distinct_headers: DataFrame) -> list:
+def _layouts(distinct_headers: DataFrame) -> list[Row]:
     rows = distinct_headers.orderBy("header_line").limit(MAX_LAYOUTS + 1).collect()
     if len(rows) > MAX_LAYOUTS:
         raise ValueError(f"more than {MAX_LAYOUTS} different CSV headers; do the files start with one?")

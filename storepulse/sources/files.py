@@ -89,5 +89,6 @@ def with_file_order(scan: DataFrame, files: list[str]) -> DataFrame:
         (F.col("_metadata.file_block_start") + row_in_task).alias("_place"),
         "*",
     )
-    seq = F.shiftleft("_file_no", _PLACE_IN_FILE_BITS) + F.col("_place")
+    file_no = F.coalesce("_file_no", F.raise_error(F.concat(F.lit("not in the folder's listing: "), "_file")))
+    seq = F.shiftleft(file_no, _PLACE_IN_FILE_BITS) + F.col("_place")
     return placed.join(file_numbers, "_file", "left").select(seq.alias("seq"), "*").drop("_file", "_file_no", "_place")

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from storepulse.functions.text import fingerprint
 from storepulse.operators.cleaning import CLEAN_REVIEW_SCHEMA, app_fields, app_names, review_fields, with_app_names
-from storepulse.operators.raw_lines import is_record, is_rejected, records, sorted_out
+from storepulse.operators.raw_lines import is_record, is_rejected, records, split_off_rejects
 from storepulse.sources.scratch import cached, materialize
 from storepulse.sources.stored_table import StoredTable
 from storepulse.sources.tables import APP_REVIEWS, RAW_REVIEWS
@@ -30,7 +30,7 @@ class CleanReviews(TableStreamJob):
         self._app_names = materialize(app_names(records(app_lines).select("seq", *app_fields())))
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        return sorted_out(arriving, review_fields())
+        return split_off_rejects(arriving, review_fields())
 
     def commit(self, changed: DataFrame, label: str) -> None:
         with cached(changed) as lines:

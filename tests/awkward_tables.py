@@ -15,7 +15,7 @@ from storepulse.sources import tables
 from tests.support import write_table
 
 PLAIN_APPS = [f"org.example.app{number}" for number in range(14)]
-ODD_APPS = [None, "", " ", "None", "NA", SEED_APP_ID.upper(), f"{SEED_APP_ID} ", "Ａpp", "\U0001f4dd", 'a,"b"\n']
+ODD_APPS = [None, "", " ", "None", "NA", SEED_APP_ID.upper(), f"{SEED_APP_ID} ", "Ａpp", "\U0001f4dd", 'a,"b"\n', "\0"]
 TITLES = [None, "", "None", "Alpha", "alpha", " Alpha ", 'Say "hi", then\r\nleave', "Café", "Ａ", "\U0001f4dd", "#1"]
 TEXTS = [
     *(None, "", "N/A", "null", " N/A", " \t\n", "\u00a0\u3000\x1c", "\u200b", "\U0001f44d\U0001f3fd", "end\r", "a\\"),

@@ -11,6 +11,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,6 +21,9 @@ from storepulse.sources.tables import APP_REVIEWS, InputTable
 
 START = datetime(2024, 1, 1)
 
+# Each example runs Spark jobs, so shrinking a failure would take many minutes.
+SPARK_EXAMPLES = settings(deadline=None, derandomize=True, database=None, phases=[Phase.generate])
+
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:

@@ -57,6 +57,14 @@ def test_cleaning_sets_broken_lines_aside_and_only_reads_the_raw_files(run, raw,
     assert [file.read_text() for file in sorted(raw.iterdir())] == [APP_LINES, REVIEW_LINES]
 
 
+def test_validation_counts_the_lines_of_each_kind(run, raw, tmp_path, capsys):
+    assert run("validate", "--raw", raw, "--out", tmp_path / "out") == 0
+    assert json.loads(capsys.readouterr().out) == {
+        "apps": {"record": 2, "blank": 1},
+        "reviews": {"record": 1, "malformed": 1, "not_object": 1},
+    }
+
+
 def test_a_strict_run_fails_before_it_replaces_any_table(run, raw, tmp_path, capsys):
     assert run("clean", "--raw", raw, "--out", tmp_path / "out", "--strict") == 1
     assert "2 lines of reviews are not JSON objects" in capsys.readouterr().err

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import json
 
 import pytest
@@ -12,11 +13,12 @@ from storepulse.sources.csv_files import read_csv_by_header, read_typed_csv, spl
 from storepulse.sources.jsonl import read_lines, write_records
 from storepulse.sources.kpi_exports import CHARTED_APP_COLUMNS, read_app_kpi_export, read_daily_kpi_export
 from storepulse.sources.scratch import scratch_path
-from tests.support import file_text, frame, rows_of, session_settings
+from storepulse.sources.tables import REVIEW_CSV_RECORDS
+from tests.support import SPARK_EXAMPLES, file_text, frame, rows_of, session_settings
 
 cells = st.text(st.sampled_from('a ,"\\\n\r\t#\'é\u2028\ufeff\U0001f44d'), min_size=1, max_size=6)
 tables = st.lists(st.tuples(cells, cells), min_size=15, max_size=30)
-few_examples = settings(max_examples=5, deadline=None, derandomize=True, database=None)
+few_examples = settings(SPARK_EXAMPLES, max_examples=5)
 
 
 def in_order(result):
@@ -62,6 +64,25 @@ def test_csv_from_other_tools_reads_exactly(spark, tmp_path_factory, rows):
     assert in_order(read_csv_by_header(spark, str(path), ["a", "b"], ordered=True)) == rows
 
 
+@few_examples
+@given(rows=tables)
+def test_csv_records_in_a_table_read_exactly(spark, rows):
+    def record(row):
+        text = io.StringIO()
+        csv.writer(text).writerow(row)
+        return text.getvalue().removesuffix("\r\n")
+
+    rows = [*rows, ("\0", "\0")]
+    records = frame(spark, REVIEW_CSV_RECORDS.schema, ((seq, "a,b", record(row)) for seq, row in enumerate(rows)))
+    assert in_order(split_csv_records(records, ["a", "b"])) == rows
+
+
+@pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops a NUL that ends a quoted cell")
+def test_a_quoted_cell_may_end_in_nul(spark, tmp_path):
+    write_csv(frame(spark, "a string, b string", [("x,\0", "y")]), str(tmp_path / "out"))
+    assert rows_of(read_typed_csv(spark, str(tmp_path / "out"), "a string, b string")) == [("x,\0", "y")]
+
+
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'a,b\n1,"two\nlines"\n3\n')
     (tmp_path / "2 b.csv").write_bytes(b"extra.one,b,A,b\r\nx,4,5,again\r\n")

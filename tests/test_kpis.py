@@ -8,7 +8,7 @@ from storepulse.operators.charts import leaderboards, rating_trend
 from storepulse.operators.kpis import DAILY_KPI_SCHEMA, app_kpis
 from storepulse.operators.reviews import prepare_reviews
 from storepulse.plans.folders import OutputFolder
-from storepulse.plans.publish import publish_kpis, read_review_exports
+from storepulse.plans.publish import publish_app_kpis, publish_kpis, publish_leaderboards, read_review_exports
 from storepulse.sources.csv_files import write_csv
 from tests.support import file_text, frame, rows_of, stored_reviews
 
@@ -78,6 +78,13 @@ def test_each_leaderboard_breaks_ties_by_the_one_before(spark):
     assert ("volume", 2, "Upper", 0.0, "5 reviews") in boards
 
 
+def test_an_app_without_name_or_id_is_published_with_an_empty_label(spark, tmp_path):
+    out = OutputFolder(str(tmp_path))
+    publish_app_kpis(stored_reviews(spark, [{"score": 4}]), out)
+    publish_leaderboards(spark, out)
+    assert rows_of(out.read_leaderboards(spark), "app_id", "label") == [(None, "")] * 5
+
+
 def test_the_trend_drops_blank_dates_and_shows_no_rating_as_zero(spark):
     days = [("2024-01-03", 1, None), (None, 1, 5.0), (" ", 1, 5.0), ("2024-01-01", 1, 4.0)]
     trend = rating_trend(frame(spark, DAILY_KPI_SCHEMA, days))

@@ -6,8 +6,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from storepulse.functions.json_fields import integer_field, text_field
-from storepulse.operators.raw_lines import line_facts, records, sorted_out
-from tests.support import raw_lines, rows_of
+from storepulse.operators.raw_lines import line_facts, records, split_off_rejects
+from tests.support import SPARK_EXAMPLES, raw_lines, rows_of
 
 BROKEN = [
     *('{"a": 1}{"a": 2}', '{"a": 1} x', '{"a": 1},', '{"a": 1}]', '{"a": 1},0]', '{"a": 1},{}', '{"a": [1', "1 2"),
@@ -46,7 +46,7 @@ def described_by_python(line):
 
 
 def described_by_spark(spark, lines):
-    described = sorted_out(raw_lines(spark, lines), line_facts())
+    described = split_off_rejects(raw_lines(spark, lines), line_facts())
     return [row[1:] for row in rows_of(described, "seq", "status", "key_count", "appId")]
 
 
@@ -54,7 +54,7 @@ def test_anything_but_one_standard_value_is_malformed(spark):
     assert described_by_spark(spark, BROKEN) == [("malformed", None, None)] * len(BROKEN)
 
 
-@settings(max_examples=15, deadline=None, derandomize=True, database=None)
+@settings(SPARK_EXAMPLES, max_examples=15)
 @given(lines=st.lists(nearly_json(), min_size=20, max_size=40))
 def test_lines_are_judged_as_python_judges_them(spark, lines):
     assert described_by_spark(spark, lines) == [described_by_python(line) for line in lines]

@@ -25,6 +25,13 @@ def test_even_data_has_no_hot_keys(spark):
     assert HotKeys.of(frame(spark, SCHEMA, skewed_rows(10)), "key").table is None
 
 
+def test_a_hot_key_is_found_among_many_small_ones_at_the_default_limit(spark):
+    rows = spark.range(3_000_000).select(F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999).alias("key"))
+    hot_keys = HotKeys.of(rows, "key")
+    assert rows_of(hot_keys.table, "_hot_key.key") == [(-1,)]
+    assert hot_keys.parts in (5, 6)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, crowded, how):
     rows = frame(spark, SCHEMA, skewed_rows(10))
