@@ -62,9 +62,10 @@ def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
     """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and text columns, by header name."""
     headers = [row.header_line for row in _layouts(records.select("header_line").distinct())]
     places = [_places(header) for header in headers]
-    # The parser mistakes a NUL in the very last place for the end of its input, so a spare cell follows.
-    padded = F.concat("record_text", F.lit(","))
-    positional_schema = ", ".join(f"cell_{place} string" for place in range(_width(headers) + 1))
+    # The parser drops U+FEFF at the very start of its input and NUL at the very end. Spare cells shield both.
+    padded = F.concat(F.lit(","), "record_text", F.lit(","))
+    cells = ["before", *(f"cell_{place}" for place in range(_width(headers))), "after"]
+    positional_schema = ", ".join(f"{cell} string" for cell in cells)
     split = records.select(
         "seq",
         F.array_position(F.lit(headers).cast("array<string>"), F.col("header_line")).alias("layout"),

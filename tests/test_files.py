@@ -77,10 +77,11 @@ def test_csv_records_in_a_table_read_exactly(spark, rows):
     assert in_order(split_csv_records(records, ["a", "b"])) == rows
 
 
-@pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops a NUL that ends a quoted cell")
-def test_a_quoted_cell_may_end_in_nul(spark, tmp_path):
-    write_csv(frame(spark, "a string, b string", [("x,\0", "y")]), str(tmp_path / "out"))
-    assert rows_of(read_typed_csv(spark, str(tmp_path / "out"), "a string, b string")) == [("x,\0", "y")]
+@pytest.mark.xfail(strict=True, reason="Spark's CSV parser drops a NUL that follows a quote or a line break in a cell")
+def test_a_cell_with_a_quote_keeps_its_nul(spark, tmp_path):
+    rows = [('"\0', "y")]
+    write_csv(frame(spark, "a string, b string", rows), str(tmp_path / "out"))
+    assert rows_of(read_typed_csv(spark, str(tmp_path / "out"), "a string, b string")) == rows
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
