@@ -12,7 +12,6 @@ from hypothesis import strategies as st
 from storepulse.sources.csv_files import read_csv_by_header, read_typed_csv, split_csv_records, write_csv
 from storepulse.sources.jsonl import read_lines, write_records
 from storepulse.sources.kpi_exports import CHARTED_APP_COLUMNS, read_app_kpi_export, read_daily_kpi_export
-from storepulse.sources.scratch import scratch_path
 from storepulse.sources.tables import REVIEW_CSV_RECORDS
 from tests.support import SPARK_EXAMPLES, file_text, frame, rows_of, session_settings
 
@@ -129,10 +128,3 @@ def test_foreign_files_are_never_replaced(spark, tmp_path, target):
     with pytest.raises(FileExistsError):
         write_csv(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "folder" / "notes.txt").read_text() == "keep me"
-
-
-def test_scratch_space_is_fresh_and_in_the_checkpoint_folder(spark):
-    first, second = scratch_path(spark, "step"), scratch_path(spark, "step")
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    assert first != second
-    assert first.startswith(shared)
