@@ -165,9 +165,7 @@ def _store_by_month(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint in --out."""
     kind, inputs = STREAMS[args.stream], {}
-    if kind is CleanReviews:
-        if not args.raw_apps:
-            raise ValueError("clean_reviews needs --raw-apps")
+    if kind is CleanReviews and args.raw_apps:
         inputs["app_lines"] = read_lines(spark, args.raw_apps)
     arriving = kind.source.stream_files(spark, args.input, args.files_per_batch)
     kind(spark, args.out, **inputs).start(arriving, args.every).awaitTermination()

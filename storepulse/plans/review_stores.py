@@ -19,7 +19,10 @@ _VALUE_SCHEMA = "app_id string, score bigint, content_text string, thumbs_up_cou
 
 
 class CurrentReviews:
-    """The table in ``folder`` with one row per review id. Rows without an id go to ``without_id``."""
+    """The table in ``folder`` with one row per review id. Rows without an id go to ``without_id``.
+
+    A load that has been applied is skipped, so delivering an old one again undoes nothing.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = f"review_id string, {_VALUE_SCHEMA}, action string, load_id string"
@@ -28,13 +31,15 @@ class CurrentReviews:
 
     def start_from(self, reviews: DataFrame, load_id: str = "start") -> None:
         """Replace the table with the last stored row of every review."""
-        self.table.replace(
-            self._latest(reviews, ["seq"], load_id).withColumns({"action": F.lit("kept"), "load_id": F.lit(load_id)}),
-            load_id,
-        )
+        if self.table.has(load_id):
+            return
+        latest = self._latest(reviews, ["seq"], load_id)
+        self.table.replace(latest.withColumns({"action": F.lit("kept"), "load_id": F.lit(load_id)}), load_id)
 
     def merge(self, pages: DataFrame, load_id: str) -> None:
         """Replace or add the reviews on the pages that did not fail, each by its newest entry."""
+        if self.table.has(load_id):
+            return
         entries = page_entries(pages.where(F.isnull("error_text"))).withColumnsRenamed(
             {
                 "reviewId": "review_id",

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storepulse.functions.text import fingerprint
 from storepulse.operators.cleaning import CLEAN_REVIEW_SCHEMA, app_fields, app_names, review_fields, with_app_names
 from storepulse.operators.raw_lines import is_record, is_rejected, records, split_off_rejects
-from storepulse.sources.scratch import cached, materialize
+from storepulse.sources.scratch import cached
 from storepulse.sources.stored_table import StoredTable
 from storepulse.sources.tables import APP_REVIEWS, RAW_REVIEWS
 from storepulse.streaming.job import StreamJob, TableStreamJob
@@ -16,25 +16,33 @@ from storepulse.streaming.job import StreamJob, TableStreamJob
 class CleanReviews(TableStreamJob):
     """Clean raw review lines as they arrive. Broken lines go to ``rejects`` and never stop the stream.
 
-    App names come from ``app_lines`` as they are when the job is created.
+    App names are taken from the raw ``app_lines`` at each start and stored with the job, so the raw
+    files may be replaced while it runs. Reading the result needs no ``app_lines``.
     """
 
     name = "clean_reviews"
     source = RAW_REVIEWS
     schema = CLEAN_REVIEW_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, app_lines: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, folder: str, app_lines: DataFrame | None = None) -> None:
         super().__init__(spark, folder)
         reject_schema = "seq bigint, status string, line_text string"
         self.rejects = StoredTable(spark, f"{folder}/rejects/{self.name}", reject_schema)
-        self._app_names = materialize(app_names(records(app_lines).select("seq", *app_fields())))
+        self.names = StoredTable(spark, f"{folder}/app_names", "app_id string, app_name string")
+        self.app_lines = app_lines
+
+    def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
+        if self.app_lines is None:
+            raise ValueError("cleaning reviews needs the raw app lines, to name their apps")
+        self.names.replace(app_names(records(self.app_lines).select("seq", *app_fields())), "start")
+        return super().start(arriving, every)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
         return split_off_rejects(arriving, review_fields())
 
     def commit(self, changed: DataFrame, label: str) -> None:
         with cached(changed) as lines:
-            self.table.append(with_app_names(lines.where(is_record()), self._app_names, lines.count()), label)
+            self.table.append(with_app_names(lines.where(is_record()), self.names.read(), lines.count()), label)
             self.rejects.append(lines.where(is_rejected()), label)
 
 

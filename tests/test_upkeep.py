@@ -7,7 +7,7 @@ from storepulse.plans.incremental_kpis import IncrementalAppKpis, IncrementalDai
 from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import sql_statement
 from storepulse.sources.tables import APP_REVIEWS, REVIEW_PAGES
-from tests.support import Stopped, assert_matches_sql, rows_of, stop_after_write
+from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop_after_write, stored_reviews
 
 
 @pytest.fixture
@@ -37,6 +37,17 @@ def test_merging_the_same_pages_again_changes_no_value(spark, reviews, awkward_d
     assert set(rows_of(current.read("again"), "action")) == {("kept",), ("unchanged",)}
 
 
+def test_an_old_load_delivered_again_undoes_nothing(spark, tmp_path):
+    def fetch(score):
+        return frame(spark, REVIEW_PAGES.schema, [{"page_id": score, "reviews": [{"review_id": "r", "score": score}]}])
+
+    current = CurrentReviews(spark, str(tmp_path))
+    for load_id, score in (("old", 2), ("new", 3), ("old", 2)):
+        current.start_from(stored_reviews(spark, [{"review_id": "r", "score": 1}]))
+        current.merge(fetch(score), load_id)
+    assert rows_of(current.read("new"), "score", "action") == [(3, "updated")]
+
+
 def test_one_month_is_replaced_and_read_alone(spark, reviews, tmp_path):
     def other_files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*") if "2024-03" not in file.parent.name}
