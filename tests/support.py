@@ -46,13 +46,14 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after_write() -> Iterator[None]:
-    """Stop a job right after its first completed write to a stored table."""
+def stop_after_write(label: str) -> Iterator[None]:
+    """Stop a job right after the first write to a stored table that the batch or load ``label`` completes."""
     write = StoredTable._write
 
-    def write_and_stop(*arguments) -> None:
-        write(*arguments)
-        raise Stopped
+    def write_and_stop(table: StoredTable, *arguments) -> None:
+        write(table, *arguments)
+        if table.has(label):
+            raise Stopped
 
     with patch.object(StoredTable, "_write", write_and_stop):
         yield

@@ -54,7 +54,7 @@ def test_shuffled_batches_and_a_replay_give_the_batch_answer(spark, awkward_dir,
     feed.deliver(first)
     # The second batch is written but never acknowledged, so the restart runs it again.
     if issubclass(kind, TableStreamJob):
-        with pytest.raises(StreamingQueryException), stop_after_write():
+        with pytest.raises(StreamingQueryException), stop_after_write("batch-1"):
             feed.deliver(second)
     else:
         feed.deliver(second)

@@ -18,7 +18,7 @@ def reviews(spark, awkward_dir):
 @pytest.mark.parametrize(("kind", "name"), [(IncrementalAppKpis, "app_kpis"), (IncrementalDailyKpis, "daily_kpis")])
 def test_a_load_counts_once_even_if_resumed_after_other_loads(spark, reviews, awkward_dir, tmp_path, kind, name):
     loads = {f"load-{part}": reviews.where(F.pmod(F.xxhash64("seq"), F.lit(3)) == part) for part in range(3)}
-    with pytest.raises(Stopped), stop_after_write():
+    with pytest.raises(Stopped), stop_after_write("load-2"):
         kind(spark, str(tmp_path)).apply(loads["load-2"], "load-2")
     table = kind(spark, str(tmp_path))
     for load_id in ("load-0", "load-0", "load-1", "load-2"):
