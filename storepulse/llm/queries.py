@@ -3,13 +3,17 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import mixing, pieces, sharding, simhash
+from storepulse.llm import impact_search, mixing, multi_index, pieces, quality, sharding, simhash, toxicity
+from storepulse.llm.linear import LinearModel
 from storepulse.llm.piece_model import PieceModel
+from storepulse.llm.pii import PiiTagger
+from storepulse.llm.pii_patterns import PATTERN_KINDS
 from storepulse.sources.scratch import materialize
 
+SCORE_THRESHOLD = 0.7
 SHARDS = 40
 SHARD_OVERHEAD_BYTES = 16
 NEAR_DUPLICATES = simhash.SimHashSettings(shingle_words=3, max_distance=3)
@@ -39,12 +43,63 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being good text. A quarter of the ids is held out of training."""
+    docs, held_out = read_table(spark, tables_dir, "documents"), _in_fold(2, folds=4)
+    model = quality.fit_quality_model(docs, _training_labels(spark, tables_dir, "quality", held_out))
+    return _scored(docs, model, held_out)
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> LinearModel:
+    """The toxicity model of a corpus. A third of the ids is held out of training."""
+    labels = _training_labels(spark, tables_dir, "toxic", _held_out_of_toxicity())
+    return toxicity.fit_toxicity_model(read_table(spark, tables_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and whether its id was held out of training."""
+    docs = read_table(spark, tables_dir, "documents")
+    return _scored(docs, toxicity_model(spark, tables_dir), _held_out_of_toxicity())
+
+
 def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"), NEAR_DUPLICATES)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def hashed_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings that the hash index finds for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return multi_index.nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def exact_top_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly the 5 highest integer inner products of each quantised embedding whose id is divisible by 50."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    whole = embeddings.select("vec_id", impact_search.quantized("embedding", scale=256).alias("embedding"))
+    return impact_search.top_inner_products(whole, whole.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's count per pattern kind, a digest of those spans, and all its spans as ``kind:start:end``."""
+    docs = read_table(spark, tables_dir, "documents")
+    tagged = docs.select("doc_id", PiiTagger.fit(docs).spans("text").alias("found"))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
+
+    return tagged.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("found")).alias("spans"),
+    )
+
+
 def tokenized(docs: DataFrame) -> DataFrame:
     """Per row its ``doc_id``, number of tokens, digests of its ids and of their decoding, and the ``ids``."""
     coded = docs.select("doc_id", pieces.round_trip("text", piece_model()).alias("coded"))
@@ -69,3 +124,20 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = mixing.with_copies(sized, MIX, F.col("size"))
     taken = F.col("size") * F.col("copies")
     return counted.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def _held_out_of_toxicity() -> Column:
+    return _in_fold(1, folds=3)
+
+
+def _training_labels(spark: SparkSession, tables_dir: str, name: str, held_out: Column) -> DataFrame:
+    return read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _scored(docs: DataFrame, model: LinearModel, held_out: Column) -> DataFrame:
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= SCORE_THRESHOLD).cast("int"))
