@@ -85,7 +85,7 @@ def locate_damage(trees: DataFrame, replicas: Sequence[str], shape: TreeShape =
 
     The place given is that of the right version, or the replica's own where there should be none.
     """
-    leaves = _mismatching_leaves(trees.where(F.col("replica").isin(*replicas)), len(replicas))
+    leaves = mismatching_leaves(trees.where(F.col("replica").isin(*replicas)), len(replicas))
     # Records are matched by their id and, where a file repeats one, in order; ranges by their offset.
     item = ["file", "record_id", "range_offset"]
     keyed = leaves.withColumn("range_offset", F.when(F.col("record_id").isNull(), F.col("offset")))
@@ -137,7 +137,7 @@ def _subtree(split: Split, read_at: ReadAt, shape: TreeShape) -> Iterator[tuple]
         yield from (node(level, hashed.digest(), offset) for offset, hashed in children[level].items())
 
 
-def _mismatching_leaves(trees: DataFrame, replica_count: int) -> DataFrame:
+def mismatching_leaves(trees: DataFrame, replica_count: int) -> DataFrame:
     """The leaves of all replicas under those ranges on which they disagree."""
     visited = trees.where(F.col("level") == ROOT)
     for level in reversed(range(ROOT)):

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +70,18 @@ class _Decoder:
         offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(self._unknown_id).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown_id)
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
+        is_visible = self._is_visible[ids]
+
+        # The bytes on both sides of a control id never form one character, so texts are decoded in stretches.
+        cuts = np.union1d(offsets, np.flatnonzero(~is_visible))
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(ids)), b"")
+        stretches = [_readable(stretch) for stretch in joined.to_pylist()]
+        texts = ("".join(stretches[first:stop]) for first, stop in pairwise(np.searchsorted(cuts, offsets)))
 
-        visible = np.flatnonzero(self._is_visible[ids])
         # A text without a visible piece looks at a later text's first one, but has nothing to lose.
+        visible = np.flatnonzero(is_visible)
         skipped = np.append(self._holds_dummy_prefix[ids[visible]], False)[np.searchsorted(visible, offsets[:-1])]
-        texts = zip(joined.to_pylist(), skipped.tolist(), strict=True)
-        return pa.array([_readable(text[skip:]) for text, skip in texts], pa.string())
+        return pa.array([text[skip:] for text, skip in zip(texts, skipped.tolist(), strict=True)], pa.string())
 
 
 def _readable(text: bytes) -> str:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.pii_graph import LABELS, MentionGraph, telling_features
+from storepulse.llm.pii_graph import LABELS, TAGGED_KINDS, MentionGraph, telling_features
 from storepulse.llm.pii_patterns import Span, pattern_spans
 from storepulse.llm.sampling import likely_lowest_lots
 from storepulse.llm.skip_chain import SkipChainCrf
@@ -73,8 +73,8 @@ class PiiTagger:
         """Per text, the patterns' spans and then the field's, each by kind and start."""
         patterned = [pattern_spans(text) for text in texts]
         mentions = MentionGraph(texts, patterned)
-        marginals = self.crf.marginals(mentions.graph)
-        labels = np.where(marginals.max(axis=0) >= self.min_probability, marginals.argmax(axis=0), 0)
+        marginals = self.crf.marginals(mentions.graph) * np.isin(LABELS, TAGGED_KINDS)[:, None]
+        labels = np.where(marginals.sum(axis=0) >= self.min_probability, marginals.argmax(axis=0), 0)
         return [fixed + tagged for fixed, tagged in zip(patterned, mentions.spans_of(labels), strict=True)]
 
     def spans(self, text: Column | str) -> Column:

@@ -20,6 +20,22 @@ NEAR_DUPLICATES = simhash.SimHashSettings(shingle_words=3, max_distance=3)
 MIX = mixing.Recipe(weights=(5, 2, 1), budget=1.5, max_epochs=2)
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
+# What ``exact_top_scores`` returns, in plain DuckDB SQL and without regard for scale.
+EXACT_TOP_SCORES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector::DOUBLE[], c.vector::DOUBLE[])::BIGINT AS score
+    FROM vectors AS q JOIN vectors AS c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A Parquet table of the corpus, with whatever columns it has."""

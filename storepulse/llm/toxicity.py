@@ -134,7 +134,8 @@ def _evidence(examples: list[SparseVector], labels: np.ndarray, features: int) -
     """A scale per feature: its log count ratio between the labels, shrunk unless a G-test finds it convincing.
 
     A few words make a long text toxic. Scaling by their ratio lets the learner find them among
-    thousands of bystanders from few examples (Wang and Manning, ACL 2012).
+    thousands of bystanders from few examples (Wang and Manning, ACL 2012). Features that lean to
+    clean texts get no weight, so a text is never toxic for lacking them or excused by adding them.
     """
     counts = np.zeros((2, features + 1))
     for (columns, _), label in zip(examples, labels, strict=True):
@@ -143,6 +144,6 @@ def _evidence(examples: list[SparseVector], labels: np.ndarray, features: int) -
     rates = counts / shares
     g_statistic = 2 * (counts * np.log(np.maximum(rates, 1) / np.maximum(counts.sum(axis=0), 1))).sum(axis=0)
     ratio = np.log((rates[1] + _RATIO_SMOOTHING) / (rates[0] + _RATIO_SMOOTHING))
-    scales = np.abs(ratio) * g_statistic / (g_statistic + _CONVINCING_G_STATISTIC)
+    scales = np.maximum(ratio, 0) * g_statistic / (g_statistic + _CONVINCING_G_STATISTIC)
     scales[-1] = _BIAS_SCALE
     return scales
