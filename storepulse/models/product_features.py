@@ -1,16 +1,15 @@
 """The product features that reviews mention, and whether they praise or criticize them.
 
-No list of features or of opinion words is given. A feature is whatever reviewers often make the
-subject of a verdict ("the cloud backup is ..."), and what a wording means is learned from the
-stars that come with it.
+No list of features or of opinion words is given. A feature is whatever several reviewers pass a
+verdict on ("the cloud backup is ...", "love the lasso"), and what a wording means is learned from
+the stars that come with it. Features stay a DataFrame, so there can be any number of them.
 """
 
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import is_rated
+from storepulse.functions.text import phrases_up_to, words
 from storepulse.models.review_models import StarsModel, text_tokens
 from storepulse.operators.skew import HotKeys
 from storepulse.sources.files import across_cores
@@ -19,7 +18,18 @@ from storepulse.sources.scratch import materialize, materialize_measured
 PRAISE_FROM_STARS = 4.0
 CRITICISM_BELOW_STARS = 2.5
 
-_SUBJECT_OF_VERDICT = r"\bthe ((?:(?!the )\p{L}+ ){1,3}?)(?:is|are|was|were|keeps|seems|works|does|has)\b"
+# English words that frame a verdict, and words that are never part of a feature's name.
+_VERDICT_VERBS = "is|are|was|were|keeps|seems|works|does|has"
+_OPINION_VERBS = "love|loved|like|liked|hate|hated|dislike|enjoy|enjoyed|miss|fix"
+_JOINING_WORDS = "and|but|or|so|because|that|when|with|for|in|on|at|the|a|i|it|not|too"
+
+_LONGEST_FEATURE_WORDS = 3
+_NAME_WORD = rf"(?!(?:{_VERDICT_VERBS}|{_JOINING_WORDS})(?!\p{{L}}))\p{{L}}++"
+_NAME = rf"{_NAME_WORD}(?: {_NAME_WORD}){{0,{_LONGEST_FEATURE_WORDS - 1}}}"
+_VERDICTS = (
+    rf"\bthe ({_NAME}) (?:{_VERDICT_VERBS})\b",
+    rf"\b(?:{_OPINION_VERBS}) the ({_NAME})(?= (?:{_JOINING_WORDS})\b| *(?:[.,;!?\r\n]|\z))",
+)
 _SENTENCE_END = r"[.!?;\n]+| but "
 
 
@@ -33,35 +43,50 @@ class WordingModel(StarsModel):
         return text_tokens()
 
 
-def find_features(reviews: DataFrame, min_share: float = 1e-4, min_verdicts: int = 3) -> list[str]:
-    """The phrases that are the subject of at least ``min_share`` of all verdicts, the most frequent first.
+def find_features(reviews: DataFrame, min_verdicts: int = 3) -> DataFrame:
+    """Each ``feature`` that at least ``min_verdicts`` reviews pass a verdict on, with its ``verdicts``.
 
-    There can be no more than ``1 / min_share`` of them, however many reviews there are.
+    The bar is a count and not a share, so a small app keeps its features however large the others grow.
     """
-    subjects = F.regexp_extract_all(F.lower("content_text"), F.lit(_SUBJECT_OF_VERDICT), 1)
-    counts, measured = materialize_measured(
-        across_cores(reviews).select(F.explode(F.array_distinct(subjects)).alias("phrase")).groupBy("phrase").count(),
-        verdicts=F.coalesce(F.sum("count"), F.lit(0)),
+    named = F.concat(*(F.regexp_extract_all(F.lower("content_text"), F.lit(verdict), 1) for verdict in _VERDICTS))
+    return materialize(
+        across_cores(reviews)
+        .select(F.explode(F.array_distinct(named)).alias("feature"))
+        .groupBy("feature")
+        .agg(F.count("*").alias("verdicts"))
+        .where(F.col("verdicts") >= min_verdicts)
     )
-    frequent = counts.where(F.col("count") >= max(min_verdicts, min_share * measured["verdicts"]))
-    return [row.phrase.strip() for row in sorted(frequent.collect(), key=lambda row: (-row["count"], row.phrase))]
 
 
-def features_in(text: Column, features: list[str]) -> Column:
-    """The ``features`` that a text names, once per mention. Of two that overlap, the longer counts."""
-    if not features:
-        return F.array().cast("array<string>")
-    pattern = rf"(?<!\p{{L}}){_any_of(features)}(?!\p{{L}})"
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(pattern), 0)
+def find_mentions(reviews: DataFrame, features: DataFrame) -> DataFrame:
+    """Per ``seq`` that names any feature, its ``mentions`` in order, each with its ``sentence`` and ``feature``.
 
+    Word n-grams are joined to the features. A mention that lies inside a longer one does not count.
+    """
+    phrases = (
+        across_cores(reviews)
+        .select("seq", F.posexplode(_sentences()).alias("sentence", "text"))
+        .select("seq", "sentence", words(F.col("text")).alias("words"))
+        .select("seq", "sentence", F.inline(phrases_up_to(F.col("words"), _LONGEST_FEATURE_WORDS)))
+        .withColumnRenamed("phrase", "feature")
+    )
+    longest_first = F.struct("sentence", "start", -F.col("end"), "end", "feature")
+    found = (
+        HotKeys.of(phrases, "feature")
+        .join(phrases, features.select("feature"), spread_by="seq", how="left_semi")
+        .groupBy("seq")
+        .agg(F.sort_array(F.collect_list(longest_first)).alias("found"))
+    )
 
-def _any_of(phrases: list[str], depth: int = 2) -> str:
-    """A pattern for phrases of letters and spaces, branched on the first letters so that few are tried."""
-    if not depth or "" in phrases:
-        return f"(?:{'|'.join(sorted(phrases, key=len, reverse=True))})"
-    by_initial = groupby(sorted(phrases), key=lambda phrase: phrase[0])
-    branches = (initial + _any_of([phrase[1:] for phrase in group], depth - 1) for initial, group in by_initial)
-    return f"(?:{'|'.join(branches)})"
+    def stands_alone(mention: Column, place: Column) -> Column:
+        # Only this many n-grams begin close enough before a mention to hold it.
+        reach = F.least(place, F.lit(_LONGEST_FEATURE_WORDS**2))
+        return ~F.exists(
+            F.slice("found", place - reach + 1, reach),
+            lambda other: (other["sentence"] == mention["sentence"]) & (other["end"] >= mention["end"]),
+        )
+
+    return found.select("seq", F.filter("found", stands_alone).alias("mentions"))
 
 
 def feature_sentiment(reviews: DataFrame) -> DataFrame:
@@ -96,12 +121,15 @@ def _mentions(reviews: DataFrame) -> DataFrame:
 
     The feature's name is blanked out, so a sentence is judged by what it says, not by what it is about.
     """
-    sentence = F.explode(F.split(F.lower("content_text"), _SENTENCE_END))
-    feature = F.explode(F.array_distinct(features_in(F.col("sentence"), find_features(reviews))))
-    wording = F.trim(F.replace("sentence", "feature", F.lit("feature")))
+    per_sentence = F.array_distinct(F.arrays_zip("mentions.sentence", "mentions.feature"))
+    wording = F.trim(F.replace(F.col("sentences")[F.col("sentence")], "feature", F.lit("feature")))
     return (
-        across_cores(reviews)
-        .withColumn("sentence", sentence)
-        .withColumn("feature", feature)
+        reviews.join(find_mentions(reviews, find_features(reviews)), "seq")
+        .withColumn("sentences", _sentences())
+        .select("seq", "app_id", "score", "sentences", F.inline(per_sentence).alias("sentence", "feature"))
         .select("seq", "app_id", "score", "feature", wording.alias("content_text"))
     )
+
+
+def _sentences() -> Column:
+    return F.split(F.lower("content_text"), _SENTENCE_END)

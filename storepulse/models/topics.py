@@ -1,85 +1,76 @@
 """The themes of reviews: groups of product features that are talked about together.
 
 Reviews are too short for a per-document topic model to be stable. Instead, one pass counts which
-feature follows which, and themes are the communities of that small network. Their number comes
-from the data, and the same reviews always give the same themes.
+feature follows which, and themes are the communities of that network. Their number comes from the
+data, and the same reviews always give the same themes.
 """
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import percent
 from storepulse.functions.ratings import is_rated
-from storepulse.models.product_features import features_in, find_features
-from storepulse.sources.files import across_cores
-from storepulse.sources.scratch import materialize
+from storepulse.models.product_features import find_features, find_mentions
+from storepulse.operators.communities import communities
+from storepulse.operators.groups import top_rows
+from storepulse.operators.skew import HotKeys
+from storepulse.sources.scratch import materialize, materialize_measured
 
 _LABEL_FEATURES = 5
 
 
-def review_topics(reviews: DataFrame, min_feature_share: float = 1e-3) -> DataFrame:
+def review_topics(reviews: DataFrame) -> DataFrame:
     """Each app's reviews per theme, with their share and mean score. An app's shares add up to 100.
 
     A review belongs to the theme that it mentions most, or else first. One that names no feature,
-    such as "great", has a null ``topic``. ``theme`` lists the topic's most discussed features.
+    such as "great", has a null ``topic``. ``theme`` lists the theme's most discussed features, and
+    ``topic`` is the first of them.
     """
-    features = find_features(reviews, min_feature_share)
-    vocabulary = F.lit(features).cast("array<string>")
-    numbers = F.transform(
-        features_in(F.col("content_text"), features), lambda name: (F.array_position(vocabulary, name) - 1).cast("int")
+    features = find_features(reviews)
+    mentions, measured = materialize_measured(
+        find_mentions(reviews, features).select("seq", F.col("mentions.feature").alias("features")),
+        count=F.sum(F.size("features")),
     )
-    mentions = materialize(across_cores(reviews).select("app_id", "score", numbers.alias("features")))
-    themes = _communities(_neighbour_counts(mentions, len(features)))
-
-    topic_of = {feature: topic for topic, members in enumerate(themes) for feature in members}
-    by_feature = F.lit([topic_of[feature] for feature in range(len(features))]).cast("array<int>")
-    labels = [", ".join(features[feature] for feature in members[:_LABEL_FEATURES]) for members in themes]
-    claims = F.transform(
-        F.array_distinct("topics"),
-        lambda topic, place: F.struct(F.size(F.array_remove("topics", topic)), place, topic.alias("topic")),
+    each = mentions.select("seq", F.posexplode("features").alias("place", "feature"))
+    chosen = (
+        HotKeys.of(each, "feature", at_most=measured["count"] or 0)
+        .join(each, _themes(features, mentions), spread_by="seq")
+        .groupBy("seq", "theme")
+        .agg(F.struct(-F.count("*"), F.min("place")).alias("claim"))
+        .groupBy("seq")
+        .agg(F.min_by("theme", "claim").alias("theme"))
+    )
+    # Inside a struct, a null app is a key like any other.
+    counted, measured = materialize_measured(
+        reviews.join(chosen, "seq", "left")
+        .groupBy(F.struct("app_id").alias("app"), "theme")
+        .agg(F.count("*").alias("reviews_count"), F.avg(F.when(is_rated(), F.col("score"))).alias("mean_score")),
+        rows=F.count("*"),
     )
-    return (
-        mentions.withColumn("topics", F.transform("features", lambda feature: by_feature[feature]))
-        .groupBy("app_id", F.array_min(claims)["topic"].alias("topic"))
-        .agg(F.count("*").alias("reviews_count"), F.avg(F.when(is_rated(), F.col("score"))).alias("mean_score"))
-        .select(
-            "app_id",
-            "topic",
-            F.get(F.lit(labels).cast("array<string>"), "topic").alias("theme"),
-            "reviews_count",
-            percent("reviews_count", F.sum("reviews_count").over(Window.partitionBy("app_id"))).alias("share_pct"),
-            "mean_score",
-        )
+    hot_apps = HotKeys.of(counted, "app", at_most=measured["rows"])
+    return hot_apps.with_totals(counted, spread_by="theme", app_reviews=F.sum("reviews_count")).select(
+        "app.app_id",
+        F.substring_index("theme", ",", 1).alias("topic"),
+        "theme",
+        "reviews_count",
+        percent("reviews_count", "app_reviews").alias("share_pct"),
+        "mean_score",
     )
 
 
-def _neighbour_counts(mentions: DataFrame, size: int) -> np.ndarray:
-    """How often two different features are mentioned one after the other. The vocabulary bounds its size."""
+def _themes(features: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The ``theme`` of each ``feature``, from how often two features are mentioned one after the other."""
     neighbours = F.arrays_zip("features", F.slice("features", 2, F.size("features")))
-    counted = (
-        mentions.select(F.inline(neighbours).alias("first", "second"))
-        .where(F.col("first") != F.col("second"))
-        .groupBy("first", "second")
-        .count()
-        .toArrow()
+    pairs = mentions.select(F.inline(neighbours).alias("node", "neighbour")).where(F.col("node") != F.col("neighbour"))
+    nodes = features.withColumnRenamed("feature", "node")
+    members, measured = materialize_measured(
+        communities(nodes, pairs.withColumn("weight", F.lit(1))).join(nodes, "node"), rows=F.count("*")
     )
-    counts = np.zeros((size, size))
-    counts[counted["first"].to_numpy(), counted["second"].to_numpy()] = counted["count"].to_numpy()
-    return counts + counts.T
-
-
-def _communities(counts: np.ndarray) -> list[list[int]]:
-    """Merge groups while two of them meet more often than chance would have it (Newman's greedy modularity)."""
-    groups, total = [[feature] for feature in range(len(counts))], counts.sum()
-    while len(groups) > 1:
-        degrees = counts.sum(axis=1)
-        gains = np.triu(counts * total - np.outer(degrees, degrees), k=1)
-        kept, merged = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[kept, merged] <= 0:
-            break
-        groups[kept] = sorted(groups[kept] + groups.pop(merged))
-        counts[kept] += counts[merged]
-        counts[:, kept] += counts[:, merged]
-        counts = np.delete(np.delete(counts, merged, axis=0), merged, axis=1)
-    return groups
+    in_order = F.array_sort(F.collect_list(F.struct("rank", "node")))["node"]
+    labels = (
+        top_rows(members, ["community"], [F.desc("verdicts"), "node"], _LABEL_FEATURES)
+        .groupBy("community")
+        .agg(F.array_join(in_order, ", ").alias("theme"))
+    )
+    labelled = HotKeys.of(members, "community", at_most=measured["rows"]).join(members, labels, spread_by="node")
+    return materialize(labelled.select(F.col("node").alias("feature"), "theme"))

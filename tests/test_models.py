@@ -171,3 +171,15 @@ def test_one_review_can_praise_one_feature_and_criticize_another(spark):
         ("résumé export", 1, 0, 1, -1.0),
         ("search bar", 1, 1, 0, 1.0),
     ]
+
+
+@pytest.mark.parametrize("unrelated", [1_000, 150_000])
+def test_a_small_app_keeps_its_features_and_theme_beside_a_large_one(spark, unrelated):
+    verdicts = [(5, "The sync is superb. The backup is superb."), (1, "The sync is broken. The backup is broken.")]
+    rows = [{"app_id": "large", "score": score, "content_text": text} for score, text in verdicts] * (unrelated // 2)
+    rows += [{"app_id": "small", "score": 1, "content_text": "The stylus is broken. I hate the eraser"}] * 20
+    reviews = stored_reviews(spark, rows)
+    rated = rows_of(feature_sentiment(reviews).where("app_id = 'small'"), "feature", "mentions", "praised")
+    assert rated == [("eraser", 20, 0), ("stylus", 20, 0)]
+    themes = rows_of(review_topics(reviews), "app_id", "theme", "reviews_count")
+    assert themes == [("large", "backup, sync", unrelated), ("small", "eraser, stylus", 20)]
