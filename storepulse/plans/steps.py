@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -14,5 +15,5 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     Returns their results in order. If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(len(steps)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [threads.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

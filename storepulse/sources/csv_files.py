@@ -1,24 +1,26 @@
 """CSV for import and export: doubled quotes, nothing trimmed, null as an empty cell.
 
-Spark's own reader applies one header to every file by position. The readers here go by each
-file's own header, so exports of different layouts can share a folder.
+Spark's own reader applies one header to every file by position. The readers here give each row its
+own header and pick its cells by name, so any number of layouts can share a folder or a table.
 """
 
-import csv
-import io
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
+from itertools import starmap
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from storepulse.functions.text import named
-from storepulse.sources.files import replacing, with_file_order
+from storepulse.functions.text import empty_as_null
+from storepulse.sources.files import MAX_LISTING_BYTES, exact_path, replacing, with_file_order
+from storepulse.sources.scratch import materialize_measured
 
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-MAX_LAYOUTS = 1000
+
+_CELL_AFTER_COMMA = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_LISTING_ROW_BYTES = 64
 
 
 def write_csv(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -35,103 +37,98 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType | str) ->
 def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str], ordered: bool = False) -> DataFrame:
     """Read CSV files as text columns, each file by its own header.
 
-    The ``required`` columns come first, then any others that some file has. A column that a file
-    lacks is null in its rows. With ``ordered``, a leading ``seq`` gives the order of the records.
+    A ``required`` column that a file lacks is null in its rows. The cells of its other columns are
+    kept by name in the map ``extra_columns``. With ``ordered``, a leading ``seq`` gives the order
+    of the records.
     """
     lines = spark.read.text(path, lineSep="\n")
-    files_by_header = _files_by_header(lines)
-    names = _output_names(files_by_header, required)
+    layouts = _layouts(lines, path)
+    reader = spark.read.schema(", ".join(f"cell_{place} string" for place in range(layouts.most_cells)))
 
-    def read_layout(header: str, files: list[str]) -> DataFrame:
-        own_columns = {place: names[name] for name, place in _places(header).items()}
-        fields = (own_columns.get(place, f"_unused_{place}") for place in range(_width([header])))
-        reader = spark.read.schema(StructType([StructField(field, StringType()) for field in fields]))
+    def cells_of(line_end: str, paths: list[str]) -> DataFrame:
         # Left to detect the line end, the parser would also rewrite those inside quoted cells.
-        line_end = "\r\n" if header.endswith("\r") else "\n"
-        scan = reader.options(header="true", multiLine="true", lineSep=line_end, **DIALECT).csv(path)
-        if len(files_by_header) > 1:
-            scan = scan.where(F.col("_metadata.file_path").isin(files))
-        cells = [named(name) if name in own_columns.values() else _no_cell().alias(name) for name in names.values()]
-        return with_file_order(scan, lines.inputFiles()).select("seq", *cells) if ordered else scan.select(*cells)
+        scan = reader.options(header="true", multiLine="true", lineSep=line_end, **DIALECT).csv(paths)
+        cells = scan.select(F.array(*scan.columns).alias("cells"), "_metadata.file_path")
+        return with_file_order(cells, lines.inputFiles()) if ordered else cells
 
-    layouts = files_by_header.items() or [("", [])]
-    return reduce(DataFrame.union, (read_layout(header, files) for header, files in layouts))
+    rows = reduce(DataFrame.union, starmap(cells_of, layouts.paths_by_line_end.items()))
+    if isinstance(layouts.headers, str):
+        rows = rows.withColumn("names", _names(F.lit(layouts.headers)))
+    else:
+        rows = rows.join(layouts.headers, "file_path")
+    return rows.select(*["seq"] * ordered, *_by_name(required))
 
 
 def split_csv_records(records: DataFrame, required: Sequence[str]) -> DataFrame:
-    """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and text columns, by header name."""
-    headers = [row.header_line for row in _layouts(records.select("header_line").distinct())]
-    places = [_places(header) for header in headers]
-    # The parser drops U+FEFF at the very start of its input and NUL at the very end. Spare cells shield both.
-    padded = F.concat(F.lit(","), "record_text", F.lit(","))
-    cells = ["before", *(f"cell_{place}" for place in range(_width(headers))), "after"]
-    positional_schema = ", ".join(f"{cell} string" for cell in cells)
-    split = records.select(
-        "seq",
-        F.array_position(F.lit(headers).cast("array<string>"), F.col("header_line")).alias("layout"),
-        F.inline(F.array(F.from_csv(padded, positional_schema, DIALECT))),
-    )
+    """Turn ``(seq, header_line, record_text)`` rows into ``seq`` and the columns of ``read_csv_by_header``."""
+    both = F.struct(_cells(F.col("header_line")).alias("names"), _cells(F.col("record_text")).alias("cells"))
+    # A generator keeps the optimizer from splitting a record again for each column.
+    return records.select("seq", F.inline(F.array(both))).select("seq", *_by_name(required))
+
 
-    def cell_named(name: str) -> Column:
-        layouts_by_place = defaultdict(list)
-        for layout, place_of in enumerate(places, start=1):
-            if name in place_of:
-                layouts_by_place[place_of[name]].append(layout)
-        choices = (
-            F.when(F.col("layout").isin(layouts), F.col(f"cell_{place}")) for place, layouts in layouts_by_place.items()
-        )
-        return F.coalesce(*choices, _no_cell())
+class _Layouts(NamedTuple):
+    """``headers`` has the column ``names`` of each ``file_path``, or is the header line if all files share one."""
 
-    names = _output_names(headers, required)
-    return split.select("seq", *(cell_named(name).alias(column) for name, column in names.items()))
+    headers: DataFrame | str
+    most_cells: int
+    paths_by_line_end: dict[str, list[str]]
 
+    @classmethod
+    def single(cls, header: str, path: str) -> "_Layouts":
+        return cls(header, header.count(",") + 1, {"\r\n" if header.endswith("\r") else "\n": [path]})
 
-def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """Each distinct first line with the files that start with it: no more than Spark's own listing."""
+
+def _layouts(lines: DataFrame, path: str) -> _Layouts:
     opening_lines = lines.where((F.col("_metadata.file_block_start") == 0) & ~F.col("value").isin("", "\r")).select(
         "value", "_metadata.file_path", F.monotonically_increasing_id().alias("place")
     )
-    if len(lines.inputFiles()) == 1:
-        return {row.value: [row.file_path] for row in opening_lines.head(1)}
-    first_lines = opening_lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header_line"))
-    layouts = first_lines.groupBy("header_line").agg(F.collect_list("file_path").alias("files"))
-    return {row.header_line: row.files for row in _layouts(layouts)}
-
+    if len(lines.inputFiles()) <= 1:
+        return _Layouts.single("".join(row.value for row in opening_lines.head(1)), path)
+    has_crlf = F.col("header").endswith("\r")
+    first_lines, measured = materialize_measured(
+        opening_lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header")),
+        least=F.min("header"),
+        greatest=F.max("header"),
+        most_cells=F.max(F.size(F.split("header", ","))),
+        any_crlf=F.bool_or(has_crlf),
+        all_crlf=F.bool_and(has_crlf),
+        bytes=F.sum(F.octet_length("file_path") + 3 * F.octet_length("header") + _LISTING_ROW_BYTES),
+    )
+    if measured["least"] == measured["greatest"]:
+        return _Layouts.single(measured["least"] or "", path)
 
-def _layouts(distinct_headers: DataFrame) -> list[Row]:
-    rows = distinct_headers.orderBy("header_line").limit(MAX_LAYOUTS + 1).collect()
-    if len(rows) > MAX_LAYOUTS:
-        raise ValueError(f"more than {MAX_LAYOUTS} different CSV headers; do the files start with one?")
-    return rows
+    paths = {"\r\n" if measured["all_crlf"] else "\n": [path]}
+    if measured["any_crlf"] != measured["all_crlf"]:
+        # One scan knows one line end, so Spark's file listing is dealt out to two.
+        paths = {
+            line_end: [exact_path(url) for (url,) in first_lines.where(has_it).select("file_path").collect()]
+            for line_end, has_it in (("\r\n", has_crlf), ("\n", ~has_crlf))
+        }
+    headers = first_lines.select("file_path", _names(F.col("header")).alias("names"))
+    headers = F.broadcast(headers) if measured["bytes"] <= MAX_LISTING_BYTES else headers
+    return _Layouts(headers, measured["most_cells"], paths)
 
 
-def _header_cells(header: str) -> list[str]:
-    return next(csv.reader(io.StringIO(header, newline="")), [])
+def _names(first_line: Column) -> Column:
+    return _cells(F.rtrim(first_line, F.lit("\r")))
 
 
-def _places(header: str) -> dict[str, int]:
-    """Where each column stands. Of two with one name, the first counts."""
-    cells = _header_cells(header)
-    return {name: cells.index(name) for name in cells}
+def _cells(record: Column) -> Column:
+    """The cells of one record, with their quoting undone."""
 
+    def unquoted(cell: Column) -> Column:
+        inside = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
+        return F.when(cell.startswith('"') & cell.endswith('"'), inside).otherwise(cell)
 
-def _width(headers: Iterable[str]) -> int:
-    return max([1, *(len(_header_cells(header)) for header in headers)])
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_CELL_AFTER_COMMA), 1), unquoted)
 
 
-def _no_cell() -> Column:
-    return F.lit(None).cast("string")
+def _by_name(required: Sequence[str]) -> list[Column]:
+    """Columns from the arrays ``names`` and ``cells``. Of two cells with one name, the first counts."""
 
+    def cell(name: Column) -> Column:
+        return empty_as_null(F.get("cells", F.array_position("names", name).cast("int") - 1))
 
-def _output_names(headers: Iterable[str], required: Sequence[str]) -> dict[str, str]:
-    """Header name to column name. Spark ignores case, so a clashing extra column gains an underscore."""
-    names = {name: name for name in required}
-    taken = {"", "seq", *(name.lower() for name in required)}
-    for name in (name for header in headers for name in _header_cells(header)):
-        if name not in names:
-            column = name
-            while column.lower() in taken:
-                column += "_"
-            taken.add(column.lower())
-            names[name] = column
-    return names
+    others = F.array_except("names", F.lit(list(required)).cast("array<string>"))
+    extra = F.map_from_arrays(others, F.transform(others, cell)).alias("extra_columns")
+    return [*(cell(F.lit(name)).alias(name) for name in required), extra]

@@ -7,36 +7,55 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+# A table with a row per file is broadcast up to this size, and shuffled beyond it.
+MAX_LISTING_BYTES = 256 * 2**20
+
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:/+"
 _PLACE_IN_FILE_BITS = 40
 _ROW_IN_TASK_MASK = 2**33 - 1
-_MAX_BROADCAST_BYTES = 256 * 2**20
 _FEW_FILES = 32
 _MIN_BYTES_TO_SPREAD = 2**19
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
-def _located(spark: SparkSession, location: str):
+def located(spark: SparkSession, location: str):
     """The Hadoop file system of a location, and its path there."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _glob(spark: SparkSession, pattern: str):
-    file_system, path = _located(spark, pattern)
+    file_system, path = located(spark, pattern)
     return file_system.globStatus(path) or []
 
 
 def _file_size(spark: SparkSession, url: str) -> int:
-    file_system, path = _located(spark, unquote(url))
+    file_system, path = located(spark, unquote(url))
     return file_system.getFileStatus(path).getLen()
 
 
+def exact_path(url: str) -> str:
+    """A file's URL, as scans report it, in the form that makes a reader open that file and no other."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(url))
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, on any file system that Spark can reach."""
     return sorted(status.getPath().toString() for status in _glob(spark, pattern))
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    file_system, path = located(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Create an empty file and the folders above it, unless it exists."""
+    file_system, path = located(spark, file)
+    file_system.createNewFile(path)
+
+
 def across_cores(scan: DataFrame) -> DataFrame:
     """Deal the rows of a few small files out to all cores, ahead of heavy work on each row.
 
@@ -81,7 +100,7 @@ def with_file_order(scan: DataFrame, files: list[str]) -> DataFrame:
     names = sorted({re.sub(_SCHEME, "", file) for file in files})
     listing = pa.table({"_file": pa.array(names, pa.string()), "_file_no": pa.array(range(len(names)), pa.int64())})
     file_numbers = scan.sparkSession.createDataFrame(listing)
-    if listing.nbytes <= _MAX_BROADCAST_BYTES:
+    if listing.nbytes <= MAX_LISTING_BYTES:
         file_numbers = F.broadcast(file_numbers)
     row_in_task = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_MASK)
     placed = scan.select(

@@ -23,7 +23,7 @@ def _number(name: str) -> Column:
 def read_app_kpi_export(spark: SparkSession, path: str) -> DataFrame:
     """App KPIs by header name. An unreadable or absent rating is null, any other charted number 0.
 
-    Columns that no chart uses stay text.
+    Columns that no chart uses stay text, in the map ``extra_columns``.
     """
     return read_csv_by_header(spark, path, CHARTED_APP_COLUMNS).withColumns(
         {

@@ -4,10 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from storepulse.sources.files import located
+
+_to_release: ContextVar[list[str] | None] = ContextVar("intermediates to release", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -33,6 +38,8 @@ def materialize(frame: DataFrame) -> DataFrame:
     lets readers prune columns and tells the planner the true size when it picks a join strategy.
     """
     path = scratch_path(frame.sparkSession, "step")
+    if (made := _to_release.get()) is not None:
+        made.append(path)
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -44,6 +51,22 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     return stored, observation.get
 
 
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Delete the folders that ``materialize`` makes within the block, when it ends.
+
+    For jobs that write their outputs within the block. No frame built there may be used after it.
+    """
+    made: list[str] = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for file_system, path in (located(spark, folder) for folder in made):
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache a frame for the actions of one block. Lost partitions are computed again."""

@@ -21,7 +21,11 @@ few_examples = settings(SPARK_EXAMPLES, max_examples=5)
 
 
 def in_order(result):
-    return [row[1:] for row in rows_of(result)]
+    return [row[1:] for row in rows_of(result.drop("extra_columns"))]
+
+
+def extras(result, order):
+    return [row.extra_columns for row in result.orderBy(order).collect()]
 
 
 def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
@@ -54,12 +58,13 @@ def test_written_csv_reads_back_exactly_in_spark_and_python(spark, tmp_path_fact
         assert list(map(tuple, csv.reader(written))) == [("a", "b"), *rows]
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 @few_examples
 @given(rows=tables)
-def test_csv_from_other_tools_reads_exactly(spark, tmp_path_factory, rows):
+def test_csv_from_other_tools_reads_exactly(spark, tmp_path_factory, line_end, rows):
     path = tmp_path_factory.mktemp("csv") / "export.csv"
     with path.open("w", newline="", encoding="utf-8-sig") as file:
-        csv.writer(file).writerows([("a", "b"), *rows])
+        csv.writer(file, lineterminator=line_end).writerows([("a", "b"), *rows])
     assert in_order(read_csv_by_header(spark, str(path), ["a", "b"], ordered=True)) == rows
 
 
@@ -71,7 +76,7 @@ def test_csv_records_in_a_table_read_exactly(spark, rows):
         csv.writer(text).writerow(row)
         return text.getvalue().removesuffix("\r\n")
 
-    rows = [*rows, ("\0", "\0")]
+    rows = [*rows, ("\0", "\0"), ('"\0', "\n\0")]
     records = frame(spark, REVIEW_CSV_RECORDS.schema, ((seq, "a,b", record(row)) for seq, row in enumerate(rows)))
     assert in_order(split_csv_records(records, ["a", "b"])) == rows
 
@@ -85,28 +90,33 @@ def test_a_cell_with_a_quote_keeps_its_nul(spark, tmp_path):
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b'a,b\n1,"two\nlines"\n3\n')
-    (tmp_path / "2 b.csv").write_bytes(b"extra.one,b,A,b\r\nx,4,5,again\r\n")
+    (tmp_path / "2 b [100%].csv").write_bytes(b"extra.one,b,A,b\r\nx,4,5,again\r\n")
     (tmp_path / "3.csv").write_bytes(b"")
     (tmp_path / "4.csv").write_bytes(b"a,b\n6,7\n")
     result = read_csv_by_header(spark, str(tmp_path), ["a", "b", "c"], ordered=True)
-    assert result.columns == ["seq", "a", "b", "c", "extra.one", "A_"]
-    assert in_order(result) == [
-        ("1", "two\nlines", None, None, None),
-        ("3", None, None, None, None),
-        (None, "4", None, "x", "5"),
-        ("6", "7", None, None, None),
-    ]
+    assert result.columns == ["seq", "a", "b", "c", "extra_columns"]
+    assert in_order(result) == [("1", "two\nlines", None), ("3", None, None), (None, "4", None), ("6", "7", None)]
+    assert extras(result, "seq") == [{}, {}, {"extra.one": "x", "A": "5"}, {}]
 
 
 def test_a_folder_without_csv_files_gives_the_required_columns(spark, tmp_path):
     result = read_csv_by_header(spark, str(tmp_path), ["a", "b"])
-    assert (result.columns, result.count()) == (["a", "b"], 0)
+    assert (result.columns, result.count()) == (["a", "b", "extra_columns"], 0)
+
+
+def test_any_number_of_headers_is_read_with_its_extra_columns(spark):
+    layouts = [(f'a,"own, {n}"', f"{n},x") if n % 2 else (f'"own, {n}",a', f"x,{n}") for n in range(5000)]
+    records = frame(spark, REVIEW_CSV_RECORDS.schema, ((seq, *layout) for seq, layout in enumerate(layouts)))
+    result = split_csv_records(records, ["a", "b"])
+    assert rows_of(result, "seq", "a", "b") == [(n, str(n), None) for n in range(5000)]
+    assert extras(result, "seq") == [{f"own, {n}": "x"} for n in range(5000)]
 
 
-def test_records_without_real_headers_are_refused(spark):
-    records = spark.range(1001).selectExpr("id AS seq", "string(id) AS header_line", "'' AS record_text")
-    with pytest.raises(ValueError, match="different CSV headers"):
-        split_csv_records(records, ["a"])
+def test_any_number_of_files_may_have_headers_of_their_own(spark, tmp_path):
+    for number in range(1100):
+        (tmp_path / f"{number:04}.csv").write_text(f"own {number},a\nx,{number}\n")
+    result = read_csv_by_header(spark, str(tmp_path), ["a"], ordered=True)
+    assert rows_of(result.drop("seq")) == sorted((str(n), [(f"own {n}", "x")]) for n in range(1100))
 
 
 def test_kpi_exports_fall_back_column_by_column(spark, tmp_path):
@@ -115,10 +125,13 @@ def test_kpi_exports_fall_back_column_by_column(spark, tmp_path):
         "reviews_count,app_id,app_name,avg_rating,avg_thumbs_up,note\n6.0, a ,None,,n/a,x\n 7 ,b,,4.5,1.0E7,\n"
     )
     apps = read_app_kpi_export(spark, str(tmp_path / "apps.csv"))
-    assert apps.columns == [*CHARTED_APP_COLUMNS, "note"]
-    assert rows_of(apps) == [(" a ", "None", 0, None, 0, 0, 0, 0, "x"), ("b", None, 7, 4.5, 1e7, 0, 0, 0, None)]
+    assert apps.columns == [*CHARTED_APP_COLUMNS, "extra_columns"]
+    charted = rows_of(apps, *CHARTED_APP_COLUMNS)
+    assert charted == [(" a ", "None", 0, None, 0, 0, 0, 0), ("b", None, 7, 4.5, 1e7, 0, 0, 0)]
+    assert extras(apps, "app_id") == [{"note": "x"}, {"note": None}]
     (tmp_path / "days.csv").write_text("date,daily_reviews,daily_avg_rating\n2024-01-01,3.0,n/a\n,2,4\n")
-    assert rows_of(read_daily_kpi_export(spark, str(tmp_path / "days.csv"))) == [("2024-01-01", 0, None), (None, 2, 4)]
+    days = read_daily_kpi_export(spark, str(tmp_path / "days.csv")).drop("extra_columns")
+    assert rows_of(days) == [("2024-01-01", 0, None), (None, 2, 4)]
 
 
 @pytest.mark.parametrize("target", ["folder", "folder/notes.txt"])

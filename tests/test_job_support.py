@@ -5,8 +5,8 @@ from unittest.mock import Mock
 import pytest
 
 from storepulse.plans.steps import side_by_side
-from storepulse.sources.files import across_cores
-from storepulse.sources.scratch import scratch_path
+from storepulse.sources.files import across_cores, matching_paths
+from storepulse.sources.scratch import materialize, releasing_intermediates, scratch_path
 
 
 def test_scratch_space_is_fresh_and_in_the_checkpoint_folder(spark):
@@ -25,6 +25,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
         scratch_path(session, "step")
 
 
+def test_a_block_releases_its_own_intermediates_and_no_others(spark):
+    def exists(stored):
+        return bool(matching_paths(spark, stored.inputFiles()[0]))
+
+    earlier = materialize(spark.range(1))
+    with pytest.raises(ZeroDivisionError), releasing_intermediates(spark):
+        own = [materialize(earlier), *side_by_side(spark, lambda: materialize(earlier))]
+        assert all(map(exists, own))
+        raise ZeroDivisionError
+    assert exists(earlier) and not any(map(exists, own))
+
+
 def test_a_failed_step_is_reported_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
