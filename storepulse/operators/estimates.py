@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from storepulse.functions.ratings import is_named, thumbs_up
 from storepulse.functions.text import marker_as_null, strip
 from storepulse.functions.times import month_text, parse_time
-from storepulse.operators.groups import top_rows
+from storepulse.operators.groups import largest_early_limit, top_rows
+from storepulse.operators.skew import HotKeys
 from storepulse.operators.terms import complaint_phrases
 
 PERCENTILES = (50, 90, 99)
@@ -98,10 +99,18 @@ def sample_reviews_per_app(reviews: DataFrame, size: int = 50, seed: int = 0) ->
     """Up to ``size`` equally likely rows per app, each with the ``weight`` of the rows it stands for.
 
     The draw is by a hash of ``seq`` and ``seed``, so it does not depend on how the input is split.
+    A small ``size`` is applied before the shuffle; for a larger one, a hot app is cut into ranges of lots.
     """
-    drawn = top_rows(reviews, ["app_id"], [F.xxhash64(F.lit(seed), "seq"), "seq"], size).drop("rank")
-    totals = reviews.groupBy(F.col("app_id").alias("counted_app")).agg(F.count("*").alias("rows"))
-    weight = F.col("rows") / F.least("rows", F.lit(size))
-    return drawn.join(totals, F.col("app_id").eqNullSafe(F.col("counted_app"))).select(
-        *reviews.columns, weight.alias("weight")
-    )
+    if size < 1:
+        raise ValueError(f"size must be at least 1, got {size}")
+    # Inside a struct, a null app is a key like any other.
+    lots = reviews.withColumns({"_app": F.struct("app_id"), "_lot": F.xxhash64(F.lit(seed), "seq")})
+    if size <= largest_early_limit(reviews):
+        hot_apps, drawn = HotKeys(("_app",)), top_rows(lots, ["_app"], ["_lot", "seq"], size)
+    else:
+        hot_apps = HotKeys.of(lots, "_app")
+        numbered = hot_apps.in_order(lots, "_lot", "seq").sum_before(_earlier=F.lit(1)).rows
+        drawn = numbered.where(F.col("_earlier") < size)
+    weight = F.count("*") / F.least(F.count("*"), F.lit(size))
+    weights = lots.groupBy("_app").agg(weight.alias("weight"))
+    return hot_apps.join(drawn, weights, spread_by="seq").select(*reviews.columns, "weight")

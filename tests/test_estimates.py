@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.text import MISSING_VALUE_MARKERS
 from storepulse.operators import estimates
+from storepulse.operators.skew import MAX_GROUP_ROWS_SETTING
 from storepulse.queries import estimates as queries
 from storepulse.queries import sql_statement
 from storepulse.sources.tables import APP_REVIEWS
-from tests.support import assert_matches_sql, assert_same_rows, rows_of, stored_reviews
+from tests.support import assert_matches_sql, assert_same_rows, rows_of, session_settings, stored_reviews
 
 
 def test_few_reviewers_are_counted_exactly(spark, awkward_dir):
@@ -90,3 +91,15 @@ def test_a_sample_is_even_weighted_and_repeatable(spark):
     places = [(place + 0.5) / sizes[app] for app, place, _ in drawn if sizes[app] > 50]
     assert abs(sum(places) / len(places) - 0.5) < 1 / math.sqrt(len(places))
     assert sample(reviews.orderBy(F.desc("seq")).repartition(3), seed=1) == drawn != sample(reviews, seed=2)
+
+
+def test_a_large_sample_splits_the_hot_app_and_draws_the_same_rows(spark):
+    reviews = spark.range(60_000).selectExpr("id AS seq", "IF(id % 3 = 0, string(id % 50), NULL) AS app_id")
+    unsplit = rows_of(estimates.sample_reviews_per_app(reviews, size=5000))
+    assert Counter((app, weight) for _, app, weight in unsplit)[None, 8.0] == 5000
+    with session_settings(spark, {MAX_GROUP_ROWS_SETTING: "5000"}):
+        split = estimates.sample_reviews_per_app(reviews.repartition(5), size=5000)
+        assert rows_of(split) == unsplit
+    stored = spark.read.schema("_block int").parquet(*split.inputFiles())
+    blocks = rows_of(stored.where("_block IS NOT NULL").groupBy("_block").count(), "count")
+    assert sum(rows for (rows,) in blocks) == 40_000 and max(blocks) < (10_000,)
