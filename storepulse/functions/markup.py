@@ -1,28 +1,55 @@
-"""Expressions over the small subset of HTML that store descriptions use."""
+"""Expressions over the HTML of store descriptions."""
+
+import html
+import json
+from html.entities import html5
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The HTML entities that stores write. The ampersand is last, so that "&amp;lt;" gives "&lt;".
-_ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
-
+_HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
 _STYLE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|font|span)(?:\s[^<>]*)?>"
-_OTHER_TAG = r"</?[A-Za-z][^<>]*>"
-_LIST_ITEM = r"(?i)<li(?:\s[^<>]*)?>([^<]*)"
+_OTHER_TAG = r"<[/!]?[A-Za-z][^<>]*>"
+_LIST_ITEM = r"(?is)<li(?:\s[^<>]*)?>(.*?)(?=</?(?:li|ul|ol)[\s>]|\z)"
+
+_NAMED_ENTITY = r"\A&([A-Za-z][A-Za-z0-9]*;)"
+_DECIMAL_ENTITY = r"\A&#0*([0-9]{1,9});"
+_HEX_ENTITY = r"\A&#[xX]0*([0-9A-Fa-f]{1,8});"
+
+# Maps are searched from the front, and the short names are the common ones.
+_NAMES = json.dumps({name: html5[name] for name in sorted(html5, key=len) if name.endswith(";")})
+# HTML reads these numbers as Windows-1252 bytes and not as code points.
+_WINDOWS_NUMBERS = json.dumps({number: html.unescape(f"&#{number};") for number in range(128, 160)})
+
+
+def plain_text(markup: Column) -> Column:
+    """The visible text on one line. A line break or a list item separates words; styling does not."""
+    return _without_tags(F.regexp_replace(markup, _HIDDEN, ""))
+
+
+def list_items(markup: Column) -> Column:
+    """The plain text of every bullet that has any, in order. A nested list's bullets count by themselves."""
+    items = F.regexp_extract_all(F.regexp_replace(markup, _HIDDEN, ""), F.lit(_LIST_ITEM), 1)
+    return F.array_remove(F.transform(items, _without_tags), "")
 
 
-def _decoded(text: Column) -> Column:
-    for entity, character in _ENTITIES.items():
-        text = F.replace(text, F.lit(entity), F.lit(character))
-    return F.trim(F.regexp_replace(text, r"[\t\n\f\r\p{Z}]+", " "))
+def _without_tags(markup: Column) -> Column:
+    text = F.regexp_replace(F.regexp_replace(markup, _STYLE_TAG, ""), _OTHER_TAG, " ")
+    decoded = F.array_join(F.transform(F.split(text, "(?=&)"), _with_leading_entity_decoded), "")
+    return F.trim(F.regexp_replace(decoded, r"[\t\n\f\r\p{Z}]+", " "))
 
 
-def plain_text(html: Column) -> Column:
-    """The text without markup, on one line. A line break or a list item separates words; styling does not."""
-    return _decoded(F.regexp_replace(F.regexp_replace(html, _STYLE_TAG, ""), _OTHER_TAG, " "))
+def _with_leading_entity_decoded(part: Column) -> Column:
+    decimal, hexadecimal = (F.regexp_extract(part, pattern, 1) for pattern in (_DECIMAL_ENTITY, _HEX_ENTITY))
+    number = F.coalesce(decimal.try_cast("bigint"), F.conv(hexadecimal, 16, 10).try_cast("bigint"))
+    character = F.coalesce(
+        _looked_up(_WINDOWS_NUMBERS, number.cast("string")),
+        F.when(~number.between(1, 0x10FFFF) | number.between(0xD800, 0xDFFF), "�"),
+        F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"),
+        _looked_up(_NAMES, F.regexp_extract(part, _NAMED_ENTITY, 1)),
+    )
+    return F.coalesce(F.concat(character, F.substr(part, F.instr(part, ";") + 1)), part)
 
 
-def list_items(html: Column) -> Column:
-    """The plain text of every bullet that has any, in order."""
-    items = F.regexp_extract_all(F.regexp_replace(html, _STYLE_TAG, ""), F.lit(_LIST_ITEM), 1)
-    return F.array_remove(F.transform(items, _decoded), "")
+def _looked_up(table: str, key: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(table), "map<string, string>"), key)

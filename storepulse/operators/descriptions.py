@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.markup import list_items, plain_text
 from storepulse.functions.numbers import percent
-from storepulse.functions.text import words
+from storepulse.functions.text import phrases_up_to, words
 from storepulse.operators.listings import last_listings
 from storepulse.operators.reviews import rated_reviews, review_totals
 from storepulse.operators.skew import HotKeys
 from storepulse.sources.files import across_cores
 from storepulse.sources.scratch import materialize
 
+_OPENING_WORDS = 2
+
 
 def listing_descriptions(listings: DataFrame) -> DataFrame:
     """Each app's current description as plain text, with its number of words and of bullets."""
@@ -33,6 +35,8 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
 
     ``score_gap`` is their mean score less that of all the app's reviews: below 0, the feature
     disappoints. A bullet that nobody mentions has a row with no mentions.
+
+    A review meets only those bullets of its app whose opening words it contains.
     """
 
     def wording(text: Column) -> Column:
@@ -42,12 +46,25 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
         return F.concat(F.lit(" "), text, F.lit(" "))
 
     bullets = F.array_remove(F.array_distinct(F.transform(list_items(F.col("description_html")), wording)), "")
-    advertised = materialize(last_listings(listings, "description_html").select("app_id", bullets.alias("features")))
+    advertised = materialize(
+        last_listings(listings, "description_html").select("app_id", F.explode(bullets).alias("feature"))
+    )
     rated = rated_reviews(reviews)
-    texts = across_cores(rated).select("app_id", "seq", "score", "thumbs_up_count", "content_text")
+    openings = (
+        across_cores(rated)
+        .select("seq", "app_id", words(F.col("content_text")).alias("words"))
+        .withColumn("phrase", F.explode(F.array_distinct(phrases_up_to(F.col("words"), _OPENING_WORDS)["phrase"])))
+        .select("seq", F.xxhash64("app_id", "phrase").alias("opening"))
+    )
+    opening = F.xxhash64("app_id", F.substring_index("feature", " ", _OPENING_WORDS))
+    candidates = (
+        HotKeys.of(openings, "opening")
+        .join(openings, advertised.withColumn("opening", opening), spread_by="seq")
+        .groupBy("seq", "app_id")
+        .agg(F.collect_set("feature").alias("features"))
+    )
     mentions = (
-        HotKeys.of(rated, "app_id")
-        .join(texts, advertised, spread_by="seq")
+        rated.join(candidates, ["seq", "app_id"])
         .withColumn("wording", padded(wording(F.col("content_text"))))
         .withColumn("feature", F.explode("features"))
         .where(F.contains("wording", padded("feature")))
@@ -56,7 +73,6 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
     apps = review_totals(rated, "app_id").select("app_id", mean_score.alias("app_mean"))
     return (
         advertised.join(apps, "app_id", "left")
-        .withColumn("feature", F.explode("features"))
         .join(review_totals(mentions, "app_id", "feature"), ["app_id", "feature"], "left")
         .select(
             "app_id",

@@ -1,4 +1,4 @@
--- markup with its entities decoded and its white space collapsed.
+-- markup with its white space collapsed and its entities decoded. Only the six most common ones are known here.
 trim(regexp_replace(
     markup.replace('&nbsp;', ' ').replace('&lt;', '<').replace('&gt;', '>').replace('&quot;', '"')
           .replace('&#39;', '''').replace('&amp;', '&'),

@@ -1,4 +1,6 @@
--- Each app's last description without its styling tags.
+-- Each app's last description without its comments, scripts, style sheets and styling tags.
 SELECT app_id,
-       regexp_replace(coalesce(description_html, ''), '</?(a|b|i|u|em|strong|font|span)(\s[^<>]*)?>', '', 'gi') AS html
+       coalesce(description_html, '')
+           .regexp_replace('<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)', '', 'gis')
+           .regexp_replace('</?(a|b|i|u|em|strong|font|span)(\s[^<>]*)?>', '', 'gi') AS html
 FROM {{shared/last_listings}}
