@@ -19,11 +19,13 @@ from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import all_queries
 from storepulse.session import build_session
 from storepulse.sources.jsonl import read_lines
-from storepulse.sources.tables import APP_REVIEWS, FILES_PER_BATCH, REVIEW_PAGES
+from storepulse.sources.scratch import releasing_intermediates
+from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, FILES_PER_BATCH, REVIEW_PAGES
 from storepulse.streaming.alerts import LowRatingAlerts, ReviewBursts
+from storepulse.streaming.chained import land_and_clean
 from storepulse.streaming.collection import AppCatalog, CrawlState, ReviewLanding
 from storepulse.streaming.kpis import DailyKpis, VolumeLeaderboard
-from storepulse.streaming.reviews import CleanReviews, DistinctReviews
+from storepulse.streaming.reviews import CleanJsonlReviews, CleanReviews, DistinctReviews
 
 STREAMS = {
     job.name: job
@@ -32,6 +34,7 @@ STREAMS = {
         CrawlState,
         AppCatalog,
         CleanReviews,
+        CleanJsonlReviews,
         DistinctReviews,
         DailyKpis,
         VolumeLeaderboard,
@@ -63,6 +66,8 @@ OPTIONS = {
     "--seed-app": {"type": _or_none(str), "default": settings.SEED_APP_ID, "help": "app always collected, or none"},
     "--max-reviews": {"type": _or_none(_positive), "default": settings.MAX_REVIEWS_PER_APP, "help": "per app, or none"},
     "--only-app": {"help": "collect just this app, without a search"},
+    "--phrase": {"help": "collect only what the latest search for this phrase found"},
+    "--by-phrase": {"action": "store_true", "help": "take each phrase's latest search instead of all searches"},
     "--strict": {"action": "store_true", "help": "fail on a line that is not a JSON object"},
     "--from-csv": {"help": "read review CSV files instead of the clean table in --out"},
     "--from-parquet": {"help": "read stored or clean reviews instead of the clean table in --out"},
@@ -70,20 +75,27 @@ OPTIONS = {
     "--top": {"type": _positive, "default": settings.LEADERBOARD_SIZE, "help": "apps per leaderboard"},
     "--start-from": {"help": "Parquet files of stored reviews with which to start the table afresh"},
     "--month": {"help": "replace only this month, as yyyy-MM"},
-    "--input": {"required": True, "help": "folder in which Parquet files arrive"},
+    "--input": {"required": True, "help": "folder in which files arrive"},
     "--every": {"help": "keep running at this interval, such as '1 minute', instead of catching up once"},
     "--files-per-batch": {"type": _positive, "default": FILES_PER_BATCH, "help": "most files to take in at a time"},
-    "--raw-apps": {"help": "raw app JSONL that names the reviews (clean_reviews only)"},
+    "--raw-apps": {"help": "raw app JSONL that names the reviews of a cleaning stream"},
+    "--listings": {"help": "Parquet files of listings that name the reviews, instead of --raw-apps"},
     "--model": {"required": True, "help": "folder of a saved model"},
     "stream": {"choices": STREAMS},
     "kind": {"choices": MODELS},
     "query": {"choices": all_queries(), "metavar": "query", "help": "a name from 'storepulse queries'"},
 }
-_COLLECTION_OPTIONS = ("--tables", "--raw", "--max-hits", "--seed-app", "--max-reviews", "--only-app")
+_COLLECTION_OPTIONS = (
+    *("--tables", "--raw", "--max-hits", "--seed-app", "--max-reviews"),
+    *("--only-app", "--by-phrase", "--phrase"),
+)
+_STREAM_OPTIONS = ("--input", "--out", "--every", "--files-per-batch", "--raw-apps", "--listings")
 
 
 def _collection_settings(args: argparse.Namespace) -> settings.CollectionSettings:
-    return settings.CollectionSettings(args.max_hits, args.seed_app, args.max_reviews, args.only_app)
+    return settings.CollectionSettings(
+        args.max_hits, args.seed_app, args.max_reviews, args.only_app, args.by_phrase, args.phrase
+    )
 
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -162,13 +174,24 @@ def _store_by_month(spark: SparkSession, args: argparse.Namespace) -> None:
         store.write(reviews)
 
 
+def _name_sources(spark: SparkSession, args: argparse.Namespace) -> dict[str, DataFrame]:
+    if args.raw_apps:
+        return {"app_lines": read_lines(spark, args.raw_apps)}
+    return {"listings": APP_LISTINGS.read_files(spark, args.listings)} if args.listings else {}
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, resuming from its checkpoint in --out."""
-    kind, inputs = STREAMS[args.stream], {}
-    if kind is CleanReviews and args.raw_apps:
-        inputs["app_lines"] = read_lines(spark, args.raw_apps)
-    arriving = kind.source.stream_files(spark, args.input, args.files_per_batch)
-    kind(spark, args.out, **inputs).start(arriving, args.every).awaitTermination()
+    kind = STREAMS[args.stream]
+    job = kind(spark, args.out, **(_name_sources(spark, args) if issubclass(kind, CleanReviews) else {}))
+    job.start(job.follow(args.input, args.files_per_batch), args.every).awaitTermination()
+
+
+def _land_and_clean(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land arriving review pages in --raw, and clean them into --out as they appear."""
+    pages = REVIEW_PAGES.stream_files(spark, args.input, args.files_per_batch)
+    cleaning = CleanJsonlReviews(spark, args.out, **_name_sources(spark, args))
+    land_and_clean(pages, RawFolder(args.raw), cleaning, args.every)
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -199,7 +222,8 @@ COMMANDS = {
     "update-kpis": (_update_kpis, ("--reviews", "--load-id", "--out")),
     "merge-reviews": (_merge_reviews, ("--pages", "--load-id", "--out", "--start-from")),
     "store-by-month": (_store_by_month, ("--reviews", "--out", "--month")),
-    "stream": (_stream, ("stream", "--input", "--out", "--every", "--files-per-batch", "--raw-apps")),
+    "stream": (_stream, ("stream", *_STREAM_OPTIONS)),
+    "land-and-clean": (_land_and_clean, ("--raw", *_STREAM_OPTIONS)),
     "train": (_train, ("kind", "--reviews", "--out")),
     "score": (_score, ("kind", "--model", "--reviews", "--out")),
     "query": (_query, ("query", "--tables", "--out")),
@@ -229,7 +253,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     run, _ = COMMANDS[args.command]
     try:
-        run(build_session(args.master, {key: value for key, _, value in (c.partition("=") for c in args.conf)}), args)
+        spark = build_session(args.master, {key: value for key, _, value in (c.partition("=") for c in args.conf)})
+        with releasing_intermediates(spark):
+            run(spark, args)
     except (AnalysisException, FileExistsError, ValueError) as problem:
         print(f"storepulse {args.command}: {problem}", file=sys.stderr)
         return 1

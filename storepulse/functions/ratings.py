@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import round_half_even
+from storepulse.functions.numbers import exact, round_half_even
 from storepulse.settings import ANONYMOUS_USER_NAME, LOW_RATING_MAX
 
 STARS = (1, 2, 3, 4, 5)
@@ -29,6 +29,16 @@ def thumbs_up() -> Column:
     return F.coalesce("thumbs_up_count", F.lit(0))
 
 
+def vote_sum(votes: Column) -> Column:
+    """Aggregate: a sum of votes as a wide decimal, so that one absurd count cannot overflow and fail the job."""
+    return F.sum(exact(votes))
+
+
+def total_thumbs_up(votes: Column) -> Column:
+    """A ``vote_sum`` as reports show it: a bigint, or null beyond 64 bits."""
+    return votes.try_cast("bigint").alias("total_thumbs_up")
+
+
 def score_sum() -> Column:
     """Aggregate: the sum of ``score``, missing scores as 0.
 

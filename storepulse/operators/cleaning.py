@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.json_fields import float_field, integer_field, string_field, text_field, time_field
 from storepulse.functions.text import empty_as_null
+from storepulse.operators.listings import last_listings
 from storepulse.operators.skew import HotKeys
 
 APP_COLUMNS = ("appId", "title", "developer", "score", "ratings", "installs", "genre", "price")
@@ -53,24 +54,44 @@ def review_fields() -> list[Column]:
     ]
 
 
+def has_text_id() -> Column:
+    """Whether a record's ``appId`` is a JSON string, and not a number that merely reads the same."""
+    return string_field("appId").isNotNull().alias("has_text_id")
+
+
 def app_names(apps: DataFrame) -> DataFrame:
-    """One title per id among rows of ``seq``, ``appId`` and ``title``. The last wins, even without a title."""
+    """One title per id among rows of ``seq``, ``appId``, ``title`` and ``has_text_id``.
+
+    The last row wins, even without a title, but an id that came as text beats one that did not.
+    """
+    title = F.max_by("title", F.struct("has_text_id", "seq"))
     return (
         apps.where(F.col("appId") != "")
         .groupBy(F.col("appId").alias("app_id"))
-        .agg(F.max_by("title", "seq").alias("app_name"), F.max("seq").alias("last_seq"), F.count("*").alias("records"))
+        .agg(title.alias("app_name"), F.max("seq").alias("last_seq"), F.count("*").alias("records"))
     )
 
 
 def raw_app_names(app_records: DataFrame) -> DataFrame:
     """``app_names`` straight from the records whose id is a string, titles exactly as they came."""
-    return app_names(app_records.withColumns({"appId": string_field("appId"), "title": text_field("title")}))
+    fields = string_field("appId").alias("appId"), text_field("title").alias("title"), has_text_id()
+    return app_names(app_records.select("seq", *fields))
+
+
+def listed_app_names(listings: DataFrame) -> DataFrame:
+    """The title of each non-empty id's last listing, as its ``app_name``."""
+    titles = last_listings(listings.where(F.col("app_id") != ""), "title")
+    return titles.select("app_id", empty_as_null(F.col("title")).alias("app_name"))
 
 
 def with_app_names(reviews: DataFrame, names: DataFrame, row_count: int | None = None) -> DataFrame:
-    """Complete rows of ``seq`` and ``review_fields`` to the reviews table; unknown apps get no name."""
+    """Complete rows of ``seq`` and ``review_fields`` to the reviews table; unknown apps get no name.
+
+    Any other columns of ``reviews`` follow.
+    """
     hot_apps = HotKeys.of(reviews, "app_id", at_most=row_count)
-    return hot_apps.join(reviews, names, spread_by="seq", how="left").select("seq", *REVIEW_COLUMNS)
+    columns = dict.fromkeys(["seq", *REVIEW_COLUMNS, *reviews.columns])
+    return hot_apps.join(reviews, names, spread_by="seq", how="left").select(*columns)
 
 
 def cleaned_values(records: DataFrame, keys: Sequence[str], clean: Callable[[str], Column]) -> DataFrame:

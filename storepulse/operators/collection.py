@@ -10,7 +10,7 @@ from storepulse.functions.times import SECONDS_PER_HOUR, month_text, seconds_bet
 from storepulse.operators.groups import largest_early_limit, top_rows, upper_median
 from storepulse.operators.pages import crawl_states, page_outlines
 from storepulse.operators.reviews import dated_reviews, review_totals
-from storepulse.operators.searches import one_app, top_hits
+from storepulse.operators.searches import candidates_per_phrase, one_app, top_hits
 from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_REVIEWS_PER_APP, CollectionSettings
 from storepulse.sources.scratch import materialize
@@ -25,6 +25,8 @@ def listed_candidates(hits: DataFrame | None, listings: DataFrame, settings: Col
     """
     if settings.only_app_id is not None:
         candidates = one_app(listings.sparkSession, settings.only_app_id)
+    elif settings.uses_phrases:
+        candidates = candidates_per_phrase(hits, settings).select(F.col("appId").alias("app_id"))
     else:
         candidates = top_hits(hits, settings.max_hits).select("app_id")
         if settings.seed_app_id is not None:
@@ -33,6 +35,18 @@ def listed_candidates(hits: DataFrame | None, listings: DataFrame, settings: Col
     return candidates.distinct().join(listed, "app_id", "left").fillna({"is_listed": False})
 
 
+def phrase_outcomes(candidates: DataFrame, landed_apps: DataFrame, landed_reviews: DataFrame) -> DataFrame:
+    """Rows of ``candidates_per_phrase`` with what the raw files hold for each: a listing, its title, and reviews."""
+    counts = landed_reviews.groupBy("appId").agg(F.count("*").alias("reviews_written"))
+    landed = landed_apps.select("appId", F.lit(True).alias("listed"), "title").join(counts, "appId", "left")
+    return (
+        HotKeys.of(candidates, "appId")
+        .join(candidates, landed, spread_by="phrase", how="left")
+        .select(*candidates.columns, "listed", "title", "reviews_written")
+        .fillna({"listed": False, "reviews_written": 0})
+    )
+
+
 def _outcomes(hits: DataFrame, listings: DataFrame, pages: DataFrame, settings: CollectionSettings) -> DataFrame:
     """One row per candidate; ``stage`` names the step that failed for it, if any did."""
     is_listed = F.col("is_listed")

@@ -7,8 +7,8 @@ share one definition of every figure.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import percent, round_half_even
-from storepulse.functions.ratings import is_low, published_rating, score_sum
+from storepulse.functions.numbers import exact, percent, round_half_even
+from storepulse.functions.ratings import is_low, published_rating, score_sum, total_thumbs_up, vote_sum
 from storepulse.functions.times import day_text, days_between
 from storepulse.settings import LOW_RATING_MAX
 
@@ -70,7 +70,8 @@ def app_kpis_from_summary(summary: DataFrame) -> DataFrame:
 
     An unscored review counts as 0 stars in ``avg_rating`` but is left out of ``rating_std_dev``,
     the population deviation. ``median_thumbs_up`` is the upper median. ``review_velocity`` is
-    reviews per whole day between the first and the last one, and 0 if none is dated.
+    reviews per whole day between the first and the last one, and 0 if none is dated. A vote total
+    beyond 64 bits is null.
     """
     app = Window.partitionBy("app_id")
     in_upper_half = 2 * F.sum("reviews").over(app.orderBy("thumbs_up")) > F.sum("reviews").over(app)
@@ -80,7 +81,7 @@ def app_kpis_from_summary(summary: DataFrame) -> DataFrame:
         .agg(
             first_app_name("first_seq").alias("app_name"),
             *(F.sum(name).alias(name) for name in _ADDITIVE),
-            F.sum(F.col("thumbs_up") * F.col("reviews")).alias("total_thumbs_up"),
+            vote_sum(exact(F.col("thumbs_up")) * F.col("reviews")).alias("votes"),
             F.min(F.when(F.col("in_upper_half"), F.col("thumbs_up"))).alias("median_thumbs_up"),
             F.min("first_at").alias("first_at"),
             F.max("last_at").alias("last_at"),
@@ -98,8 +99,8 @@ def app_kpis_from_summary(summary: DataFrame) -> DataFrame:
         round_half_even(percent("low", reviews), 2).alias("low_rating_pct"),
         day_text(first_at).alias("first_review_date"),
         day_text(last_at).alias("last_review_date"),
-        "total_thumbs_up",
-        round_half_even(F.col("total_thumbs_up") / reviews, 2).alias("avg_thumbs_up"),
+        total_thumbs_up(F.col("votes")),
+        round_half_even(F.col("votes").cast("double") / reviews, 2).alias("avg_thumbs_up"),
         "median_thumbs_up",
         round_half_even(F.col("length_sum") / reviews, 1).alias("avg_review_length"),
         round_half_even(percent("empty", reviews), 2).alias("empty_review_pct"),

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.functions.ratings import is_rated
+from storepulse.functions.times import SECONDS_PER_DAY
 from storepulse.operators.groups import latest_rows
 from storepulse.operators.skew import HotKeys
 
@@ -57,3 +59,31 @@ def listing_history(listings: DataFrame) -> DataFrame:
     return versions.join(ends, ["app_id", "version_no"], "left").select(
         "app_id", "version_no", *TRACKED_COLUMNS, "valid_from", "valid_to", "fetches"
     )
+
+
+def store_rating_growth(listings: DataFrame) -> DataFrame:
+    """The ratings that an app gained between every two consecutive fetches that state a count.
+
+    Of fetches at the same time, the one stored last counts. ``implied_mean`` is the mean that the
+    new ratings must have had to move the store's score as it did. It is null unless there are new
+    ratings and both scores are valid, and it is not clipped to the range of stars.
+    """
+    counted = listings.where((F.col("app_id") != "") & (F.col("ratings") >= 0))
+    stars = F.when(is_rated(), F.col("score") * F.col("ratings")).alias("stars")
+    fetches = counted.select("app_id", "fetched_at", "listing_id", "ratings", stars)
+    new_ratings = F.col("ratings") - F.col("earlier.ratings")
+    seconds = (F.col("fetched_at") - F.col("earlier.fetched_at")).cast("decimal(20,6)").cast("double")
+    return (
+        HotKeys.of(fetches, "app_id")
+        .in_order(latest_rows(fetches, ["app_id", "fetched_at"], ["listing_id"]), "fetched_at")
+        .last_before(earlier=F.struct("fetched_at", "ratings", "stars"))
+        .rows.where(F.isnotnull("earlier"))
+        .select(
+            "app_id",
+            F.col("earlier.fetched_at").alias("from_time"),
+            F.col("fetched_at").alias("to_time"),
+            new_ratings.alias("new_ratings"),
+            (new_ratings / (seconds / SECONDS_PER_DAY)).alias("ratings_per_day"),
+            F.when(new_ratings > 0, (F.col("stars") - F.col("earlier.stars")) / new_ratings).alias("implied_mean"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import exact, finite, integer_from_text, percent, without_display_marks
-from storepulse.functions.ratings import STARS, is_rated, score_sum
+from storepulse.functions.ratings import STARS, is_rated, score_sum, total_thumbs_up
 from storepulse.operators.listings import last_listings
 from storepulse.operators.reviews import dated_reviews, rated_reviews, review_totals
 from storepulse.operators.skew import HotKeys
@@ -33,7 +33,7 @@ def genre_developer_rollup(reviews: DataFrame, listings: DataFrame) -> DataFrame
             F.count("app_id").alias("apps"),
             *_volume_and_rating(),
             percent(F.sum("low_reviews"), F.sum("reviews_count")).alias("low_rating_pct"),
-            F.sum("total_thumbs_up").alias("total_thumbs_up"),
+            total_thumbs_up(F.sum("votes")),
         )
     )
     return figures.select("level", *(name for name in figures.columns if name != "level"))

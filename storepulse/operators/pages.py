@@ -124,9 +124,10 @@ def page_entries(pages: DataFrame, *also: str) -> DataFrame:
 def accepted_reviews(pages: DataFrame, apps: DataFrame, cap: int | None) -> DataFrame:
     """The first ``cap`` raw reviews of each of the distinct ``apps``, numbered by ``arrival_no``."""
     accepted = _reached(page_outlines(pages), cap, apps).where(F.col("status").isin(*_ACCEPTED))
-    review_lists = pages.select("page_id", "reviews").dropDuplicates(["page_id"])
+    # Copies are dropped after the join, which leaves only accepted pages and has already grouped them by id.
+    accepted_pages = pages.select("page_id", "reviews").join(accepted, "page_id").dropDuplicates(["page_id"])
     reviews = (
-        page_entries(review_lists.join(accepted, "page_id"), "entries_before")
+        page_entries(accepted_pages, "entries_before")
         .withColumn("arrival_no", F.col("entries_before") + F.col("pos") + 1)
         .drop("entries_before")
     )

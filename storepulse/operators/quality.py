@@ -122,3 +122,14 @@ def duplicate_kpi_impact(reviews: DataFrame) -> DataFrame:
         (F.sum("score_sum") / rows).alias("avg_rating"),
         (current_sum / current).alias("current_avg_rating"),
     )
+
+
+def compare_with_export(table: DataFrame, exported: DataFrame) -> DataFrame:
+    """Every distinct row of a table or of its text export, with its copies in each and whether that ``differs``."""
+    as_text = table.select(*(F.col(name).cast("string") for name in table.columns), F.lit(True).alias("in_table"))
+    in_table, in_export = F.count_if("in_table"), F.count_if(~F.col("in_table"))
+    return (
+        as_text.union(exported.select(*table.columns, F.lit(False)))
+        .groupBy(*table.columns)
+        .agg(in_table.alias("table_copies"), in_export.alias("csv_copies"), (in_table != in_export).alias("differs"))
+    )

@@ -108,7 +108,7 @@ def app_percentiles(reviews: DataFrame) -> DataFrame:
             "app_id",
             count,
             (F.col("score_sum") / count).alias("avg_rating"),
-            (F.col("total_thumbs_up") / count).alias("avg_thumbs_up"),
+            (F.col("votes").cast("double") / count).alias("avg_thumbs_up"),
         ),
         rows=F.count("*"),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import double_from_text, finite, integer_from_text, truncated
-from storepulse.functions.ratings import is_low, is_rated, score_sum, thumbs_up
+from storepulse.functions.ratings import is_low, is_rated, score_sum, thumbs_up, vote_sum
 from storepulse.functions.text import marker_as_null, named, strip
 from storepulse.functions.times import parse_time
 from storepulse.operators.cleaning import REVIEW_COLUMNS
@@ -76,5 +76,5 @@ def review_totals(reviews: DataFrame, *keys: str) -> DataFrame:
         F.count("*").alias("reviews_count"),
         score_sum().alias("score_sum"),
         F.count_if(is_low()).alias("low_reviews"),
-        F.sum(thumbs_up()).alias("total_thumbs_up"),
+        vote_sum(thumbs_up()).alias("votes"),
     )

@@ -9,7 +9,7 @@ from storepulse.functions.times import month_text
 from storepulse.operators.groups import top_rows
 from storepulse.operators.skew import HotKeys
 from storepulse.settings import MAX_HITS, CollectionSettings
-from storepulse.sources.scratch import materialize_measured
+from storepulse.sources.scratch import materialize, materialize_measured
 
 
 def one_app(spark: SparkSession, app_id: str) -> DataFrame:
@@ -42,16 +42,44 @@ def candidates_per_search(hits: DataFrame, settings: CollectionSettings) -> Data
     )
 
 
-def candidate_churn(hits: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
-    """The apps that entered, left or stayed between the last two searches for each phrase."""
+def latest_searches(hits: DataFrame, count: int = 1) -> DataFrame:
+    """The ``search_id`` of the last ``count`` searches for each folded ``phrase``, with their ``age`` from 1."""
     searches = (
         hits.groupBy("search_id")
         .agg(F.min_by(F.struct("phrase", "searched_at"), "hit_rank").alias("first_hit"))
         .select("search_id", folded(F.col("first_hit.phrase")).alias("phrase"), "first_hit.searched_at")
     )
-    newest_first = [F.desc("searched_at"), F.desc("search_id")]
+    return top_rows(searches, ["phrase"], [F.desc("searched_at"), F.desc("search_id")], count, rank="age")
+
+
+def candidates_per_phrase(hits: DataFrame, settings: CollectionSettings) -> DataFrame:
+    """The ordered candidates of each phrase's latest search, or of the one phrase that the settings name.
+
+    If nobody searched for that phrase, the seed app is its only candidate and ``search_id`` is null.
+    """
+    searches = latest_searches(hits).select("phrase", "search_id")
+    if settings.phrase is not None:
+        wanted = hits.sparkSession.range(1).select(folded(F.lit(settings.phrase)).alias("phrase"))
+        found = searches.where(F.col("phrase") == folded(F.lit(settings.phrase)))
+        searches = found.unionByName(wanted, allowMissingColumns=True).orderBy(F.desc("search_id")).limit(1)
+    searches = materialize(searches)
+    candidates = candidates_per_search(hits.join(searches, "search_id", "left_semi"), settings)
+    return (
+        searches.join(candidates, "search_id", "left")
+        .select(
+            "phrase",
+            "search_id",
+            F.coalesce("position", F.lit(1)).alias("position"),
+            F.coalesce("appId", F.lit(settings.seed_app_id)).alias("appId"),
+        )
+        .where(F.isnotnull("appId"))
+    )
+
+
+def candidate_churn(hits: DataFrame, max_hits: int = MAX_HITS) -> DataFrame:
+    """The apps that entered, left or stayed between the last two searches for each phrase."""
     compared = (
-        top_rows(searches, ["phrase"], newest_first, 2, rank="age")
+        latest_searches(hits, 2)
         .withColumn("searches", F.count("*").over(Window.partitionBy("phrase")))
         .where(F.col("searches") == 2)
         .select("search_id", "phrase", "age")

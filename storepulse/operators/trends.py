@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import exact, percent
+from storepulse.functions.ratings import total_thumbs_up
 from storepulse.functions.text import marker_as_null
 from storepulse.functions.times import days_between, month_text, parse_time
-from storepulse.operators.groups import top_rows
 from storepulse.operators.reviews import dated_reviews, rated_reviews, review_totals
-from storepulse.sources.scratch import materialize_measured
+from storepulse.sources.scratch import materialize, materialize_measured
 
 _RELEASE_NUMBER = r"\A[0-9]{1,9}\.[0-9]{1,9}\.[0-9]{1,9}\z"
 
@@ -68,7 +68,7 @@ def app_monthly_kpis(reviews: DataFrame) -> DataFrame:
         "reviews_count",
         _mean_score().alias("avg_rating"),
         percent("low_reviews", "reviews_count").alias("low_rating_pct"),
-        "total_thumbs_up",
+        total_thumbs_up(F.col("votes")),
         F.coalesce(month_before(F.col("reviews_count")), F.lit(0)).alias("prev_reviews_count"),
         month_before(_mean_score()).alias("prev_avg_rating"),
     )
@@ -169,31 +169,37 @@ def version_rating_impact(reviews: DataFrame) -> DataFrame:
     )
 
 
-def rating_change_points(reviews: DataFrame, min_reviews: int = 20, min_z: float = 3.5) -> DataFrame:
-    """The day from which each app's rating stands most clearly at a new level, if there is one.
+def rating_trend_drivers(reviews: DataFrame) -> DataFrame:
+    """Split each month's change in the overall rating into what every app contributed.
 
-    Every active day with ``min_reviews`` before and from it is tried as the split. ``z_score`` is
-    the difference of the two means in standard errors; the bar is high because many days are tried.
+    ``rating_effect`` comes from the app's own rating moving. ``mix_effect`` comes from its share of
+    the reviews moving while it is rated above or below the rest. A month's effects add up to its
+    ``overall_change``. In a month without reviews, an app has share 0 and its other month's rating.
     """
-    days = (
-        dated_reviews(rated_reviews(reviews))
-        .groupBy("app_id", "date")
-        .agg(F.count("*").alias("n"), F.sum("score").alias("stars"), F.sum(F.pow("score", 2)).alias("squares"))
-    )
-    app, earlier = Window.partitionBy("app_id"), _app_days(Window.unboundedPreceding, -1)
-    n, stars, squares = (F.sum(name).over(app) for name in ("n", "stars", "squares"))
-    n_before, stars_before = F.sum("n").over(earlier), F.sum("stars").over(earlier)
-    splits = days.select(
-        "app_id",
-        F.col("date").alias("change_date"),
-        n_before.alias("reviews_before"),
-        (stars_before / n_before).alias("mean_before"),
-        (n - n_before).alias("reviews_after"),
-        ((stars - stars_before) / (n - n_before)).alias("mean_after"),
-        (squares / n - F.pow(stars / n, 2)).alias("variance"),
-    )
-    error = F.sqrt(F.col("variance") * (1 / F.col("reviews_before") + 1 / F.col("reviews_after")))
-    clear = splits.withColumn("z_score", F.try_divide(F.col("mean_after") - F.col("mean_before"), error)).where(
-        (F.least("reviews_before", "reviews_after") >= min_reviews) & (F.abs("z_score") >= min_z)
+    totals = materialize(monthly_totals(reviews).select("app_id", "month", "reviews_count", "score_sum"))
+
+    def beside_month_before(*keys: str) -> DataFrame:
+        def of_month(lag: int, name: str) -> Column:
+            count, stars = (F.sum(F.when(F.col("lag") == lag, F.col(c))) for c in ("reviews_count", "score_sum"))
+            return F.struct(count.alias("count"), (stars / count).alias("rating")).alias(name)
+
+        twice = totals.withColumn("lag", F.explode(F.lit([0, 1])))
+        compared = twice.groupBy(*keys, F.add_months("month", "lag").alias("month"))
+        return compared.agg(of_month(1, "earlier"), of_month(0, "later"))
+
+    overall = beside_month_before().toDF("month", "all_earlier", "all_later")
+    one_per_month = overall.where(F.isnotnull("all_earlier.count") & F.isnotnull("all_later.count"))
+    was, now = F.coalesce("earlier.rating", "later.rating"), F.coalesce("later.rating", "earlier.rating")
+    old_share, share = (F.zeroifnull(f"{when}.count") / F.col(f"all_{when}.count") for when in ("earlier", "later"))
+    all_were, all_are = F.col("all_earlier.rating"), F.col("all_later.rating")
+    return (
+        beside_month_before("app_id")
+        .join(F.broadcast(one_per_month), "month")
+        .select(
+            month_text(F.col("month")).alias("month"),
+            "app_id",
+            ((old_share + share) / 2 * (now - was)).alias("rating_effect"),
+            ((share - old_share) * ((was + now) / 2 - (all_were + all_are) / 2)).alias("mix_effect"),
+            (all_are - all_were).alias("overall_change"),
+        )
     )
-    return top_rows(clear, ["app_id"], [F.abs("z_score").desc(), "change_date"], 1).drop("variance", "rank")

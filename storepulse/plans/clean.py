@@ -11,14 +11,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.operators.cleaning import app_fields, app_names, review_fields, with_app_names
+from storepulse.operators.cleaning import app_fields, app_names, has_text_id, review_fields, with_app_names
 from storepulse.operators.raw_lines import is_record, is_rejected, line_facts, split_off_rejects
 from storepulse.plans.folders import OutputFolder, RawFolder
 from storepulse.plans.steps import side_by_side
 from storepulse.sources.csv_files import write_csv
 from storepulse.sources.files import replacing
 from storepulse.sources.jsonl import read_lines
-from storepulse.sources.scratch import materialize_measured
+from storepulse.sources.scratch import materialize_measured, releasing_intermediates
 
 
 class BrokenLinesError(ValueError):
@@ -41,19 +41,22 @@ def validate_lines(lines: DataFrame, name: str, out: OutputFolder, strict: bool
 
 def clean_apps(app_lines: DataFrame, out: OutputFolder, strict: bool = False) -> None:
     """Replace the apps table."""
-    _publish(_parse(app_lines, app_fields(), "apps", out, strict).records, "apps", out)
+    with releasing_intermediates(app_lines.sparkSession):
+        _publish(_parse(app_lines, app_fields(), "apps", out, strict).records, "apps", out)
 
 
 def clean_reviews(review_lines: DataFrame, app_lines: DataFrame, out: OutputFolder, strict: bool = False) -> None:
     """Replace the reviews table, each review with its app's name."""
-    _, reviews = _apps_and_reviews(app_lines, review_lines, out, strict)
-    _publish(reviews, "reviews", out)
+    with releasing_intermediates(app_lines.sparkSession):
+        _, reviews = _apps_and_reviews(app_lines, review_lines, out, strict)
+        _publish(reviews, "reviews", out)
 
 
 def clean(spark: SparkSession, raw: RawFolder, out: OutputFolder, strict: bool = False) -> None:
     """Replace both clean tables from the raw files, which are only read."""
-    apps, reviews = _apps_and_reviews(read_lines(spark, raw.apps), read_lines(spark, raw.reviews), out, strict)
-    side_by_side(spark, lambda: _publish(apps, "apps", out), lambda: _publish(reviews, "reviews", out))
+    with releasing_intermediates(spark):
+        apps, reviews = _apps_and_reviews(read_lines(spark, raw.apps), read_lines(spark, raw.reviews), out, strict)
+        side_by_side(spark, lambda: _publish(apps, "apps", out), lambda: _publish(reviews, "reviews", out))
 
 
 def _parse(lines: DataFrame, fields: list[Column], name: str, out: OutputFolder, strict: bool) -> _Parsed:
@@ -72,10 +75,11 @@ def _apps_and_reviews(
 ) -> tuple[DataFrame, DataFrame]:
     apps, reviews = side_by_side(
         app_lines.sparkSession,
-        lambda: _parse(app_lines, app_fields(), "apps", out, strict),
+        lambda: _parse(app_lines, [*app_fields(), has_text_id()], "apps", out, strict),
         lambda: _parse(review_lines, review_fields(), "reviews", out, strict),
     )
-    return apps.records, with_app_names(reviews.records, app_names(apps.records), reviews.line_count)
+    named = with_app_names(reviews.records, app_names(apps.records), reviews.line_count)
+    return apps.records.drop("has_text_id"), named
 
 
 def _publish(rows: DataFrame, name: str, out: OutputFolder) -> None:

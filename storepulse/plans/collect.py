@@ -17,7 +17,7 @@ from storepulse.plans.folders import RawFolder
 from storepulse.plans.steps import side_by_side
 from storepulse.settings import CollectionSettings
 from storepulse.sources.jsonl import write_records
-from storepulse.sources.scratch import materialize_measured
+from storepulse.sources.scratch import materialize_measured, releasing_intermediates
 
 log = logging.getLogger(__name__)
 
@@ -50,12 +50,13 @@ def collect(
     if settings.only_app_id is not None:
         chosen = F.col("app_id") == settings.only_app_id
         listings, pages = listings.where(chosen), pages.where(chosen)
-    candidates, found = materialize_measured(listed_candidates(hits, listings, settings), rows=F.count("*"))
-    apps_written, reviews_written = side_by_side(
-        listings.sparkSession,
-        lambda: land_apps(candidates, listings, raw),
-        lambda: land_reviews(candidates, pages, raw, settings.max_reviews_per_app),
-    )
+    with releasing_intermediates(listings.sparkSession):
+        candidates, found = materialize_measured(listed_candidates(hits, listings, settings), rows=F.count("*"))
+        apps_written, reviews_written = side_by_side(
+            listings.sparkSession,
+            lambda: land_apps(candidates, listings, raw),
+            lambda: land_reviews(candidates, pages, raw, settings.max_reviews_per_app),
+        )
     report = CollectionReport(found["rows"], apps_written, reviews_written)
     log.info("collected into %s: %s", raw.root, report)
     return report

@@ -71,7 +71,7 @@ class OutputFolder:
 
     def read_app_kpis(self, spark: SparkSession) -> DataFrame:
         """The app KPIs as published."""
-        return read_typed_csv(spark, self.export("app_kpis"), APP_KPI_SCHEMA)
+        return spark.read.schema(APP_KPI_SCHEMA).parquet(self.table("app_kpis"))
 
     def read_daily_kpis(self, spark: SparkSession) -> DataFrame:
         """The daily KPIs as published."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from storepulse.operators import kpis
 from storepulse.operators.groups import rows_with_keys_of
 from storepulse.operators.reviews import prepare_reviews
-from storepulse.sources.scratch import materialize
+from storepulse.sources.scratch import materialize, releasing_intermediates
 from storepulse.sources.stored_table import StoredTable
 
 
@@ -37,12 +37,13 @@ class IncrementalAppKpis:
         """Bring the apps in ``load`` up to date. Loads may come in any order."""
         if self.table.has(load_id):
             return
-        added = materialize(kpis.summarize_apps(prepare_reviews(load)))
-        current = rows_with_keys_of(self.summaries.read(), added, ["app_id"])
-        # After a stop between the two writes, the summaries hold this load already.
-        if not self.summaries.has(load_id):
-            current = self.summaries.upsert(kpis.merge_app_summaries(current.unionByName(added)), load_id)
-        self.table.upsert(kpis.app_kpis_from_summary(current), load_id)
+        with releasing_intermediates(load.sparkSession):
+            added = materialize(kpis.summarize_apps(prepare_reviews(load)))
+            current = rows_with_keys_of(self.summaries.read_near(added), added, ["app_id"])
+            # After a stop between the two writes, the summaries hold this load already.
+            if not self.summaries.has(load_id):
+                current = self.summaries.upsert(kpis.merge_app_summaries(current.unionByName(added)), load_id)
+            self.table.upsert(kpis.app_kpis_from_summary(current), load_id)
 
     def read(self) -> DataFrame:
         """The KPIs over all loads so far."""

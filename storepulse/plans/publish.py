@@ -11,7 +11,6 @@ from storepulse.plans.steps import side_by_side
 from storepulse.settings import LEADERBOARD_SIZE, LOW_RATING_MAX
 from storepulse.sources.csv_files import read_csv_by_header, write_csv
 from storepulse.sources.kpi_exports import read_app_kpi_export, read_daily_kpi_export
-from storepulse.sources.scratch import cached
 
 
 def read_review_exports(spark: SparkSession, path: str) -> DataFrame:
@@ -20,10 +19,8 @@ def read_review_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_app_kpis(kpis: DataFrame, out: OutputFolder) -> None:
-    """Replace the app KPI CSV, sorted by name and id."""
-    # A global sort reads its input twice, the first time to sample the ranges.
-    with cached(kpis):
-        write_csv(kpis.orderBy(*name_order()), out.export("app_kpis"))
+    """Replace the app KPI table, and from it the CSV, sorted by name and id."""
+    write_csv(out.write_table(kpis, "app_kpis").orderBy(*name_order()), out.export("app_kpis"))
 
 
 def export_daily_kpis(kpis: DataFrame, out: OutputFolder) -> None:

@@ -1,6 +1,8 @@
 """Two ways to keep reviews: one current row per review, and every collected row by month."""
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.ratings import is_rated
@@ -21,11 +23,13 @@ _VALUE_SCHEMA = "app_id string, score bigint, content_text string, thumbs_up_cou
 class CurrentReviews:
     """The table in ``folder`` with one row per review id. Rows without an id go to ``without_id``.
 
-    A load that has been applied is skipped, so delivering an old one again undoes nothing.
+    A load that has been applied is skipped, so delivering an old one again undoes nothing. Each
+    row is stored with a fingerprint of its values, so a merge reads no stored text, and only the
+    ids and fingerprints in the buckets that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        schema = f"review_id string, {_VALUE_SCHEMA}, action string, load_id string"
+        schema = f"review_id string, {_VALUE_SCHEMA}, fingerprint binary, action string, load_id string"
         self.table = StoredTable(spark, f"{folder}/current_reviews", schema, ["review_id"])
         self.without_id = StoredTable(spark, f"{folder}/reviews_without_id", _VALUE_SCHEMA)
 
@@ -49,11 +53,10 @@ class CurrentReviews:
                 "at": "at_text",
             }
         )
-        values = fingerprint(F.to_json(F.struct(*_VALUES)))
-        stored = self.table.read().select("review_id", values.alias("stored"))
+        stored = self.table.read_near(entries).select("review_id", F.col("fingerprint").alias("stored"))
         action = (
             F.when(F.isnull("stored"), "inserted")
-            .when(F.col("stored") == values, "unchanged")
+            .when(F.col("stored") == F.col("fingerprint"), "unchanged")
             .otherwise("updated")
         )
         incoming = self._latest(entries, ["page_id", "pos"], load_id).join(stored, "review_id", "left")
@@ -67,7 +70,8 @@ class CurrentReviews:
     def _latest(self, rows: DataFrame, order: list[str], load_id: str) -> DataFrame:
         self.without_id.append(rows.where(F.isnull("review_id")), load_id)
         identified = rows.where(F.isnotnull("review_id")).select("review_id", *order, *_VALUES)
-        return latest_rows(identified, ["review_id"], order)
+        latest = latest_rows(identified, ["review_id"], order)
+        return latest.withColumn("fingerprint", fingerprint(F.to_json(F.struct(*_VALUES))))
 
 
 def review_month() -> Column:
@@ -84,12 +88,16 @@ class MonthlyReviews:
 
     def write(self, reviews: DataFrame) -> None:
         """Replace the whole store."""
-        self._writer(reviews).parquet(self.path)
+        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
+        by_month = reviews.withColumn("review_month", review_month()).hint("rebalance", "review_month")
+        replacing(by_month, self.path, partition_by="review_month").parquet(self.path)
 
     def replace_month(self, reviews: DataFrame, month: str) -> None:
-        """Replace one month with its rows among ``reviews``, if there are any. No other month is touched."""
-        writer = self._writer(reviews.where(review_month() == month))
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Replace one month with its rows among ``reviews``; none leave it empty. No other month is touched."""
+        if not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNDATED}", month):
+            raise ValueError(f"a month is yyyy-MM or {UNDATED!r}, got {month!r}")
+        path = f"{self.path}/review_month={month}"
+        replacing(reviews.where(review_month() == month).drop("review_month").hint("rebalance"), path).parquet(path)
 
     def months(self) -> list[str]:
         """The calendar months in the store, oldest first."""
@@ -116,8 +124,3 @@ class MonthlyReviews:
                 F.max("seq").alias("last_seq"),
             )
         )
-
-    def _writer(self, reviews: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers a small month into one file and splits a large one over many tasks.
-        by_month = reviews.withColumn("review_month", review_month()).hint("rebalance", "review_month")
-        return replacing(by_month, self.path, partition_by="review_month")

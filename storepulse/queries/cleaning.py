@@ -47,10 +47,11 @@ def clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean reviews as another tool gets them: read back from the CSV export by header name."""
+    """Each distinct clean review with its copies in the table and in the CSV export, flagged where they differ."""
     out = OutputFolder(scratch_path(spark, "clean"))
     clean.clean_reviews(RAW_REVIEWS.read(spark, tables_dir), RAW_APPS.read(spark, tables_dir), out)
-    return read_csv_by_header(spark, out.export("reviews"), cleaning.REVIEW_COLUMNS)
+    exported = read_csv_by_header(spark, out.export("reviews"), cleaning.REVIEW_COLUMNS)
+    return quality.compare_with_export(out.read_reviews(spark).drop("seq"), exported)
 
 
 def clean_integer_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

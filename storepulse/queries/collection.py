@@ -50,6 +50,14 @@ def single_app_scope(spark: SparkSession, tables_dir: str, app_id: str = SEED_AP
     return raw.read_reviews(spark).select(*_COLLECTED_REVIEW)
 
 
+def collect_by_phrase(spark: SparkSession, tables_dir: str, phrase: str | None = None) -> DataFrame:
+    """Collect the apps of each phrase's latest search, and report what became of every candidate."""
+    raw, settings = RawFolder(scratch_path(spark, "raw")), CollectionSettings(by_phrase=True, phrase=phrase)
+    collect_from_tables(spark, tables_dir, raw, settings)
+    candidates = searches.candidates_per_phrase(SEARCH_HITS.read(spark, tables_dir), settings)
+    return collection.phrase_outcomes(candidates, raw.read_apps(spark), raw.read_reviews(spark))
+
+
 def candidate_apps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each search's ordered list of apps to collect."""
     return searches.candidates_per_search(SEARCH_HITS.read(spark, tables_dir), _DEFAULTS)

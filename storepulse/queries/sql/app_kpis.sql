@@ -2,7 +2,7 @@ SELECT app_id, arg_min(app_name, seq) FILTER (app_name IS NOT NULL) AS app_name,
        round_even(coalesce(sum(score), 0) / count(*) * 10000, 0) / 10000 AS avg_rating,
        round_even(count(*) FILTER (score <= 2) / count(*) * 100 * 100, 0) / 100 AS low_rating_pct,
        strftime(min(at_dt), '%Y-%m-%d') AS first_review_date, strftime(max(at_dt), '%Y-%m-%d') AS last_review_date,
-       sum(thumbsUpCount)::BIGINT AS total_thumbs_up,
+       try_cast(sum(thumbsUpCount) AS BIGINT) AS total_thumbs_up,
        round_even(sum(thumbsUpCount) / count(*) * 100, 0) / 100 AS avg_thumbs_up,
        list(thumbsUpCount ORDER BY thumbsUpCount)[count(*) // 2 + 1] AS median_thumbs_up,
        round_even(sum(content_length) / count(*) * 10, 0) / 10 AS avg_review_length,

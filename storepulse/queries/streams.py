@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storepulse.plans.folders import RawFolder
 from storepulse.sources.scratch import scratch_path
-from storepulse.sources.tables import RAW_APPS
+from storepulse.sources.tables import APP_LISTINGS, RAW_APPS, REVIEW_PAGES
 from storepulse.streaming.alerts import LowRatingAlerts, ReviewBursts
+from storepulse.streaming.chained import land_and_clean
 from storepulse.streaming.collection import AppCatalog, CrawlState, ReviewLanding
 from storepulse.streaming.job import StreamJob
 from storepulse.streaming.kpis import DailyKpis, VolumeLeaderboard
-from storepulse.streaming.reviews import CleanReviews, DistinctReviews
+from storepulse.streaming.reviews import CleanJsonlReviews, CleanReviews, DistinctReviews
 
 
 def _caught_up(kind: type[StreamJob], spark: SparkSession, tables_dir: str, **inputs: DataFrame) -> DataFrame:
@@ -27,6 +29,13 @@ def stream_clean_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _caught_up(CleanReviews, spark, tables_dir, app_lines=RAW_APPS.read(spark, tables_dir))
 
 
+def stream_land_and_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land arriving review pages as raw JSONL, and clean those files as they appear."""
+    cleaning = CleanJsonlReviews(spark, scratch_path(spark, "stream"), listings=APP_LISTINGS.read(spark, tables_dir))
+    land_and_clean(REVIEW_PAGES.stream(spark, tables_dir), RawFolder(scratch_path(spark, "raw")), cleaning)
+    return cleaning.read()
+
+
 def stream_daily_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the daily KPIs current as reviews arrive."""
     return _caught_up(DailyKpis, spark, tables_dir)

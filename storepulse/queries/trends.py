@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storepulse.operators import trends
-from storepulse.sources.tables import APP_REVIEWS
+from storepulse.operators import change_points, listings, trends
+from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS
 
 
 def app_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,4 +43,14 @@ def version_rating_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rating_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day on which each app's rating moved to a lasting new level."""
-    return trends.rating_change_points(APP_REVIEWS.read(spark, tables_dir))
+    return change_points.rating_change_points(APP_REVIEWS.read(spark, tables_dir))
+
+
+def rating_trend_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in the overall rating, split per app into rating moves and shifts in the mix."""
+    return trends.rating_trend_drivers(APP_REVIEWS.read(spark, tables_dir))
+
+
+def store_rating_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New ratings per day and their implied mean, between each app's consecutive listings."""
+    return listings.store_rating_growth(APP_LISTINGS.read(spark, tables_dir))

@@ -20,19 +20,30 @@ class CollectionSettings:
         seed_app_id: an app to collect even if no search found it, or ``None``.
         max_reviews_per_app: how many of an app's first reviews to keep, or ``None`` for all.
         only_app_id: collect just this app and ignore the searches.
+        by_phrase: take only the latest search for each phrase, instead of all searches.
+        phrase: take only the latest search for this phrase; case and outer spaces do not matter.
     """
 
     max_hits: int = MAX_HITS
     seed_app_id: str | None = SEED_APP_ID
     max_reviews_per_app: int | None = MAX_REVIEWS_PER_APP
     only_app_id: str | None = None
+    by_phrase: bool = False
+    phrase: str | None = None
 
     def __post_init__(self) -> None:
+        if self.only_app_id is not None and self.uses_phrases:
+            raise ValueError("collect either one app or by search phrase")
         if self.max_hits < 0:
             raise ValueError(f"max_hits must not be negative, got {self.max_hits}")
         if self.max_reviews_per_app is not None and self.max_reviews_per_app < 0:
             raise ValueError(f"max_reviews_per_app must not be negative, got {self.max_reviews_per_app}")
 
+    @property
+    def uses_phrases(self) -> bool:
+        """Whether only the latest search of a phrase counts."""
+        return self.by_phrase or self.phrase is not None
+
     @classmethod
     def single_app(cls, app_id: str = SEED_APP_ID) -> "CollectionSettings":
         """One app with all its reviews."""

@@ -1,9 +1,10 @@
 """UTF-8 JSON Lines, the format of the raw layer."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.sources.files import replacing, with_file_order
+from storepulse.sources.tables import arriving_files
 
 WRITE_OPTIONS = {"ignoreNullFields": "false", "encoding": "UTF-8"}
 
@@ -20,9 +21,17 @@ RAW_REVIEW_SCHEMA = """reviewId string, userName string, content string, score b
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or folder as ``(seq, line_text)``, unparsed. LF and CRLF end a line."""
     scan = spark.read.text(path, lineSep="\n")
+    return with_file_order(scan, scan.inputFiles()).select("seq", _line_text())
+
+
+def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The lines of the files that arrive in a folder. A stream has no line order, so there is no ``seq``."""
+    return arriving_files(spark, files_per_batch).text(path, lineSep="\n").select(_line_text())
+
+
+def _line_text() -> Column:
     line = F.col("value")
-    without_line_end = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return with_file_order(scan, scan.inputFiles()).select("seq", without_line_end.alias("line_text"))
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text")
 
 
 def write_lines(lines: DataFrame, path: str) -> None:

@@ -1,14 +1,17 @@
 """A Parquet sink for jobs that update a table load by load.
 
-Every write goes to a new folder and counts once Spark has put ``_SUCCESS`` there. A stop in the
-middle of a write therefore leaves the table as it was, and an upsert costs as much as its own
-rows, not as the table. Nothing is ever deleted. One job writes to a table at a time.
+Every write goes to a new numbered folder and counts once Spark has put ``_SUCCESS`` there. A stop in
+the middle of a write therefore leaves the table as it was. A load costs what it holds, whatever
+came before it: folders lie on shelves, of which only those in use are listed; a label is looked up
+by its own path; and rows are stored in the order of a hash bucket, so that Parquet skips the
+buckets that a load does not touch. Nothing is ever deleted. One job writes to a table at a time.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from math import inf
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,16 +19,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storepulse.sources.files import matching_paths
+from storepulse.sources.files import folder_bytes, matching_paths, touch
 
-_LABEL = r"[A-Za-z0-9_.-]+"
-_COMMIT_FOLDER = re.compile(rf"(?P<path>.*/(?P<number>\d+)-(?P<kind>full|delta)-(?P<label>{_LABEL}))/_SUCCESS")
+_BUCKETS = 4096
+_LABEL = r"(?!\.+\Z)[A-Za-z0-9_.-]+"
+_COMMIT_FOLDER = re.compile(r"(?P<path>.*/(?P<number>\d+)-from-(?P<first>\d+))/_SUCCESS")
 
 
 class _Commit(NamedTuple):
+    """A finished write. It stands in for all writes from number ``first`` up to its own."""
+
     number: int
-    kind: str
-    label: str
+    first: int
     path: str
 
 
@@ -36,8 +41,9 @@ class StoredTable:
     Attributes:
         schema: the columns, as DDL text.
         keys: an upsert replaces all rows that share these values with one of its own; null is a
-            value. A table without keys is only appended to.
-        max_deltas: after this many upserts the table is written out whole, to keep reads cheap.
+            value. The first key decides a row's bucket. A table without keys is only appended to.
+        max_deltas: beyond this many upserts, the newest are folded together to keep reads cheap.
+        shelf_size: how many writes share a parent folder.
     """
 
     spark: SparkSession
@@ -45,79 +51,122 @@ class StoredTable:
     schema: str
     keys: Sequence[str] = ()
     max_deltas: int = 16
+    shelf_size: int = 250
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has completed."""
-        _check_label(label)
-        return any(commit.label == label for commit in self._commits())
+        return bool(self._labelled(label))
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or those just before the first write labelled ``before``."""
-        commits = self._commits()
-        if before is not None:
-            commits = commits[: [commit.label for commit in commits].index(before)]
-        return self._rows(_since_last_full(commits))
+        return self._rows(self._live(below=inf if before is None else min(self._labelled(before)).number))
+
+    def read_near(self, touched: DataFrame) -> DataFrame:
+        """The current rows that share their first key with a row of ``touched``, and the others in their buckets."""
+        buckets = touched.agg(F.array_join(F.collect_set(self._bucket().cast("string")), ",")).first()[0]
+        return self._rows(self._live(), F.expr(f"_bucket IN ({buckets or 'NULL'})"))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, "full", label)
+        self._write(self._stored_form(rows), label, 0)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has already done so."""
         if not self.has(label):
-            self._write(rows, "delta", label)
+            self._write(self._stored_form(rows), label)
 
     def upsert(self, rows: DataFrame, label: str, remove_if: Column | None = None) -> DataFrame:
         """Replace the stored rows of every key in ``rows``, and return the new rows as stored.
 
         Rows that meet ``remove_if`` remove their key and add nothing.
         """
-        self._write(rows, "delta", label, remove_if)
-        commits = _since_last_full(self._commits())
+        self._write(self._stored_form(rows, remove_if), label)
+        commits = self._live()
         if len(commits) > self.max_deltas:
-            self.replace(self._rows(commits).hint("rebalance"), label)
+            self._fold(commits, label)
         return self._rows(commits[-1:])
 
+    def _fold(self, commits: list[_Commit], label: str) -> None:
+        """Rewrite the newest commits as one. An older one joins them only once they reach half its size."""
+        sizes = [folder_bytes(self.spark, commit.path) for commit in commits]
+        oldest = len(commits) - 2
+        while oldest > 0 and sizes[oldest - 1] <= 2 * sum(sizes[oldest:]):
+            oldest -= 1
+        rows = self._merged(commits[oldest:], F.lit(True))
+        # Removals must be remembered for as long as an older commit may hold their keys.
+        rows = rows if oldest else rows.where(~F.col("_removed"))
+        self._write(rows.repartitionByRange("_bucket", *self.keys), label, commits[oldest].first)
+
     def _columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def _commits(self) -> list[_Commit]:
-        found = map(_COMMIT_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/*/_SUCCESS"))
-        return sorted(_Commit(int(m["number"]), m["kind"], m["label"], m["path"]) for m in found if m)
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(_BUCKETS)).cast("int") if self.keys else F.lit(0)
 
-    def _rows(self, commits: list[_Commit]) -> DataFrame:
+    def _stored_form(self, rows: DataFrame, remove_if: Column | None = None) -> DataFrame:
+        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
+        return rows.select(*self._columns(), removed.alias("_removed"), self._bucket().alias("_bucket"))
+
+    def _names(self, pattern: str) -> list[str]:
+        return [path.rpartition("/")[2] for path in matching_paths(self.spark, f"{self.path}/{pattern}")]
+
+    def _shelved(self, name: str) -> str:
+        """A write's folder on its shelf, which is named after the lowest number that it can hold."""
+        number = int(name.partition("-")[0])
+        return f"{number - number % self.shelf_size:010d}/{name}"
+
+    def _commits(self, pattern: str) -> list[_Commit]:
+        found = map(_COMMIT_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/{pattern}/_SUCCESS"))
+        return [_Commit(int(m["number"]), int(m["first"]), m["path"]) for m in found if m]
+
+    def _labelled(self, label: str) -> list[_Commit]:
+        attempts = self._names(f"{_label_folder(label)}/[0-9]*")
+        return [commit for name in attempts for commit in self._commits(self._shelved(name))]
+
+    def _live(self, below: float = inf) -> list[_Commit]:
+        """The commits below a number that no later one of them stands in for, oldest first."""
+        live = []
+        for shelf in reversed(self._names("[0-9]*")):
+            for commit in reversed(self._commits(f"{shelf}/*") if int(shelf) < below else []):
+                if commit.number < below:
+                    live.append(commit)
+                    below = commit.first
+        return live[::-1]
+
+    def _rows(self, commits: list[_Commit], wanted: Column | None = None) -> DataFrame:
         if not commits:
             return self.spark.createDataFrame(pa.table({name: [] for name in self._columns()}), self.schema)
-        rows = self._merged(commits) if self.keys and len(commits) > 1 else self._scan(*commits)
-        return rows.where(~F.col("_removed")).drop("_removed")
+        rows = self._merged(commits, F.lit(True) if wanted is None else wanted)
+        return rows.where(~F.col("_removed")).drop("_removed", "_bucket")
 
-    def _scan(self, *commits: _Commit) -> DataFrame:
-        return self.spark.read.schema(f"{self.schema}, _removed boolean").parquet(*(c.path for c in commits))
+    def _scan(self, commits: list[_Commit], wanted: Column) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _bucket int")
+        return reader.parquet(*(commit.path for commit in commits)).where(wanted)
 
-    def _merged(self, commits: list[_Commit]) -> DataFrame:
+    def _merged(self, commits: list[_Commit], wanted: Column) -> DataFrame:
         """Drop the rows whose key a later commit wrote. Only the later commits are aggregated."""
-        scans = [self._scan(commit).withColumn("_commit", F.lit(commit.number)) for commit in commits]
+        if not self.keys or len(commits) == 1:
+            return self._scan(commits, wanted)
+        scans = [self._scan([commit], wanted).withColumn("_commit", F.lit(commit.number)) for commit in commits]
         key = F.struct(*self.keys)
         rewritten = reduce(DataFrame.union, scans[1:]).groupBy(key.alias("_key")).agg(F.max("_commit").alias("_last"))
         superseded = (key == F.col("_key")) & (F.col("_commit") < F.col("_last"))
         return reduce(DataFrame.union, scans).join(rewritten, superseded, "left_anti").drop("_commit")
 
-    def _write(self, rows: DataFrame, kind: str, label: str, remove_if: Column | None = None) -> None:
-        _check_label(label)
+    def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
         # Unfinished folders keep their numbers, so a retry never meets the remains of a failure.
-        started = matching_paths(self.spark, f"{self.path}/[0-9]*-*")
-        number = 1 + max((int(path.rpartition("/")[2].partition("-")[0]) for path in started), default=0)
-        removed = F.lit(False) if remove_if is None else remove_if.eqNullSafe(True)
-        writer = rows.select(*self._columns(), removed.alias("_removed")).write
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{number:08d}-{kind}-{label}")
-
-
-def _check_label(label: str) -> None:
+        shelf = max(self._names("[0-9]*"), default="0")
+        number = max([int(shelf), *(int(name.partition("-")[0]) + 1 for name in self._names(f"{shelf}/[0-9]*"))])
+        name = f"{number:010d}-from-{number if first is None else first:010d}"
+        marker, folder = f"{self.path}/{_label_folder(label)}/{name}", f"{self.path}/{self._shelved(name)}"
+        # The folder is claimed before the label points to it, so no other load can finish in its name.
+        touch(self.spark, f"{folder}/_STARTED")
+        touch(self.spark, marker)
+        writer = (rows.sortWithinPartitions("_bucket") if self.keys else rows).write.mode("append")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+
+
+def _label_folder(label: str) -> str:
     if not re.fullmatch(_LABEL, label):
         raise ValueError(f"a load's label may hold only letters, digits, '_', '.' and '-', got {label!r}")
-
-
-def _since_last_full(commits: list[_Commit]) -> list[_Commit]:
-    start = max((place for place, commit in enumerate(commits) if commit.kind == "full"), default=0)
-    return commits[start:]
+    return f"labels/{label}"

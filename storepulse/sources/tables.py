@@ -7,11 +7,18 @@ a column that a file lacks into nulls.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # A backlog is taken in batch by batch, so that a stop costs one batch and not the whole catch-up.
 FILES_PER_BATCH = 10_000
 
 
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes in every file that arrives, however old."""
+    # By default a file dated a week before the newest one is skipped without a word.
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).option("maxFileAge", "36500d")
+
+
 @dataclass(frozen=True)
 class InputTable:
     """A Parquet file, or folder of files, named ``<name>.parquet``."""
@@ -34,9 +41,7 @@ class InputTable:
 
     def stream_files(self, spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """Parquet files of this table's layout as they arrive in ``path``."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", files_per_batch)
-        # By default a file dated a week before the newest one is skipped without a word.
-        return reader.option("maxFileAge", "36500d").parquet(path)
+        return arriving_files(spark, files_per_batch).schema(self.schema).parquet(path)
 
 
 APP_REVIEWS = InputTable(

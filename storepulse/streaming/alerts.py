@@ -1,13 +1,12 @@
 """Streams that watch for waves of low ratings."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.ratings import is_low, thumbs_up
+from storepulse.functions.ratings import is_low, thumbs_up, total_thumbs_up, vote_sum
 from storepulse.functions.times import SECONDS_PER_HOUR, seconds_between
-from storepulse.operators.groups import rows_with_keys_of
 from storepulse.operators.reviews import dated_reviews
-from storepulse.sources.stored_table import StoredTable
+from storepulse.sources.scratch import materialize
 from storepulse.sources.tables import APP_REVIEWS
 from storepulse.streaming.job import TableStreamJob
 
@@ -45,52 +44,68 @@ class ReviewBursts(TableStreamJob):
     """Find each app's runs of low ratings with no pause longer than ``max_gap_hours``.
 
     Session windows would need a watermark and would send all of an app's rows to one task. Instead
-    the stream sums reviews per time slot as long as the gap. A slot's reviews always belong to one
-    run, so runs are found by chaining slots, of which an app has a few per day at most.
+    each batch is summed per time slot as long as the gap. A slot's reviews always belong to one run,
+    so the slots are merged with the stored runs next to them, and only the runs that change are
+    written. Runs that are still too short are stored too, and left out on reading.
     """
 
     name = "review_bursts"
     source = APP_REVIEWS
-    schema = "app_id string, first_at timestamp_ntz, last_at timestamp_ntz, low_reviews bigint, total_thumbs_up bigint"
-    keys = ("app_id",)
+    schema = "app_id string, first_at timestamp_ntz, last_at timestamp_ntz, low_reviews bigint, votes decimal(38, 0)"
+    keys = ("app_id", "first_at")
 
     def __init__(self, spark: SparkSession, folder: str, max_gap_hours: int = 3, min_reviews: int = 3) -> None:
         super().__init__(spark, folder)
         self.max_gap_hours = max_gap_hours
         self.min_reviews = min_reviews
-        slot_schema = f"{self.schema}, slot timestamp_ntz"
-        self.slots = StoredTable(spark, f"{folder}/burst_slots", slot_schema, ["app_id", "slot"])
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        return (
-            dated_reviews(arriving.where(F.isnotnull("app_id") & is_low()))
-            .groupBy("app_id", F.window("at", f"{self.max_gap_hours} hours"))
-            .agg(
-                F.min("at").alias("first_at"),
-                F.max("at").alias("last_at"),
-                F.count("*").alias("low_reviews"),
-                F.sum(thumbs_up()).alias("total_thumbs_up"),
-            )
-            .withColumn("slot", F.col("window.start"))
+        return dated_reviews(arriving.where(F.isnotnull("app_id") & is_low())).select(
+            "app_id",
+            F.col("at").alias("first_at"),
+            F.col("at").alias("last_at"),
+            F.lit(1).alias("low_reviews"),
+            thumbs_up().alias("votes"),
         )
 
     def commit(self, changed: DataFrame, label: str) -> None:
-        touched = self.slots.upsert(changed, label)
-        # Runs only grow or merge, so an app that had one always has rows to replace the old ones.
-        self.table.upsert(self._runs(rows_with_keys_of(self.slots.read(), touched, ["app_id"])), label)
-
-    def _runs(self, slots: DataFrame) -> DataFrame:
-        in_time = Window.partitionBy("app_id").orderBy("slot")
-        pause = seconds_between(F.lag("last_at").over(in_time), F.col("first_at"))
-        return (
-            slots.withColumn("starts_run", pause > self.max_gap_hours * SECONDS_PER_HOUR)
+        if self.table.has(label):
+            return
+        slot = F.window("first_at", f"{self.max_gap_hours} hours")
+        slots = materialize(changed.groupBy("app_id", slot).agg(*_run_totals()).drop("window"))
+        parts = self._runs_beside(slots).withColumn("is_stored", F.lit(True))
+        parts = parts.unionByName(slots.withColumn("is_stored", F.lit(False)))
+
+        in_time = Window.partitionBy("app_id").orderBy("first_at", "is_stored")
+        reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        growing = (
+            parts.withColumn("starts_run", self._is_pause(reached, F.col("first_at")))
             .withColumn("run", F.count_if("starts_run").over(in_time))
-            .groupBy("app_id", "run")
-            .agg(
-                F.min("first_at").alias("first_at"),
-                F.max("last_at").alias("last_at"),
-                F.sum("low_reviews").alias("low_reviews"),
-                F.sum("total_thumbs_up").alias("total_thumbs_up"),
-            )
-            .where(F.col("low_reviews") >= self.min_reviews)
+            .withColumn("is_unchanged", F.bool_and("is_stored").over(Window.partitionBy("app_id", "run")))
+            .where(~F.col("is_unchanged"))
         )
+        merged = growing.groupBy("app_id", "run").agg(*_run_totals())
+        absorbed = growing.where("is_stored")
+        self.table.upsert(merged.unionByName(absorbed, allowMissingColumns=True), label, remove_if=F.col("is_stored"))
+
+    def read(self) -> DataFrame:
+        runs = self.table.read().where(F.col("low_reviews") >= self.min_reviews)
+        return runs.select("*", total_thumbs_up(F.col("votes"))).drop("votes")
+
+    def _is_pause(self, start: Column, end: Column) -> Column:
+        return seconds_between(start, end) > self.max_gap_hours * SECONDS_PER_HOUR
+
+    def _runs_beside(self, slots: DataFrame) -> DataFrame:
+        """The stored runs that reach into the period which their app's new ``slots`` span."""
+        periods = slots.groupBy("app_id").agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+        is_apart = self._is_pause(F.col("last_at"), F.col("since")) | self._is_pause(F.col("until"), F.col("first_at"))
+        return self.table.read_near(slots).join(periods, "app_id").where(~is_apart).drop("since", "until")
+
+
+def _run_totals() -> list[Column]:
+    return [
+        F.min("first_at").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+        F.sum("low_reviews").alias("low_reviews"),
+        vote_sum(F.col("votes")).alias("votes"),
+    ]

@@ -35,6 +35,7 @@ class CrawlState(TableStreamJob):
     """Track where each app's collection stands and the token to resume it from.
 
     The outlines of all pages are kept, because a late page or a retry can revise any conclusion.
+    They are stored by app, and a batch reads only the buckets of the apps that it touches.
     """
 
     name = "crawl_state"
@@ -52,7 +53,7 @@ class CrawlState(TableStreamJob):
 
     def commit(self, changed: DataFrame, label: str) -> None:
         touched_apps = self.outlines.upsert(changed, label).select("app_id").distinct()
-        self.table.upsert(crawl_states(self.outlines.read(), self.cap, touched_apps), label)
+        self.table.upsert(crawl_states(self.outlines.read_near(touched_apps), self.cap, touched_apps), label)
 
 
 class AppCatalog(TableStreamJob):

@@ -10,8 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storepulse.sources.scratch import releasing_intermediates
 from storepulse.sources.stored_table import StoredTable
-from storepulse.sources.tables import InputTable
+from storepulse.sources.tables import FILES_PER_BATCH, InputTable
 
 
 class StreamJob(ABC):
@@ -24,6 +25,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def follow(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        """The files that arrive in ``path``, as the stream that this job takes."""
+        return self.source.stream_files(self.spark, path, files_per_batch)
+
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take in new files ``every`` so often (say ``"1 minute"``), or else those there now and stop."""
         writer = self.writer(arriving).option("checkpointLocation", f"{self.folder}/_checkpoints/{self.name}")
@@ -62,8 +67,11 @@ class TableStreamJob(StreamJob):
         self.table.upsert(changed, label)
 
     def writer(self, arriving: DataFrame) -> DataStreamWriter:
-        writer = self.changes(arriving).writeStream.outputMode("update")
-        return writer.foreachBatch(lambda changed, batch_id: self.commit(changed, f"batch-{batch_id}"))
+        def take_in(changed: DataFrame, batch_id: int) -> None:
+            with releasing_intermediates(self.spark):
+                self.commit(changed, f"batch-{batch_id}")
+
+        return self.changes(arriving).writeStream.outputMode("update").foreachBatch(take_in)
 
     def read(self) -> DataFrame:
         return self.table.read()

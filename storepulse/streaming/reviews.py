@@ -4,48 +4,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storepulse.functions.json_fields import integer_field
 from storepulse.functions.text import fingerprint
-from storepulse.operators.cleaning import CLEAN_REVIEW_SCHEMA, app_fields, app_names, review_fields, with_app_names
+from storepulse.operators import cleaning
 from storepulse.operators.raw_lines import is_record, is_rejected, records, split_off_rejects
+from storepulse.sources.jsonl import stream_lines
 from storepulse.sources.scratch import cached
 from storepulse.sources.stored_table import StoredTable
-from storepulse.sources.tables import APP_REVIEWS, RAW_REVIEWS
+from storepulse.sources.tables import APP_REVIEWS, FILES_PER_BATCH, RAW_REVIEWS
 from storepulse.streaming.job import StreamJob, TableStreamJob
 
 
 class CleanReviews(TableStreamJob):
     """Clean raw review lines as they arrive. Broken lines go to ``rejects`` and never stop the stream.
 
-    App names are taken from the raw ``app_lines`` at each start and stored with the job, so the raw
-    files may be replaced while it runs. Reading the result needs no ``app_lines``.
+    App names are taken at each start from the raw ``app_lines`` or else from the ``listings``. They
+    are stored with the job, so their source may be replaced while it runs. Reading the result needs
+    neither.
     """
 
     name = "clean_reviews"
     source = RAW_REVIEWS
-    schema = CLEAN_REVIEW_SCHEMA
+    schema = cleaning.CLEAN_REVIEW_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, app_lines: DataFrame | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, app_lines: DataFrame | None = None, listings: DataFrame | None = None
+    ) -> None:
         super().__init__(spark, folder)
         reject_schema = "seq bigint, status string, line_text string"
         self.rejects = StoredTable(spark, f"{folder}/rejects/{self.name}", reject_schema)
-        self.names = StoredTable(spark, f"{folder}/app_names", "app_id string, app_name string")
+        self.names = StoredTable(spark, f"{folder}/app_names/{self.name}", "app_id string, app_name string")
         self.app_lines = app_lines
+        self.listings = listings
 
     def start(self, arriving: DataFrame, every: str | None = None) -> StreamingQuery:
-        if self.app_lines is None:
-            raise ValueError("cleaning reviews needs the raw app lines, to name their apps")
-        self.names.replace(app_names(records(self.app_lines).select("seq", *app_fields())), "start")
+        if self.app_lines is not None:
+            apps = records(self.app_lines).select("seq", *cleaning.app_fields(), cleaning.has_text_id())
+            self.names.replace(cleaning.app_names(apps), "start")
+        elif self.listings is not None:
+            self.names.replace(cleaning.listed_app_names(self.listings), "start")
+        else:
+            raise ValueError("cleaning reviews needs the raw app lines or the listings, to name their apps")
         return super().start(arriving, every)
 
     def changes(self, arriving: DataFrame) -> DataFrame:
-        return split_off_rejects(arriving, review_fields())
+        return split_off_rejects(arriving, cleaning.review_fields())
 
     def commit(self, changed: DataFrame, label: str) -> None:
         with cached(changed) as lines:
-            self.table.append(with_app_names(lines.where(is_record()), self.names.read(), lines.count()), label)
+            named = cleaning.with_app_names(lines.where(is_record()), self.names.read(), lines.count())
+            self.table.append(named, label)
             self.rejects.append(lines.where(is_rejected()), label)
 
 
+class CleanJsonlReviews(CleanReviews):
+    """Clean the lines of raw JSONL files as they arrive, be it from the landing stream or from elsewhere.
+
+    Instead of ``seq``, a review keeps the page and position that the landing stream gave it, if any.
+    """
+
+    name = "clean_jsonl_reviews"
+    schema = cleaning.CLEAN_REVIEW_SCHEMA.replace("seq bigint", "page_id bigint, pos int")
+
+    def follow(self, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+        return stream_lines(self.spark, path, files_per_batch)
+
+    def changes(self, arriving: DataFrame) -> DataFrame:
+        place = [integer_field("page_id").alias("page_id"), integer_field("pos").try_cast("int").alias("pos")]
+        # A hot app's rows are spread over tasks by ``seq``, for which a hash of the line stands in.
+        lines = arriving.withColumn("seq", F.xxhash64("line_text"))
+        return split_off_rejects(lines, [*place, *cleaning.review_fields()])
+
+
 class DistinctReviews(StreamJob):
     """Append each version of a review once, however often and however late it is collected again.
 

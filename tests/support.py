@@ -59,6 +59,22 @@ def stop_after_write(label: str) -> Iterator[None]:
         yield
 
 
+class Feed:
+    """Delivers files to a job, which is started afresh from its checkpoint each time."""
+
+    def __init__(self, spark, tmp_path, kind, **settings):
+        self.arrivals = tmp_path / "arrivals"
+        self.arrivals.mkdir()
+        self.job = lambda: kind(spark, str(tmp_path / "job"), **settings)
+        self.stream = kind.source.stream_files(spark, str(self.arrivals), files_per_batch=1)
+
+    def deliver(self, *tables, read=True):
+        for table in tables:
+            pq.write_table(table, self.arrivals / f"{len(list(self.arrivals.iterdir()))}.parquet")
+        self.job().start(self.stream).awaitTermination()
+        return self.job().read() if read else None
+
+
 def arrow_table(schema: str, rows: Iterable[dict]) -> pa.Table:
     """Rows in a schema; whatever a row leaves out is null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(schema)))

@@ -1,5 +1,7 @@
 """The rules of collection: candidates, page acceptance and the review cap."""
 
+from datetime import datetime
+
 import pytest
 
 from storepulse.operators.collection import cap_reviews_per_app, collection_failures
@@ -91,3 +93,12 @@ def test_any_cap_numbers_each_app_from_one(spark, crowded, cap, kept):
 def test_negative_limits_are_refused():
     with pytest.raises(ValueError, match="max_reviews_per_app"):
         CollectionSettings(max_reviews_per_app=-1)
+
+
+@pytest.mark.parametrize(("phrase", "apps"), [(" NOTES", ["gap", "retried"]), ("never searched", ["retried"])])
+def test_one_phrase_collects_its_latest_search_and_the_seed(spark, answers, tmp_path, phrase, apps):
+    searches = [(1, "Notes", 1, "gap", 2), (2, "notes", 1, "short", 1), (3, "pens", 1, "broken", 3)]
+    hits = frame(spark, SEARCH_HITS.schema, ((*hit, datetime(2024, 1, day)) for *hit, day in searches))
+    raw = RawFolder(str(tmp_path))
+    report = collect(hits, *answers[1:], raw, CollectionSettings(seed_app_id="retried", phrase=phrase))
+    assert (report.candidates, list(collected(spark, raw))) == (len(apps), apps)

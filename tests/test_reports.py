@@ -1,8 +1,11 @@
 """Report rules at their boundaries, on rows worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from storepulse.operators import descriptions, listings, market, quality, rankings, rivals, trends
+from storepulse.operators.change_points import rating_change_points
 from storepulse.operators.raw_lines import records
 from storepulse.sources.tables import APP_LISTINGS
 from tests.support import frame, raw_lines, rows_of, stored_reviews
@@ -30,10 +33,22 @@ def test_a_lasting_shift_is_dated_and_steady_apps_are_left_out(spark):
     for day in range(1, 29):
         rows += on_day(f"2024-02-{day:02}", *((4, 5) if day < 12 else (1, 2)))
         rows += on_day(f"2024-02-{day:02}", 1, 5, app_id="mixed") + on_day(f"2024-02-{day:02}", 5, 5, app_id="even")
-    found = trends.rating_change_points(stored_reviews(spark, rows)).drop("z_score")
+    found = rating_change_points(stored_reviews(spark, rows)).drop("z_score")
     assert rows_of(found) == [("a", date(2024, 2, 12), 22, 4.5, 34, 1.5)]
 
 
+@pytest.mark.parametrize("start", [12, 100, 150, 186])
+def test_a_spike_and_a_recovered_dip_are_no_new_level(spark, start):
+    rows = []
+    for number in range(200):
+        day, since = date(2024, 1, 1) + timedelta(days=number), number - start
+        rows += on_day(day, *([1] * 40 if since == 0 else (4, 5)), app_id="spike")
+        rows += on_day(day, *([1] * 6 if 0 <= since < 7 else (4, 5)), app_id="dip")
+        rows += on_day(day, *([5] * 400 if since == 9 else (2, 3) if since >= 0 else (4, 5)), app_id="shift")
+    found = rating_change_points(stored_reviews(spark, rows))
+    assert rows_of(found, "app_id", "change_date") == [("shift", date(2024, 1, 1) + timedelta(days=start))]
+
+
 def test_a_review_takes_the_price_fetched_at_or_before_its_time(spark):
     noon = datetime(2024, 1, 2, 12)
     prices = fetches(
@@ -101,3 +116,25 @@ def test_advertised_features_are_matched_as_whole_words(spark):
         ("a", "dark theme", 1, 1.0, 100.0, -2.0),
         ("a", "port", 0, None, None, None),
     ]
+
+
+@pytest.mark.parametrize(
+    ("markup", "expected"),
+    [
+        ("It&#8217;s a caf&eacute; &apos;app&#x27;", ("It’s a café 'app'", 5, 0)),
+        ("&amp;lt; &#x1F44D;&#146;&#0;&#xD800; AT&T; &nope; &", ("&lt; \U0001f44d’\ufffd\ufffd AT&T; &nope; &", 4, 0)),
+        ("<li><p>Dark</p>theme</li> or <li>Sync<ul><li>fast</ul></li><li> </li>", ("Dark theme or Sync fast", 5, 3)),
+        ("a<!-- <li>hidden -->b <STYLE>li {}</style><script>if (a<b) c</script>c<!-- open", ("ab c", 2, 0)),
+    ],
+)
+def test_a_description_reads_as_a_browser_shows_it(spark, markup, expected):
+    described = descriptions.listing_descriptions(fetches(spark, {"description_html": markup}))
+    assert rows_of(described, "description", "words", "bullets") == [expected]
+
+
+def test_a_bullet_is_rated_only_where_all_its_words_follow_each_other(spark):
+    listed = fetches(spark, {"description_html": "<li><p>Dark theme for maps</p></li><li>Dark theme editor"})
+    texts = {"the dark theme for maps, a dark theme for maps": 2, "dark theme for the editor": 4}
+    rows = [{"app_id": app, "content_text": text, "score": texts[text]} for text in texts for app in "ab"]
+    rated = descriptions.advertised_feature_ratings(stored_reviews(spark, rows), listed)
+    assert rows_of(rated, "feature", "mentions") == [("dark theme editor", 0), ("dark theme for maps", 1)]

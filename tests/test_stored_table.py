@@ -46,13 +46,23 @@ def test_many_upserts_are_folded_into_one_folder(table, rows):
     assert table.has("load-0")
 
 
+def test_small_upserts_never_rewrite_a_large_table_and_their_removals_last(spark, table, rows):
+    table.replace(spark.range(50_000).selectExpr("string(id) AS key", "hash(id) AS value"), "start")
+    large = set(table.read().inputFiles())
+    for number in range(8):
+        table.upsert(rows((str(number), number % 2)), f"load-{number}", remove_if=F.col("value") == 0)
+    assert large < set(table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 3
+    assert rows_of(table.read().where("int(key) < 8")) == [(key, 1) for key in "1357"]
+
+
 def test_a_failed_write_leaves_the_table_whole(table, rows, tmp_path):
     table.replace(rows(("a", 1)), "start")
     with pytest.raises(SparkRuntimeException):
         table.upsert(rows(("a", 2)).withColumn("value", F.raise_error("stop").cast("int")), "next")
     # What a machine that died in the middle of committing its files would leave behind.
-    unfinished = tmp_path / "table" / "00000009-delta-next"
-    rows(("a", 3)).withColumn("_removed", F.lit(False)).write.parquet(str(unfinished))
+    unfinished = tmp_path / "table" / "0000000000" / "0000000001-from-0000000001"
+    rows(("a", 3)).withColumn("_removed", F.lit(False)).write.mode("append").parquet(str(unfinished))
     (unfinished / "_SUCCESS").unlink()
 
     assert (rows_of(table.read()), table.has("next")) == ([("a", 1)], False)
@@ -67,6 +77,7 @@ def test_an_append_counts_once_per_label(spark, tmp_path, rows):
     assert rows_of(log.read()) == [("a", 1), ("a", 1)]
 
 
-def test_a_label_cannot_leave_the_folder(table, rows):
+@pytest.mark.parametrize("label", ["../elsewhere", ".."])
+def test_a_label_cannot_leave_the_folder(table, rows, label):
     with pytest.raises(ValueError, match="label"):
-        table.replace(rows(("a", 1)), "../elsewhere")
+        table.replace(rows(("a", 1)), label)

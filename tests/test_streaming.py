@@ -7,14 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from storepulse.plans.folders import RawFolder
 from storepulse.queries import sql_statement
-from storepulse.sources.tables import APP_REVIEWS, RAW_APPS, RAW_REVIEWS
+from storepulse.sources.tables import APP_LISTINGS, APP_REVIEWS, RAW_APPS, RAW_REVIEWS, REVIEW_PAGES
 from storepulse.streaming.alerts import LowRatingAlerts, ReviewBursts
+from storepulse.streaming.chained import land_and_clean
 from storepulse.streaming.collection import AppCatalog, CrawlState, ReviewLanding
 from storepulse.streaming.job import TableStreamJob
 from storepulse.streaming.kpis import DailyKpis, VolumeLeaderboard
-from storepulse.streaming.reviews import CleanReviews, DistinctReviews
-from tests.support import arrow_table, assert_matches_sql, raw_lines, rows_of, stop_after_write
+from storepulse.streaming.reviews import CleanJsonlReviews, CleanReviews, DistinctReviews
+from tests.support import Feed, arrow_table, assert_matches_sql, raw_lines, rows_of, stop_after_write
 
 LANDED = ["appId", "page_id", "page_no", "pos", "reviewId", "userName", "score", "content", "thumbsUpCount", "at"]
 JOBS = [
@@ -23,21 +25,6 @@ JOBS = [
 ]
 
 
-class Feed:
-    """Delivers files to a job, which is started afresh from its checkpoint each time."""
-
-    def __init__(self, spark, tmp_path, kind, **settings):
-        self.arrivals = tmp_path / "arrivals"
-        self.arrivals.mkdir()
-        self.job = lambda: kind(spark, str(tmp_path / "job"), **settings)
-        self.stream = kind.source.stream_files(spark, str(self.arrivals), files_per_batch=1)
-
-    def deliver(self, *tables):
-        for table in tables:
-            pq.write_table(table, self.arrivals / f"{len(list(self.arrivals.iterdir()))}.parquet")
-        return self.job().catch_up(self.stream)
-
-
 def reviews(*rows):
     columns = ("app_id", "score", "at_text")
     return arrow_table(APP_REVIEWS.schema, (dict(zip(columns, row, strict=True), seq=1) for row in rows))
@@ -95,3 +82,30 @@ def test_broken_lines_are_kept_and_stop_nothing(spark, tmp_path):
     feed = Feed(spark, tmp_path, CleanReviews, app_lines=raw_lines(spark, ['{"appId": "a", "title": "A"}']))
     assert rows_of(feed.deliver(arrow_table(RAW_REVIEWS.schema, lines)), "seq", "app_name") == [(2, "A")]
     assert rows_of(feed.job().rejects.read()) == [(0, "malformed", '{"cut')]
+
+
+def test_cleaning_follows_the_landing_stream_across_a_stop(spark, awkward_dir, tmp_path):
+    pages, arrivals = pq.read_table(awkward_dir / "review_pages.parquet"), tmp_path / "arrivals"
+    cleaning = CleanJsonlReviews(spark, str(tmp_path / "out"), listings=APP_LISTINGS.read(spark, str(awkward_dir)))
+    arrivals.mkdir()
+
+    def deliver(part, every=None):
+        pq.write_table(pages.take(list(range(part, len(pages), 3))), arrivals / f"{part}.parquet")
+        land_and_clean(REVIEW_PAGES.stream_files(spark, str(arrivals)), RawFolder(str(tmp_path)), cleaning, every)
+
+    deliver(0)
+    with pytest.raises(StreamingQueryException), stop_after_write("batch-1"):
+        deliver(1, every="100 milliseconds")
+    assert not spark.streams.active
+    deliver(2)
+    assert_matches_sql(cleaning.read(), sql_statement("stream_land_and_clean"), awkward_dir)
+
+
+def test_cleaning_follows_a_jsonl_folder_alone(spark, tmp_path):
+    # The broken line is made up for the test.
+    (tmp_path / "raw").mkdir()
+    (tmp_path / "raw" / "a.jsonl").write_bytes(b'{"appId": "a", "score": "4"}\r\n\n{"cut\r\n')
+    cleaning = CleanJsonlReviews(spark, str(tmp_path), raw_lines(spark, ['{"appId": "a", "title": "A"}']))
+    cleaned = cleaning.catch_up(cleaning.follow(str(tmp_path / "raw")))
+    assert rows_of(cleaned, "page_id", "app_name", "score") == [(None, "A", 4)]
+    assert rows_of(cleaning.rejects.read(), "line_text") == [('{"cut',)]

@@ -60,3 +60,13 @@ def test_one_month_is_replaced_and_read_alone(spark, reviews, tmp_path):
     store.replace_month(reviews.withColumn("score", F.lit(3).cast("bigint")), "2024-03")
     assert other_files() == before
     assert rows_of(store.read("2024-03"), "score") == [(3,)] * march
+
+
+def test_a_review_that_moves_to_another_month_is_stored_once(spark, tmp_path):
+    store = MonthlyReviews(spark, str(tmp_path))
+    store.write(stored_reviews(spark, [{"at_text": "2024-03-31 12:00:00"}]))
+    for month in ("2024-03", "2024-04"):
+        store.replace_month(stored_reviews(spark, [{"at_text": "2024-04-01 12:00:00"}]), month)
+    assert rows_of(store.read(), "review_month") == [("2024-04",)]
+    with pytest.raises(ValueError, match="yyyy-MM"):
+        store.replace_month(store.read(), "2024-04/../..")
