@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from math import ceil, log2
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import concatenated_ranges, offsets_of
@@ -59,8 +59,7 @@ def nearest_neighbours(
     filled up with zeros. If either table is empty, so is the result.
     """
     is_usable = is_finite("embedding") & F.exists("embedding", lambda value: value != 0)
-    vector = F.col("embedding").cast("array<double>")
-    index, asking = (Vectors.store(table, vector, is_usable) for table in (rows, queries))
+    index, asking = (Vectors.store(table, _as_floating_point(table), is_usable) for table in (rows, queries))
     dimensions = max(index.dimensions, asking.dimensions)
 
     def sampled(vectors: Vectors, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -173,6 +172,12 @@ class MultiIndex:
         return (codes @ self._place_values).astype(np.int64) + self._table_starts
 
 
+def _as_floating_point(table: DataFrame) -> Column:
+    """Single precision is kept until a task widens it, which halves what is stored and shuffled."""
+    is_single = dict(table.dtypes)["embedding"] == "array<float>"
+    return F.col("embedding").cast("array<float>" if is_single else "array<double>")
+
+
 def _radius_for(
     coder: BinaryCoder, sample: np.ndarray, probes: np.ndarray, is_own: np.ndarray, neighbours: int, recall: float
 ) -> int:

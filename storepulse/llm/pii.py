@@ -104,6 +104,14 @@ class PiiTagger:
 
 
 def _redact(text: str, spans: Sequence[Span]) -> str:
+    # Removing one find can bare another, such as a card number whose match began in an IP address.
+    while spans:
+        text = _with_placeholders(text, spans)
+        spans = pattern_spans(text)
+    return text
+
+
+def _with_placeholders(text: str, spans: Sequence[Span]) -> str:
     parts, done = [], 0
     for kind, start, end in sorted(spans, key=lambda span: (span.start, -span.end)):
         if start >= done:

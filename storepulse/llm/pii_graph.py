@@ -43,8 +43,8 @@ class MentionGraph:
                     in_mailbox[self._within(text, start, texts[text].index("@", start))] = True
 
         characters = code_points("\n".join(texts) + "\n")
-        text_start = offsets_of([len(text) + 1 for text in texts])[tokens.text]
-        before, after = characters[text_start + tokens.start - 1], characters[text_start + tokens.end]
+        starts, ends = offsets_of([len(text) + 1 for text in texts])[tokens.text] + [tokens.start, tokens.end]
+        before, after = characters[starts - 1], characters[ends]
         stands_out = (tokens.kinds != LOWER) | (before == ord("@")) | (before == ord("_")) | (after == ord("_"))
         # A mailbox that the text also uses as an ordinary word spells no name.
         use = combined(tokens.word, tokens.text)
@@ -54,10 +54,10 @@ class MentionGraph:
 
         # Two nodes are chained if a single character, other than a line break, lies between them.
         self._is_chained = np.zeros(len(nodes), bool)
-        self._is_chained[1:] = tokens.start[nodes[1:]] - tokens.end[nodes[:-1]] == 1
+        self._is_chained[1:] = starts[nodes[1:]] - ends[nodes[:-1]] == 1
         self._is_chained &= before[nodes] != ord("\n")
         is_spaced = before[nodes] == ord(" ")
-        skips, family = self._skips(self._stems(characters, text_start + tokens.start))
+        skips, family = self._skips(self._stems(characters, starts))
         needs_edge = self._is_chained & (family != np.roll(family, 1))
         chains = (np.flatnonzero(needs_edge & way) for way in (is_spaced, ~is_spaced))
         features = self._features(before[nodes], after[nodes], family)

@@ -37,3 +37,11 @@ def assign_shards(rows: DataFrame, shards: int, size: Column, order: Sequence[Co
     slot = F.col("rows_before") - F.col("first_row")
     completed = F.col("row").withField("shard", F.col("shard")).withField("slot", slot)
     return placed.join(F.broadcast(one_per_shard), "shard").select(completed.alias("row")).select("row.*")
+
+
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write the result of ``assign_shards`` as Parquet to a new ``path``, with a folder ``shard=<number>`` each.
+
+    The rows are not shuffled again. A large shard is written by many tasks, each file in slot order.
+    """
+    assigned.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

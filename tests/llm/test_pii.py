@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from storepulse.llm import queries
 from storepulse.llm.pii import PiiTagger
-from storepulse.llm.pii_graph import TAGGED_KINDS
+from storepulse.llm.pii_graph import TAGGED_KINDS, MentionGraph
 from storepulse.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from storepulse.llm.skip_chain import Graph, SkipChainCrf
 from storepulse.llm.surrogates import annotated_texts
@@ -88,7 +88,12 @@ def test_one_cue_labels_distant_and_similar_mentions_through_the_skip_edges(tagg
     assert finds(tagger, text) == [*[("name", "Okoro")] * 51, ("name", "Okoros"), ("name", "Okoro")]
     chain_only = replace(tagger.crf, edge_weights=tagger.crf.edge_weights * np.array([1, 1, 0, 0])[:, None, None])
     assert finds(replace(tagger, crf=chain_only), text) == [("name", "Okoro")]
-    assert tagger.tag([text, bare, text])[1] == []
+
+
+def test_no_edge_joins_two_texts(tagger):
+    texts = ["Dr. Okoro", "we saw it Quillon", "we met Okoro there"]
+    assert tagger.tag(texts) == [[("name", 4, 9)], [], []]
+    assert not any(len(left) for left, _ in MentionGraph(texts, [[]] * 3).graph.edges)
 
 
 def test_a_mailbox_names_its_owner_but_a_role_does_not(tagger):
@@ -110,7 +115,7 @@ def test_marginals_are_exact_on_a_tree_and_close_on_a_loop():
 
 
 def test_redaction_merges_overlaps_and_leaves_odd_texts_as_they_are(spark, tagger):
-    private = "\U0001f9ff My name is Alice Smith, see 192.0.2.1@x.example and +1 202 555 0147."
+    private = "\U0001f9ff My name is Alice Smith, see 192.0.2.1@x.example and 192.0.2.1 4111111111111111."
     texts = frame(spark, "number int, text string", enumerate([private, private, *ODD_TEXTS]))
     redacted = [text for _, text in rows_of(texts.select("number", tagger.redacted("text")))]
-    assert redacted == [*["\U0001f9ff My name is <NAME>, see <EMAIL> and <PHONE>."] * 2, *ODD_TEXTS]
+    assert redacted == [*["\U0001f9ff My name is <NAME>, see <EMAIL> and <IP> <CARD>."] * 2, *ODD_TEXTS]

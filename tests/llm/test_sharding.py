@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.llm import queries
-from storepulse.llm.sharding import assign_shards
+from storepulse.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import stored_rows, with_clashing_columns
 from tests.support import frame, physical_plan, rows_of, session_settings
 
@@ -56,6 +56,11 @@ def test_other_columns_are_kept_and_a_stale_shard_is_replaced(spark):
     assert result.first().asDict() == {**rows.first().asDict(), "shard": 0, "slot": 0}
 
 
+def test_each_shard_is_written_to_its_own_folder_in_slot_order(spark, tmp_path):
+    write_shards(sharded(spark, [(key, 1) for key in reversed(range(6))], 2), str(tmp_path / "shards"))
+    assert [row.key for row in spark.read.parquet(str(tmp_path / "shards" / "shard=1")).collect()] == [3, 4, 5]
+
+
 def test_there_must_be_a_shard(spark):
     with pytest.raises(ValueError, match="shards"):
         sharded(spark, [], 0)
