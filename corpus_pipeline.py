@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import mixing, queries, simhash
 from storepulse.llm.pii import PiiTagger
-from storepulse.sources.scratch import materialize
+from storepulse.sources.scratch import releasing_intermediates, scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,6 +58,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with releasing_intermediates(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
