@@ -129,11 +129,12 @@ def _with_leaders(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     links = spanning_links(distinct, settings.max_distance, settings.lead_bands, settings.block_size)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    placed = materialize(
-        distinct.join(components, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    linked = materialize(distinct.join(components, "fingerprint"))
+    own_claim = _seniority(F.col("first_id"))
+    led = HotKeys.of(linked, "component", at_most=measured["rows"]).join(
+        linked, linked.groupBy("component").agg(F.min(own_claim).alias("leader")), spread_by="fingerprint"
     )
-    leaders = HotKeys.of(placed, "component", at_most=measured["rows"]).with_totals(
-        placed, spread_by="fingerprint", leader=F.min(_seniority(F.col("first_id")))
+    leaders = distinct.join(led.select("fingerprint", "leader"), "fingerprint", "left").select(
+        "fingerprint", F.coalesce("leader", own_claim).alias("leader")
     )
-    hot_fingerprints = HotKeys.of(printed, "fingerprint", at_most=measured["rows"])
-    return hot_fingerprints.join(printed, leaders.select("fingerprint", "leader"), spread_by="doc_id")
+    return HotKeys.of(printed, "fingerprint", at_most=measured["rows"]).join(printed, leaders, spread_by="doc_id")
