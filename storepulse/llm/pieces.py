@@ -15,7 +15,7 @@ from storepulse.llm.piece_model import Kind, PieceModel
 from storepulse.llm.prefix_table import PrefixTableEncoder
 from storepulse.llm.texts import map_texts, slices_of
 
-_ENCODED_BYTES_AT_ONCE = 2**20
+_ENCODED_BYTES_AT_ONCE = 2**19
 _DECODED_IDS_AT_ONCE = 2**18
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 

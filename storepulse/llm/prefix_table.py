@@ -19,8 +19,8 @@ import pyarrow as pa
 from storepulse.llm.arrays import code_points, offsets_of
 from storepulse.llm.piece_model import Kind, PieceModel
 
-_CACHED_PAIRS = 2**17
-_CACHE_BYTES = 48 * 2**20
+_CACHED_PAIRS = 2**16
+_CACHE_BYTES = 24 * 2**20
 _CACHE_ENTRY_BYTES = 120
 _CODE_POINTS = 0x110000
 _ID_BYTES = 4
