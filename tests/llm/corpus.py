@@ -39,7 +39,7 @@ def odd_corpus() -> dict[str, list[dict]]:
     """Tables with unique ids and as much oddness as fits: nulls, long texts, copies and ties."""
     chance = Random(7)
     texts = [prose(chance, chance.randint(5, 200)) for _ in range(120)]
-    labels = [{"doc_id": number, "quality": int(number % 4 > 0), "toxic": int(number % 4 == 1)} for number in range(120)]
+    labels = [{"doc_id": n, "quality": int(n % 4 > 0), "toxic": int(n % 4 == 1)} for n in range(120)]
     texts[0::4] = [text.replace(" ", " | ") for text in texts[0::4]]
     texts[1::4] = [text + " You dolt, you numbskull." for text in texts[1::4]]
     long_text = prose(chance, 3000)

@@ -65,12 +65,14 @@ def test_the_tree_holds_each_bit_once_per_path_and_finds_exactly_the_close_codes
     on_path = [level.mask[np.arange(len(codes)) >> below] for below, level in enumerate(reversed(tree))]
     assert (sum(map(np.bitwise_count, on_path)) == 64).all()
     assert np.bitwise_count(on_path[0]).mean() < 32
-    found = [pair for query, leaf in search_tree(tree, leaves, 3, own_leaves=True) for pair in zip(leaf, query)]
+    matches = search_tree(tree, leaves, 3, own_leaves=True)
+    found = [pair for query, leaf in matches for pair in zip(leaf, query, strict=True)]
     assert sorted(found) == close_pairs(dict(enumerate(codes.tolist())), 3)
 
 
 def test_null_and_repeated_ids_each_get_their_row(spark):
-    docs = frame(spark, "doc_id bigint, text string", [(None, "a"), (7, "A"), (7, "a"), (None, "b"), (9, None), (8, "")])
+    rows = [(None, "a"), (7, "A"), (7, "a"), (None, "b"), (9, None), (8, "")]
+    docs = frame(spark, "doc_id bigint, text string", rows)
     groups = rows_of(simhash.near_duplicate_groups(docs), "doc_id", "component_id")
     assert groups == [(7, 7), (7, 7), (8, 8), (9, 8), (None, 7), (None, None)]
 

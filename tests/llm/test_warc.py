@@ -86,8 +86,8 @@ def test_every_flipped_byte_is_traced_to_its_record(spark, tmp_path, compression
     write_warc(pages(spark, rows).coalesce(3), str(tmp_path / "a"), CAPTURED_AT, compression_level)
     for name in "bc":
         shutil.copytree(tmp_path / "a", tmp_path / name)
-    expected = []
-    for file, offset, length in chance.sample(rows_of(read_warc(spark, str(tmp_path / "a")), "file", "offset", "length"), 40):
+    records, expected = rows_of(read_warc(spark, str(tmp_path / "a")), "file", "offset", "length"), []
+    for file, offset, length in chance.sample(records, 40):
         path = tmp_path / chance.choice("abc") / file
         content = bytearray(path.read_bytes())
         content[offset + chance.randrange(length)] ^= 1
@@ -103,7 +103,8 @@ def test_each_kind_of_damage_is_named(spark, tmp_path):
     sound |= {"forged.warc": record(1, b"true"), "twins.warc": one * 2, "empty.warc": b""}
     damaged = {"cut.warc": one + two[:-9], "gap.warc": two, "longer.warc": one + three, "tail.warc": one + b"!"}
     damaged |= {"forged.warc": record(1, b"fake"), "twins.warc": one}
-    found = audited(spark, replicas_of(tmp_path, bad=damaged, a=sound, b=sound), "file", "record_id", "finding", "replica")
+    replicas = replicas_of(tmp_path, bad=damaged, a=sound, b=sound)
+    found = audited(spark, replicas, "file", "record_id", "finding", "replica")
     assert {row[-1] for row in found} == {"bad"}
     assert [row[:-1] for row in found] == [
         ("cut.warc", "<2>", "lost"),
