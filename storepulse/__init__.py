@@ -1,3 +1,3 @@
 """App-store review analytics on Spark: collect, clean, measure and chart."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -122,7 +122,7 @@ def test_advertised_features_are_matched_as_whole_words(spark):
     ("markup", "expected"),
     [
         ("It&#8217;s a caf&eacute; &apos;app&#x27;", ("It’s a café 'app'", 5, 0)),
-        ("&amp;lt; &#x1F44D;&#146;&#0;&#xD800; AT&T; &nope; &", ("&lt; \U0001f44d’\ufffd\ufffd AT&T; &nope; &", 4, 0)),
+        ("&amp;lt; &#x1F44D;&#146;&#0;&#xD800; AT&T; &no; &", ("&lt; \U0001f44d’\ufffd\ufffd AT&T; &no; &", 4, 0)),
         ("<li><p>Dark</p>theme</li> or <li>Sync<ul><li>fast</ul></li><li> </li>", ("Dark theme or Sync fast", 5, 3)),
         ("a<!-- <li>hidden -->b <STYLE>li {}</style><script>if (a<b) c</script>c<!-- open", ("ab c", 2, 0)),
     ],

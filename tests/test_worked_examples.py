@@ -82,7 +82,8 @@ def test_an_app_that_two_phrases_find_is_reported_under_each(check):
 
 def test_activity_is_measured_in_whole_days_and_not_in_midnights(check):
     times = [datetime(2024, 1, 1, 23), datetime(2024, 1, 2, 1), datetime(2024, 1, 5, 0, 59, 59)]
-    reviews = table("app_id at_text", *(("a", str(time)) for time in times), (None, str(START)), ("None", "x"), ("b", ""))
+    reviews = table("app_id at_text", *(("a", str(time)) for time in times))
+    reviews += table("app_id at_text", (None, str(START)), ("None", "x"), ("b", ""))
     expected = [("a", 3, times[0], times[2], 3, 2), ("b", 0, None, None, None, None), (None, 1, START, START, 0, 0)]
     check("app_activity_span", expected, reviews)
 
@@ -131,7 +132,8 @@ def test_only_a_reviews_current_version_can_be_most_helpful(check):
 
 def test_one_perfect_review_does_not_top_a_genre(check):
     reviews = scored("lucky", 5, None, 9) + scored("good", *[4] * 20) + scored("poor", *[2] * 20, 1) + scored("x", 5)
-    listings = table("app_id genre title", ("lucky", "G", "L"), ("good", "G", None), ("poor", "G", "P"), ("x", None, "X"))
+    listings = table("app_id genre title", ("lucky", "G", "L"), ("good", "G", None), ("poor", "G", "P"))
+    listings.append({"app_id": "x"})
     ranked = [(1, "good", None, 20, 4.0, 140 / 40), (2, "lucky", "L", 1, 5.0, 65 / 21)]
     ranked.append((3, "poor", "P", 21, 41 / 21, 101 / 41))
     check("genre_leaderboards", [("G", *row) for row in ranked], reviews, listings)
@@ -209,7 +211,8 @@ def test_the_rollup_tells_a_null_developer_from_a_subtotal(check):
     expected = [("developer", "G", "D", 1, 2, 3.0, 50.0, 4), ("developer", "G", None, 1, 1, 0.0, 0.0, 0)]
     expected += [(level, None, None, 0, 1, 2.0, 100.0, 0) for level in ("developer", "genre")]
     expected += [("genre", "G", None, 2, 3, 2.0, 100 / 3, 4), ("all", None, None, 2, 4, 2.0, 50.0, 4)]
-    check("genre_developer_rollup", expected, reviews, table("app_id genre developer", ("a", "G", "D"), ("b", "G", None)))
+    listings = table("app_id genre developer", ("a", "G", "D"), ("b", "G", None))
+    check("genre_developer_rollup", expected, reviews, listings)
 
 
 def test_an_app_counts_once_in_each_of_its_categories(check):
@@ -232,7 +235,8 @@ def test_a_short_histogram_gives_no_store_figures(check):
 
 
 def test_tied_apps_share_the_higher_percentile(check):
-    reviews = scored("a", 4) + scored("b", 4, 4) + scored("c", 5, thumbs_up_count=1) + scored("d", None) + scored(None, 5)
+    reviews = scored("a", 4) + scored("b", 4, 4) + scored("c", 5, thumbs_up_count=1)
+    reviews += scored("d", None) + scored(None, 5)
     expected = [("a", 1, 4.0, 0.0, 75.0, 75.0, 75.0), ("b", 2, 4.0, 0.0, 100.0, 75.0, 75.0)]
     expected += [("c", 1, 5.0, 1.0, 75.0, 100.0, 100.0), ("d", 1, 0.0, 0.0, 75.0, 25.0, 75.0)]
     check("app_kpi_percentiles", expected, reviews)
@@ -247,7 +251,8 @@ def test_rivals_rank_by_the_share_of_searches_that_they_have_in_common(check):
 
 def test_growth_passes_over_listings_without_a_count_and_ignores_daylight_saving(check):
     times = [datetime(2024, 3, 10), datetime(2024, 3, 10, 6), datetime(2024, 3, 10, 12), datetime(2024, 3, 12, 12)]
-    fetched = [(times[0], 99, 1.0), (times[0], 10, 4.0), (times[1], None, 3.0), (times[2], 20, 3.0), (times[3], 19, 3.0)]
+    fetched = [(times[0], 99, 1.0), (times[0], 10, 4.0), (times[1], None, 3.0)]
+    fetched += [(times[2], 20, 3.0), (times[3], 19, 3.0)]
     listings = table("fetched_at ratings score app_id", *((*row, "a") for row in fetched), (START, 5, 5.0, "lone"))
     expected = [("a", times[0], times[2], 10, 20.0, 2.0), ("a", times[2], times[3], -1, -0.5, None)]
     check("store_rating_growth", expected, listings=listings)
