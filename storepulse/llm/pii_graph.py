@@ -27,6 +27,7 @@ _SHORTEST_STEM = 4
 _LOOK_TEMPLATES = 6
 _LEAST_FEATURE_COUNT = 6
 _LEAST_CUE_PRECISION = 0.85
+_LEAST_CUE_BATCHES = 10
 
 
 class MentionGraph:
@@ -161,11 +162,14 @@ def telling_features(batches: Sequence[tuple[Graph, np.ndarray]]) -> np.ndarray:
 
     Any other wording would get a weight by chance, and in a long document such weights add up.
     """
-    features, values = (np.hstack([graph[part] for graph, _ in batches]) for part in (0, 1))
+    features = np.hstack([graph.features for graph, _ in batches])
+    values = np.hstack([graph.values for graph, _ in batches])
     is_personal = np.concatenate([labels for _, labels in batches]) > 0
     keys, places = np.unique(features, return_inverse=True)
     counts, hits = (np.bincount(places.ravel(), weights.ravel()) for weights in (values, values * is_personal))
-    is_telling = hits >= _LEAST_CUE_PRECISION * counts
+    # Each text is in one batch, so a single repetitive text cannot make a cue.
+    _, spread = np.unique(np.concatenate([np.unique(graph.features) for graph, _ in batches]), return_counts=True)
+    is_telling = (hits >= _LEAST_CUE_PRECISION * counts) & (spread >= min(_LEAST_CUE_BATCHES, len(batches)))
     is_telling[places[:_LOOK_TEMPLATES]] = True
     return keys[is_telling & (counts >= _LEAST_FEATURE_COUNT)]
 

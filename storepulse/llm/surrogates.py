@@ -64,8 +64,9 @@ class _Inventor(Random):
         lines += [self._sentences() for _ in range(self.randint(1, 3))]
         words = [[(word, None)] for word in re.findall(r"\S+\s*", "\n".join(lines) + "\n")]
         sentence_starts = [at for at in range(len(words)) if words[at - 1][0][0].rstrip().endswith(".")]
-        for _ in range(self.randint(1, 4)):
-            for mention in self.choice((self._person, self._person, self._detail, self._decoy, self._decoy))():
+        # Decoys outnumber people, so that no ordinary wording looks like a cue by chance.
+        for subject in self.choices((self._person, self._detail, self._decoy), (2, 1, 4), k=self.randint(1, 6)):
+            for mention in subject():
                 at = self.choice(sentence_starts) if self.random() < 0.3 else self.randrange(len(words))
                 (following, _), *rest = words[at] if len(words[at]) == 1 else [(self._word() + " ", None), *words[at]]
                 gap = self.choice((" ", " ", " ", " ", " ", ", ", "'s ", ". ", ".\n"))
