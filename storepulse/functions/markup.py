@@ -48,7 +48,8 @@ def _with_leading_entity_decoded(part: Column) -> Column:
         F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"),
         _looked_up(_NAMES, F.regexp_extract(part, _NAMED_ENTITY, 1)),
     )
-    return F.coalesce(F.concat(character, F.substr(part, F.instr(part, ";") + 1)), part)
+    decoded = F.concat(character, F.substr(part, F.instr(part, ";") + 1))
+    return F.coalesce(F.when(part.startswith("&"), decoded), part)
 
 
 def _looked_up(table: str, key: Column) -> Column:

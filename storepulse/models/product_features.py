@@ -19,7 +19,7 @@ PRAISE_FROM_STARS = 4.0
 CRITICISM_BELOW_STARS = 2.5
 
 # English words that frame a verdict, and words that are never part of a feature's name.
-_VERDICT_VERBS = "is|are|was|were|keeps|seems|works|does|has"
+_VERDICT_VERBS = "is|are|was|were|keeps|seems|works|does|has|fails|crashes|freezes|looks|feels|needs"
 _OPINION_VERBS = "love|loved|like|liked|hate|hated|dislike|enjoy|enjoyed|miss|fix"
 _JOINING_WORDS = "and|but|or|so|because|that|when|with|for|in|on|at|the|a|i|it|not|too"
 

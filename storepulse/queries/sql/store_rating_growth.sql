@@ -1,5 +1,6 @@
 WITH fetches AS (
-    SELECT app_id, fetched_at, ratings, CASE WHEN score BETWEEN 1 AND 5 THEN score * ratings END AS stars
+    SELECT app_id, fetched_at, ratings,
+           CASE WHEN isfinite(score) AND score BETWEEN 1 AND 5 THEN score * ratings END AS stars
     FROM app_listings WHERE app_id <> '' AND ratings >= 0
     QUALIFY row_number() OVER (PARTITION BY app_id, fetched_at ORDER BY listing_id DESC) = 1
 )

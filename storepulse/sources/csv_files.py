@@ -4,6 +4,8 @@ Spark's own reader applies one header to every file by position. The readers her
 own header and pick its cells by name, so any number of layouts can share a folder or a table.
 """
 
+import csv
+import io
 from collections.abc import Sequence
 from functools import reduce
 from itertools import starmap
@@ -53,7 +55,9 @@ def read_csv_by_header(spark: SparkSession, path: str, required: Sequence[str],
 
     rows = reduce(DataFrame.union, starmap(cells_of, layouts.paths_by_line_end.items()))
     if isinstance(layouts.headers, str):
-        rows = rows.withColumn("names", _names(F.lit(layouts.headers)))
+        # As constants, the names let the optimizer resolve each column's place and skip the other cells.
+        names = next(csv.reader(io.StringIO(layouts.headers, newline="")), [])
+        rows = rows.withColumn("names", _text_array(names))
     else:
         rows = rows.join(layouts.headers, "file_path")
     return rows.select(*["seq"] * ordered, *_by_name(required))
@@ -104,13 +108,13 @@ def _layouts(lines: DataFrame, path: str) -> _Layouts:
             line_end: [exact_path(url) for (url,) in first_lines.where(has_it).select("file_path").collect()]
             for line_end, has_it in (("\r\n", has_crlf), ("\n", ~has_crlf))
         }
-    headers = first_lines.select("file_path", _names(F.col("header")).alias("names"))
+    headers = first_lines.select("file_path", _cells(F.rtrim("header", F.lit("\r"))).alias("names"))
     headers = F.broadcast(headers) if measured["bytes"] <= MAX_LISTING_BYTES else headers
     return _Layouts(headers, measured["most_cells"], paths)
 
 
-def _names(first_line: Column) -> Column:
-    return _cells(F.rtrim(first_line, F.lit("\r")))
+def _text_array(values: Sequence[str]) -> Column:
+    return F.lit(list(values)).cast("array<string>")
 
 
 def _cells(record: Column) -> Column:
@@ -129,6 +133,6 @@ def _by_name(required: Sequence[str]) -> list[Column]:
     def cell(name: Column) -> Column:
         return empty_as_null(F.get("cells", F.array_position("names", name).cast("int") - 1))
 
-    others = F.array_except("names", F.lit(list(required)).cast("array<string>"))
+    others = F.array_except("names", _text_array(required))
     extra = F.map_from_arrays(others, F.transform(others, cell)).alias("extra_columns")
     return [*(cell(F.lit(name)).alias(name) for name in required), extra]
