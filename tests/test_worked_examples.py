@@ -264,6 +264,11 @@ def test_a_new_app_moves_the_overall_rating_through_the_mix_alone(check):
     check("rating_trend_drivers", expected, reviews + scored("a", 3, day="2024-04-01"))
 
 
+def test_the_last_record_names_an_app_even_without_a_title(check):
+    apps = ['{"appId": "a", "title": "Old"}', '{"appId": "A", "title": ""}', '{"appId": "a"}', '{"appId": ""}']
+    check("app_name_lookup", [("a", None, 3, 2), ("A", "", 2, 1)], app_lines=[*apps, '{"appId": 1}', "{}"])
+
+
 def test_an_id_that_came_as_text_wins_the_name(check):
     apps = ['{"appId": "123", "title": "Text"}', '{"appId": 123, "title": "Number"}', '{"appId": 7, "title": "Seven"}']
     expected = [(1, "123", "Text", *[None] * 6), (2, "7", "Seven", *[None] * 6)]
