@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts and near duplicates, redact, mix sources, encode.
 
 Each stage takes what the one before it kept. All but the last return the columns that they were
-given, whatever their names, and every stage turns an empty table into an empty one.
+given, whatever their names, and every stage turns an empty table into an empty one. The stages
+lower two batch sizes in the session, unless those have been set; no result depends on them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,17 +12,31 @@ from storepulse.llm import mixing, queries, simhash
 from storepulse.llm.pii import PiiTagger
 from storepulse.sources.scratch import releasing_intermediates, scratch_path
 
+# Spark's default batches suit short rows. With whole documents they tie up tens of megabytes per task.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    for key, value in _SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that score below the threshold, under a model fitted on the labelled documents in ``sf_dir``.
 
     A null text is judged as the empty one, and repeated rows share their fate.
     """
+    _prefer_small_batches(spark)
     return docs.where(queries.toxicity_model(spark, sf_dir).score("text") < queries.SCORE_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each group of near duplicates. Null and empty texts are one group."""
+    _prefer_small_batches(spark)
     return simhash.drop_near_duplicates(docs, queries.NEAR_DUPLICATES)
 
 
@@ -30,6 +45,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Every row stays. One without personal data, or with a null text, is left as it is.
     """
+    _prefer_small_batches(spark)
     both = docs.select(F.struct("*").alias("row"), PiiTagger.fit(docs).redacted("text").alias("redacted"))
     length = F.when(F.col("redacted") != F.col("row.text"), F.length("redacted")).otherwise(F.col("row.n_chars"))
     renewed = F.col("row").withField("text", F.col("redacted")).withField("n_chars", length)
@@ -38,11 +54,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave rows out or repeat them, id included, until each source meets its target. Null is a source too."""
+    _prefer_small_batches(spark)
     return mixing.mix(docs, queries.MIX, mixing.word_count("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, repeats included: its token ids, and digests of them and of their decoding. A null text has no ids."""
+    _prefer_small_batches(spark)
     return queries.tokenized(docs)
 
 
