@@ -1,7 +1,13 @@
 """NumPy idioms that several operators share."""
 
+from collections.abc import Callable
+from functools import lru_cache
+
 import numpy as np
 
+# An odd multiplier with well-spread bits: the golden ratio.
+GOLDEN_RATIO = 0x9E3779B97F4A7C15
+
 
 def concatenated_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for every start and length, one after the other."""
@@ -26,3 +32,33 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
 def code_points(text: str) -> np.ndarray:
     """A text as an array of its code points."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
+
+
+class PairMemo:
+    """A function of two numbers, with a memory of fixed size. Arguments and results are from 0 to ``2**21 - 1``.
+
+    Attributes:
+        of_one: the function for a single pair.
+    """
+
+    _BITS = 21
+
+    def __init__(self, function: Callable[[int, int], int], slot_bits: int = 20) -> None:
+        self.of_one = lru_cache(2**15)(function)
+        self._function = function
+        # An entry packs both arguments and the result. A newer pair evicts the one in its slot.
+        self._entries = np.full(2**slot_bits, -1, np.int64)
+        self._shift = np.uint64(64 - slot_bits)
+
+    def of_many(self, firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+        """The function for arrays of pairs. It is called once per distinct pair that is not remembered."""
+        low_bits = 2**self._BITS - 1
+        pairs = firsts.astype(np.int64) << self._BITS | seconds
+        slots = (pairs.view(np.uint64) * np.uint64(GOLDEN_RATIO) >> self._shift).view(np.int64)
+        entries = self._entries[slots]
+        if len(missed := np.flatnonzero(entries >> self._BITS != pairs)):
+            new, places = np.unique(pairs[missed], return_inverse=True)
+            results = map(self._function, (new >> self._BITS).tolist(), (new & low_bits).tolist())
+            learned = new << self._BITS | np.fromiter(results, np.int64, len(new))
+            entries[missed] = self._entries[slots[missed]] = learned[places]
+        return entries & low_bits

@@ -7,52 +7,56 @@ tokens, a table keeps the one that fits, and the ids are read off the table back
 and Neubeck, "So many tokens, so little time", 2024).
 """
 
-from array import array
-from functools import cache, lru_cache
+from functools import cache
 from itertools import pairwise
 from math import inf
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 
-from storepulse.llm.arrays import code_points, offsets_of
+from storepulse.llm.arrays import PairMemo, code_points, concatenated_ranges, offsets_of
 from storepulse.llm.piece_model import Kind, PieceModel
+from storepulse.llm.token_automaton import TokenAutomaton
 
-_CACHED_PAIRS = 2**16
-_CACHE_BYTES = 24 * 2**20
-_CACHE_ENTRY_BYTES = 120
 _CODE_POINTS = 0x110000
-_ID_BYTES = 4
+# The first code points that take one, two, three and four bytes in UTF-8.
+_UTF8_STEPS = (0, 0x80, 0x800, 0x10000)
+_NO_PIECE = -1
 
 
 class PrefixTableEncoder:
-    """Encodes texts for one task, with caches of bounded size."""
+    """Encodes texts for one task, with caches of bounded size.
 
-    def __init__(self, model: PieceModel) -> None:
-        self._model = model
-        self._ids = model.ids_of(Kind.NORMAL)
-        self._scores = {piece: model.scores[number] for piece, number in self._ids.items()}
-        self._byte_ids = {model.surface(number)[0]: number for number in model.ids_of(Kind.BYTE).values()}
+    Tokens are the model's pieces and their letters, by number. Token 0 stands for the start of a
+    stretch, and for a character that is in no piece.
 
-        letters = sorted(set("".join(self._ids)))
-        self._automaton = ahocorasick.Automaton()
-        for token in (*self._ids, *letters):
-            self._automaton.add_word(token, token)
-        self._automaton.make_automaton()
+    The tables of many stretches are filled side by side, a character of each per step. A step costs
+    the same however few stretches reach it, so the ``walked_alone`` longest are taken one by one.
+    That number changes no id.
+    """
+
+    def __init__(self, model: PieceModel, walked_alone: int = 32) -> None:
+        self._model, self._walked_alone = model, walked_alone
+        ids = model.ids_of(Kind.NORMAL)
+        self._scores = {piece: model.scores[number] for piece, number in ids.items()}
+        self._byte_ids = np.array(sorted(model.ids_of(Kind.BYTE).values(), key=model.surface), np.int32)
+
+        letters = sorted(set("".join(ids)))
+        self._tokens = list(dict.fromkeys(["", *ids, *letters]))
+        self._ids = np.array([ids.get(token, _NO_PIECE) for token in self._tokens], np.int32)
+        self._lengths = np.array([len(token) or 1 for token in self._tokens])
+        self._automaton = TokenAutomaton(self._tokens)
 
         # Letter number 0 stands for every character that is in no piece.
         self._letter_numbers = np.zeros(_CODE_POINTS, np.int32)
         self._letter_numbers[code_points("".join(letters))] = np.arange(1, len(letters) + 1)
-        neighbours = {first + second for piece in self._ids for first, second in pairwise(piece)}
+        neighbours = {first + second for piece in ids for first, second in pairwise(piece)}
         first, second = self._letter_numbers[code_points("".join(neighbours))].reshape(-1, 2).T
         self._can_join = np.zeros((len(letters) + 1, len(letters) + 1), bool)
         self._can_join[first, second] = True
 
         self._history = cache(self._merge_history)
-        self._compatible = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._compatible = PairMemo(self._stay_apart)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text.
@@ -71,41 +75,80 @@ class PrefixTableEncoder:
 
         buffers = [None, pa.py_buffer(cuts * characters.itemsize), pa.py_buffer(characters)]
         stretches = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-        packed = [self._known.get(stretch) or self._learn(stretch) for stretch in stretches.dictionary.to_pylist()]
-        id_offsets = offsets_of(list(map(len, packed))) // _ID_BYTES
-        distinct = pa.ListArray.from_arrays(id_offsets, np.frombuffer(b"".join(packed), np.int32))
-        in_order = distinct.take(stretches.indices)
-        return pa.ListArray.from_arrays(in_order.offsets.take(np.searchsorted(cuts, text_offsets)), in_order.values)
-
-    def _learn(self, stretch: bytes) -> bytes:
-        if self._known_bytes > _CACHE_BYTES:
-            self._known.clear()
-            self._known_bytes = 0
-        packed = self._known[stretch] = self._encode_stretch(stretch.decode("utf-32-le")).tobytes()
-        self._known_bytes += len(stretch) + len(packed) + _CACHE_ENTRY_BYTES
-        return packed
-
-    def _encode_stretch(self, stretch: str) -> array:
-        compatible = self._compatible
-        # One spare entry at the end, read as index -1, stands for the empty prefix.
-        last_token = [""] * (len(stretch) + 1)
-        for end, token in self._automaton.iter(stretch):
-            if not last_token[end] and compatible(last_token[end - len(token)], token):
-                last_token[end] = token
-
-        ids, end = array("i"), len(stretch) - 1
+        _, byte_offsets, content = stretches.dictionary.buffers()
+        offsets = np.frombuffer(byte_offsets, np.int64, len(stretches.dictionary) + 1) // characters.itemsize
+        ids, id_offsets = self._encode_stretches(np.frombuffer(content, characters.dtype, offsets[-1]), offsets)
+
+        in_order = stretches.indices.to_numpy()
+        counts = np.diff(id_offsets)[in_order]
+        all_ids = ids[concatenated_ranges(id_offsets[in_order], counts)]
+        return pa.ListArray.from_arrays(offsets_of(counts)[np.searchsorted(cuts, text_offsets)], all_ids)
+
+    def _encode_stretches(self, characters: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the stretches between ``offsets``, end to end, and the offsets of each one's ids."""
+        longest_first = np.argsort(-np.diff(offsets))
+        starts, stops, alone = offsets[longest_first], offsets[longest_first + 1], self._walked_alone
+        last_token, ends_token = np.zeros(len(characters), np.int32), np.zeros(len(characters), bool)
+        for stretch in map(slice, starts[:alone], stops[:alone]):
+            self._walk_one(*(memoryview(values[stretch]) for values in (characters, last_token, ends_token)))
+        self._walk_many(characters, last_token, ends_token, starts[alone:], stops[alone:])
+
+        ends = np.flatnonzero(ends_token)
+        pieces, counts = self._ids[last_token[ends]], np.ones(len(ends), np.int64)
+        spelled = characters[ends[pieces == _NO_PIECE]]
+        counts[pieces == _NO_PIECE] = np.searchsorted(_UTF8_STEPS, spelled, side="right")
+        ids = pieces.repeat(counts)
+        ids[ids == _NO_PIECE] = self._byte_ids[np.frombuffer(spelled.tobytes().decode("utf-32-le").encode(), np.uint8)]
+        return ids, offsets_of(counts)[np.searchsorted(ends, offsets)]
+
+    def _walk_one(self, characters: memoryview, last_token: memoryview, ends_token: memoryview) -> None:
+        """Fill one stretch's table of last tokens, then go back through it and mark where its tokens end."""
+        automaton, state = self._automaton, 0
+        lengths, longest, shorter = map(memoryview, (self._lengths, automaton.longest_match, automaton.next_match))
+        step, compatible = automaton.step.of_one, self._compatible.of_one
+        for place, character in enumerate(characters):
+            state = step(state, character)
+            token = longest[state]
+            while not compatible(last_token[place - lengths[token]] if lengths[token] <= place else 0, token):
+                token = shorter[token]
+            last_token[place] = token
+
+        end = len(characters) - 1
         while end >= 0:
-            token = last_token[end] or stretch[end]
-            if token in self._ids:
-                ids.append(self._ids[token])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in reversed(token.encode()))
-            end -= len(token)
-        ids.reverse()
-        return ids
-
-    def _stay_apart(self, left: str, right: str) -> bool:
+            ends_token[end] = True
+            end -= lengths[last_token[end]]
+
+    def _walk_many(
+        self,
+        characters: np.ndarray,
+        last_token: np.ndarray,
+        ends_token: np.ndarray,
+        starts: np.ndarray,
+        stops: np.ndarray,
+    ) -> None:
+        """``_walk_one`` for many stretches side by side. They come longest first."""
+        automaton, states = self._automaton, np.zeros(len(starts), np.int64)
+        still_open = len(starts) - np.cumsum(np.bincount(stops - starts))[:-1]
+        for place, count in enumerate(still_open):
+            at = starts[:count] + place
+            states = automaton.step.of_many(states[:count], characters[at])
+            tokens = automaton.longest_match[states]
+            while len(at):
+                last_token[at], lengths = tokens, self._lengths[tokens]
+                before = last_token[at - lengths] * (lengths <= place)
+                refused = np.flatnonzero(self._compatible.of_many(before, tokens) == 0)
+                at, tokens = at[refused], automaton.next_match[tokens[refused]]
+
+        ends = stops - 1
+        while len(ends):
+            ends_token[ends] = True
+            ends -= self._lengths[last_token[ends]]
+            ends, starts = ends[ends >= starts], starts[ends >= starts]
+
+    def _stay_apart(self, left: int, right: int) -> bool:
         """Replay both tokens' merges by score, leftmost first, and see if one across their border ever wins."""
+        if not right:
+            return True
         right_steps = self._history(right)
         if not left or not right_steps:
             return bool(right_steps)
@@ -124,9 +167,9 @@ class PrefixTableEncoder:
             else:
                 right_done += 1
 
-    def _merge_history(self, token: str) -> list[tuple[float, str, str]]:
+    def _merge_history(self, token: int) -> list[tuple[float, str, str]]:
         """Per step in building a token, the next merge's score and the outer two parts. Empty if merges miss it."""
-        parts, steps = list(token), []
+        parts, steps = list(self._tokens[token]), []
         while True:
             scores = [self._scores.get(first + second, -inf) for first, second in pairwise(parts)]
             best = max(scores, default=-inf)

@@ -4,13 +4,13 @@ import unicodedata
 
 import numpy as np
 
-from storepulse.llm.arrays import code_points, offsets_of
+from storepulse.llm.arrays import GOLDEN_RATIO, code_points, offsets_of
 
 # The kinds of characters, as bits. White space has none.
 LOWER, UPPER, DIGIT, SYMBOL = 1, 2, 4, 8
 
-# Odd multipliers with well-spread bits: the golden ratio and a SplitMix64 constant.
-_BASE, _SCRAMBLER = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
+# Odd multipliers with well-spread bits. The second is a SplitMix64 constant.
+_BASE, _SCRAMBLER = GOLDEN_RATIO, 0xBF58476D1CE4E5B9
 _LENGTH_CLASSES = (2, 3, 5, 8, 13, 21)
 
 

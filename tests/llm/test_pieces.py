@@ -3,15 +3,18 @@
 import hashlib
 import os
 from itertools import pairwise
+from operator import xor
 from pathlib import Path
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
 from storepulse.llm import pieces, queries
+from storepulse.llm.arrays import PairMemo
 from storepulse.llm.piece_model import Kind, PieceModel
 from storepulse.llm.prefix_table import PrefixTableEncoder
 from tests.llm.corpus import ODD_TEXTS, stored_rows
@@ -31,9 +34,9 @@ def model():
     return PieceModel.load(MODEL_FILE)
 
 
-@pytest.fixture(scope="module")
-def encoder(model):
-    return PrefixTableEncoder(model)
+@pytest.fixture(scope="module", params=[0, 2, 10**9], ids=["side by side", "mixed", "one by one"])
+def encoder(request, model):
+    return PrefixTableEncoder(model, walked_alone=request.param)
 
 
 def test_the_corpus_gets_the_librarys_digests(spark, corpus_dir, library):
@@ -71,7 +74,15 @@ def test_tied_and_unreachable_merges_follow_the_plain_algorithm(scores, text):
     while merges := [(-scores[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in scores]:
         at = min(merges)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    assert [model.pieces[number] for number in PrefixTableEncoder(model).encode([text])[0].as_py()] == parts
+    for walked_alone in (0, 1):
+        (ids,) = PrefixTableEncoder(model, walked_alone).encode([text]).to_pylist()
+        assert [model.pieces[number] for number in ids] == parts
+
+
+def test_a_memo_stays_right_when_its_pairs_evict_each_other():
+    memo, random = PairMemo(xor, slot_bits=3), np.random.default_rng(0)
+    for firsts, seconds in random.choice([0, 1, 2, 77, 2**21 - 1], (20, 2, 30)):
+        assert memo.of_many(firsts, seconds).tolist() == (firsts ^ seconds).tolist()
 
 
 def test_any_ids_decode_as_in_the_library(spark, library, model):
