@@ -31,15 +31,21 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark).rstrip('/')}/storepulse-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def intermediate_path(spark: SparkSession, purpose: str) -> str:
+    """A ``scratch_path`` that the enclosing ``releasing_intermediates`` block, if any, deletes when it ends."""
+    path = scratch_path(spark, purpose)
+    if (made := _to_release.get()) is not None:
+        made.append(path)
+    return path
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and read it from there.
 
     Like ``checkpoint`` this cuts the lineage and survives lost executors. Being Parquet, it also
     lets readers prune columns and tells the planner the true size when it picks a join strategy.
     """
-    path = scratch_path(frame.sparkSession, "step")
-    if (made := _to_release.get()) is not None:
-        made.append(path)
+    path = intermediate_path(frame.sparkSession, "step")
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
@@ -53,7 +59,7 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
 
 @contextmanager
 def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Delete the folders that ``materialize`` makes within the block, when it ends.
+    """Delete the folders that ``materialize`` and ``intermediate_path`` give out within the block, when it ends.
 
     For jobs that write their outputs within the block. No frame built there may be used after it.
     """
