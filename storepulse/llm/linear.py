@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from storepulse.llm.arrays import run_starts
 from storepulse.llm.sampling import lowest_lots
 from storepulse.llm.texts import SLICE_BYTES, map_texts, slices_of, text_or_empty
+from storepulse.llm.tokens import Tokens, token_windows
 from storepulse.sources.scratch import materialize, materialize_measured
 
 
@@ -37,8 +38,47 @@ class FeatureCounts(NamedTuple):
         counts = np.diff(starts, append=len(cells)).astype(np.float32)
         return cls(cells[starts] >> bits, cells[starts] & (2**bits - 1), counts)
 
+    def within(self, vocabulary: np.ndarray) -> "FeatureCounts":
+        """The entries that are in a sorted vocabulary, with their places there as keys."""
+        known, places = positions_in(vocabulary, self.key)
+        return FeatureCounts(self.text[known], places, self.value[known])
+
+    def plus(self, more: "FeatureCounts") -> "FeatureCounts":
+        """The joint counts of two parts of a single text."""
+        keys, places = np.unique(np.concatenate([self.key, more.key]), return_inverse=True)
+        counts = np.bincount(places, np.concatenate([self.value, more.value]))
+        return FeatureCounts(np.zeros_like(keys), keys, counts.astype(np.float32))
+
+
+@dataclass(frozen=True)
+class Featurizer:
+    """Turns texts into sparse vectors.
+
+    Attributes:
+        hashes: arrays of a hash per token, which may depend on that token and the two before it.
+        bits: how many bits of a hash are its key.
+        value: a feature's value, from its count and the number of tokens in its text.
+        window: a text that comes alone, as a long one does, is read about this many characters at a time.
+    """
+
+    hashes: Callable[[Tokens], list[np.ndarray]]
+    bits: int
+    value: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    window: int = SLICE_BYTES
+
+    def __call__(self, texts: list[str], vocabulary: np.ndarray | None = None) -> FeatureCounts:
+        """The features of whole texts; with a ``vocabulary``, only those ``within`` it."""
+        windows = token_windows(texts[0], self.window) if len(texts) == 1 else [(Tokens(texts), slice(None))]
+        total, lengths = None, np.zeros(len(texts), np.int64)
+        for tokens, new in windows:
+            counts = FeatureCounts.of(tokens.text[new], [values[new] for values in self.hashes(tokens)], self.bits)
+            if vocabulary is not None:
+                counts = counts.within(vocabulary)
+            total = counts if total is None else total.plus(counts)
+            lengths += np.bincount(tokens.text[new], minlength=len(texts))
+        return total._replace(value=self.value(total.value, lengths[total.text]))
+
 
-Featurizer = Callable[[list[str]], FeatureCounts]
 SparseVector = tuple[np.ndarray, np.ndarray]
 
 
@@ -66,10 +106,9 @@ class LinearModel:
 
     def probabilities(self, texts: list[str]) -> np.ndarray:
         """The probability of label 1 for each text."""
-        features = self.featurize(texts)
-        known, places = positions_in(self.keys, features.key)
-        products = features.value[known] * self.weights[places]
-        return sigmoid(self.bias + np.bincount(features.text[known], products, minlength=len(texts)))
+        features = self.featurize(texts, self.keys)
+        products = features.value * self.weights[features.key]
+        return sigmoid(self.bias + np.bincount(features.text, products, minlength=len(texts)))
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from the whole text and from nothing else.
@@ -163,11 +202,10 @@ def sparse_vectors(featurize: Featurizer, slices: Iterator[list[str]], vocabular
     """Per text, the places of its features in ``vocabulary`` and their values. The bias comes last, past its end."""
     vectors = []
     for texts in slices:
-        features = featurize(texts)
-        known, places = positions_in(vocabulary, features.key)
-        ends = np.searchsorted(features.text[known], np.arange(len(texts)), side="right")
-        columns = np.insert(places.astype(np.int32), ends, len(vocabulary))
-        values = np.insert(features.value[known], ends, 1)
+        features = featurize(texts, vocabulary)
+        ends = np.searchsorted(features.text, np.arange(len(texts)), side="right")
+        columns = np.insert(features.key.astype(np.int32), ends, len(vocabulary))
+        values = np.insert(features.value, ends, 1)
         cuts = (ends + np.arange(1, len(texts) + 1))[:-1]
         vectors += zip(np.split(columns, cuts), np.split(values, cuts), strict=True)
     return vectors

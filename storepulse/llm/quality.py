@@ -8,26 +8,31 @@ shouting, stuttering and symbol noise over to words and languages that the sampl
 import numpy as np
 from pyspark.sql import DataFrame
 
-from storepulse.llm.linear import FeatureCounts, Ftrl, LinearModel, Sample, Training, shared_features, sparse_vectors
+from storepulse.llm.linear import Featurizer, Ftrl, LinearModel, Sample, Training, shared_features, sparse_vectors
 from storepulse.llm.tokens import Tokens, combined
 
 HASH_BITS = 24
 TRAINING = Training(rate=2.0, l1=0.05)
 
 
-def word_ngrams(texts: list[str]) -> FeatureCounts:
-    """Unigrams and bigrams of words and of word shapes. A value is the root of a frequency, so length cancels."""
-    tokens = Tokens(texts)
+def word_ngrams(tokens: Tokens) -> list[np.ndarray]:
+    """Unigrams and bigrams of words and of word shapes."""
     previous = tokens.beside(tokens.word, -1)
     shape = np.where(tokens.word == previous, np.uint64(0), tokens.shape()) + np.uint64(1)
-    grams = [
+    return [
         combined(tokens.word, 1),
         combined(tokens.word, previous, 2),
         combined(shape, 3),
         combined(shape, tokens.beside(shape, -1), 4),
     ]
-    counts = FeatureCounts.of(tokens.text, grams, HASH_BITS)
-    return counts._replace(value=np.sqrt(counts.value / tokens.per_text[counts.text], dtype=np.float32))
+
+
+def root_frequencies(counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Values from which a text's length cancels."""
+    return np.sqrt(counts / lengths, dtype=np.float32)
+
+
+FEATURES = Featurizer(word_ngrams, HASH_BITS, root_frequencies)
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = TRAINING) -> LinearModel:
@@ -41,9 +46,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, training: Training = T
 
 def fit_to_sample(sample: Sample, training: Training = TRAINING) -> LinearModel:
     """Fit on a drawn sample. Labels are visited at their true shares, which keeps the scores calibrated."""
-    vocabulary = shared_features(word_ngrams, sample.slices())
-    examples = sparse_vectors(word_ngrams, sample.slices(), vocabulary)
+    vocabulary = shared_features(FEATURES, sample.slices())
+    examples = sparse_vectors(FEATURES, sample.slices(), vocabulary)
     learner = Ftrl(vocabulary, training)
     for visited in sample.visits(training, sample.positive_share):
         learner.learn(examples[visited], sample.labels[visited])
-    return learner.model(word_ngrams)
+    return learner.model(FEATURES)

@@ -1,6 +1,7 @@
 """Splitting texts into words and symbols, with 64-bit hashes and shapes, as whole-array operations."""
 
 import unicodedata
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -92,6 +93,23 @@ class Tokens:
         return (self._sums[stop - 1] - self._sums[self._first - 1]) * self._unshift
 
 
+def token_windows(text: str, size: int) -> Iterator[tuple[Tokens, slice]]:
+    """A text's tokens, about ``size`` characters at a time, and which of each window's are whole and new.
+
+    Every token is new exactly once, in a window that also holds the two tokens before it.
+    """
+    window, read, seen = text[:size], size, 0
+    while read < len(text):
+        tokens = Tokens([window])
+        yield tokens, slice(seen, -1)
+        last = [window[start:end] for start, end in zip(tokens.start[-3:], tokens.end[-3:], strict=True)]
+        carried = " ".join(last) + (" " if window[-1].isspace() else "")
+        # A token longer than the window doubles it, which keeps the work linear.
+        more = max(size, len(carried))
+        window, read, seen = carried + text[read : read + more], read + more, len(last[:-1])
+    yield Tokens([window]), slice(seen, None)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     powers = np.full(count, base, np.uint64)
     return np.cumprod(powers, out=powers)

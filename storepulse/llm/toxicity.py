@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from storepulse.llm.linear import (
-    FeatureCounts,
+    Featurizer,
     Ftrl,
     LinearModel,
     Sample,
@@ -53,13 +53,19 @@ _BIAS_SCALE = 3.0
 TermGroups = Sequence[Sequence[str]]
 
 
-def word_counts(texts: list[str]) -> FeatureCounts:
-    """Damped counts of words, stems and word pairs. An insult weighs the same however much text surrounds it."""
-    tokens = Tokens(texts)
+def words_and_stems(tokens: Tokens) -> list[np.ndarray]:
+    """Words, their stems, and pairs of words."""
     stems = (combined(tokens.stem(length), length) for length in _STEM_LENGTHS)
     pairs = combined(tokens.word, tokens.beside(tokens.word, -1), 2)
-    counts = FeatureCounts.of(tokens.text, [combined(tokens.word, 1), *stems, pairs], HASH_BITS)
-    return counts._replace(value=1 + np.log(counts.value))
+    return [combined(tokens.word, 1), *stems, pairs]
+
+
+def damped_counts(counts: np.ndarray, _lengths: np.ndarray) -> np.ndarray:
+    """Values by which an insult weighs the same however much text surrounds it."""
+    return 1 + np.log(counts)
+
+
+FEATURES = Featurizer(words_and_stems, HASH_BITS, damped_counts)
 
 
 def fit_toxicity_model(
@@ -85,8 +91,8 @@ def fit_to_sample(
 
     Toxic texts are rare, so both labels are visited equally often.
     """
-    vocabulary = shared_features(word_counts, sample.slices())
-    examples = sparse_vectors(word_counts, sample.slices(), vocabulary)
+    vocabulary = shared_features(FEATURES, sample.slices())
+    examples = sparse_vectors(FEATURES, sample.slices(), vocabulary)
     scales = _evidence(examples, sample.labels, len(vocabulary))
     pairs = counterfactuals(chain.from_iterable(sample.slices()), identity_terms, Random(training.seed))
     changes = list(_feature_changes(islice(pairs, training.steps), vocabulary))
@@ -99,7 +105,7 @@ def fit_to_sample(
             columns, values = changes[step % len(changes)]
             weights, change = learner.weights(columns), values * scales[columns]
             learner.update(columns, weights, 2 * pairing * (weights @ change) * change)
-    return learner.model(word_counts, scales)
+    return learner.model(FEATURES, scales)
 
 
 def counterfactuals(texts: Iterator[str], identity_terms: TermGroups, random: Random) -> Iterator[tuple[str, str]]:
@@ -123,7 +129,7 @@ def counterfactuals(texts: Iterator[str], identity_terms: TermGroups, random: Ra
 def _feature_changes(pairs: Iterator[tuple[str, str]], vocabulary: np.ndarray) -> Iterator[SparseVector]:
     """Per pair, one sentence's features minus the other's. The model is linear, so that gives their logit gap."""
     while batch := list(islice(pairs, _PAIRS_AT_ONCE)):
-        vectors = sparse_vectors(word_counts, iter([list(chain.from_iterable(batch))]), vocabulary)
+        vectors = sparse_vectors(FEATURES, iter([list(chain.from_iterable(batch))]), vocabulary)
         for (columns, values), (other_columns, other_values) in zip(vectors[::2], vectors[1::2], strict=True):
             either, places = np.unique(np.concatenate([columns, other_columns]), return_inverse=True)
             change = np.bincount(places, np.concatenate([values, -other_values]))

@@ -1,5 +1,6 @@
 """The quality and toxicity classifiers, by held-out accuracy. The insults built here are made up for the tests."""
 
+import tracemalloc
 import zlib
 from dataclasses import replace
 from random import Random
@@ -7,6 +8,8 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from storepulse.llm import quality, queries, toxicity
 from storepulse.llm.linear import Ftrl, Sample, Training
@@ -77,7 +80,7 @@ def test_ftrl_follows_its_closed_form_and_leaves_weak_features_at_zero():
         learner.update(columns, learner.weights(columns), np.array(gradient))
     # After the first step the weight is -2 / 10. Then z = 7 + (5 - 3) / 0.5 * 0.2.
     assert learner.weights(columns).tolist() == pytest.approx([-(7.8 - 1) / (6 / 0.5 + 2), 0])
-    assert learner.model(quality.word_ngrams).keys.tolist() == [10]
+    assert learner.model(quality.FEATURES).keys.tolist() == [10]
 
 
 def test_tokens_do_not_depend_on_case_place_or_neighbouring_texts():
@@ -90,6 +93,27 @@ def test_tokens_do_not_depend_on_case_place_or_neighbouring_texts():
     assert tokens.beside(tokens.word, -1)[4] == 0
 
 
+@settings(deadline=None, derandomize=True, database=None, max_examples=200)
+@given(text=st.text("aaB1 .!\n\u2003中\U0001f9ff", max_size=80), window=st.integers(1, 12))
+def test_a_text_read_in_windows_has_the_features_of_the_whole(text, window):
+    for whole in (quality.FEATURES, toxicity.FEATURES):
+        assert all(map(np.array_equal, replace(whole, window=window)([text]), whole([text, ""])))
+
+
+@pytest.mark.parametrize("fit", [quality.fit_to_sample, toxicity.fit_to_sample])
+def test_scoring_a_longer_text_takes_no_more_memory(biased_sample, fit):
+    model, passage = fit(biased_sample, Training(steps=200)), prose(Random(1), 100_000)
+
+    def peak_bytes(text):
+        tracemalloc.start()
+        model.probabilities([text])
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(passage * 10) < 1.5 * peak_bytes(passage)
+
+
 @pytest.fixture(scope="module")
 def biased_sample():
     """Two groups are named only in toxic texts, and two others only in clean ones."""
