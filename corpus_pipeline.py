@@ -5,12 +5,16 @@ given, whatever their names, and every stage turns an empty table into an empty
 lower two batch sizes in the session, unless those have been set; no result depends on them.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import mixing, queries, simhash
+from storepulse.llm import cli, mixing, queries, simhash
 from storepulse.llm.pii import PiiTagger
-from storepulse.sources.scratch import releasing_intermediates, scratch_path
+from storepulse.sources.scratch import intermediate_path, releasing_intermediates
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 # Spark's default batches suit short rows. With whole documents they tie up tens of megabytes per task.
 _SMALL_BATCHES = {
@@ -74,11 +78,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with releasing_intermediates(spark):
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
-    return docs
+    """Apply the stages to the documents in ``sf_dir``, and leave the session's settings as they were.
+
+    Each result is written as Parquet and read again. It is deleted once the next one is written, so
+    the shared folder never holds more than two copies of the corpus.
+    """
+    unset = [key for key in _SMALL_BATCHES if spark.conf.get(key, None) is None]
+    try:
+        return _result_of(STAGES, spark, sf_dir)
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
+def _result_of(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return queries.read_table(spark, sf_dir, "documents")
+    *earlier, (name, stage) = stages
+    # Named outside the block, this result outlives it; the one before is named inside and does not.
+    path = intermediate_path(spark, name)
+    with releasing_intermediates(spark):
+        stage(spark, _result_of(earlier, spark, sf_dir), sf_dir).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+if __name__ == "__main__":
+    raise SystemExit(cli.run_one(run))

@@ -1,5 +1,6 @@
 """Every stage's decisions take effect on its own input, and empty tables stay empty."""
 
+import posixpath
 from collections import Counter
 
 import pytest
@@ -8,7 +9,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from storepulse.llm import pieces, queries
 from storepulse.llm.pii_patterns import pattern_spans
-from storepulse.sources.scratch import materialize
+from storepulse.sources.files import matching_paths
+from storepulse.sources.scratch import materialize, scratch_path
 from tests.support import rows_of
 
 
@@ -43,6 +45,22 @@ def test_a_whole_run_leaves_no_pattern_of_personal_data(spark, data_dir):
     assert any("<EMAIL>" in text for (text,) in texts)
 
 
+def test_a_run_keeps_only_the_latest_result_and_leaves_the_settings_alone(spark, odd_corpus_dir, monkeypatch):
+    def folders():
+        return set(matching_paths(spark, f"{posixpath.dirname(scratch_path(spark, 'any'))}/*"))
+
+    def counting(session, docs, _):
+        held.append(len(folders() - before))
+        return materialize(docs.where("doc_id < 5"))
+
+    session, before, held = spark.newSession(), folders(), []
+    settings = session.conf.getAll
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*[("counting", counting)] * 3, corpus_pipeline.STAGES[-1]])
+    encoded = corpus_pipeline.run(session, str(odd_corpus_dir))
+    assert (held, len(folders() - before), encoded.count()) == ([0, 1, 1], 1, 6)
+    assert session.conf.getAll == settings
+
+
 @pytest.mark.parametrize(
     "query",
     [
