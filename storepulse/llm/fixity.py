@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.warc import Split, map_splits
 from storepulse.llm.warc_format import ReadAt, scan_records
-from storepulse.sources.scratch import materialize, materialize_measured, scratch_path
+from storepulse.sources.scratch import intermediate_path, materialize, materialize_measured
 
 LEAF, RANGE, RUN_OF_RANGES, SPLIT, FILE, GROUP_OF_FILES, ROOT = range(7)
 
@@ -50,7 +50,7 @@ def merkle_trees(spark: SparkSession, replicas: Mapping[str, str], shape: TreeSh
     can be kept and later united with new ones, to audit an archive against its own past. A replica
     without files has no nodes.
     """
-    path = scratch_path(spark, "merkle-trees")
+    path = intermediate_path(spark, "merkle-trees")
     lower = map_splits(spark, replicas, shape.span(SPLIT), lambda *split: _subtree(*split, shape), _NODES)
     lower.write.partitionBy("level").parquet(path)
     trees = spark.read.schema(_NODES).parquet(path)
