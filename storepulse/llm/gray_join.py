@@ -11,6 +11,7 @@ bands in the lead. Within an order, only fingerprints with the same lead are com
 """
 
 from itertools import combinations, pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,24 @@ from storepulse.sources.scratch import materialize
 
 BITS = 64
 
+# Searching among this many fingerprints with one lead costs about as much as sorting and shuffling them.
+_BREAK_EVEN_PER_LEAD = 1024
+
+
+def cheapest_lead_bands(fingerprints: int, max_distance: int) -> int:
+    """The number of bands in the lead with which so many fingerprints are linked with the least work.
+
+    A longer lead takes more sort orders, but fewer fingerprints share it. With a fixed one, the work
+    would grow with the square of the corpus.
+    """
+
+    def work(lead_bands: int) -> float:
+        bands = max_distance + lead_bands
+        per_lead = fingerprints / 2 ** (BITS * lead_bands / bands)
+        return comb(bands, lead_bands) * (1 + per_lead / _BREAK_EVEN_PER_LEAD)
+
+    return min(range(1, BITS - max_distance + 1), key=work)
+
 
 def spanning_links(fingerprints: DataFrame, max_distance: int, lead_bands: int, block_size: int) -> DataFrame:
     """Edges ``(node, neighbour)`` that connect the distinct ``fingerprint`` values just as all close pairs would.

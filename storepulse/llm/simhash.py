@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.gray_join import BITS, spanning_links
+from storepulse.llm.gray_join import BITS, cheapest_lead_bands, spanning_links
 from storepulse.llm.texts import map_texts
 from storepulse.operators.components import connected_components
 from storepulse.operators.skew import HotKeys
@@ -32,21 +32,22 @@ class SimHashSettings:
     Attributes:
         shingle_words: words per shingle.
         max_distance: fingerprints that differ in this many bits or fewer are linked.
-        lead_bands: bands in the lead of each sort order. More of them mean more orders but shorter
-            searches, which pays from some billions of documents on. Results do not change.
+        lead_bands: bands in the lead of each sort order, or ``None`` for as many as suit the size of
+            the corpus. More of them mean more orders but shorter searches. Results do not change.
         block_size: fingerprints per block; a unit of work holds two blocks. Results do not change.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
-    lead_bands: int = 1
+    lead_bands: int | None = None
     block_size: int = 2**15
 
     def __post_init__(self) -> None:
-        if min(self.shingle_words, self.lead_bands, self.block_size) < 1:
+        least_bands = 1 if self.lead_bands is None else self.lead_bands
+        if min(self.shingle_words, least_bands, self.block_size) < 1:
             raise ValueError("shingle_words, lead_bands and block_size must be at least 1")
-        if not 0 <= self.max_distance <= BITS - self.lead_bands:
-            raise ValueError(f"max_distance must be from 0 to {BITS - self.lead_bands}")
+        if not 0 <= self.max_distance <= BITS - least_bands:
+            raise ValueError(f"max_distance must be from 0 to {BITS - least_bands}")
 
 
 def fingerprint(text: Column | str, shingle_words: int) -> Column:
@@ -127,7 +128,8 @@ def _with_leaders(docs: DataFrame, settings: SimHashSettings) -> DataFrame:
         docs.select("doc_id", fingerprint("text", settings.shingle_words).alias("fingerprint")), rows=F.count("*")
     )
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = spanning_links(distinct, settings.max_distance, settings.lead_bands, settings.block_size)
+    lead_bands = settings.lead_bands or cheapest_lead_bands(measured["rows"], settings.max_distance)
+    links = spanning_links(distinct, settings.max_distance, lead_bands, settings.block_size)
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"))
     own_claim = _seniority(F.col("first_id"))

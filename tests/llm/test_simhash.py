@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from storepulse.llm import queries, simhash
-from storepulse.llm.gray_join import spanning_links
+from storepulse.llm.gray_join import cheapest_lead_bands, spanning_links
 from storepulse.llm.gray_tree import Patterns, build_tree, search_tree
 from tests.llm.corpus import prose, stored_rows, with_clashing_columns
 from tests.support import frame, rows_of
@@ -51,13 +51,22 @@ def test_the_corpus_is_grouped_as_by_comparing_all_pairs(spark, corpus_dir):
     assert rows_of(queries.simhash_groups(spark, str(corpus_dir))) == expected
 
 
-@pytest.mark.parametrize(("distance", "lead_bands", "block_size"), [(3, 1, 2**15), (3, 1, 16), (4, 2, 64), (0, 1, 16)])
+@pytest.mark.parametrize(
+    ("distance", "lead_bands", "block_size"), [(3, 1, 2**15), (3, 1, 16), (3, 3, 64), (4, 2, 64), (0, 1, 16)]
+)
 def test_the_index_loses_no_link_however_it_is_laid_out(spark, distance, lead_bands, block_size):
     codes = {code: code for code in clustered_codes(400).tolist()}
     links = rows_of(spanning_links(frame(spark, "fingerprint bigint", zip(codes)), distance, lead_bands, block_size))
     assert groups_of(codes, links) == groups_of(codes, close_pairs(codes, distance))
 
 
+@pytest.mark.parametrize(("documents", "lead_bands"), [(0, 1), (10**7, 1), (10**9, 2), (10**11, 3), (10**12, 3)])
+def test_the_lead_grows_with_the_corpus_so_that_few_fingerprints_share_one(documents, lead_bands):
+    assert cheapest_lead_bands(documents, max_distance=3) == lead_bands
+    assert documents / 2 ** (64 * lead_bands // (3 + lead_bands)) < 1000
+    assert cheapest_lead_bands(documents, max_distance=0) == cheapest_lead_bands(documents, max_distance=63) == 1
+
+
 def test_the_tree_holds_each_bit_once_per_path_and_finds_exactly_the_close_codes():
     codes = clustered_codes(700)
     leaves = Patterns.of_codes(codes, np.zeros(len(codes), np.int64))
