@@ -6,20 +6,21 @@ radius must be close in at least one substring, so probing the tables retrieves
 Those rows are then ranked by their true inner products.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log2
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import concatenated_ranges, offsets_of
 from storepulse.llm.sampling import lowest_lots
-from storepulse.llm.vector_search import Grid, ShardSearch, Vectors, as_matrix, is_finite, search_grid
+from storepulse.llm.vector_search import Grid, ShardSearch, Vectors, as_matrix, best_rows, is_finite, search_grid
+from storepulse.operators.groups import top_rows
 
 _ROTATION_STEPS = 20
-_CALIBRATION_QUERIES = 256
-_LEAST_CALIBRATION_NEIGHBOURS = 4
 _SUBSTRING_BITS = range(8, 21)
 
 
@@ -29,19 +30,23 @@ class HashingSettings:
 
     Attributes:
         bits: the length of a code, a multiple of 64. Longer codes leave fewer rows to rerank.
-        recall: the radius is the smallest that holds this share of true neighbours in the sample.
-        sample_values: the bound on the vector components that the rotation and the radius are
-            fitted on. Every row is indexed and every query is answered.
+        recall, trial_queries: the radius is the smallest that holds this share of the true
+            neighbours, among all rows, of so many queries.
+        sample_values: the bound on the vector components that the rotation is fitted on. Every row
+            is indexed and every query is answered.
     """
 
     bits: int = 128
     recall: float = 0.97
+    trial_queries: int = 256
     sample_values: int = 2**20
     seed: int = 0
 
     def __post_init__(self) -> None:
         if self.bits < 64 or self.bits % 64 or not 0 < self.recall <= 1:
             raise ValueError("bits must be a positive multiple of 64, and recall above 0 and at most 1")
+        if self.trial_queries < 1:
+            raise ValueError("trial_queries must be at least 1")
 
 
 def nearest_neighbours(
@@ -67,16 +72,12 @@ def nearest_neighbours(
         table = lowest_lots(lots, vectors.count, size).toArrow().sort_by("lot")
         return table["vec_id"].to_numpy(), as_matrix(table["vector"], dimensions)
 
-    sample_ids, sample = sampled(index, max(2, settings.sample_values // dimensions))
-    probe_ids, probes = sampled(asking, _CALIBRATION_QUERIES)
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value)
+    _, sample = sampled(index, max(2, settings.sample_values // dimensions))
+    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     longest = index.frame.agg(F.sqrt(F.max(squared_length))).first()[0] or 1.0
     coder = BinaryCoder.fit(sample, longest, settings.bits, settings.seed)
-
-    # The k nearest of all rows are about as near as a proportionally smaller number in the sample.
+    radius = radius_for_recall(index, coder, *sampled(asking, settings.trial_queries), k, settings.recall)
     total = index.count
-    neighbours = max(_LEAST_CALIBRATION_NEIGHBOURS, ceil(k * len(sample) / max(total, 1)))
-    radius = _radius_for(coder, sample, probes, probe_ids[:, None] == sample_ids, neighbours, settings.recall)
 
     def index_shard(vectors: np.ndarray) -> ShardSearch:
         tables = MultiIndex(coder.row_codes(vectors))
@@ -172,25 +173,45 @@ class MultiIndex:
         return (codes @ self._place_values).astype(np.int64) + self._table_starts
 
 
+def radius_for_recall(
+    index: Vectors, coder: BinaryCoder, query_ids: np.ndarray, queries: np.ndarray, k: int, recall: float
+) -> int:
+    """The Hamming radius that holds the share ``recall`` of a few queries' true ``k`` nearest rows; 0 if none exist.
+
+    One scan finds those rows by brute force and shuffles no vector. They lie closer in a larger
+    table, so the radius, and with it the share of rows that a search visits, shrinks as it grows.
+    """
+    if not len(queries):
+        return 0
+    query_words = _packed(coder.query_codes(queries))[:, None]
+
+    def nearest_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch["vec_id"].to_numpy(), as_matrix(batch["vector"], queries.shape[1])
+            scores = queries @ vectors.T
+            best = np.array([best_rows(ids, of_query, k + 1) for of_query in scores])
+            differing = _packed(coder.row_codes(vectors))[best] ^ query_words
+            yield pa.record_batch(
+                {
+                    "query_id": query_ids.repeat(best.shape[1]),
+                    "vec_id": ids[best].ravel(),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                    "distance": np.bitwise_count(differing).sum(axis=2, dtype=np.int32).ravel(),
+                }
+            )
+
+    found = index.frame.mapInArrow(nearest_of_each, "query_id bigint, vec_id bigint, score double, distance int")
+    others = found.where(F.col("query_id") != F.col("vec_id"))
+    nearest = top_rows(others, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ceil(nearest.agg(F.percentile("distance", recall)).first()[0] or 0)
+
+
 def _as_floating_point(table: DataFrame) -> Column:
     """Single precision is kept until a task widens it, which halves what is stored and shuffled."""
     is_single = dict(table.dtypes)["embedding"] == "array<float>"
     return F.col("embedding").cast("array<float>" if is_single else "array<double>")
 
 
-def _radius_for(
-    coder: BinaryCoder, sample: np.ndarray, probes: np.ndarray, is_own: np.ndarray, neighbours: int, recall: float
-) -> int:
-    """The Hamming radius that holds the share ``recall`` of the probes' true nearest rows in the sample."""
-    if len(sample) <= neighbours or not len(probes):
-        return coder.rotation.shape[1]
-    words, distances = _packed(coder.row_codes(sample)), []
-    for probe, code, own in zip(probes, _packed(coder.query_codes(probes)), is_own, strict=True):
-        nearest = np.argpartition(np.where(own, -np.inf, sample @ probe), -neighbours)[-neighbours:]
-        distances.append(np.bitwise_count(words[nearest] ^ code).sum(axis=1))
-    return int(np.quantile(distances, recall, method="higher"))
-
-
 def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
     scaled = vectors / longest
     return np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled * scaled).sum(axis=1)))])

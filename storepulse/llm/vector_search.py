@@ -47,7 +47,7 @@ def is_finite(vector: str) -> Column:
     return F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < float("inf")))
 
 
-def as_matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
+def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows of 64-bit numbers, the shorter ones filled up with zeros."""
     values = pc.list_flatten(vectors).to_numpy()
     matrix = np.zeros((len(vectors), dimensions), np.int64 if values.dtype.kind == "i" else np.float64)
@@ -89,7 +89,7 @@ def search_grid(
             row_of = {vec_id: row for row, vec_id in enumerate(ids.tolist())}
             for query_id, query in zip(block["vec_id"].to_pylist(), asking, strict=True):
                 rows, scores = search(query, row_of.get(query_id, -1))
-                best = _best(ids[rows], scores, k)
+                best = best_rows(ids[rows], scores, k)
                 hits.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
         return pa.table([np.concatenate(column) for column in zip(*hits, strict=True)], ["query_id", "vec_id", "score"])
 
@@ -100,6 +100,7 @@ def search_grid(
     return ranked.select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+def best_rows(ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The places of the ``k`` highest scores, best first, ties to the smaller id."""
     contenders = np.flatnonzero(scores >= np.partition(scores, -k)[-k]) if len(scores) > k else np.arange(len(scores))
     return contenders[np.lexsort((ids[contenders], -scores[contenders]))[:k]]

@@ -5,8 +5,8 @@ import pytest
 
 from storepulse.llm import queries
 from storepulse.llm.impact_search import ImpactIndex, top_inner_products
-from storepulse.llm.multi_index import BinaryCoder, HashingSettings, MultiIndex, nearest_neighbours
-from storepulse.llm.vector_search import Grid
+from storepulse.llm.multi_index import BinaryCoder, HashingSettings, MultiIndex, nearest_neighbours, radius_for_recall
+from storepulse.llm.vector_search import Grid, Vectors
 from tests.llm.corpus import stored_rows
 from tests.support import assert_matches_sql, frame, rows_of
 
@@ -60,6 +60,30 @@ def test_the_learned_rotation_is_one_and_quantises_better_than_chance():
     assert np.abs(points @ coder.rotation).sum() > 1.1 * np.abs(points @ by_chance).sum()
 
 
+def test_the_radius_holds_the_true_neighbours_among_all_rows_and_shrinks_as_they_grow(spark):
+    vectors = np.random.default_rng(2).normal(size=(30_000, 8))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    coder, asking, radii = BinaryCoder.fit(vectors[:300], 1.0, 128, seed=0), vectors[:40], []
+    for rows in (vectors[:300], vectors):
+        index = Vectors(frame(spark, "vec_id bigint, vector array<double>", enumerate(rows.tolist())), *rows.shape)
+        radii.append(radius_for_recall(index, coder, np.arange(40), asking, k=10, recall=0.9))
+        beside_own = np.argsort(-asking @ rows.T)[:, 1:11]
+        distances = (coder.row_codes(rows)[beside_own] != coder.query_codes(asking)[:, None]).sum(axis=2)
+        assert np.mean(distances < radii[-1]) <= 0.9 <= np.mean(distances <= radii[-1])
+    assert radii[1] < 0.7 * radii[0]
+
+
+@pytest.mark.parametrize("scale", [2.0**-100, 2.0**100], ids=["tiny", "huge"])
+def test_vectors_whose_squares_leave_single_precision_find_the_same_neighbours(spark, scale):
+    def neighbours(vectors):
+        rows = frame(spark, "vec_id bigint, embedding array<float>", enumerate(vectors.tolist()))
+        found = nearest_neighbours(rows, rows.where("vec_id < 20"), 5, HashingSettings(recall=0.5))
+        return rows_of(found, "query_id", "rank", "vec_id")
+
+    vectors = np.random.default_rng(3).normal(size=(300, 8))
+    assert neighbours(vectors * scale) == neighbours(vectors)
+
+
 @pytest.mark.parametrize("largest", [1, 100, 10**8])
 def test_the_proof_never_rules_out_a_true_member(largest):
     vectors = np.random.default_rng(largest).integers(-largest, largest + 1, (2000, 24))
