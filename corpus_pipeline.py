@@ -5,6 +5,8 @@ given, whatever their names, and every stage turns an empty table into an empty
 lower two batch sizes in the session, unless those have been set; no result depends on them.
 """
 
+import posixpath
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm import cli, mixing, queries, simhash
 from storepulse.llm.pii import PiiTagger
+from storepulse.sources.files import folder_bytes, matching_paths, touch
 from storepulse.sources.scratch import intermediate_path, releasing_intermediates
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -77,30 +80,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, *, keep_stages: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and leave the session's settings as they were.
 
     Each result is written as Parquet and read again. It is deleted once the next one is written, so
     the shared folder never holds more than two copies of the corpus.
+
+    If ``keep_stages`` names a folder, the results stay there instead, and a later run goes on from
+    the last one that was finished. Documents at another path or of another size start afresh. Other
+    changes, such as new labels or settings, go unnoticed and need a new folder.
     """
+    kept_in = keep_stages and f"{keep_stages}/{_corpus_key(spark, sf_dir)}"
     unset = [key for key in _SMALL_BATCHES if spark.conf.get(key, None) is None]
     try:
-        return _result_of(STAGES, spark, sf_dir)
+        return _result_of(STAGES, spark, sf_dir, kept_in)
     finally:
         for key in unset:
             spark.conf.unset(key)
 
 
-def _result_of(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
+def _corpus_key(spark: SparkSession, sf_dir: str) -> str:
+    documents = posixpath.join(sf_dir, "documents.parquet")
+    return uuid.uuid5(uuid.NAMESPACE_URL, f"{documents}#{folder_bytes(spark, documents)}").hex
+
+
+def _result_of(stages: Sequence[tuple[str, Stage]], spark: SparkSession, sf_dir: str, kept_in: str | None) -> DataFrame:
     if not stages:
         return queries.read_table(spark, sf_dir, "documents")
     *earlier, (name, stage) = stages
+    if kept_in and (finished := matching_paths(spark, f"{kept_in}/{name}/*/_SUCCESS")):
+        return spark.read.parquet(posixpath.dirname(finished[0]))
     # Named outside the block, this result outlives it; the one before is named inside and does not.
-    path = intermediate_path(spark, name)
+    path = f"{kept_in}/{name}/{uuid.uuid4().hex}" if kept_in else intermediate_path(spark, name)
     with releasing_intermediates(spark):
-        stage(spark, _result_of(earlier, spark, sf_dir), sf_dir).write.parquet(path)
+        stage(spark, _result_of(earlier, spark, sf_dir, kept_in), sf_dir).write.parquet(path)
+    # Some clusters turn Spark's own marker off.
+    touch(spark, f"{path}/_SUCCESS")
     return spark.read.parquet(path)
 
 
 if __name__ == "__main__":
-    raise SystemExit(cli.run_one(run))
+    raise SystemExit(cli.run_one(run, keep_stages="folder in which to keep each stage's result, and to resume from"))

@@ -41,10 +41,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return _run(parser, argv)
 
 
-def run_one(job: TableJob, argv: Sequence[str] | None = None) -> int:
-    """The command line of a script that holds a single job."""
+def run_one(job: TableJob, argv: Sequence[str] | None = None, **options: str) -> int:
+    """The command line of a script that holds a single job. ``options`` are its keywords and their help texts."""
     parser = argparse.ArgumentParser(description=_summary(job))
-    _describe_table_job(parser, job)
+    _describe_table_job(parser, job, **options)
     return _run(parser, argv)
 
 
@@ -52,10 +52,12 @@ def _summary(job: TableJob) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def _describe_table_job(parser: argparse.ArgumentParser, job: TableJob) -> None:
+def _describe_table_job(parser: argparse.ArgumentParser, job: TableJob, **options: str) -> None:
     parser.add_argument("--tables", required=True, help="folder with the input tables, each as <name>.parquet")
     _describe_output(parser)
-    parser.set_defaults(action=_write_table, job=job)
+    for name, help_text in options.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", help=help_text)
+    parser.set_defaults(action=_write_table, job=job, options=list(options))
 
 
 def _describe_output(parser: argparse.ArgumentParser) -> None:
@@ -73,7 +75,8 @@ def _run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
 
 
 def _write_table(spark: SparkSession, given: argparse.Namespace) -> int:
-    given.job(spark, given.tables).write.parquet(given.out)
+    options = {name: getattr(given, name) for name in given.options}
+    given.job(spark, given.tables, **options).write.parquet(given.out)
     return 0
 
 

@@ -11,7 +11,7 @@ from storepulse.llm import pieces, queries
 from storepulse.llm.pii_patterns import pattern_spans
 from storepulse.sources.files import matching_paths
 from storepulse.sources.scratch import materialize, scratch_path
-from tests.support import rows_of
+from tests.support import Stopped, rows_of
 
 
 def test_the_stages_in_turn_on_odd_rows(spark, odd_corpus_dir):
@@ -61,6 +61,34 @@ def test_a_run_keeps_only_the_latest_result_and_leaves_the_settings_alone(spark,
     assert session.conf.getAll == settings
 
 
+def test_a_stopped_run_goes_on_from_its_last_finished_stage(
+    spark, odd_corpus_dir, empty_corpus_dir, tmp_path, monkeypatch
+):
+    def below(limit):
+        def stage(_session, docs, _folder):
+            started.append(limit)
+            if started == [9, 6, 3]:
+                raise Stopped
+            return docs.where(F.col("doc_id") < limit)
+
+        return f"below_{limit}", stage
+
+    def ids_from(folder):
+        return rows_of(corpus_pipeline.run(spark, str(folder), keep_stages=str(tmp_path)), "doc_id")
+
+    started = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [below(9), below(6), below(3)])
+    with pytest.raises(Stopped):
+        ids_from(odd_corpus_dir)
+    (kept,) = tmp_path.iterdir()
+    (kept / "below_3" / "0").mkdir(parents=True)
+    (kept / "below_3" / "0" / "part-0.parquet").write_text("made-up remains of an unfinished write")
+
+    assert ids_from(odd_corpus_dir) == ids_from(odd_corpus_dir) == [(-5,), (0,), (1,), (2,)]
+    assert started == [9, 6, 3, 3]
+    assert ids_from(empty_corpus_dir) == [] and started[4:] == [9, 6, 3]
+
+
 @pytest.mark.parametrize(
     "query",
     [
