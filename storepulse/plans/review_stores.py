@@ -11,6 +11,7 @@ from storepulse.functions.times import month_text, parse_time
 from storepulse.operators.groups import latest_rows
 from storepulse.operators.pages import page_entries
 from storepulse.sources.files import matching_paths, replacing
+from storepulse.sources.scratch import materialize, releasing_intermediates
 from storepulse.sources.stored_table import StoredTable
 from storepulse.sources.tables import APP_REVIEWS
 
@@ -93,11 +94,17 @@ class MonthlyReviews:
         replacing(by_month, self.path, partition_by="review_month").parquet(self.path)
 
     def replace_month(self, reviews: DataFrame, month: str) -> None:
-        """Replace one month with its rows among ``reviews``; none leave it empty. No other month is touched."""
+        """Replace one month with its rows among ``reviews``; none leave it empty. No other month is touched.
+
+        The new rows are stored before the old ones go. So they may come from this store, and if
+        computing them fails, the month stays as it was.
+        """
         if not re.fullmatch(rf"[0-9]{{4}}-[0-9]{{2}}|{UNDATED}", month):
             raise ValueError(f"a month is yyyy-MM or {UNDATED!r}, got {month!r}")
         path = f"{self.path}/review_month={month}"
-        replacing(reviews.where(review_month() == month).drop("review_month").hint("rebalance"), path).parquet(path)
+        with releasing_intermediates(self.spark):
+            rows = materialize(reviews.where(review_month() == month).drop("review_month"))
+            replacing(rows.hint("rebalance"), path).parquet(path)
 
     def months(self) -> list[str]:
         """The calendar months in the store, oldest first."""

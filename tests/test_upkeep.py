@@ -7,7 +7,15 @@ from storepulse.plans.incremental_kpis import IncrementalAppKpis, IncrementalDai
 from storepulse.plans.review_stores import CurrentReviews, MonthlyReviews
 from storepulse.queries import sql_statement
 from storepulse.sources.tables import APP_REVIEWS, REVIEW_PAGES
-from tests.support import Stopped, assert_matches_sql, frame, rows_of, stop_after_write, stored_reviews
+from tests.support import (
+    Stopped,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    session_settings,
+    stop_after_write,
+    stored_reviews,
+)
 
 
 @pytest.fixture
@@ -70,3 +78,14 @@ def test_a_review_that_moves_to_another_month_is_stored_once(spark, tmp_path):
     assert rows_of(store.read(), "review_month") == [("2024-04",)]
     with pytest.raises(ValueError, match="yyyy-MM"):
         store.replace_month(store.read(), "2024-04/../..")
+
+
+def test_a_month_can_be_corrected_from_its_own_rows_and_outlives_a_failing_correction(spark, tmp_path):
+    store = MonthlyReviews(spark, str(tmp_path))
+    store.write(stored_reviews(spark, [{"at_text": "2024-03-31 12:00:00", "score": score} for score in (1, 9)]))
+    # Without adaptive execution the input is read after the old files are gone, as it is when an executor is lost.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        store.replace_month(store.read().where("score <= 5"), "2024-03")
+        with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+            store.replace_month(store.read().withColumn("score", F.expr("score div 0")), "2024-03")
+    assert rows_of(store.read(), "score") == [(1,)]
