@@ -8,9 +8,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _HIDDEN = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)"
-_STYLE_TAG = r"(?i)</?(?:a|b|i|u|em|strong|font|span)(?:\s[^<>]*)?>"
-_OTHER_TAG = r"<[/!]?[A-Za-z][^<>]*>"
-_LIST_ITEM = r"(?is)<li(?:\s[^<>]*)?>(.*?)(?=</?(?:li|ul|ol)[\s>]|\z)"
+# The elements that style text without breaking it.
+_INLINE = "a|abbr|b|big|code|del|em|font|i|ins|mark|s|small|span|strike|strong|sub|sup|u|wbr"
+# A quoted value may hold the sign that otherwise ends a tag.
+_ATTRIBUTES = r"""(?:[^<>=]++|=\s*+"[^"<]*+"|=\s*+'[^'<]*+'|=)*+"""
+_STYLE_TAG = rf"(?i)</?(?:{_INLINE})(?:[\s/]{_ATTRIBUTES})?>"
+_OTHER_TAG = rf"<[/!]?[A-Za-z]{_ATTRIBUTES}>"
+_LIST_ITEM = rf"(?is)<li(?:\s{_ATTRIBUTES})?>(.*?)(?=</?(?:li|ul|ol)[\s>]|\z)"
 
 _NAMED_ENTITY = r"\A&([A-Za-z][A-Za-z0-9]*;)"
 _DECIMAL_ENTITY = r"\A&#0*([0-9]{1,9});"

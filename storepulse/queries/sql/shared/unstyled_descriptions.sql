@@ -2,5 +2,6 @@
 SELECT app_id,
        coalesce(description_html, '')
            .regexp_replace('<!--.*?(-->|$)|<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)', '', 'gis')
-           .regexp_replace('</?(a|b|i|u|em|strong|font|span)(\s[^<>]*)?>', '', 'gi') AS html
+           .regexp_replace('</?(a|abbr|b|big|code|del|em|font|i|ins|mark|s|small|span|strike|strong|sub|sup|u|wbr)'
+                           || '([\s/][^<>]*)?>', '', 'gi') AS html
 FROM {{shared/last_listings}}

@@ -125,6 +125,9 @@ def test_advertised_features_are_matched_as_whole_words(spark):
         ("&amp;lt; &#x1F44D;&#146;&#0;&#xD800; AT&T; &no; &", ("&lt; \U0001f44d’\ufffd\ufffd AT&T; &no; &", 4, 0)),
         ("<li><p>Dark</p>theme</li> or <li>Sync<ul><li>fast</ul></li><li> </li>", ("Dark theme or Sync fast", 5, 3)),
         ("a<!-- <li>hidden -->b <STYLE>li {}</style><script>if (a<b) c</script>c<!-- open", ("ab c", 2, 0)),
+        ("1<sup>st</sup> note<wbr/>book <MARK>hi</MARK>gh<section>end</section>", ("1st notebook high end", 4, 0)),
+        ("<li title='a > b'><a href=\"?x=>y\" b=c>Sync</a><img alt = \"->\"><p id=\"open>now</li>", ("Sync now", 2, 1)),
+        pytest.param("<p" + ' a="b"' * 20_000 + ">text", ("text", 1, 0), id="many attributes"),
     ],
 )
 def test_a_description_reads_as_a_browser_shows_it(spark, markup, expected):
