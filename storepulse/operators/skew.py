@@ -42,17 +42,26 @@ class HotKeys:
     parts: int = 0
 
     @classmethod
-    def of(cls, frame: DataFrame, *keys: str, at_most: int | None = None) -> "HotKeys":
+    def of(
+        cls,
+        frame: DataFrame,
+        *keys: str,
+        at_most: int | None = None,
+        expand: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> "HotKeys":
         """Find the hot keys in one pass over the key columns.
 
         ``at_most`` is a known bound on any key's rows, such as the row count. A low one saves the pass.
+        With ``expand``, which turns each row into many, the keys are those of ``expand(frame)``. Only
+        the rows picked for the estimate are expanded.
         """
         limit = max_group_rows(frame.sparkSession)
         if at_most is not None and at_most <= limit:
             return cls(keys)
         # Sizes only choose a key's route and never a result, so an estimate will do. It spares a full shuffle.
         counted_per_part = min(limit, _COUNTED_ROWS_PER_PART)
-        counted = frame.select(*keys).sample(counted_per_part / limit, seed=0)
+        share = counted_per_part / limit
+        counted = expand(frame.sample(share, seed=0)) if expand else frame.select(*keys).sample(share, seed=0)
         sizes = counted.groupBy(*keys).agg(F.ceil(F.count("*") / counted_per_part).alias("_parts"))
         oversized = sizes.where(F.col("_parts") > 1).select(F.struct(*keys).alias("_hot_key"), "_parts")
         few = oversized.limit(_FEW_HOT_KEYS + 1).toArrow()

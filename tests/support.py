@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
@@ -123,6 +124,12 @@ def physical_plan(result: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(result: DataFrame) -> float:
+    """Compute a result and add up the rows of its shuffles, each to three digits."""
+    result.collect()
+    return sum(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", physical_plan(result))))
+
+
 def _sort_key(row: tuple) -> list:
     def place(value: object) -> tuple:
         if isinstance(value, float):

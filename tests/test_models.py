@@ -4,6 +4,7 @@ import json
 import random
 import re
 from datetime import datetime, timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
@@ -16,7 +17,8 @@ from storepulse.models.segments import FEATURES, app_segments
 from storepulse.models.topics import review_topics
 from storepulse.plans.training import train
 from storepulse.queries import learning
-from tests.support import START, file_text, rows_of, stored_reviews
+from storepulse.sources import scratch
+from tests.support import START, file_text, rows_of, session_settings, shuffled_rows, stored_reviews
 
 
 @pytest.fixture(scope="module")
@@ -183,3 +185,27 @@ def test_a_small_app_keeps_its_features_and_theme_beside_a_large_one(spark, unre
     assert rated == [("eraser", 20, 0), ("stylus", 20, 0)]
     themes = rows_of(review_topics(reviews), "app_id", "theme", "reviews_count")
     assert themes == [("large", "backup, sync", unrelated), ("small", "eraser, stylus", 20)]
+
+
+def wordy_reviews(spark):
+    """200 reviews of over 200 words, each with two mentions."""
+    chatter = "well " * 200
+    texts = {5: f"The sync is superb. The ink picker is superb. {chatter}"}
+    texts[1] = f"The sync is broken. {chatter} the ink picker is broken"
+    return stored_reviews(spark, [{"app_id": "a", "score": n, "content_text": texts[n]} for n in texts] * 100)
+
+
+def with_largest_step(operator, reviews):
+    """An operator's result if no table is small enough to broadcast, and the most rows that a step of it shuffles."""
+    with session_settings(reviews.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with patch.object(scratch, "materialize", wraps=scratch.materialize) as stored:
+            result = operator(reviews)
+        return result, max(map(shuffled_rows, [result, *(call.args[0] for call in stored.call_args_list)]))
+
+
+def test_sentiment_shuffles_the_mentions_and_not_the_other_words(spark):
+    result, shuffled = with_largest_step(feature_sentiment, wordy_reviews(spark))
+    assert rows_of(result) == [("a", feature, 200, 100, 100, 0.0, 3.0) for feature in ("ink picker", "sync")]
+    assert 0 < shuffled < 1_000
+    # Of the 400 mentions, only the 100 in a long sentence travel to meet their wording's stars.
+    assert 100 <= shuffled_rows(result) < 400

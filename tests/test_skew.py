@@ -32,6 +32,19 @@ def test_a_hot_key_is_found_among_many_small_ones_at_the_default_limit(spark):
     assert hot_keys.parts in (5, 6)
 
 
+def test_hot_keys_of_expanded_rows_are_found_by_expanding_only_a_few(spark):
+    expanded = []
+
+    def expand(rows):
+        expanded.append(rows.count())
+        return rows.select(F.explode(F.array(F.lit(-1), F.lit(-1), "id")).alias("key"))
+
+    hot_keys = HotKeys.of(spark.range(500_000), "key", expand=expand)
+    assert rows_of(hot_keys.table, "_hot_key.key") == [(-1,)]
+    assert hot_keys.parts in (5, 6)
+    assert sum(expanded) < 1_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, crowded, how):
     rows = frame(spark, SCHEMA, skewed_rows(10))
