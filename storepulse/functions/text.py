@@ -76,19 +76,6 @@ def word_pairs(word_list: Column) -> Column:
     )
 
 
-def phrases_up_to(word_list: Column, most_words: int) -> Column:
-    """Every run of one to ``most_words`` words, as its ``start``, its exclusive ``end`` and the ``phrase``."""
-
-    def of_length(length: int) -> Column:
-        def run(_: Column, start: Column) -> Column:
-            phrase = F.array_join(F.slice(word_list, start + 1, length), " ")
-            return F.struct(start.alias("start"), (start + length).alias("end"), phrase.alias("phrase"))
-
-        return F.transform(F.slice(word_list, length, F.size(word_list)), run)
-
-    return F.concat(*map(of_length, range(1, most_words + 1)))
-
-
 def fingerprint(text: Column) -> Column:
     """A 32-byte stand-in for a whole text, to compare texts without shuffling or storing them."""
     return F.unhex(F.sha2(text, 256))

@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.markup import list_items, plain_text
 from storepulse.functions.numbers import percent
-from storepulse.functions.text import phrases_up_to, words
+from storepulse.functions.text import words
 from storepulse.operators.listings import last_listings
+from storepulse.operators.phrases import phrases_up_to, sifted
 from storepulse.operators.reviews import rated_reviews, review_totals
 from storepulse.operators.skew import HotKeys
 from storepulse.sources.files import across_cores
-from storepulse.sources.scratch import materialize
+from storepulse.sources.scratch import materialize, materialize_measured
 
+# Up to this many bullets, searching a review for each costs less than looking up its phrases.
+_FEW_BULLETS = 32
 _OPENING_WORDS = 2
 
 
@@ -36,7 +39,8 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
     ``score_gap`` is their mean score less that of all the app's reviews: below 0, the feature
     disappoints. A bullet that nobody mentions has a row with no mentions.
 
-    A review meets only those bullets of its app whose opening words it contains.
+    A review is searched for all bullets of its app if they are few. Of a long list, it meets only
+    those whose opening words it contains.
     """
 
     def wording(text: Column) -> Column:
@@ -46,33 +50,27 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
         return F.concat(F.lit(" "), text, F.lit(" "))
 
     bullets = F.array_remove(F.array_distinct(F.transform(list_items(F.col("description_html")), wording)), "")
-    advertised = materialize(
-        last_listings(listings, "description_html").select("app_id", F.explode(bullets).alias("feature"))
-    )
-    rated = rated_reviews(reviews)
-    openings = (
-        across_cores(rated)
-        .select("seq", "app_id", words(F.col("content_text")).alias("words"))
-        .withColumn("phrase", F.explode(F.array_distinct(phrases_up_to(F.col("words"), _OPENING_WORDS)["phrase"])))
-        .select("seq", F.xxhash64("app_id", "phrase").alias("opening"))
-    )
-    opening = F.xxhash64("app_id", F.substring_index("feature", " ", _OPENING_WORDS))
-    candidates = (
-        HotKeys.of(openings, "opening")
-        .join(openings, advertised.withColumn("opening", opening), spread_by="seq")
-        .groupBy("seq", "app_id")
-        .agg(F.collect_set("feature").alias("features"))
+    lists, measured = materialize_measured(
+        last_listings(listings, "description_html").select("app_id", bullets.alias("features")),
+        longest=F.max(F.size("features")),
     )
+    rated = rated_reviews(reviews).select("seq", "app_id", "score", "thumbs_up_count", "content_text")
+    texts, hot_apps = across_cores(rated), HotKeys.of(rated, "app_id")
+    candidates = hot_apps.join(texts, lists.where(F.size("features").between(1, _FEW_BULLETS)), spread_by="seq")
+    if (measured["longest"] or 0) > _FEW_BULLETS:
+        long_lists = lists.where(F.size("features") > _FEW_BULLETS)
+        others = materialize(hot_apps.join(texts, long_lists.select("app_id"), spread_by="seq", how="left_semi"))
+        candidates = candidates.unionByName(_with_opened_features(others, _each_feature(long_lists)))
     mentions = (
-        rated.join(candidates, ["seq", "app_id"])
-        .withColumn("wording", padded(wording(F.col("content_text"))))
+        candidates.withColumn("wording", padded(wording(F.col("content_text"))))
         .withColumn("feature", F.explode("features"))
         .where(F.contains("wording", padded("feature")))
     )
     mean_score = F.col("score_sum") / F.col("reviews_count")
     apps = review_totals(rated, "app_id").select("app_id", mean_score.alias("app_mean"))
     return (
-        advertised.join(apps, "app_id", "left")
+        _each_feature(lists)
+        .join(apps, "app_id", "left")
         .join(review_totals(mentions, "app_id", "feature"), ["app_id", "feature"], "left")
         .select(
             "app_id",
@@ -83,3 +81,27 @@ def advertised_feature_ratings(reviews: DataFrame, listings: DataFrame) -> DataF
             (mean_score - F.col("app_mean")).alias("score_gap"),
         )
     )
+
+
+def _each_feature(lists: DataFrame) -> DataFrame:
+    return lists.select("app_id", F.explode("features").alias("feature"))
+
+
+def _with_opened_features(reviews: DataFrame, advertised: DataFrame) -> DataFrame:
+    """The reviews that contain the opening words of any of their app's features, with those ``features``."""
+    opening = F.xxhash64("app_id", F.substring_index("feature", " ", _OPENING_WORDS))
+    by_opening = advertised.withColumn("opening", opening)
+
+    def likely_openings(texts: DataFrame) -> DataFrame:
+        worded = texts.select("seq", "app_id", words(F.col("content_text")).alias("words"))
+        openings = phrases_up_to(worded, _OPENING_WORDS).select("seq", F.xxhash64("app_id", "phrase").alias("opening"))
+        return sifted(openings, by_opening, "opening")
+
+    # Many features can open alike, so a phrase that a review repeats must meet them only once.
+    opened = (
+        HotKeys.of(reviews, "opening", expand=likely_openings)
+        .join(likely_openings(reviews).distinct(), by_opening, spread_by="seq")
+        .groupBy("seq", "app_id")
+        .agg(F.collect_set("feature").alias("features"))
+    )
+    return reviews.join(opened, ["seq", "app_id"])

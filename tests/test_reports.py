@@ -8,7 +8,7 @@ from storepulse.operators import descriptions, listings, market, quality, rankin
 from storepulse.operators.change_points import rating_change_points
 from storepulse.operators.raw_lines import records
 from storepulse.sources.tables import APP_LISTINGS
-from tests.support import frame, raw_lines, rows_of, stored_reviews
+from tests.support import frame, raw_lines, rows_of, session_settings, shuffled_rows, stored_reviews
 
 
 def on_day(day, *scores, app_id="a"):
@@ -141,3 +141,23 @@ def test_a_bullet_is_rated_only_where_all_its_words_follow_each_other(spark):
     rows = [{"app_id": app, "content_text": text, "score": texts[text]} for text in texts for app in "ab"]
     rated = descriptions.advertised_feature_ratings(stored_reviews(spark, rows), listed)
     assert rows_of(rated, "feature", "mentions") == [("dark theme editor", 0), ("dark theme for maps", 1)]
+
+
+@pytest.mark.parametrize("unmentioned", [0, 30, 31])
+def test_bullets_are_rated_without_shuffling_the_words_of_reviews(spark, unmentioned):
+    others = ["dark theme " + "x" * length for length in range(1, unmentioned + 1)]
+    markup = "".join(f"<li>{bullet}" for bullet in ["dark theme", *others, "sync"])
+    listed = fetches(spark, {"description_html": markup}, {"app_id": "b", "description_html": "<li>Sync"})
+    # These review texts are made up for the test.
+    chatter = " ".join(first + second for first in "abcdefghijklmno" for second in "abcdefghijklmno")
+    texts = {f"Sync, dark theme and sync {chatter}": 1, f"{chatter} dark themes sync": 5}
+    rows = [{"app_id": app, "content_text": text, "score": texts[text]} for text in texts for app in "ab"] * 50
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rated = descriptions.advertised_feature_ratings(stored_reviews(spark, rows), listed)
+        assert 0 < shuffled_rows(rated) < 2_000
+    assert rows_of(rated) == [
+        ("a", "dark theme", 50, 1.0, 100.0, -2.0),
+        *(("a", bullet, 0, None, None, None) for bullet in others),
+        ("a", "sync", 100, 3.0, 50.0, 0.0),
+        ("b", "sync", 100, 3.0, 50.0, 0.0),
+    ]
