@@ -14,9 +14,10 @@ from storepulse.models.product_features import find_features, find_mentions
 from storepulse.operators.communities import communities
 from storepulse.operators.groups import top_rows
 from storepulse.operators.skew import HotKeys
-from storepulse.sources.scratch import materialize, materialize_measured
+from storepulse.sources.scratch import materialize_measured
 
 _LABEL_FEATURES = 5
+_BROADCAST_THEME_BYTES = 8 * 2**20
 
 
 def review_topics(reviews: DataFrame) -> DataFrame:
@@ -33,8 +34,7 @@ def review_topics(reviews: DataFrame) -> DataFrame:
     )
     each = mentions.select("seq", F.posexplode("features").alias("place", "feature"))
     chosen = (
-        HotKeys.of(each, "feature", at_most=measured["count"] or 0)
-        .join(each, _themes(features, mentions), spread_by="seq")
+        _with_themes(each, _themes(features, mentions), measured["count"] or 0)
         .groupBy("seq", "theme")
         .agg(F.struct(-F.count("*"), F.min("place")).alias("claim"))
         .groupBy("seq")
@@ -58,6 +58,15 @@ def review_topics(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _with_themes(mentions: DataFrame, themes: DataFrame, mentions_count: int) -> DataFrame:
+    """Each mention with the ``theme`` of its ``feature``."""
+    themes, measured = materialize_measured(themes, size=F.sum(F.octet_length(F.concat("feature", "theme"))))
+    # Spark may learn that a salted table is small only after it has begun to shuffle the mentions.
+    if (measured["size"] or 0) <= _BROADCAST_THEME_BYTES:
+        return mentions.join(F.broadcast(themes), "feature")
+    return HotKeys.of(mentions, "feature", at_most=mentions_count).join(mentions, themes, spread_by="seq")
+
+
 def _themes(features: DataFrame, mentions: DataFrame) -> DataFrame:
     """The ``theme`` of each ``feature``, from how often two features are mentioned one after the other."""
     neighbours = F.arrays_zip("features", F.slice("features", 2, F.size("features")))
@@ -73,4 +82,4 @@ def _themes(features: DataFrame, mentions: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order, ", ").alias("theme"))
     )
     labelled = HotKeys.of(members, "community", at_most=measured["rows"]).join(members, labels, spread_by="node")
-    return materialize(labelled.select(F.col("node").alias("feature"), "theme"))
+    return labelled.select(F.col("node").alias("feature"), "theme")

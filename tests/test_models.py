@@ -209,3 +209,15 @@ def test_sentiment_shuffles_the_mentions_and_not_the_other_words(spark):
     assert 0 < shuffled < 1_000
     # Of the 400 mentions, only the 100 in a long sentence travel to meet their wording's stars.
     assert 100 <= shuffled_rows(result) < 400
+
+
+def test_topics_shuffle_the_mentions_and_not_the_other_words(spark):
+    result, shuffled = with_largest_step(review_topics, wordy_reviews(spark))
+    assert rows_of(result) == [("a", "ink picker", "ink picker, sync", 200, 100.0, 3.0)]
+    assert 0 < shuffled < 1_000
+
+
+def test_themes_too_large_to_broadcast_reach_their_reviews_too(spark):
+    with patch("storepulse.models.topics._BROADCAST_THEME_BYTES", 0):
+        result = review_topics(wordy_reviews(spark))
+    assert rows_of(result) == [("a", "ink picker", "ink picker, sync", 200, 100.0, 3.0)]
