app_search_rivals: shuffle each search's list, not its pairs

Symptom: Ranking the rivals in 1.5 MB of search hits shuffled 70 MB.
Evidence: An app's searches lay in different tasks, so 1,986,121 partial pair counts (41 MB) were shuffled to be added up, and 844,472 rows (20 MB) again to be ranked.
Fix: A search's list of apps goes once to the first search of each of those apps, where one task counts and ranks their rivals. The number of tasks follows the number of hits. Apps found too often for one task keep the shuffle by pair.
Effect: at 1 GB of input CPU 293 -> 314 s, shuffle 1.25 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 403 -> 107 MB; at 6 GB of input CPU 1299 -> 796 s, shuffle 8.20 -> 1.62 GB, spill 3.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 41 -> 7 s, peak JVM execution memory of a task 1107 -> 306 MB; with hot keys, at 1 GB of input CPU 278 -> 319 s, shuffle 1.03 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 369 -> 107 MB.

@@ -66,13 +66,13 @@ def upper_median(histogram: DataFrame, key: str, value: str, count: str) -> Data
     return holding_median(bucketed.join(median_buckets, [key, "_bucket"]), [key, "_bucket"], value).select(key, value)
 
 
-def pairs_in_short_lists(lists: DataFrame, members: str) -> DataFrame:
-    """The unordered pairs ``(first, second)`` of each sorted array in ``members``.
+def pairs_in_short_lists(lists: DataFrame, members: str, *also: str) -> DataFrame:
+    """The unordered pairs ``(first, second)`` of each sorted array in ``members``, plus the columns ``also``.
 
     Only for arrays with a fixed small bound on their length, such as the top hits of one search.
     The output then grows in step with the input.
     """
     member_list = F.col(members)
-    firsts = lists.select(member_list, F.posexplode(member_list).alias("_place", "first"))
+    firsts = lists.select(*also, member_list, F.posexplode(member_list).alias("_place", "first"))
     later_members = F.slice(member_list, F.col("_place") + 2, F.size(member_list))
-    return firsts.select("first", F.explode(later_members).alias("second"))
+    return firsts.select(*also, "first", F.explode(later_members).alias("second"))

@@ -11,24 +11,57 @@ from storepulse.functions.ratings import is_named
 from storepulse.operators.groups import pairs_in_short_lists, top_rows
 from storepulse.operators.reviews import rated_reviews
 from storepulse.operators.searches import search_members
-from storepulse.operators.skew import HotKeys
+from storepulse.operators.skew import HotKeys, max_group_rows
 from storepulse.settings import MAX_HITS
 
 
 def search_rivals(hits: DataFrame, per_app: int = 5, max_hits: int = MAX_HITS) -> DataFrame:
-    """Each app's closest rivals by ``overlap``: the searches that found both over those that found either."""
+    """Each app's closest rivals by ``overlap``: the searches that found both over those that found either.
+
+    A search's list of apps is far smaller than its pairs, so it is the list that is shuffled. An
+    app's ``home`` is the first search that found it, and a list goes once to each home of its apps.
+    All searches of an app then lie in one task, which counts and ranks its rivals. An app that is
+    found too often for that has no home: its pairs are counted where the lists lie, and shuffled.
+    """
     members, member_count = search_members(hits, max_hits)
+    # A member is paired with up to max_hits others, and up to max_hits apps share a home.
+    members_per_task = max(1, max_group_rows(hits.sparkSession) // max(1, max_hits))
+    fits_a_task = F.col("searches") * max_hits <= members_per_task
     # Every member carries its search count into the list, so the far larger pair table needs no join.
     results = (
         HotKeys.of(members, "app_id", at_most=member_count)
-        .with_totals(members, spread_by="search_id", searches=F.count("*"))
+        .with_totals(members, spread_by="search_id", searches=F.count("*"), first_search=F.min("search_id"))
+        .withColumn("home", F.when(fits_a_task, F.col("first_search")))
         .groupBy("search_id")
-        .agg(F.sort_array(F.collect_list(F.struct("app_id", "searches"))).alias("apps"))
+        .agg(F.collect_list(F.struct("app_id", "searches", "home")).alias("apps"))
     )
+
+    def marked(app: Column) -> Column:
+        is_guest = ~app["home"].eqNullSafe(F.col("home"))
+        return F.struct(is_guest.alias("is_guest"), app["app_id"].alias("app_id"), app["searches"].alias("searches"))
+
+    copies = results.withColumn("home", F.explode(F.array_distinct("apps.home")))
+    copies = copies.withColumn("apps", F.sort_array(F.transform("apps", marked)))
+    gathered = copies.where(F.isnotnull("home")).repartition(member_count // members_per_task + 1, "home")
+    scattered = copies.where(F.isnull("home"))
+    return _closest_rivals(gathered, per_app, "home").union(_closest_rivals(scattered, per_app))
+
+
+def _closest_rivals(results: DataFrame, per_app: int, *within: str) -> DataFrame:
+    """The ranked rivals of the ``apps`` that are not guests. Each list is sorted with its guests last.
+
+    If ``results`` is partitioned by the columns ``within``, no pair leaves its task.
+    """
     shared = F.count("*")
     pairs = (
-        pairs_in_short_lists(results, "apps")
-        .groupBy(F.col("first.app_id").alias("app_a"), F.col("second.app_id").alias("app_b"))
+        pairs_in_short_lists(results, "apps", *within)
+        .where(~F.col("first.is_guest"))
+        .groupBy(
+            *within,
+            F.col("first.app_id").alias("app_a"),
+            F.col("second.app_id").alias("app_b"),
+            F.col("second.is_guest").alias("b_is_guest"),
+        )
         .agg(
             shared.alias("shared_searches"),
             (shared / (F.max(F.col("first.searches") + F.col("second.searches")) - shared)).alias("overlap"),
@@ -38,9 +71,11 @@ def search_rivals(hits: DataFrame, per_app: int = 5, max_hits: int = MAX_HITS) -
     def direction(app: str, rival: str) -> Column:
         return F.struct(F.col(app).alias("app_id"), F.col(rival).alias("rival_id"))
 
-    both_ways = F.inline(F.array(direction("app_a", "app_b"), direction("app_b", "app_a")))
+    there, back = direction("app_a", "app_b"), direction("app_b", "app_a")
+    directions = F.when(F.col("b_is_guest"), F.array(there)).otherwise(F.array(there, back))
+    rivals = pairs.select(*within, F.inline(directions), "shared_searches", "overlap")
     closest_first = [F.desc("overlap"), F.desc("shared_searches"), "rival_id"]
-    ranked = top_rows(pairs.select(both_ways, "shared_searches", "overlap"), ["app_id"], closest_first, per_app)
+    ranked = top_rows(rivals, [*within, "app_id"], closest_first, per_app)
     return ranked.select("app_id", "rank", "rival_id", "shared_searches", "overlap")
 
 
