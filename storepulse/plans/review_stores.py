@@ -35,11 +35,17 @@ class CurrentReviews:
         self.without_id = StoredTable(spark, f"{folder}/reviews_without_id", _VALUE_SCHEMA)
 
     def start_from(self, reviews: DataFrame, load_id: str = "start") -> None:
-        """Replace the table with the last stored row of every review."""
-        if self.table.has(load_id):
-            return
-        latest = self._latest(reviews, ["seq"], load_id)
-        self.table.replace(latest.withColumns({"action": F.lit("kept"), "load_id": F.lit(load_id)}), load_id)
+        """Replace the table with the last stored row of every review, in one scan of ``reviews``."""
+        if not self.table.has(load_id):
+            lacks_id = F.isnull("review_id")
+            # Each row without an id is a group of its own, so all are kept and they spread over the tasks.
+            numbered = reviews.select(
+                "review_id", "seq", *_VALUES, F.when(lacks_id, F.monotonically_increasing_id()).alias("row_no")
+            )
+            latest = self._latest(numbered, ["review_id", "row_no"], ["seq"])
+            kept = latest.withColumns({"action": F.lit("kept"), "load_id": F.lit(load_id)})
+            self.table.replace(kept, load_id, aside_if=lacks_id)
+        self.without_id.append(self.table.read_aside(load_id), load_id)
 
     def merge(self, pages: DataFrame, load_id: str) -> None:
         """Replace or add the reviews on the pages that did not fail, each by its newest entry."""
@@ -60,7 +66,9 @@ class CurrentReviews:
             .when(F.col("stored") == F.col("fingerprint"), "unchanged")
             .otherwise("updated")
         )
-        incoming = self._latest(entries, ["page_id", "pos"], load_id).join(stored, "review_id", "left")
+        self.without_id.append(entries.where(F.isnull("review_id")), load_id)
+        identified = entries.where(F.isnotnull("review_id"))
+        incoming = self._latest(identified, ["review_id"], ["page_id", "pos"]).join(stored, "review_id", "left")
         self.table.upsert(incoming.withColumns({"action": action, "load_id": F.lit(load_id)}), load_id)
 
     def read(self, load_id: str) -> DataFrame:
@@ -68,10 +76,8 @@ class CurrentReviews:
         action = F.when(F.col("load_id") == load_id, F.col("action")).otherwise("kept")
         return self.table.read().select("review_id", *_VALUES, action.alias("action"))
 
-    def _latest(self, rows: DataFrame, order: list[str], load_id: str) -> DataFrame:
-        self.without_id.append(rows.where(F.isnull("review_id")), load_id)
-        identified = rows.where(F.isnotnull("review_id")).select("review_id", *order, *_VALUES)
-        latest = latest_rows(identified, ["review_id"], order)
+    def _latest(self, rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+        latest = latest_rows(rows.select(*keys, *order, *_VALUES), keys, order)
         return latest.withColumn("fingerprint", fingerprint(F.to_json(F.struct(*_VALUES))))
 
 

@@ -66,9 +66,16 @@ class StoredTable:
         buckets = touched.agg(F.array_join(F.collect_set(self._bucket().cast("string")), ",")).first()[0]
         return self._rows(self._live(), F.expr(f"_bucket IN ({buckets or 'NULL'})"))
 
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(self._stored_form(rows), label, 0)
+    def read_aside(self, label: str) -> DataFrame:
+        """The rows that the ``replace`` labelled ``label`` set aside. Parquet skips the pages that hold none."""
+        return self._scan([min(self._labelled(label))], F.col("_removed")).select(*self._columns())
+
+    def replace(self, rows: DataFrame, label: str, aside_if: Column | None = None) -> None:
+        """Make ``rows`` the whole table.
+
+        Rows that meet ``aside_if`` are no part of it. They are stored in the same pass, for ``read_aside``.
+        """
+        self._write(self._stored_form(rows, aside_if), label, 0)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this label has already done so."""

@@ -1,5 +1,6 @@
 """After a large backlog, a tiny load reads, writes and lists only a small part of it."""
 
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import timedelta
@@ -11,7 +12,17 @@ from storepulse.sources.stored_table import StoredTable
 from storepulse.sources.tables import APP_REVIEWS, REVIEW_PAGES
 from storepulse.streaming.alerts import ReviewBursts
 from storepulse.streaming.collection import CrawlState
-from tests.support import START, Feed, arrow_table, frame, physical_plan, rows_of, session_settings, stored_reviews
+from tests.support import (
+    START,
+    Feed,
+    arrow_table,
+    frame,
+    physical_plan,
+    rows_of,
+    session_settings,
+    stored_reviews,
+    write_table,
+)
 
 BACKLOG = 20_000
 
@@ -46,6 +57,17 @@ def test_a_merge_reads_few_stored_reviews_and_none_of_their_texts(spark, tmp_pat
     assert rows_of(current.read("tiny").where("action <> 'kept'"), "action") == [("unchanged",), ("updated",)]
 
 
+def test_the_starting_table_and_the_rows_without_an_id_come_from_one_scan(spark, tmp_path):
+    reviews = ({"seq": n, "review_id": str(n) if n % 10 else None} for n in range(100))
+    write_table(tmp_path, APP_REVIEWS, reviews)
+    current = CurrentReviews(spark, str(tmp_path))
+    with rows_moved() as (_, plans):
+        current.start_from(APP_REVIEWS.read(spark, str(tmp_path)))
+    scanned = re.findall(r"ReadSchema: (.*)", "".join(plans))
+    assert len([columns for columns in scanned if "_removed" not in columns]) == 1
+    assert (current.read("start").count(), current.without_id.read().count()) == (90, 10)
+
+
 def test_a_page_revises_its_app_without_reading_the_other_apps(spark, tmp_path):
     def pages(apps, page_no):
         rows = ({"page_id": page_no, "app_id": str(app), "page_no": page_no, "next_token": "next"} for app in apps)

@@ -56,6 +56,24 @@ def test_an_old_load_delivered_again_undoes_nothing(spark, tmp_path):
     assert rows_of(current.read("new"), "score", "action") == [(3, "updated")]
 
 
+def test_every_row_without_an_id_is_set_aside_once_even_if_the_loads_are_stopped(spark, tmp_path):
+    nameless = {"seq": 1, "score": 1}
+    reviews = stored_reviews(spark, [nameless, nameless, {}, *({"review_id": "", "score": score} for score in (2, 3))])
+    page = {"page_id": 1, "reviews": [{"score": 4}, None, {"review_id": "r", "score": 5}]}
+    current = CurrentReviews(spark, str(tmp_path))
+    loads = {
+        "start": lambda: current.start_from(reviews),
+        "fetch": lambda: current.merge(frame(spark, REVIEW_PAGES.schema, [page, page]), "fetch"),
+    }
+    for load_id, load in loads.items():
+        with pytest.raises(Stopped), stop_after_write(load_id):
+            load()
+        load()
+        load()
+    assert rows_of(current.without_id.read(), "score") == [(1,), (1,), (4,), (4,), (None,), (None,), (None,)]
+    assert rows_of(current.read("fetch"), "review_id", "score", "action") == [("", 3, "kept"), ("r", 5, "inserted")]
+
+
 def test_one_month_is_replaced_and_read_alone(spark, reviews, tmp_path):
     def other_files():
         return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("part-*") if "2024-03" not in file.parent.name}
