@@ -158,7 +158,9 @@ class StoredTable:
         key = F.struct(*self.keys)
         rewritten = reduce(DataFrame.union, scans[1:]).groupBy(key.alias("_key")).agg(F.max("_commit").alias("_last"))
         superseded = (key == F.col("_key")) & (F.col("_commit") < F.col("_last"))
-        return reduce(DataFrame.union, scans).join(rewritten, superseded, "left_anti").drop("_commit")
+        # Nothing can supersede the newest commit, so its rows stay out of the join.
+        surviving = reduce(DataFrame.union, scans[:-1]).join(rewritten, superseded, "left_anti")
+        return surviving.union(scans[-1]).drop("_commit")
 
     def _write(self, rows: DataFrame, label: str, first: int | None = None) -> None:
         # Unfinished folders keep their numbers, so a retry never meets the remains of a failure.

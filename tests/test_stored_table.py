@@ -5,7 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from storepulse.sources.stored_table import StoredTable
-from tests.support import frame, rows_of
+from tests.support import frame, physical_plan, rows_of
 
 SCHEMA = "key string, value int"
 
@@ -31,6 +31,16 @@ def test_an_upsert_replaces_all_rows_of_its_keys(table, rows):
     assert rows_of(table.read(before="next")) == [("a", 1), ("a", 2), ("b", 3), (None, 4)]
 
 
+def test_the_newest_write_is_read_whole_and_without_a_join_of_its_own(table, rows):
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3), (None, 4)), "start")
+    table.upsert(rows(("a", 5), ("a", 5), ("c", 0), ("", None), (None, 6)), "next", remove_if=F.col("value") == 0)
+    expected = [("", None), ("a", 5), ("a", 5), ("b", 2), (None, 6)]
+    assert rows_of(table.read()) == expected
+    assert physical_plan(table.read()).count("Join type: LeftAnti") == 1
+    table.upsert(rows(), "empty")
+    assert rows_of(table.read()) == expected
+
+
 def test_removed_keys_stay_removed_until_written_again(table, rows):
     table.upsert(rows(("a", 1), ("b", 1)), "add")
     table.upsert(rows(("a", 0), ("b", 0)), "remove", remove_if=F.col("value") == 0)
