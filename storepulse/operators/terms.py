complaint_terms: count a small app's words in one task

Symptom: Finding the complaint terms of 1,000,000 reviews (64 MB) shuffled 110 MB.
Evidence: A scan task sees too few reviews of most apps for their words to repeat, so 4,721,104 partial counts (105 MB) were shuffled to end in 114,169 frequent terms.
Fix: The texts of small apps are shuffled once by app, and their words are counted and cut to the top ones in that task. Large apps are still counted where they are read, so no app crowds a task. The number of tasks follows the number of reviews.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 357 -> 329 s, shuffle 1.17 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.41 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 537 -> 107 MB; at 6 GB of input CPU 1511 -> 963 s, shuffle 6.95 -> 2.40 GB, spill 1.08 -> 0.00 GB, read 1.46 -> 2.39 GB, longest task 40 -> 4 s, peak JVM execution memory of a task 906 -> 268 MB; with hot keys, at 1 GB of input CPU 347 -> 302 s, shuffle 1.04 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.41 GB, longest task 18 -> 5 s, peak JVM execution memory of a task 503 -> 107 MB.

@@ -1,6 +1,6 @@
 """The words and phrases of complaints."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import exact
@@ -10,6 +10,12 @@ from storepulse.operators.groups import top_rows
 from storepulse.operators.reviews import rated_reviews
 from storepulse.operators.skew import HotKeys
 from storepulse.sources.files import across_cores
+from storepulse.sources.scratch import materialize, materialize_measured
+
+# A task holds a count for every app and word of its reviews, so more reviews get more tasks.
+_REVIEWS_PER_TASK = 50_000
+# With this share of the reviews, an app comes hundreds of times in the rows of a scan task.
+_LARGE_APP_SHARE = 0.001
 
 
 def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int = 5) -> DataFrame:
@@ -19,25 +25,23 @@ def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int
     both smoothed by adding one review with the word and one without.
     """
     rated = rated_reviews(reviews).select("app_id", is_low().alias("is_low"), "content_text")
-    low, other = F.count_if(F.col("is_low")), F.count_if(~F.col("is_low"))
-    apps = rated.groupBy("app_id").agg(low.alias("app_low"), other.alias("app_other"))
-    terms = (
-        across_cores(rated)
-        .select("app_id", "is_low", F.explode(F.array_distinct(words(F.col("content_text")))).alias("term"))
-        .groupBy("app_id", "term")
-        .agg(low.alias("low_reviews"), other.alias("other_reviews"))
-        .where(F.col("low_reviews") >= min_low_reviews)
+    apps, measured = materialize_measured(
+        rated.groupBy("app_id").agg(*_review_counts("app_low", "app_other")),
+        reviews=F.sum(F.col("app_low") + F.col("app_other")),
     )
+    terms = _term_counts(rated, apps, measured["reviews"] or 0).where(F.col("low_reviews") >= min_low_reviews)
     in_low, in_other = F.col("low_reviews") + 1, F.col("other_reviews") + 1
     all_low, all_other = F.col("app_low") + 2, F.col("app_other") + 2
+    # Within an app the lift rises with this ratio. At 25 places, two different ratios never look equal.
+    ratio = in_low.cast("decimal(38,25)") / in_other.cast("decimal(13,0)")
+    # The terms with a lift above 1 thus come first, so only the top ones need their app's totals.
+    ranked = top_rows(terms, ["app_id"], [ratio.desc(), F.desc("low_reviews"), "term"], per_app)
     lifted = (
-        HotKeys.of(rated, "app_id")
-        .join(terms, apps, spread_by="term")
+        HotKeys.of(ranked, "app_id", at_most=per_app)
+        .join(ranked, apps, spread_by="term")
         .where(exact(in_low) * exact(all_other) > exact(in_other) * exact(all_low))
     )
-    # Within an app the lift rises with this ratio. At 25 places, two different ratios never look equal.
-    ratio = in_low.cast("decimal(38,25)") / in_other.cast("decimal(13,0)")
-    return top_rows(lifted, ["app_id"], [ratio.desc(), F.desc("low_reviews"), "term"], per_app).select(
+    return lifted.select(
         "app_id",
         "rank",
         "term",
@@ -47,6 +51,34 @@ def complaint_terms(reviews: DataFrame, per_app: int = 10, min_low_reviews: int
     )
 
 
+def _review_counts(low: str, other: str) -> list[Column]:
+    return [F.count_if(F.col("is_low")).alias(low), F.count_if(~F.col("is_low")).alias(other)]
+
+
+def _term_counts(rated: DataFrame, apps: DataFrame, review_count: int) -> DataFrame:
+    """Per app and ``term``, the low and the other reviews that contain it.
+
+    A scan task sees too few reviews of most apps for their words to repeat, so their partial counts
+    outweigh their texts. Such an app's texts are gathered in one task and counted there. A large
+    app, whose counts do shrink or whose texts would crowd a task, is counted where it is read.
+    """
+
+    def counted(texts: DataFrame) -> DataFrame:
+        return (
+            texts.select("app_id", "is_low", F.explode(F.array_distinct(words(F.col("content_text")))).alias("term"))
+            .groupBy("app_id", "term")
+            .agg(*_review_counts("low_reviews", "other_reviews"))
+        )
+
+    tasks = max(int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions")), review_count // _REVIEWS_PER_TASK)
+    is_large = F.col("app_low") + F.col("app_other") > review_count * min(_LARGE_APP_SHARE, 1 / tasks)
+    # Few apps can hold such a share. Storing them tells the planner how few.
+    large = materialize(apps.where(is_large).select("app_id"))
+    gathered = rated.join(large, "app_id", "left_anti").repartition(tasks, "app_id")
+    in_place = across_cores(rated).join(large, "app_id", "left_semi")
+    return counted(gathered).union(counted(in_place))
+
+
 def complaint_phrases(reviews: DataFrame) -> DataFrame:
     """One ``phrase`` row for every two consecutive words in a review with one or two stars."""
     low = across_cores(reviews.where(is_rated() & is_low())).select(words(F.col("content_text")).alias("words"))
